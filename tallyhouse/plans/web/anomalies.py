@@ -1,9 +1,9 @@
 """Days on which a host's traffic departs from its usual level.
 
-The level is learned from visitors, which one crawler cannot inflate: a host is expected to draw its
-long-run share of all hosts' visitors that day, which accounts for growth and weekdays. Counts are
-compared on a square-root scale, where their noise is alike for small and large hosts, and divided
-by the host's own typical deviation.
+The level is learned from visitors, which one crawler cannot inflate. A host is expected to draw its
+long-run share of the network's usual visitors, which follow growth and the day of the week. Counts
+are compared on a square-root scale, where their noise is alike for small and large hosts, and
+divided by the host's own typical deviation.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ def _host_days(events: DataFrame) -> DataFrame:
     """Each host's daily counts. An anonymous visitor is told apart by the device."""
     return (
         parse_hits(events)
-        .where(F.isnotnull("host"))
         .groupBy("host", "event_date", "user_id", F.when(F.isnull("user_id"), F.col("device_id")))
         .count()
         .groupBy("host", "event_date")
@@ -37,18 +36,23 @@ def _host_days(events: DataFrame) -> DataFrame:
 
 
 def _network_days(host_days: DataFrame) -> DataFrame:
-    """For each day, whether it ``is_complete``, and the visitors that the ``network`` had or should have had."""
-    totals = host_days.groupBy("event_date").agg(F.sum("visitors").alias("total"))
-    day = F.col("event_date")
+    """For each day, whether it ``is_complete`` and the visitors that the ``network`` should have had.
+
+    Trend and weekday effect are medians, so an incident on one host moves no other host's expectation.
+    """
+    day, total, trend = F.col("event_date"), F.col("total"), F.col("trend")
     nearby = (
-        totals.withColumn("day", F.explode(F.sequence(day - _NEARBY_DAYS, day + _NEARBY_DAYS)))
+        host_days.groupBy(day)
+        .agg(F.sum("visitors").alias("total"))
+        .withColumn("day", F.explode(F.sequence(day - _NEARBY_DAYS, day + _NEARBY_DAYS)))
         .groupBy("day")
-        .agg(F.median("total").alias("usual"), F.max(F.when(day == F.col("day"), F.col("total"))).alias("total"))
+        .agg(F.median(total).alias("trend"), F.max(F.when(day == F.col("day"), total)).alias("total"))
     )
-    is_complete = (F.col("total") >= _COMPLETE_SHARE * F.col("usual")).eqNullSafe(True)
-    network = F.when(is_complete, F.col("total")).otherwise(F.zeroifnull("usual"))
-    calendar = period_spine(host_days, "event_date").toDF("day")
-    return calendar.join(nearby, "day", "left").select("day", is_complete.alias("is_complete"), network.alias("network"))
+    is_complete = (total >= _COMPLETE_SHARE * trend).eqNullSafe(True)
+    weekday_effect = F.median(F.when(is_complete, total / trend)).over(Window.partitionBy(F.dayofweek("day")))
+    network = F.zeroifnull(trend) * F.coalesce(weekday_effect, F.lit(1.0))
+    calendar = period_spine(host_days, "event_date").toDF("day").join(nearby, "day", "left")
+    return calendar.select("day", is_complete.alias("is_complete"), network.alias("network"))
 
 
 def _surprise(seen: Column, expected: Column) -> Column:
@@ -93,7 +97,8 @@ def host_traffic_anomalies(spark: SparkSession, source_dir: str, threshold: floa
     * ``traffic_spike``: such an excess from many visitors.
     """
     host_days = checkpoint(_host_days(WEB_EVENTS.read(spark, source_dir)))
-    dense = carry_forward(host_days, ["host"], "event_date", latest_period(host_days, "event_date"), into="day")
+    last_day = latest_period(host_days, "event_date")
+    dense = carry_forward(host_days.where(F.isnotnull("host")), ["host"], "event_date", last_day, into="day")
     had_traffic = F.col("event_date") == F.col("day")
     dense = dense.withColumns({name: F.when(had_traffic, F.col(name)).otherwise(0) for name in _COUNTS})
     # The network has one row per calendar day, whatever the traffic.

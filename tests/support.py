@@ -36,7 +36,7 @@ def query(source_dir, sql):
     with duckdb.connect() as connection:
         for source in SOURCES:
             connection.execute(f"CREATE TABLE {source.name} AS FROM '{source.path(source_dir)}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def _order(value):
