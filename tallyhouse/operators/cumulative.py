@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.nulls import any_null
 from tallyhouse.functions.periods import Period
 from tallyhouse.functions.scores import Tiers, classify_tier, rounded_mean, score_totals
-from tallyhouse.operators.spine import carry_forward, latest_period
+from tallyhouse.operators.spine import carry_forward, latest_period, with_span_end
 
 
 @dataclass(frozen=True)
@@ -80,6 +80,17 @@ def period_rollup(facts: DataFrame, spec: CumulativeSpec) -> DataFrame:
     )
 
 
+def _running_state(facts: DataFrame, spec: CumulativeSpec) -> DataFrame:
+    """The snapshots of the active periods only."""
+    so_far = Window.partitionBy(*spec.keys).orderBy(spec.period).rowsBetween(Window.unboundedPreceding, 0)
+    return period_rollup(facts, spec).withColumns(
+        {
+            spec.items: F.flatten(F.reverse(F.collect_list(spec.items).over(so_far))),
+            **{name: F.last(name, ignorenulls=True).over(so_far) for name in spec.carried},
+        }
+    )
+
+
 def cumulate_backfill(facts: DataFrame, spec: CumulativeSpec, through: Period | Column | None = None) -> DataFrame:
     """Every snapshot from each entity's first period up to ``through``, in two shuffles.
 
@@ -87,20 +98,32 @@ def cumulate_backfill(facts: DataFrame, spec: CumulativeSpec, through: Period |
     """
     if through is None:
         through = latest_period(facts, spec.period) + 1
-    so_far = Window.partitionBy(*spec.keys).orderBy(spec.period).rowsBetween(Window.unboundedPreceding, 0)
-    running = period_rollup(facts, spec).withColumns(
-        {
-            spec.items: F.flatten(F.reverse(F.collect_list(spec.items).over(so_far))),
-            **{name: F.last(name, ignorenulls=True).over(so_far) for name in spec.carried},
-        }
-    )
     return (
-        carry_forward(running, spec.keys, spec.period, through, into=spec.snapshot_period)
+        carry_forward(_running_state(facts, spec), spec.keys, spec.period, through, into=spec.snapshot_period)
         .withColumn(spec.active, F.col(spec.period) == F.col(spec.snapshot_period))
         .select(spec.columns)
     )
 
 
+def cumulate_spans(facts: DataFrame, spec: CumulativeSpec, through: Period | Column) -> DataFrame:
+    """The snapshots up to ``through`` without their items, as spans from ``first`` to ``last``.
+
+    Each active period is one span and the idle stretch after it another, however long it lasts.
+    """
+    period = F.col(spec.period)
+
+    def span(active: bool, first: Column, last: Column) -> Column:
+        return F.struct(F.lit(active).alias(spec.active), first.alias("first"), last.alias("last"))
+
+    spans = F.array(span(True, period, period), span(False, period + 1, F.col("span_end")))
+    return (
+        with_span_end(_running_state(facts, spec), spec.keys, spec.period, through)
+        .select(*spec.keys, *spec.carried, "span_end", F.inline(spans))
+        .where(F.col("first") <= F.col("span_end"))
+        .drop("span_end")
+    )
+
+
 def _fold_periods(rollups: DataFrame, spec: CumulativeSpec, period: Period) -> DataFrame:
     """Combine an entity's rows, at most one for each period up to ``period``, into that period's snapshot."""
     newest_first = F.sort_array(F.collect_list(F.struct(spec.period, spec.items)), asc=False)

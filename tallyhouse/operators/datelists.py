@@ -22,10 +22,19 @@ from tallyhouse.sources.scratch import checkpoint
 
 @dataclass(frozen=True)
 class DateListSpec:
-    """Column names: an entity's ``keys``, its list of ``dates``, the ``day`` of an event and that of a snapshot."""
+    """The column names of one kind of date list.
+
+    Attributes:
+        keys: The columns that identify an entity.
+        dates: Its list of days.
+        mask: That list packed into an integer.
+        day: The day of an event.
+        snapshot_day: The day as of which a list is stored.
+    """
 
     keys: tuple[str, ...]
     dates: str = "dates"
+    mask: str = "datelist_int"
     day: str = "event_date"
     snapshot_day: str = "today_date"
 
@@ -171,23 +180,24 @@ def activity_matrix(log: ActivityLog, as_of: date, top_bit: int) -> DataFrame:
 
 
 def bitmask_backfill(datelists: DataFrame, spec: DateListSpec, through: date | Column, top_bit: int) -> DataFrame:
-    """Each entity's ``mask`` on every day from its first up to ``through``.
+    """Each entity's bitmask on every day from its first up to ``through``.
 
     A mask is packed once per active day and only shifted for the idle days after it.
     """
     recent = F.slice(spec.dates, F.col("position") + 1, top_bit + 1)
     spans = active_spans(datelists.repartition(*spec.keys), spec, through)
-    dense = _spread_spans(spans.withColumn("mask", datelist_to_int(recent, F.col(spec.day), top_bit)), spec)
-    aged = age_mask(F.col("mask"), F.datediff(spec.snapshot_day, spec.day))
-    return dense.select(*spec.keys, spec.snapshot_day, aged.alias("mask"))
+    dense = _spread_spans(spans.withColumn(spec.mask, datelist_to_int(recent, F.col(spec.day), top_bit)), spec)
+    aged = age_mask(F.col(spec.mask), F.datediff(spec.snapshot_day, spec.day))
+    return dense.select(*spec.keys, spec.snapshot_day, aged.alias(spec.mask))
 
 
 def bitmask_step(previous: DataFrame, activity: DataFrame, spec: DateListSpec, day: date, top_bit: int) -> DataFrame:
-    """Each entity's ``mask`` on ``day`` from that of the day before and the day's activity."""
-    aged = previous.select(*spec.keys, F.shiftright("mask", 1).alias("mask"))
-    active = activity.where((F.col(spec.day) == day) & ~any_null(spec.keys))
+    """Each entity's bitmask on ``day``, from that of the day before and any activity up to ``day``."""
+    today = F.lit(day)
+    aged = previous.select(*spec.keys, F.shiftright(spec.mask, 1).alias(spec.mask))
+    active = activity.where((F.col(spec.day) <= today) & ~any_null(spec.keys))
     return (
-        aged.unionByName(active.select(*spec.keys, day_weight(F.lit(0), top_bit).alias("mask")))
+        aged.union(active.select(*spec.keys, day_weight(F.datediff(today, spec.day), top_bit)))
         .groupBy(*spec.keys)
-        .agg(F.lit(day).alias(spec.snapshot_day), F.bit_or("mask").alias("mask"))
+        .agg(today.alias(spec.snapshot_day), F.bit_or(spec.mask).alias(spec.mask))
     )

@@ -95,7 +95,7 @@ def cohort_retention(log: ActivityLog) -> DataFrame:
 
 
 def activity_streaks(log: ActivityLog) -> DataFrame:
-    """Each entity's ``active_days``, ``longest_streak``, its ``longest_start`` and ``current_streak``, within its row."""
+    """Each entity's ``active_days``, ``longest_streak``, its ``longest_start`` and ``current_streak``."""
 
     def streaks(start: Column, end: Column, longest: Column, longest_start: Column) -> Column:
         return F.struct(start.alias("start"), end.alias("end"), longest.alias("longest"), longest_start.alias("since"))

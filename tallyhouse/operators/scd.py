@@ -70,14 +70,15 @@ def as_intervals(snapshots: DataFrame, spec: HistorySpec) -> DataFrame:
 
 def collapse_intervals(intervals: DataFrame, spec: HistorySpec) -> DataFrame:
     """Fuse an entity's successive intervals with equal tracked values, also across missing periods."""
+    timeline = Window.partitionBy(*spec.keys).orderBy(spec.period)
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, 0)
+    latest_change = F.max(F.when(F.col("change_indicator") == 1, F.col(spec.period))).over(so_far)
+    run_start = F.coalesce(latest_change, F.min(spec.period).over(so_far))
+    # The last interval of a run already has the run's end and attributes, so no aggregate is needed.
     return (
-        assign_streaks(intervals.withColumn(spec.period, F.col(spec.start)), spec)
-        .groupBy(*spec.keys, "streak_identifier", *spec.tracked)
-        .agg(
-            F.min(spec.start).alias(spec.start),
-            F.max(spec.end).alias(spec.end),
-            *(F.max_by(name, spec.end).alias(name) for name in spec.attributes),
-        )
+        flag_changes(intervals.drop(spec.period).withColumnRenamed(spec.start, spec.period), spec)
+        .withColumns({spec.start: run_start, "_ends_run": F.lead("change_indicator", 1, 1).over(timeline) == 1})
+        .where("_ends_run")
         .select(spec.interval_columns)
     )
 
@@ -160,3 +161,24 @@ def point_in_time_join(facts: DataFrame, history: DataFrame, spec: HistorySpec,
     """Give every fact the interval and tracked values that held for its entity in period ``at``, or nulls."""
     intervals = history.select(*spec.keys, *spec.tracked, spec.start, spec.end)
     return lookup_join(facts, intervals, spec.keys, "left", at.between(F.col(spec.start), F.col(spec.end)))
+
+
+def history_defects(history: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The intervals that break the rules of a history, with the ``previous_end`` and the ``defect``.
+
+    ``inverted`` ends before it starts, ``overlap`` starts before an earlier one has ended, ``gap``
+    leaves periods uncovered, and ``unmerged`` merely continues its predecessor.
+    """
+    timeline = Window.partitionBy(*spec.keys).orderBy(spec.start, spec.end)
+    start, previous_end, state = F.col(spec.start), F.col("previous_end"), F.struct(*spec.tracked)
+    defect = (
+        F.when(start > F.col(spec.end), "inverted")
+        .when(start <= previous_end, "overlap")
+        .when(start > previous_end + 1, "gap")
+        .when(state == F.lag(state).over(timeline), "unmerged")
+    )
+    return (
+        history.withColumn("previous_end", F.max(spec.end).over(timeline.rowsBetween(Window.unboundedPreceding, -1)))
+        .select(*spec.keys, spec.start, spec.end, previous_end, defect.alias("defect"))
+        .where(F.isnotnull("defect"))
+    )

@@ -12,15 +12,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.nulls import any_null
+
 
 @dataclass(frozen=True)
 class SequenceSpec:
-    """One ordered sequence of rows per key.
+    """One ordered sequence of rows per key. A row with a null key or block belongs to none.
 
     Attributes:
-        keys: The non-null columns that name a sequence.
+        keys: The columns that name a sequence.
         order: The columns that order its rows, without ties.
-        block: A non-null column that never decreases along that order, such as the month of a date.
+        block: A column that never decreases along that order, such as the month of a date.
     """
 
     keys: tuple[str, ...]
@@ -40,6 +42,11 @@ class SequenceSpec:
         return Window.partitionBy(*self.keys).orderBy(self.block)
 
 
+def _sequenced(rows: DataFrame, spec: SequenceSpec) -> DataFrame:
+    # Spark would infer this filter for only one side of the join with the offsets, and then compute the rows twice.
+    return rows.where(~any_null(spec.block_keys))
+
+
 def collapse_runs(rows: DataFrame, spec: SequenceSpec, value: str, time: str) -> DataFrame:
     """One row per maximal run of equal ``value``.
 
@@ -49,7 +56,8 @@ def collapse_runs(rows: DataFrame, spec: SequenceSpec, value: str, time: str) ->
     wrapped = F.struct(value)
     opens = ~wrapped.eqNullSafe(F.lag(wrapped).over(spec.within_block))
     pieces = (
-        rows.withColumn("_opens", opens.cast("long"))
+        _sequenced(rows, spec)
+        .withColumn("_opens", opens.cast("long"))
         .withColumn("_piece", F.sum("_opens").over(spec.within_block))
         .groupBy(*spec.block_keys, "_piece", value)
         .agg(F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("length"))
@@ -70,32 +78,32 @@ def collapse_runs(rows: DataFrame, spec: SequenceSpec, value: str, time: str) ->
     )
 
 
-def running_sum(rows: DataFrame, spec: SequenceSpec, value: str) -> DataFrame:
-    """Add each row's ``position`` from 1 and the ``running_sum`` of the non-null ``value`` up to it."""
-    earlier_blocks = spec.across_blocks.rowsBetween(Window.unboundedPreceding, -1)
-    local = rows.withColumns(
-        {"position": F.row_number().over(spec.within_block), "running_sum": F.sum(value).over(spec.within_block)}
-    )
+def with_position(rows: DataFrame, spec: SequenceSpec) -> DataFrame:
+    """Add each row's ``position`` in its sequence, from 1."""
+    local = _sequenced(rows, spec).withColumn("position", F.row_number().over(spec.within_block))
+    earlier_rows = F.sum("_rows").over(spec.across_blocks) - F.col("_rows")
     offsets = (
         local.groupBy(*spec.block_keys)
-        .agg(F.max("position").alias("_rows"), F.sum(value).alias("_total"))
-        .select(*spec.block_keys, *(F.sum(name).over(earlier_blocks).alias(name) for name in ("_rows", "_total")))
-    )
-    return local.join(offsets, spec.block_keys).select(
-        *rows.columns,
-        (F.col("position") + F.zeroifnull("_rows")).alias("position"),
-        (F.col("running_sum") + F.zeroifnull("_total")).alias("running_sum"),
+        .agg(F.max("position").alias("_rows"))
+        .select(*spec.block_keys, earlier_rows.alias("_offset"))
     )
+    position = (F.col("_offset") + F.col("position")).alias("position")
+    return local.join(offsets, spec.block_keys).select(*rows.columns, position)
 
 
-def sliding_sum(rows: DataFrame, spec: SequenceSpec, value: str, width: int) -> DataFrame:
-    """``running_sum``, plus the ``sliding_sum`` of ``value`` over each row and the ``width - 1`` before it."""
-    running = running_sum(rows, spec, value)
-    left_behind = running.select(
-        *spec.keys, (F.col("position") + width).alias("position"), F.col("running_sum").alias("_before")
-    )
+def sliding_sum(rows: DataFrame, spec: SequenceSpec, value: str, width: int, chunk_rows: int = 10_000) -> DataFrame:
+    """Add each row's ``position`` and the ``sliding_sum`` of the non-null ``value`` over the last ``width`` rows.
+
+    Blocks may be shorter than that width, so the sums are taken in chunks of ``chunk_rows`` positions.
+    The last rows of a chunk are lent to the next one.
+    """
+    own, reached = (F.floor((F.col("position") + ahead) / chunk_rows) for ahead in (0, width - 1))
+    chunk = Window.partitionBy(*spec.keys, "_chunk").orderBy("position")
     return (
-        running.join(left_behind, [*spec.keys, "position"], "left")
-        .withColumn("sliding_sum", F.col("running_sum") - F.zeroifnull("_before"))
-        .drop("_before")
+        with_position(rows, spec)
+        .withColumn("_chunk", F.explode(F.sequence(own, reached)))
+        .withColumn("_running", F.sum(value).over(chunk))
+        .withColumn("sliding_sum", F.col("_running") - F.lag("_running", width, 0).over(chunk))
+        .where(F.col("_chunk") == own)
+        .drop("_chunk", "_running")
     )

@@ -21,10 +21,11 @@ def period_spine(rows: DataFrame, period: str, lead_in: int = 0) -> DataFrame:
     return every.select(F.explode("periods").alias(period))
 
 
-def _with_span_end(rows: DataFrame, keys: Sequence[str], period: str, through: Period | Column) -> DataFrame:
-    """Add ``_next``, the key's next period, and ``_until``, the last period before it or else ``through``."""
+def with_span_end(rows: DataFrame, keys: Sequence[str], period: str, through: Period | Column) -> DataFrame:
+    """Add each key's ``next_period``, and ``span_end``: the last period before it, at most ``through``."""
     following = F.lead(period).over(Window.partitionBy(*keys).orderBy(period))
-    return rows.withColumn("_next", following).withColumn("_until", F.least(F.col("_next") - 1, F.lit(through)))
+    span_end = F.least(F.col("next_period") - 1, F.lit(through))
+    return rows.withColumn("next_period", following).withColumn("span_end", span_end)
 
 
 def carry_forward(
@@ -36,9 +37,9 @@ def carry_forward(
     ``period`` keeps telling where the row came from. This replaces a loop of one join per period.
     """
     return (
-        _with_span_end(rows, keys, period, through)
-        .withColumn(into, F.explode(period_range(F.col(period), F.col("_until"))))
-        .drop("_next", "_until")
+        with_span_end(rows, keys, period, through)
+        .withColumn(into, F.explode(period_range(F.col(period), F.col("span_end"))))
+        .drop("next_period", "span_end")
     )
 
 
@@ -49,12 +50,12 @@ def find_gaps(rows: DataFrame, keys: Sequence[str], period: str, through: Period
     ``is_open``, which tells that no later row closes the gap.
     """
     return (
-        _with_span_end(rows.select(*keys, period), keys, period, through)
-        .where(F.col("_until") > F.col(period))
+        with_span_end(rows.select(*keys, period), keys, period, through)
+        .where(F.col("span_end") > F.col(period))
         .select(
             *keys,
             (F.col(period) + 1).alias("gap_start"),
-            F.col("_until").alias("gap_end"),
-            F.col("_next").isNull().alias("is_open"),
+            F.col("span_end").alias("gap_end"),
+            F.col("next_period").isNull().alias("is_open"),
         )
     )

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import any_null
-from tallyhouse.operators.cumulative import cumulate_backfill
+from tallyhouse.operators.cumulative import cumulate_backfill, cumulate_spans
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.quality import diff_by_key
-from tallyhouse.operators.scd import HistorySpec, flag_changes, point_in_time_join, scd2_backfill, scd2_step
+from tallyhouse.operators.scd import HistorySpec, collapse_intervals, flag_changes, point_in_time_join, scd2_step
 from tallyhouse.operators.spine import latest_period
 from tallyhouse.plans.films.actors import ACTORS, FILMOGRAPHY, QUALITY_CLASSES, seed_actors
+from tallyhouse.session import run_together
 from tallyhouse.sources.raw import ACTOR_FILMS
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.specs import TableSpec
@@ -40,9 +41,10 @@ ACTORS_HISTORY = TableSpec(
 
 
 def actor_history(credits: DataFrame, year: int | None = None) -> DataFrame:
-    """The history as of ``year``, by default the latest of any credit. Film arrays are never built for it."""
+    """The history as of ``year``, by default the latest of any credit. Needs no film arrays or idle years."""
     as_of = latest_period(credits, "year") if year is None else year
-    return scd2_backfill(cumulate_backfill(credits, FILMOGRAPHY, through=as_of), ACTOR_STATES, as_of)
+    spans = cumulate_spans(credits, FILMOGRAPHY, as_of).withColumnsRenamed({"first": "start_date", "last": "end_date"})
+    return collapse_intervals(spans, ACTOR_STATES).withColumn("current_year", F.lit(as_of))
 
 
 def advance_actor_history(warehouse: Warehouse, year: int) -> None:
@@ -78,8 +80,11 @@ def actors_scd_increment(
     """Merge the snapshot of ``year`` into the stored history of the year before; oldest intervals first."""
     warehouse, credits = Warehouse(spark, warehouse_dir), ACTOR_FILMS.read(spark, source_dir)
     history = warehouse.table(ACTORS_HISTORY)
-    history.replace_periods(actor_history(credits, year - 1), [year - 1])
-    seed_actors(warehouse, credits, year)
+    run_together(
+        spark,
+        lambda: history.replace_periods(actor_history(credits, year - 1), [year - 1]),
+        lambda: seed_actors(warehouse, credits, year),
+    )
     advance_actor_history(warehouse, year)
     return history.read([year]).orderBy("start_date", "actorid")
 

@@ -24,13 +24,16 @@ ACTOR_YEARS = _YEARS.format(keep="true")
 
 _LATEST_YEAR = "(SELECT max(year) FROM actor_films)"
 _FILMS = """list({'film': film, 'votes': votes, 'rating': rating, 'filmid': filmid}
-    ORDER BY year DESC, filmid DESC NULLS FIRST, film DESC NULLS FIRST, votes DESC NULLS FIRST, rating DESC NULLS FIRST)"""
+    ORDER BY year DESC, filmid DESC NULLS FIRST, film DESC NULLS FIRST,
+             votes DESC NULLS FIRST, rating DESC NULLS FIRST)"""
 
 
 def _states(through: str, keep: str = "true") -> str:
     return f"""
     WITH {_YEARS.format(keep=keep)},
-    grid AS (SELECT actorid, unnest(generate_series(min(year), {through}))::INT AS current_year FROM years GROUP BY actorid)
+    grid AS (
+        SELECT actorid, unnest(generate_series(min(year), {through}))::INT AS current_year FROM years GROUP BY actorid
+    )
     SELECT grid.actorid,
            arg_max(actor, year) FILTER (actor IS NOT NULL) AS actor,
            arg_max(year_class, year) FILTER (year_class IS NOT NULL) AS quality_class,
@@ -52,7 +55,8 @@ def _history(as_of: str, keep: str = "true") -> str:
     SELECT actorid, last(actor ORDER BY current_year) AS actor, quality_class, is_active,
            min(current_year) AS start_date, max(current_year) AS end_date, {as_of} AS current_year
     FROM (
-        SELECT *, current_year - row_number() OVER (PARTITION BY actorid, quality_class, is_active ORDER BY current_year) AS run
+        SELECT *, current_year
+                - row_number() OVER (PARTITION BY actorid, quality_class, is_active ORDER BY current_year) AS run
         FROM ({_states(as_of, keep)})
     )
     GROUP BY actorid, quality_class, is_active, run"""

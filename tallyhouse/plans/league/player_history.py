@@ -5,8 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.scd import HistorySpec, assign_streaks, scd2_backfill, scd2_classify
-from tallyhouse.sources.raw import PLAYERS
+from tallyhouse.operators.scd import (
+    HistorySpec,
+    assign_streaks,
+    history_defects,
+    scd2_backfill,
+    scd2_classify,
+    scd2_step,
+)
+from tallyhouse.operators.spine import carry_forward, latest_period
+from tallyhouse.sources.raw import PLAYER_SEASONS, PLAYERS
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.tables import Warehouse
 
@@ -28,6 +36,12 @@ PLAYERS_HISTORY = TableSpec(
 )
 
 
+def advance_player_history(warehouse: Warehouse, players: DataFrame, season: int) -> None:
+    """Store the history as of ``season`` from the stored one before it and that season's snapshot."""
+    history = warehouse.table(PLAYERS_HISTORY)
+    history.replace_periods(scd2_step(history.read_previous(season), players, PLAYER_CLASSES, season), [season])
+
+
 def players_change_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every snapshot row with its previous values, whether they changed, and the number of its unchanged run."""
     snapshots = PLAYERS.read(spark, source_dir).select("player_name", "current_season", *PLAYER_CLASSES.tracked)
@@ -42,7 +56,7 @@ def players_scd_backfill(spark: SparkSession, source_dir: str, warehouse_dir: st
 
 
 def players_scd_classify(spark: SparkSession, source_dir: str, season: int = 2022) -> DataFrame:
-    """Preview the merge of ``season``: intervals that are historical, unchanged, changed or missing, and new players."""
+    """Preview the merge of ``season``: historical, unchanged, changed and missing intervals, and new players."""
     players = PLAYERS.read(spark, source_dir)
     history = scd2_backfill(players, PLAYER_CLASSES, as_of=season - 1)
     return scd2_classify(history, players, PLAYER_CLASSES, season).select(
@@ -55,3 +69,40 @@ def players_scd_classify(spark: SparkSession, source_dir: str, season: int = 202
         F.col("new.scoring_class").alias("new_class"),
         F.col("new.is_active").alias("new_active"),
     )
+
+
+def players_scd_increment(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, season: int = 2022
+) -> DataFrame:
+    """Carry out the merge that ``players_scd_classify`` previews, and return the stored history as of ``season``."""
+    warehouse, players = Warehouse(spark, warehouse_dir), PLAYERS.read(spark, source_dir)
+    history = warehouse.table(PLAYERS_HISTORY)
+    history.replace_periods(scd2_backfill(players, PLAYER_CLASSES, as_of=season - 1), [season - 1])
+    advance_player_history(warehouse, players, season)
+    return history.read([season])
+
+
+def players_scd_audit(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The gaps, overlaps and unmerged intervals in the latest stored history, which is built first if there is none."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    history = warehouse.table(PLAYERS_HISTORY)
+    if not history.version():
+        players_scd_backfill(spark, source_dir, warehouse.path)
+    return history_defects(history.read(history.periods()[-1:]), PLAYER_CLASSES)
+
+
+def players_snapshot_fill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The snapshot rows that would make ``players`` dense.
+
+    Each carries the last known scoring class forward and is active if ``player_seasons`` lists the season.
+    """
+    snapshots = PLAYERS.read(spark, source_dir).withColumnRenamed("current_season", "carried_from")
+    latest = latest_period(snapshots, "carried_from")
+    dense = carry_forward(snapshots, ["player_name"], "carried_from", through=latest, into="season")
+    played = PLAYER_SEASONS.read(spark, source_dir).groupBy("player_name", "season").count()
+    return (
+        dense.where(F.col("season") > F.col("carried_from"))
+        .join(played, ["player_name", "season"], "left")
+        .withColumns({"current_season": F.col("season"), "is_active": F.isnotnull("count")})
+        .select("player_name", "current_season", "scoring_class", "is_active", "carried_from")
+    )

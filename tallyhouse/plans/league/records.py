@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import any_null
@@ -12,9 +12,7 @@ from tallyhouse.plans.league.games import with_game_column
 from tallyhouse.sources.raw import GAME_DETAILS, GAMES
 
 _PLAYER_GAMES = SequenceSpec(keys=("player_id",), order=("game_date", "game_id"), block="month")
-_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A quantile's rank is off by at most one in this many rows.
-_QUANTILE_ACCURACY = 1000
+_PERCENTILES = (50, 90, 99)
 
 
 def _per_game(lines: DataFrame, column: str) -> DataFrame:
@@ -71,11 +69,23 @@ def player_team_stints(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_points_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate the median and upper percentiles of the points in a box score line, for each season."""
+    """The median and upper percentiles of the points in a box score line, for each season.
+
+    Points take few distinct values, so their counts are a smaller summary than a quantile sketch,
+    and one without error. Lines are counted per game before the games are looked up.
+    """
     lines = GAME_DETAILS.read(spark, source_dir).where(~any_null(["game_id", "pts"]))
-    quantiles = F.percentile_approx("pts", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    season, count = Window.partitionBy("season"), F.sum("count")
+
+    def percentile(percent: int) -> Column:
+        is_reached = F.col("at_or_below") * 100 >= F.col("line_count") * percent
+        return F.min(F.when(is_reached, F.col("pts"))).alias(f"p{percent}")
+
     return (
-        with_game_column(lines, GAMES.read(spark, source_dir), "season")
-        .groupBy("season")
-        .agg(F.count("*").alias("line_count"), *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)))
+        with_game_column(lines.groupBy("game_id", "pts").count(), GAMES.read(spark, source_dir), "season")
+        .groupBy("season", "pts")
+        .agg(count.alias("count"))
+        .withColumns({"line_count": count.over(season), "at_or_below": count.over(season.orderBy("pts"))})
+        .groupBy("season", "line_count")
+        .agg(*map(percentile, _PERCENTILES))
     )

@@ -85,7 +85,8 @@ def player_states(through: str) -> str:
     SELECT grid.player_name, min(season) AS first_active_season, max(season) AS last_active_season,
            CASE current_season
                WHEN min(season) THEN 'New'
-               WHEN max(season) THEN if(bool_or(season = current_season - 1), 'Continued Playing', 'Returned from Retirement')
+               WHEN max(season)
+                   THEN if(bool_or(season = current_season - 1), 'Continued Playing', 'Returned from Retirement')
                WHEN max(season) + 1 THEN 'Retired'
                ELSE 'Stayed Retired' END AS season_state,
            current_season
@@ -158,7 +159,8 @@ WITH h AS ({_player_runs("current_season <= 2021")}), s AS (SELECT * FROM player
 SELECT h.player_name,
        CASE WHEN end_season < 2021 THEN 'historical'
             WHEN s.player_name IS NULL THEN 'missing'
-            WHEN h.scoring_class IS DISTINCT FROM s.scoring_class OR h.is_active IS DISTINCT FROM s.is_active THEN 'changed'
+            WHEN h.scoring_class IS DISTINCT FROM s.scoring_class
+              OR h.is_active IS DISTINCT FROM s.is_active THEN 'changed'
             ELSE 'unchanged' END AS status,
        start_season, end_season, h.scoring_class AS old_class, h.is_active AS old_active,
        s.scoring_class AS new_class, s.is_active AS new_active
@@ -167,6 +169,30 @@ UNION ALL
 SELECT player_name, 'new', NULL, NULL, NULL, NULL, scoring_class, is_active
 FROM s WHERE player_name NOT IN (SELECT player_name FROM h WHERE end_season = 2021)"""
 
+PLAYERS_SCD_INCREMENT = f"""
+WITH preview AS ({PLAYERS_SCD_CLASSIFY})
+SELECT player_name, old_class AS scoring_class, old_active AS is_active, start_season,
+       end_season + (status = 'unchanged')::INT AS end_season, 2022 AS current_season
+FROM preview WHERE status <> 'new'
+UNION ALL SELECT player_name, new_class, new_active, 2022, 2022, 2022 FROM preview WHERE status IN ('new', 'changed')"""
+
+PLAYERS_SCD_AUDIT = f"""
+SELECT player_name, start_season, end_season,
+       lag(end_season) OVER (PARTITION BY player_name ORDER BY start_season) AS previous_end, 'gap' AS defect
+FROM ({PLAYERS_SCD_BACKFILL}) QUALIFY start_season <> previous_end + 1"""
+
+PLAYERS_SNAPSHOT_FILL = """
+WITH due AS (
+    SELECT player_name,
+           unnest(generate_series(min(current_season), (SELECT max(current_season) FROM players)))::INT AS season
+    FROM players GROUP BY player_name
+)
+SELECT due.player_name, season AS current_season, scoring_class,
+       EXISTS (FROM player_seasons s WHERE s.player_name = due.player_name AND s.season = due.season) AS is_active,
+       p.current_season AS carried_from
+FROM due ASOF JOIN players p ON due.player_name = p.player_name AND season >= p.current_season
+WHERE season <> p.current_season"""
+
 _PLAYER_GAMES = """
 listed AS (SELECT game_id, max(season) AS season, max(game_date) AS game_date FROM games GROUP BY game_id),
 played AS (
@@ -174,6 +200,16 @@ played AS (
     FROM game_details JOIN listed USING (game_id) WHERE player_id IS NOT NULL GROUP BY ALL
 )"""
 
+POINTS_QUANTILES = f"""
+WITH {_PLAYER_GAMES},
+sorted AS (
+    SELECT season, count(*) AS line_count, list(pts ORDER BY pts) AS points
+    FROM game_details JOIN listed USING (game_id) WHERE pts IS NOT NULL AND season IS NOT NULL GROUP BY season
+)
+SELECT season, line_count, points[(line_count * 50 + 99) // 100] AS p50,
+       points[(line_count * 90 + 99) // 100] AS p90, points[(line_count * 99 + 99) // 100] AS p99
+FROM sorted"""
+
 SEASON_TOP_SCORERS = f"""
 WITH {_PLAYER_GAMES}
 SELECT season, player_id, sum(pts)::BIGINT AS total_pts, count(*) AS games_played,

@@ -22,7 +22,12 @@ from tallyhouse.operators.datelists import (
 )
 from tallyhouse.plans.web.events import events_within
 from tallyhouse.sources.scratch import checkpoint
-from tallyhouse.sources.tables import MissingSnapshot, Table
+from tallyhouse.sources.tables import Delivery, MissingSnapshot, Table
+
+
+def _events_through(day: date) -> Delivery:
+    """Marks a snapshot as made from its own day's events, which the last one of a full rebuild is not."""
+    return Delivery("events through", day.toordinal())
 
 
 @dataclass(frozen=True)
@@ -44,30 +49,31 @@ class DateListLoader:
             self.table.replace(self.snapshots(events))
         else:
             snapshots = datelist_backfill(self._datelists(events, through), self.spec, through)
-            self.table.replace(snapshots, periods=[through])
+            self.table.replace(snapshots, _events_through(through), [through])
 
     def seed(self, events: DataFrame, day: date) -> None:
         """Store the snapshot of ``day`` from all events up to it, as a start for daily loads."""
-        self.table.replace_periods(self._datelists(events, day).withColumn(self.spec.snapshot_day, F.lit(day)), [day])
+        self._publish(self._datelists(events, day).withColumn(self.spec.snapshot_day, F.lit(day)), day)
 
     def load_day(self, events: DataFrame, day: date) -> None:
         """Store the snapshot of ``day`` from the stored one before it and that day's events."""
         activity = self.activity(events_within(events, day, day))
-        self.table.replace_periods(datelist_step(self.table.read_previous(day), activity, self.spec, day), [day])
+        self._publish(datelist_step(self.table.read_previous(day), activity, self.spec, day), day)
 
     def catch_up(self, events: DataFrame, through: date, max_days: int | None = None) -> list[date]:
-        """Load the days after the last published one up to ``through``, at most ``max_days``; return them.
+        """Load the days after the last complete one up to ``through``, at most ``max_days``; return them.
 
         Events are merged into the lists once for all these days. The days are then published one
         by one and in order, so a run that stops loses only the day it was writing.
         """
-        last_published = self._last_published()
-        missing = days_between(shift_period(last_published, 1), through)[:max_days]
+        last = self._last_published()
+        complete = last if self.table.has(_events_through(last)) else shift_period(last, -1)
+        missing = days_between(shift_period(complete, 1), through)[:max_days]
         if missing:
             activity = self.activity(events_within(events, missing[0], missing[-1]))
-            datelists = checkpoint(extend_datelists(self.table.read([last_published]), activity, self.spec))
+            datelists = checkpoint(extend_datelists(self.table.read_snapshot(complete), activity, self.spec))
             for day in missing:
-                self.table.replace_periods(datelist_as_of(datelists, self.spec, day), [day])
+                self._publish(datelist_as_of(datelists, self.spec, day), day)
         return missing
 
     def repair(self, late_events: DataFrame) -> DataFrame:
@@ -87,6 +93,9 @@ class DateListLoader:
     def _datelists(self, events: DataFrame, through: date) -> DataFrame:
         return collect_datelists(self.activity(events_within(events, last_day=through)), self.spec)
 
+    def _publish(self, snapshot: DataFrame, day: date) -> None:
+        self.table.replace_periods(snapshot, [day], _events_through(day))
+
     def _last_published(self) -> date:
         published = self.table.periods()
         if not published:

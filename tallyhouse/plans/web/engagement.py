@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.bitmasks import bit_string, count_bits, datelist_to_int, days_active
-from tallyhouse.functions.periods import as_date
-from tallyhouse.operators.datelists import ActivityLog, DateListSpec, activity_log, bitmask_backfill, daily_activity
+from tallyhouse.functions.periods import as_date, shift_period
+from tallyhouse.operators.datelists import (
+    ActivityLog,
+    DateListSpec,
+    activity_log,
+    bitmask_backfill,
+    bitmask_step,
+    daily_activity,
+)
 from tallyhouse.operators.engagement import (
     activity_streaks,
     cohort_retention,
@@ -17,8 +26,8 @@ from tallyhouse.operators.engagement import (
 )
 from tallyhouse.operators.lifecycle import LifecycleLabels
 from tallyhouse.operators.markov import project_states
-from tallyhouse.plans.web.events import parse_hits
-from tallyhouse.plans.web.user_devices import DATELIST_TOP_BIT
+from tallyhouse.plans.web.events import events_within, parse_hits
+from tallyhouse.plans.web.user_devices import DATELIST_TOP_BIT, REPORT_DAY
 from tallyhouse.sources.raw import WEB_EVENTS
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.tables import Warehouse
@@ -44,9 +53,26 @@ USER_BITMASKS = TableSpec(
 )
 
 
+def _user_activity(events: DataFrame) -> DataFrame:
+    return daily_activity(parse_hits(events), USER_DAYS)
+
+
 def user_log(events: DataFrame) -> ActivityLog:
     """Each user's active days. Anonymous events still count for the span of days."""
-    return activity_log(daily_activity(parse_hits(events), USER_DAYS), USER_DAYS)
+    return activity_log(_user_activity(events), USER_DAYS)
+
+
+def seed_user_bitmasks(warehouse: Warehouse, events: DataFrame, day: date) -> None:
+    """Store the bitmasks of ``day`` from all events up to it, as a start for daily loads."""
+    nobody, activity = USER_BITMASKS.empty(warehouse.spark), _user_activity(events_within(events, last_day=day))
+    masks = bitmask_step(nobody, activity, USER_DAYS, day, DATELIST_TOP_BIT)
+    warehouse.table(USER_BITMASKS).replace_periods(masks, [day])
+
+
+def load_user_bitmasks(warehouse: Warehouse, events: DataFrame, day: date) -> None:
+    """Store the bitmasks of ``day`` from the stored ones of the day before and that day's events."""
+    table, activity = warehouse.table(USER_BITMASKS), _user_activity(events_within(events, day, day))
+    table.replace_periods(bitmask_step(table.read_previous(day), activity, USER_DAYS, day, DATELIST_TOP_BIT), [day])
 
 
 def user_activity_flags(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,12 +92,21 @@ def user_activity_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 def user_bitmask_history(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store each user's activity bitmask for every day, a fixed-width stand-in for date lists, and return them."""
     log = user_log(WEB_EVENTS.read(spark, source_dir))
-    masks = bitmask_backfill(log.datelists, USER_DAYS, as_date(log.last_day) + 1, DATELIST_TOP_BIT)
     table = Warehouse(spark, warehouse_dir).table(USER_BITMASKS)
-    table.replace(masks.withColumnRenamed("mask", "datelist_int"))
+    table.replace(bitmask_backfill(log.datelists, USER_DAYS, as_date(log.last_day) + 1, DATELIST_TOP_BIT))
     return table.read()
 
 
+def user_bitmask_daily_load(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, day: date = REPORT_DAY
+) -> DataFrame:
+    """Seed ``user_bitmask_history`` with the day before, load ``day`` onto it and return the new bitmasks."""
+    warehouse, events = Warehouse(spark, warehouse_dir), WEB_EVENTS.read(spark, source_dir)
+    seed_user_bitmasks(warehouse, events, shift_period(day, -1))
+    load_user_bitmasks(warehouse, events, day)
+    return warehouse.table(USER_BITMASKS).read([day])
+
+
 def active_users_rolling(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact daily, weekly and monthly active users for every day, and the daily share of the monthly ones."""
     actives = rolling_actives(user_log(WEB_EVENTS.read(spark, source_dir)), ACTIVE_WINDOWS)

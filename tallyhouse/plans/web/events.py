@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import shift_period
@@ -73,3 +73,18 @@ def event_date_spine(spark: SparkSession, source_dir: str) -> DataFrame:
     hits = parse_hits(WEB_EVENTS.read(spark, source_dir))
     counts = checkpoint(hits.groupBy(F.col("event_date").alias("series_date")).agg(F.count("*").alias("event_count")))
     return period_spine(counts, "series_date", lead_in=1).join(counts, "series_date", "left").fillna(0)
+
+
+def event_lateness_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many of each day's hits arrived how many days late, and how complete the day was by then.
+
+    This tells how far back a repair must reach. A hit without a time of arrival counts as on time.
+    """
+    days_late = F.greatest(F.datediff(F.col("received_at").cast("date"), "event_date"), F.lit(0)).alias("days_late")
+    day = Window.partitionBy("event_date")
+    return (
+        parse_hits(WEB_EVENTS.read(spark, source_dir))
+        .groupBy("event_date", days_late)
+        .agg(F.count("*").alias("hits"))
+        .withColumn("complete_share", F.sum("hits").over(day.orderBy("days_late")) / F.sum("hits").over(day))
+    )

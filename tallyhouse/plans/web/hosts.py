@@ -1,10 +1,10 @@
-"""Host traffic: the ``hosts_cumulated`` table, silent spells, monthly arrays and the traffic rollup."""
+"""Host traffic: the ``hosts_cumulated`` table, silent spells and the traffic rollup."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import shift_period
@@ -28,12 +28,6 @@ HOSTS = TableSpec(
     key=("host", "today_date"),
     period="today_date",
 )
-HOST_MONTHS = TableSpec(
-    name="host_monthly_activity",
-    schema="host string, month_start date, hit_array array<bigint>, unique_visitors_array array<bigint>",
-    key=("host", "month_start"),
-    period="month_start",
-)
 
 TRAFFIC_GRAINS = {
     "host_browser": ("host", "browser_type"),
@@ -83,37 +77,6 @@ def host_silent_spells(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _daily_traffic(events: DataFrame) -> DataFrame:
-    return (
-        parse_hits(events)
-        .where(F.isnotnull("host"))
-        .groupBy("host", "event_date")
-        .agg(F.count("*").alias("hits"), F.count_distinct("user_id").alias("visitors"))
-    )
-
-
-def _pack_months(daily: DataFrame) -> DataFrame:
-    """One row per host and month from one per host and day, with 0 for the days that have none."""
-
-    def per_day(measure: str) -> Column:
-        days = F.sequence("month_start", F.last_day("month_start"))
-        return F.transform(days, lambda day: F.coalesce(F.try_element_at("by_day", day)[measure], F.lit(0)))
-
-    entry = F.struct("event_date", F.struct("hits", "visitors"))
-    return (
-        daily.groupBy("host", F.trunc("event_date", "month").alias("month_start"))
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("by_day"))
-        .withColumns({"hit_array": per_day("hits"), "unique_visitors_array": per_day("visitors")})
-    )
-
-
-def host_monthly_activity(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store one row per host and month, with each day's hits and distinct visitors in arrays, and return them."""
-    months = Warehouse(spark, warehouse_dir).table(HOST_MONTHS)
-    months.replace(_pack_months(_daily_traffic(WEB_EVENTS.read(spark, source_dir))))
-    return months.read()
-
-
 def traffic_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hits and distinct users by host and browser, by host, by browser and overall.
 

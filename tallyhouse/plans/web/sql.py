@@ -58,6 +58,13 @@ FROM calendar LEFT JOIN hits ON day = today_date
 WHERE today_date <= last_day
 GROUP BY today_date"""
 
+EVENT_LATENESS_PROFILE = f"""
+WITH {HITS},
+delays AS (SELECT day, if(received_at::DATE > day, received_at::DATE - day, 0)::INT AS days_late FROM hits)
+SELECT DISTINCT day AS event_date, days_late, count(*) OVER (PARTITION BY day, days_late) AS hits,
+       cume_dist() OVER (PARTITION BY day ORDER BY days_late) AS complete_share
+FROM delays"""
+
 USER_DAILY_ACTIVITY = f"WITH {HITS} SELECT user_id, browser_type, day AS activity_date FROM browser_days"
 
 USER_DEVICES_BACKFILL = _user_snapshots("true")
@@ -111,16 +118,25 @@ SELECT host, min(today_date) AS start_date, max(today_date) AS end_date, count(*
 FROM seen WHERE last_seen < today_date
 GROUP BY host, last_seen"""
 
-HOST_MONTHLY_ACTIVITY = f"""
-WITH {HITS},
-months AS (SELECT DISTINCT host, date_trunc('month', day)::DATE AS month_start FROM host_days),
-grid AS (SELECT *, month_start + unnest(range(dayofmonth(last_day(month_start))))::INT AS day FROM months),
-daily AS (
-    SELECT host, month_start, day, count(event_ts) AS hit_count, count(DISTINCT user_id) AS visitors
-    FROM grid LEFT JOIN hits USING (host, day) GROUP BY ALL
-)
-SELECT host, month_start, list(hit_count ORDER BY day) AS hit_array, list(visitors ORDER BY day) AS unique_visitors_array
-FROM daily GROUP BY ALL"""
+
+def _host_months(days: str) -> str:
+    return f"""
+    WITH {HITS},
+    loaded AS (SELECT * FROM hits WHERE host IS NOT NULL AND {days}),
+    months AS (SELECT DISTINCT host, date_trunc('month', day)::DATE AS month_start FROM loaded),
+    grid AS (SELECT *, month_start + unnest(range(dayofmonth(last_day(month_start))))::INT AS day FROM months),
+    daily AS (
+        SELECT host, month_start, day, count(event_ts) AS hit_count, count(DISTINCT user_id) AS visitors
+        FROM grid LEFT JOIN loaded USING (host, day) GROUP BY ALL
+    )
+    SELECT host, month_start, list(hit_count ORDER BY day) AS hit_array,
+           list(visitors ORDER BY day) AS unique_visitors_array
+    FROM daily GROUP BY ALL"""
+
+
+HOST_MONTHLY_ACTIVITY = _host_months("true")
+
+HOST_MONTHLY_DAILY_LOAD = _host_months("day <= '2023-01-10'")
 
 TRAFFIC_ROLLUP = """
 WITH seen AS (
@@ -149,6 +165,8 @@ SELECT user_id, today_date,
 FROM user_days JOIN calendar ON day <= today_date
 GROUP BY user_id, today_date"""
 
+USER_BITMASK_DAILY_LOAD = f"SELECT * FROM ({USER_BITMASK_HISTORY}) WHERE today_date = '2023-01-10'"
+
 ACTIVE_USERS_ROLLING = f"""
 WITH {HITS}
 SELECT today_date, count(DISTINCT user_id) FILTER (day = today_date) AS dau,
@@ -177,7 +195,9 @@ GROUP BY cohort_date, today_date"""
 USER_ACTIVITY_STREAKS = f"""
 WITH {HITS},
 numbered AS (SELECT *, day - (row_number() OVER (PARTITION BY user_id ORDER BY day))::INT AS streak FROM user_days),
-streaks AS (SELECT user_id, min(day) AS since, max(day) AS until, count(*)::INT AS days FROM numbered GROUP BY user_id, streak)
+streaks AS (
+    SELECT user_id, min(day) AS since, max(day) AS until, count(*)::INT AS days FROM numbered GROUP BY user_id, streak
+)
 SELECT user_id, sum(days)::INT AS active_days, max(days) AS longest_streak,
        first(since ORDER BY days DESC, since) AS longest_start,
        max(if(until = (SELECT last_day FROM span), days, 0)) AS current_streak

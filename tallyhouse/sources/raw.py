@@ -37,11 +37,11 @@ class Source:
         return spark.read.schema(self.schema).parquet(self.path(source_dir))
 
     def read_stream(self, spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
-        """Follow the Parquet files that arrive in ``landing_dir``, also those that Spark would skip as too old."""
+        """Follow the ``*.parquet`` files that arrive in ``landing_dir``, also those Spark would skip as too old."""
         reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(landing_dir)
+        return reader.parquet(posixpath.join(landing_dir, "*.parquet"))
 
     def mismatches(self, spark: SparkSession, source_dir: str) -> list[str]:
         """How the files depart from the declared schema. Extra columns are no departure."""

@@ -197,7 +197,7 @@ class Table:
     def _publish(self, version: _Version, delivery: Delivery | None) -> None:
         version.number += 1
         if delivery is not None:
-            version.feeds[delivery.feed] = delivery.sequence
+            version.feeds[delivery.feed] = max(delivery.sequence, version.feeds.get(delivery.feed, 0))
         file = posixpath.join(self.path, "versions", f"{version.number:010d}.json")
         files.create_text(self.spark, file, json.dumps(asdict(version)))
 

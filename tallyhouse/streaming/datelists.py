@@ -1,4 +1,7 @@
-"""Date lists of users and hosts, from a stream of page hits. Adding a day twice changes nothing, so replays are safe."""
+"""Date lists of users and hosts, from a stream of page hits.
+
+Adding a day twice changes nothing, so a batch that is run again needs no special care.
+"""
 
 from __future__ import annotations
 

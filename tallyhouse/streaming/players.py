@@ -33,7 +33,7 @@ PLAYER_RUNS = TableSpec(
 
 
 def player_state_stream(warehouse: Warehouse) -> Stream:
-    """Keeps ``player_state_current``. Spark's state store holds the careers and passes on those that a batch touched."""
+    """Keeps ``player_state_current``. Spark's state store holds the careers and emits those a batch touched."""
     table = warehouse.table(CURRENT_STATES)
 
     def merge(touched: DataFrame, delivery: Delivery) -> None:

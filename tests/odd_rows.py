@@ -75,7 +75,7 @@ def _events(dice):
 def _players(dice):
     classes, seasons = ["good", "star", "Star", "good ", ""], [[], [{"season": 2020, "gp": None, "pts": 1.5}, None]]
     return [
-        (name, "6-1", None, "", "2001", "1", "2", dice.pick(seasons), dice.pick(classes), dice.pick([True, False]), year)
+        (name, "6-1", None, "", "2001", "1", "2", *map(dice.pick, (seasons, classes, [True, False])), year)
         for name in [*NAMES, *"CDEFGHIJKL"]
         for year in range(dice.randrange(2014, 2023), 2024)
         if dice.random() < 0.8
@@ -86,7 +86,8 @@ def odd_tables(seed=7):
     dice = _Dice(seed)
     games, teams, players = [2**40, *range(150)], [2**33, 1, 2], [2**35, *range(8)]
     dates = [date(2020, 1, 31) + timedelta(days) for days in range(0, 400, 17)]
-    loaded = [datetime(2019, 6, 1), datetime(2019, 12, 31, 23, 59, 59, 999999), datetime(2020, 1, 1), datetime(2021, 1, 1)]
+    new_year = datetime(2020, 1, 1)
+    loaded = [new_year - timedelta(200), new_year - timedelta(microseconds=1), new_year, new_year + timedelta(366)]
     return {
         "actor_films": _credits(dice),
         "web_events": _events(dice),

@@ -15,7 +15,7 @@ from tallyhouse.plans.league import (
     teams,
 )
 from tallyhouse.plans.league import sql as league_sql
-from tallyhouse.plans.web import engagement, estimates, events, hosts, user_devices
+from tallyhouse.plans.web import engagement, estimates, events, host_months, hosts, user_devices
 from tallyhouse.plans.web import sql as web_sql
 from tallyhouse.streaming import actors as streaming_actors
 from tallyhouse.streaming import box_scores as streaming_box_scores
@@ -45,13 +45,17 @@ SQL_CASES = [
     (box_scores.game_details_upsert, league_sql.LATEST_BOX_SCORES),
     (games.game_outcomes, league_sql.GAME_OUTCOMES),
     (player_history.players_change_streaks, league_sql.PLAYERS_CHANGE_STREAKS),
+    (player_history.players_scd_audit, league_sql.PLAYERS_SCD_AUDIT),
     (player_history.players_scd_backfill, league_sql.PLAYERS_SCD_BACKFILL),
     (player_history.players_scd_classify, league_sql.PLAYERS_SCD_CLASSIFY),
+    (player_history.players_scd_increment, league_sql.PLAYERS_SCD_INCREMENT),
+    (player_history.players_snapshot_fill, league_sql.PLAYERS_SNAPSHOT_FILL),
     (player_states.player_cohort_survival, league_sql.PLAYER_COHORT_SURVIVAL),
     (player_states.player_state_backfill, league_sql.PLAYER_STATE_BACKFILL),
     (player_states.player_state_crosscheck, league_sql.PLAYER_STATE_CROSSCHECK),
     (player_states.player_state_from_snapshots, league_sql.PLAYER_STATE_FROM_SNAPSHOTS),
     (player_states.player_state_season_load, league_sql.PLAYER_STATE_SEASON_LOAD),
+    (records.approx_points_quantiles, league_sql.POINTS_QUANTILES),
     (records.player_scoring_streaks, league_sql.PLAYER_SCORING_STREAKS),
     (records.player_team_stints, league_sql.PLAYER_TEAM_STINTS),
     (records.season_top_scorers, league_sql.SEASON_TOP_SCORERS),
@@ -66,13 +70,16 @@ SQL_CASES = [
     (engagement.active_users_rolling, web_sql.ACTIVE_USERS_ROLLING),
     (engagement.user_activity_flags, web_sql.USER_ACTIVITY_FLAGS),
     (engagement.user_activity_streaks, web_sql.USER_ACTIVITY_STREAKS),
+    (engagement.user_bitmask_daily_load, web_sql.USER_BITMASK_DAILY_LOAD),
     (engagement.user_bitmask_history, web_sql.USER_BITMASK_HISTORY),
     (engagement.user_cohort_retention, web_sql.USER_COHORT_RETENTION),
     (engagement.user_growth_accounting, web_sql.USER_GROWTH_ACCOUNTING),
     (estimates.approx_heavy_hitters, web_sql.HEAVY_HITTERS),
     (events.event_date_spine, web_sql.EVENT_DATE_SPINE),
+    (events.event_lateness_profile, web_sql.EVENT_LATENESS_PROFILE),
     (events.web_events_ingest, web_sql.WEB_EVENTS_INGEST),
-    (hosts.host_monthly_activity, web_sql.HOST_MONTHLY_ACTIVITY),
+    (host_months.host_monthly_activity, web_sql.HOST_MONTHLY_ACTIVITY),
+    (host_months.host_monthly_daily_load, web_sql.HOST_MONTHLY_DAILY_LOAD),
     (hosts.host_silent_spells, web_sql.HOST_SILENT_SPELLS),
     (hosts.hosts_backfill, web_sql.HOSTS_BACKFILL),
     (hosts.hosts_daily_load, web_sql.HOSTS_DAILY_LOAD),

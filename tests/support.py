@@ -1,6 +1,8 @@
 """Building small inputs and comparing results."""
 
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -9,6 +11,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources import files
 from tallyhouse.sources.raw import SOURCES
 
 
@@ -83,3 +86,33 @@ def assert_rows(result, expected):
 def plan_of(result):
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stopping_at(table, after=0):
+    """Expect the block to die when it has written rows for ``table`` but not yet published them.
+
+    The first ``after`` writes to that table succeed.
+    """
+    create_text, allowed = files.create_text, iter(range(after))
+
+    def create_or_stop(spark, file, text):
+        if f"/{table}/versions/" in file and next(allowed, None) is None:
+            raise OSError("planned stop")
+        create_text(spark, file, text)
+
+    with mock.patch.object(files, "create_text", create_or_stop), pytest.raises(Exception, match="planned stop"):
+        yield
+
+
+@contextmanager
+def settings(spark, values):
+    """Change session settings for a block."""
+    previous = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            spark.conf.set(name, value)

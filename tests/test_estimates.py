@@ -2,16 +2,14 @@
 
 from itertools import combinations
 
-import numpy as np
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.sketches import heavy_hitters, top_group_overlap
 from tallyhouse.plans.audits import approx_source_profile
-from tallyhouse.plans.league.records import approx_points_quantiles
 from tallyhouse.plans.web.estimates import approx_active_users, approx_host_overlap
 from tallyhouse.plans.web.sql import EXACT_BROWSER_ACTIVE_USERS
 from tallyhouse.sources.raw import SOURCES
-from tests.support import query, rows_of
+from tests.support import frame, query, rows_of
 
 
 def is_close(estimate, truth, scale=None):
@@ -46,25 +44,10 @@ def test_overlap_holds_beyond_the_size_of_the_sketch(spark):
 
 
 def test_a_value_exactly_at_the_share_is_a_heavy_hitter(spark):
-    rows = spark.range(700).select(F.when(F.col("id") < 7, -1).when(F.col("id") < 13, -2).otherwise(F.col("id")).alias("v"))
+    rows = frame(spark, "v int", [(value,) for value in [-1] * 7 + [-2] * 6 + list(range(687))])
     assert rows_of(heavy_hitters(rows, ["v"], 0.01)) == [("v", "-1", 7)]
 
 
-def test_points_quantiles(spark, source_dir):
-    by_season = """
-        SELECT season, list(pts) FROM game_details
-        JOIN (SELECT game_id, max(season) AS season FROM games GROUP BY game_id) USING (game_id)
-        WHERE pts IS NOT NULL AND season IS NOT NULL GROUP BY season"""
-    points = {season: np.array(values) for season, values in rows_of(query(source_dir, by_season))}
-    result = rows_of(approx_points_quantiles(spark, source_dir))
-    assert [row[:2] for row in result] == [(season, len(values)) for season, values in points.items()]
-    for season, count, *quantiles in result:
-        for share, value in zip((0.5, 0.9, 0.99), quantiles):
-            assert value in points[season]
-            assert (points[season] < value).sum() <= (share + 0.005) * count + 1
-            assert (points[season] <= value).sum() >= (share - 0.005) * count - 1
-
-
 def test_source_profile(spark, source_dir):
     profiles = {row[:2]: row[2:] for row in rows_of(approx_source_profile(spark, source_dir))}
     for source in SOURCES:

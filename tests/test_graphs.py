@@ -124,10 +124,10 @@ def test_a_long_chain_contracts_in_few_passes(spark, monkeypatch):
 
 
 def test_team_strength_ratings(spark, source_dir):
-    games = query(source_dir, "SELECT DISTINCT game_id, season, home_team_id, visitor_team_id, home_team_wins FROM games")
+    games = query(source_dir, "SELECT DISTINCT * EXCLUDE (game_date) FROM games")
     matches = [
         (season, home, visitor) if result else (season, visitor, home)
-        for game, season, home, visitor, result in rows_of(games)
+        for game, season, home, result, visitor in rows_of(games)
         if None not in (game, season, home, visitor) and home != visitor and result in (0, 1)
     ]
     assert_rows(team_strength_ratings(spark, source_dir), brute_colley(matches))

@@ -8,7 +8,7 @@ from tests.support import assert_rows, query
 
 
 def _columns(table):
-    return [(field.name, field.type.value_type if pa.types.is_list(field.type) else field.type) for field in table.schema]
+    return [(f.name, f.type.value_type if pa.types.is_list(f.type) else f.type) for f in table.schema]
 
 
 @pytest.mark.parametrize(("job", "sql"), SQL_CASES, ids=[job.__name__ for job, _ in SQL_CASES])

@@ -39,7 +39,11 @@ def squared_error(truth, forecast):
 
 @pytest.mark.parametrize(
     ("job", "labels"),
-    [(user_churn_model, CHURN_LABELS), (player_retirement_model, RETIREMENT_LABELS), (actor_rating_forecast, RATING_LABELS)],
+    [
+        (user_churn_model, CHURN_LABELS),
+        (player_retirement_model, RETIREMENT_LABELS),
+        (actor_rating_forecast, RATING_LABELS),
+    ],
     ids=["churn", "retirement", "rating"],
 )
 def test_everyone_is_labelled_and_scored(spark, source_dir, job, labels):
