@@ -8,22 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import stage, stage_and_count
+
+# Fewer nodes than this do not repay rewriting the memberships.
+_WORTH_DROPPING = 1000
 
 
 def shortest_distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """The ``distance`` of every ``node`` that can be reached from a node of ``sources``, however far.
 
-    ``memberships`` is read twice per step, so it should be stored rather than computed.
+    ``memberships`` is read twice per step, so it should be stored rather than computed. Whenever
+    half of its nodes have been reached, they are dropped from it, which makes the long tail cheap.
     """
+    (nodes_left,) = memberships.agg(F.approx_count_distinct("node")).first()
     levels: list[DataFrame] = []
-    frontier = stage(sources.select("node").distinct())
-    while not frontier.isEmpty():
+    frontier, size = stage_and_count(sources.select("node").distinct())
+    expanded = 0
+    while size:
         levels.append(frontier)
         groups = lookup_join(memberships, frontier, ["node"], "left_semi").select("group").distinct()
+        expanded += size
+        if expanded > max(nodes_left / 2, _WORTH_DROPPING):
+            memberships = stage(lookup_join(memberships, reduce(DataFrame.union, levels), ["node"], "left_anti"))
+            nodes_left, expanded = nodes_left - expanded, 0
         neighbours = lookup_join(memberships, groups, ["group"], "left_semi").select("node").distinct()
         # A neighbour of this level that was seen before lies in this level or the previous one.
-        seen = reduce(DataFrame.union, levels[-2:])
-        frontier = stage(neighbours.join(seen, "node", "left_anti"))
+        frontier, size = stage_and_count(neighbours.join(reduce(DataFrame.union, levels[-2:]), "node", "left_anti"))
     numbered = (level.withColumn("distance", F.lit(steps)) for steps, level in enumerate([*levels, frontier]))
     return reduce(DataFrame.union, numbered)

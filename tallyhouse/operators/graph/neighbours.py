@@ -56,6 +56,13 @@ class Neighbourhoods:
     lists: DataFrame
     crowds: Crowds | None
 
+    def degrees(self) -> DataFrame:
+        """The number of ``neighbours`` of each ``id`` that has any."""
+        counts = self.lists.select("id", F.size("others").alias("senders"))
+        if self.crowds is not None:
+            counts = counts.union(self.crowds.messages(self.nodes.withColumn("value", F.lit(0))).drop("value"))
+        return counts.groupBy("id").agg(F.sum("senders").alias("neighbours"))
+
     def gather(self, values: DataFrame) -> DataFrame:
         """From ``id`` and ``value``, the ``total`` and number of ``neighbours`` of each id that has any."""
         messages = lookup_join(self.lists, values, ["id"]).select(

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph.neighbours import Neighbourhoods
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import stage, stage_and_count
 
-_ITERATIONS_PER_PLAN = 5
+_ITERATIONS_PER_PLAN = 10
 
 
 def pagerank(graph: Neighbourhoods, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -17,14 +17,14 @@ def pagerank(graph: Neighbourhoods, iterations: int = 20, damping: float = 0.85)
     Nodes without neighbours spread their score over everyone. They all have the same score, so one
     number tracks it and no iteration needs a global aggregate.
     """
-    connected = stage(graph.gather(graph.nodes.select("id", F.lit(0.0).alias("value"))))
+    degrees, connected = stage_and_count(graph.degrees())
     population = max(graph.nodes.count(), 1)
-    isolated = population - connected.count()
+    isolated = population - connected
     # With crowds an iteration reads its input more than once, so a longer plan would repeat work.
     per_plan = _ITERATIONS_PER_PLAN if graph.crowds is None else 1
 
     floor = 1 / population
-    scores = connected.withColumn("score", F.lit(floor))
+    scores = degrees.withColumn("score", F.lit(floor))
     for iteration in range(1, iterations + 1):
         floor = (1 - damping + damping * isolated * floor) / population
         totals = graph.gather(scores.select("id", (F.col("score") / F.col("neighbours")).alias("value")))

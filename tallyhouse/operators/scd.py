@@ -140,11 +140,9 @@ def scd2_extend(history: DataFrame, snapshots: DataFrame, spec: HistorySpec) ->
     The snapshots may cover any number of periods and any part of the entities. One that is not
     later than its entity's history cannot be placed, and fails the job.
     """
-    last_runs = deduplicate(history, spec.keys, [F.desc(spec.end)]).select(spec.interval_columns)
-    touched = last_runs.join(snapshots.select(*spec.keys), list(spec.keys), "left_semi")
-    intervals = as_intervals(snapshots, spec).unionByName(
-        touched.withColumn("_stored_end", F.col(spec.end)), allowMissingColumns=True
-    )
+    touched = history.select(spec.interval_columns).join(snapshots.select(*spec.keys), list(spec.keys), "left_semi")
+    last_runs = deduplicate(touched, spec.keys, [F.desc(spec.end)]).withColumn("_stored_end", F.col(spec.end))
+    intervals = as_intervals(snapshots, spec).unionByName(last_runs, allowMissingColumns=True)
     stored_end = F.max("_stored_end").over(Window.partitionBy(*spec.keys))
     failure = F.raise_error(F.concat(F.lit("Snapshot out of order: "), F.to_json(F.struct(*spec.keys, spec.start))))
     checked = F.when(F.isnull("_stored_end") & (F.col(spec.start) <= stored_end), failure).otherwise(F.col(spec.start))

@@ -32,8 +32,18 @@ def _distance(mean: np.ndarray) -> Column:
 
 
 def _nearest(means: MeanPatterns) -> Column:
+    """The ``label`` of the nearest mean, and how far ``away`` it is."""
     options = (F.struct(_distance(mean).alias("away"), F.lit(label).alias("label")) for label, mean in means.items())
-    return F.array_min(F.array(*options))["label"]
+    return F.array_min(F.array(*options))
+
+
+def _refill(patterns: DataFrame, means: MeanPatterns, segments: int) -> MeanPatterns:
+    """Start each empty segment anew from one of the patterns that fit worst."""
+    empty = [label for label in range(segments) if label not in means]
+    if not empty:
+        return means
+    worst = patterns.orderBy(F.desc(_nearest(means)["away"] * F.col("count")), "_positions").take(len(empty))
+    return means | {label: np.isin(range(WINDOW_BITS), row["_positions"]) * 1.0 for label, row in zip(empty, worst)}
 
 
 def _summarise(patterns: DataFrame, segment: Column) -> tuple[MeanPatterns, float]:
@@ -52,19 +62,19 @@ def _summarise(patterns: DataFrame, segment: Column) -> tuple[MeanPatterns, floa
 
 
 def segment_masks(
-    rows: DataFrame, mask: str, start: Column, max_iterations: int = 20, min_gain: float = 0.005
+    rows: DataFrame, mask: str, segments: int, start: Column, max_iterations: int = 20, min_gain: float = 0.005
 ) -> tuple[DataFrame, MeanPatterns]:
     """Add a ``segment`` and the squared ``distance`` to its mean, and return the means too.
 
-    ``start`` derives the first segments from the mask. They are refined until an iteration lowers
-    the total distance by less than the share ``min_gain``.
+    ``start`` derives a first label below ``segments`` from the mask. Labels are refined until an
+    iteration lowers the total distance by less than the share ``min_gain``.
     """
     positions = _set_positions(F.col(mask))
     patterns = checkpoint(rows.groupBy(mask).count().withColumn("_positions", positions))
     segment = start
     means, cost = _summarise(patterns, segment)
     for _ in range(max_iterations if cost else 0):
-        segment, previous_cost = _nearest(means), cost
+        segment, previous_cost = _nearest(_refill(patterns, means, segments))["label"], cost
         means, cost = _summarise(patterns, segment)
         if cost >= previous_cost * (1 - min_gain):
             break

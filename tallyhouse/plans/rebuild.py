@@ -57,11 +57,11 @@ def warehouse_rebuild(
     changed sources are built anew. Give another ``run_id`` to rebuild from unchanged sources.
     """
     raw.verify_sources(spark, source_dir, _SOURCES)
-    fingerprints = {source: source.fingerprint(spark, source_dir) for source in _SOURCES}
     warehouse = Warehouse(spark, warehouse_dir)
 
     def build(spec: TableSpec, rows: Callable[..., DataFrame], *sources: raw.Source) -> None:
-        table, inputs = warehouse.table(spec), Delivery(" ".join([run_id, *map(fingerprints.get, sources)]))
+        fingerprints = (source.fingerprint(spark, source_dir) for source in sources)
+        table, inputs = warehouse.table(spec), Delivery(" ".join([run_id, *fingerprints]))
         if not table.has(inputs):
             table.replace(rows(*(source.read(spark, source_dir) for source in sources)), inputs)
 

@@ -72,7 +72,7 @@ def user_activity_segments(spark: SparkSession, source_dir: str, warehouse_dir:
         "user_id", datelist_to_int(dates, today, RECENT_TOP_BIT).alias("mask")
     )
     band = sum((count_bits(mask) >= days).cast("int") for days in _STARTING_BANDS)
-    segmented, means = segment_masks(users, "mask", start=band)
+    segmented, means = segment_masks(users, "mask", segments=len(_STARTING_BANDS) + 1, start=band)
 
     patterns = pa.table({"segment": list(means), "mean_bits": list(means.values())})
     stored = Warehouse(spark, warehouse_dir).table(SEGMENT_PATTERNS)

@@ -13,6 +13,12 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in ``folder`` without Spark's hidden ones; empty if the folder does not exist."""
     file_system, path = _resolve(spark, folder)
@@ -43,9 +49,3 @@ def create_text(spark: SparkSession, file: str, text: str) -> None:
         stream.close()
     if file_system.exists(path) or not file_system.rename(draft, path):
         raise FileExistsError(file)
-
-
-def size_and_modified(spark: SparkSession, location: str) -> tuple[int, int]:
-    """Total bytes under a file or folder, and when it was last modified."""
-    file_system, path = _resolve(spark, location)
-    return file_system.getContentSummary(path).getLength(), file_system.getFileStatus(path).getModificationTime()

@@ -6,17 +6,15 @@ A source folder holds one Parquet file or folder per table, named ``<table>.parq
 
 from __future__ import annotations
 
-import hashlib
 import posixpath
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.files import size_and_modified
-
 
 class SourceMismatch(ValueError):
     """A source is missing, or lacks a declared column or type."""
@@ -57,9 +55,10 @@ class Source:
         ]
 
     def fingerprint(self, spark: SparkSession, source_dir: str) -> str:
-        """A digest that changes when files are added to the source or replaced."""
-        files = sorted(self.read(spark, source_dir).inputFiles())
-        return hashlib.sha256(repr((files, size_and_modified(spark, self.path(source_dir)))).encode()).hexdigest()[:16]
+        """A digest that changes when files are added to the source or replaced. Their content is not read."""
+        files = spark.read.load(self.path(source_dir), "binaryFile", recursiveFileLookup=True)
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return files.agg(F.hex(F.zeroifnull(digest))).first()[0]
 
 
 def verify_sources(spark: SparkSession, source_dir: str, sources: Iterable[Source]) -> None:

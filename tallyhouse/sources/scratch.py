@@ -6,7 +6,8 @@ import posixpath
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -48,3 +49,9 @@ def stage(rows: DataFrame) -> DataFrame:
     path = scratch_path(rows.sparkSession, "stage")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stage_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``stage``, with the number of rows counted while they are written."""
+    written = Observation()
+    return stage(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]

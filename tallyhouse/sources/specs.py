@@ -56,11 +56,14 @@ class TableSpec:
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, with the table's columns."""
-        return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.struct)).limit(0)
+        return spark.range(1).select(F.lit(None).cast(self.struct).alias("row")).select("row.*").limit(0)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick the table's columns by name and cast them to its types."""
-        return rows.select(*(F.col(f.name).cast(f.dataType) for f in self.struct))
+        found = dict(rows.dtypes)
+        mistyped = [column for column in self.struct if found.get(column.name) != column.dataType.simpleString()]
+        casts = {column.name: F.col(column.name).cast(column.dataType) for column in mistyped}
+        return rows.select(*(casts.get(name, name) for name in self.columns))
 
     def enforce(self, rows: DataFrame) -> DataFrame:
         """The conformed rows, in a plan that fails on the first one that breaks a constraint.

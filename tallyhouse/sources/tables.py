@@ -48,11 +48,12 @@ class Delivery(NamedTuple):
 
 @dataclass
 class _Version:
-    """The load folders of each period, and the last delivery taken from each feed."""
+    """The load folders of each period, the periods last appended to, and the last delivery taken from each feed."""
 
     number: int = 0
     loads: dict[str, list[str]] = field(default_factory=dict)
     upserts: dict[str, list[str]] = field(default_factory=dict)
+    appended: list[str] = field(default_factory=list)
     feeds: dict[str, int] = field(default_factory=dict)
 
 
@@ -63,6 +64,7 @@ class Table:
         self.spark = spark
         self.path = path
         self.spec = spec
+        self._seen_version = 0
 
     def version(self) -> int:
         """The number of writes published so far; 0 if the table does not exist."""
@@ -70,8 +72,11 @@ class Table:
 
     def periods(self) -> list[Period]:
         """The published periods in order, including those published without rows."""
-        is_date = self.spec.struct[self.spec.period].dataType == DateType()
-        return sorted(date.fromisoformat(text) if is_date else int(text) for text in self._current().loads)
+        return self._parse_periods(self._current().loads)
+
+    def appended_periods(self) -> list[Period]:
+        """The periods that received rows from the latest ``append``."""
+        return self._parse_periods(self._current().appended)
 
     def has(self, delivery: Delivery) -> bool:
         """Whether the table already reflects ``delivery``."""
@@ -117,8 +122,10 @@ class Table:
         if self.spec.key:
             raise ValueError(f"Appending could repeat the key of {self.spec.name}; use upsert.")
         version = self._current()
-        for period, folders in self._write(rows, version).items():
+        written = self._write(rows, version)
+        for period, folders in written.items():
             version.loads.setdefault(period, []).extend(folders)
+        version.appended = list(written)
         self._publish(version, delivery)
 
     def upsert(self, rows: DataFrame, delivery: Delivery | None = None, periods: Iterable[Period] = ()) -> None:
@@ -149,15 +156,26 @@ class Table:
         used = {folder.partition("/")[0] for folders in layers for folder in folders}
         return [self._data(load) for load in files.list_names(self.spark, self._data()) if load not in used]
 
+    def _parse_periods(self, texts: Iterable[str]) -> list[Period]:
+        is_date = self.spec.struct[self.spec.period].dataType == DateType()
+        return sorted(map(date.fromisoformat if is_date else int, texts))
+
     def _data(self, *parts: str) -> str:
         return posixpath.join(self.path, "data", *parts)
 
+    def _version_file(self, number: int) -> str:
+        return posixpath.join(self.path, "versions", f"{number:010d}.json")
+
     def _current(self) -> _Version:
-        folder = posixpath.join(self.path, "versions")
-        names = files.list_names(self.spark, folder)
-        if not names:
-            return _Version()
-        return _Version(**json.loads(files.read_text(self.spark, posixpath.join(folder, names[-1]))))
+        # A stream publishes many versions, so they are listed once and from then on only followed.
+        if not self._seen_version:
+            names = files.list_names(self.spark, posixpath.join(self.path, "versions"))
+            if not names:
+                return _Version()
+            self._seen_version = int(names[-1].removesuffix(".json"))
+        while files.exists(self.spark, self._version_file(self._seen_version + 1)):
+            self._seen_version += 1
+        return _Version(**json.loads(files.read_text(self.spark, self._version_file(self._seen_version))))
 
     def _scan(self, layer: dict[str, list[str]], periods: list[str]) -> DataFrame | None:
         paths = [self._data(folder) for period in periods for folder in layer.get(period, [])]
@@ -173,7 +191,9 @@ class Table:
         upserted = self._scan(version.upserts, periods)
         if upserted is not None:
             untouched = null_safe_join(rows, upserted, self.spec.key, "left_anti")
-            rows = untouched.unionByName(deduplicate(upserted, self.spec.key, [F.desc("load")]))
+            if any(len(version.upserts.get(period, [])) > 1 for period in periods):
+                upserted = deduplicate(upserted, self.spec.key, [F.desc("load")])
+            rows = untouched.unionByName(upserted)
         return rows.select(self.spec.columns)
 
     def _write(self, rows: DataFrame, version: _Version, periods: Iterable[Period | str] = ()) -> dict[str, list[str]]:
@@ -198,8 +218,7 @@ class Table:
         version.number += 1
         if delivery is not None:
             version.feeds[delivery.feed] = max(delivery.sequence, version.feeds.get(delivery.feed, 0))
-        file = posixpath.join(self.path, "versions", f"{version.number:010d}.json")
-        files.create_text(self.spark, file, json.dumps(asdict(version)))
+        files.create_text(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
 
 
 class Warehouse:

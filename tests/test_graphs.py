@@ -102,7 +102,8 @@ def test_costar_distance(spark, source_dir):
     assert_rows(costar_distance(spark, source_dir), [(actor, source, distances.get(actor)) for actor in neighbours])
 
 
-def test_distance_has_no_upper_limit(spark, tmp_path):
+def test_distance_has_no_upper_limit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.graph.distances._WORTH_DROPPING", 3)
     chain = [{"actorid": f"a{link + end:02d}", "filmid": f"f{link}"} for link in range(24) for end in (0, 1)]
     result = costar_distance(spark, write_sources(tmp_path, actor_films=chain))
     assert_rows(result, [(f"a{number:02d}", "a01", abs(number - 1)) for number in range(25)])
@@ -116,8 +117,8 @@ def test_user_identity_clusters(spark, source_dir):
 
 
 def test_a_long_chain_contracts_in_few_passes(spark, monkeypatch):
-    stage, staged = components.stage, []
-    monkeypatch.setattr(components, "stage", lambda rows: staged.append(rows) or stage(rows))
+    stage, staged = components.stage_and_count, []
+    monkeypatch.setattr(components, "stage_and_count", lambda rows: staged.append(rows) or stage(rows))
     chain = frame(spark, MEMBERSHIPS, [(link + end, link) for link in range(2000) for end in (0, 1)])
     assert rows_of(components.connected_components(chain).groupBy("component", "size").count()) == [(0, 2001, 2001)]
     assert len(staged) < 20

@@ -1,6 +1,7 @@
 """Learned models: accuracy on held-out periods, no leaks from those periods, and sane output on any input."""
 
 from collections import Counter
+from decimal import Decimal
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from tallyhouse.plans.web.behaviour import SEGMENT_PATTERNS, user_activity_segme
 from tallyhouse.plans.web.engagement import USER_STATES, user_state_forecast
 from tallyhouse.plans.web.sql import HITS, USER_ACTIVITY_FLAGS
 from tallyhouse.plans.web.sql import USER_STATES as USER_STATES_SQL
-from tests.support import assert_rows, query, rows_of
+from tests.support import assert_rows, query, rows_of, write_sources
 
 CHURN_LABELS = f"""
     WITH {HITS}
@@ -120,6 +121,12 @@ def test_segments_are_clearly_tighter_than_a_split_by_active_days(spark, samples
     assert users.distance.sum() <= 0.95 * baseline
 
 
+def test_equally_active_users_are_still_split_by_their_days(spark, tmp_path):
+    events = [{"user_id": Decimal(user), "event_time": f"2023-01-0{user % 5 + 1} 12:00:00"} for user in range(20)]
+    result = user_activity_segments(spark, write_sources(tmp_path, web_events=events))
+    assert_rows(result.groupBy("segment", "distance").count(), [(segment, 0.0, 4) for segment in range(5)])
+
+
 def test_state_forecast(spark, source_dir):
     steps = f"SELECT state, lead(state) OVER (PARTITION BY user_id ORDER BY today_date) FROM ({USER_STATES_SQL})"
     moves = Counter(rows_of(query(source_dir, steps)))

@@ -51,34 +51,37 @@ def deliver_with_stops(deliver, stream, first, second, tables):
     deliver(stream)
 
 
+# Each stream with its lookups, the tables in the order in which it writes them, and its expected result.
+UNORDERED_STREAMS = [
+    (actors.actor_classes_stream, [], [actors.ACTOR_CLASSES], sql.CURRENT_ACTOR_CLASSES),
+    (datelists.user_devices_stream, [DEVICES], [datelists.CURRENT_USER_DEVICES], sql.CURRENT_USER_DEVICES),
+    (
+        datelists.hosts_cumulated_stream,
+        [],
+        [datelists.PUBLISHED_HOSTS, datelists.CURRENT_HOSTS],
+        sql.PUBLISHED_HOST_SNAPSHOTS,
+    ),
+    (traffic.host_hourly_traffic_stream, [], [traffic.SEEN_HITS, traffic.HOURLY_TRAFFIC], sql.HOST_HOURLY_TRAFFIC),
+    (traffic.user_sessions_stream, [], [traffic.SEEN_TIMES, traffic.SESSIONS], sql.USER_SESSIONS),
+    (
+        box_scores.team_totals_stream,
+        [GAMES],
+        [box_scores.TEAM_TOTALS, box_scores.COUNTED_LINES],
+        sql.TEAM_SEASON_TOTALS,
+    ),
+    (players.player_state_stream, [], [players.CURRENT_STATES], sql.CURRENT_PLAYER_STATES),
+]
+
+
 @pytest.mark.parametrize(
-    ("make", "lookups", "tables", "expected_sql"),
-    [
-        (actors.actor_classes_stream, [], [actors.ACTOR_CLASSES], sql.CURRENT_ACTOR_CLASSES),
-        (datelists.user_devices_stream, [DEVICES], [datelists.CURRENT_USER_DEVICES], sql.CURRENT_USER_DEVICES),
-        (
-            datelists.hosts_cumulated_stream,
-            [],
-            [datelists.PUBLISHED_HOSTS, datelists.CURRENT_HOSTS],
-            sql.PUBLISHED_HOST_SNAPSHOTS,
-        ),
-        (traffic.host_hourly_traffic_stream, [], [traffic.HOURLY_TRAFFIC, traffic.SEEN_HITS], sql.HOST_HOURLY_TRAFFIC),
-        (traffic.user_sessions_stream, [], [traffic.SESSIONS, traffic.SEEN_TIMES], sql.USER_SESSIONS),
-        (
-            box_scores.team_totals_stream,
-            [GAMES],
-            [box_scores.TEAM_TOTALS, box_scores.COUNTED_LINES],
-            sql.TEAM_SEASON_TOTALS,
-        ),
-        (players.player_state_stream, [], [players.CURRENT_STATES], sql.CURRENT_PLAYER_STATES),
-    ],
-    ids=["actor_classes", "user_devices", "hosts", "hourly_traffic", "sessions", "team_totals", "player_state"],
+    ("make", "lookups", "tables", "expected_sql"), UNORDERED_STREAMS, ids=[row[0].__name__ for row in UNORDERED_STREAMS]
 )
 def test_shuffled_batches_and_stops(spark, odd_dir, warehouse, deliver, make, lookups, tables, expected_sql):
     stream = make(warehouse, *(lookup.read(spark, odd_dir) for lookup in lookups))
     deliver_with_stops(deliver, stream, *shuffled_halves(odd_dir, stream.source), tables)
+    [result] = (warehouse.table(spec).read() for spec in tables if spec.name == stream.name)
     expected = query(odd_dir, expected_sql)
-    assert_rows(warehouse.table(tables[0]).read().select(expected.column_names), expected)
+    assert_rows(result.select(expected.column_names), expected)
 
 
 def assert_one_input_row_per_key(result, source_dir):
