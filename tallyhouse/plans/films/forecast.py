@@ -21,7 +21,7 @@ MODEL = "actor_rating"
 _RECENT_YEARS = 4
 
 
-def _rated_years(credits: DataFrame) -> DataFrame:
+def rated_years(credits: DataFrame) -> DataFrame:
     """Each rated year but an actor's first: its ``actual_rating``, and what was known before it."""
     career = Window.partitionBy("actorid").orderBy("year")
     earlier, recent = career.rowsBetween(Window.unboundedPreceding, -1), career.rowsBetween(-_RECENT_YEARS, -1)
@@ -49,16 +49,24 @@ def _features() -> list[Column]:
     return [career, uncertainty, career * uncertainty, *form]
 
 
+def train_rating_model(warehouse: Warehouse, years: DataFrame) -> None:
+    """Fit the model to rows of ``rated_years`` and store it."""
+    departure = F.col("actual_rating") - F.col("career_rating")
+    store_model(warehouse, MODEL, fit_regressor(years, _features(), departure))
+
+
+def predict_ratings(warehouse: Warehouse, years: DataFrame) -> DataFrame:
+    """Add the stored model's ``predicted_rating`` to rows of ``rated_years``."""
+    scored = with_prediction(years, load_model(warehouse, MODEL, LinearRegressionModel), _features(), "departure")
+    return scored.withColumn("predicted_rating", F.col("career_rating") + F.col("departure")).drop("departure")
+
+
 def actor_rating_forecast(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, year: int = 2022
 ) -> DataFrame:
     """Train on the years before ``year``, store the model, and set its forecast beside the actual mean rating."""
     warehouse = Warehouse(spark, warehouse_dir)
-    years = checkpoint(_rated_years(ACTOR_FILMS.read(spark, source_dir).where(F.col("year") <= year)))
-    departure = F.col("actual_rating") - F.col("career_rating")
-    store_model(warehouse, MODEL, fit_regressor(years.where(F.col("year") < year), _features(), departure))
-
-    model = load_model(warehouse, MODEL, LinearRegressionModel)
-    forecast = (F.col("career_rating") + F.col("departure")).alias("predicted_rating")
-    scored = with_prediction(years.where(F.col("year") == year), model, _features(), "departure")
-    return scored.select("actorid", "previous_rating", "actual_rating", forecast)
+    years = checkpoint(rated_years(ACTOR_FILMS.read(spark, source_dir)))
+    train_rating_model(warehouse, years.where(F.col("year") < year))
+    forecast = predict_ratings(warehouse, years.where(F.col("year") == year))
+    return forecast.select("actorid", "previous_rating", "actual_rating", "predicted_rating")

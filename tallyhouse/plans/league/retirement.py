@@ -20,7 +20,7 @@ MODEL = "player_retirement"
 _TYPICAL_AGE, _TYPICAL_GAMES, _TYPICAL_POINTS = 27, 50, 7
 
 
-def _active_seasons(records: DataFrame) -> DataFrame:
+def active_seasons(records: DataFrame) -> DataFrame:
     """One row per player and active season: its figures, the career so far, and whether the player then ``retired``."""
     career, season = Window.partitionBy("player_name").orderBy("season"), F.col("season")
     return (
@@ -49,14 +49,22 @@ def _features() -> list[Column]:
     ]
 
 
+def train_retirement_model(warehouse: Warehouse, seasons: DataFrame) -> None:
+    """Fit the model to rows of ``active_seasons`` whose next season is known, and store it."""
+    store_model(warehouse, MODEL, fit_classifier(seasons, _features(), F.col("retired")))
+
+
+def score_retirement(warehouse: Warehouse, seasons: DataFrame) -> DataFrame:
+    """Add the stored model's ``retirement_score`` to rows of ``active_seasons``."""
+    model = load_model(warehouse, MODEL, LogisticRegressionModel)
+    return with_probability(seasons, model, _features(), "retirement_score")
+
+
 def player_retirement_model(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Score the risk that a player misses the latest season, with a stored model that never saw that season."""
     warehouse = Warehouse(spark, warehouse_dir)
-    seasons = checkpoint(_active_seasons(PLAYER_SEASONS.read(spark, source_dir)))
+    seasons = checkpoint(active_seasons(PLAYER_SEASONS.read(spark, source_dir)))
     scored_season = latest_period(seasons, "season") - 1
-    history = seasons.where(F.col("season") < scored_season)
-    store_model(warehouse, MODEL, fit_classifier(history, _features(), F.col("retired")))
-
-    model = load_model(warehouse, MODEL, LogisticRegressionModel)
-    scored = with_probability(seasons.where(F.col("season") == scored_season), model, _features(), "retirement_score")
+    train_retirement_model(warehouse, seasons.where(F.col("season") < scored_season))
+    scored = score_retirement(warehouse, seasons.where(F.col("season") == scored_season))
     return scored.select("player_name", "retired", "retirement_score")

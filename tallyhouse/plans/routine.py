@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import functions as F
-
 from tallyhouse.plans.films.actors import load_actors
 from tallyhouse.plans.films.history import advance_actor_history
 from tallyhouse.plans.league.player_states import load_player_states
 from tallyhouse.plans.web.datelist_tables import DateListLoader
+from tallyhouse.plans.web.events import PAGE_HITS, events_within
 from tallyhouse.plans.web.hosts import hosts_loader
 from tallyhouse.plans.web.user_devices import user_devices_loader
-from tallyhouse.sources.raw import ACTOR_FILMS, DEVICES, PLAYER_SEASONS, WEB_EVENTS
-from tallyhouse.sources.tables import Warehouse
+from tallyhouse.sources.raw import ACTOR_FILMS, DEVICES, PLAYER_SEASONS
+from tallyhouse.sources.tables import MissingSnapshot, Warehouse
 
 
 def _datelist_loaders(warehouse: Warehouse, source_dir: str) -> list[DateListLoader]:
@@ -32,16 +31,18 @@ def load_season(warehouse: Warehouse, source_dir: str, season: int) -> None:
 
 
 def load_days(warehouse: Warehouse, source_dir: str, through: date) -> None:
-    """Add every missing day up to the given one to the user and host date lists."""
+    """Add every missing day up to the given one to the user and host date lists, from the ingested page hits."""
+    hits = warehouse.table(PAGE_HITS)
+    if all(day < through for day in hits.periods()):
+        raise MissingSnapshot(f"{PAGE_HITS.name} does not reach {through} yet; ingest that day first.")
     for loader in _datelist_loaders(warehouse, source_dir):
-        loader.catch_up(WEB_EVENTS.read(warehouse.spark, source_dir), through)
+        loader.catch_up(hits.read(), through)
 
 
-def repair_days(warehouse: Warehouse, source_dir: str, received_since: date) -> None:
-    """Work recently received events into the days that the user and host date lists already hold."""
-    is_recent = F.col("received_at") >= F.lit(received_since).cast("timestamp_ntz")
+def repair_days(warehouse: Warehouse, source_dir: str, since: date) -> None:
+    """Work page hits that were ingested late into the user and host date lists, for the days from the given one."""
     for loader in _datelist_loaders(warehouse, source_dir):
-        loader.repair(WEB_EVENTS.read(warehouse.spark, source_dir).where(is_recent))
+        loader.repair(events_within(warehouse.table(PAGE_HITS).read(), first_day=since))
 
 
 ROUTINE_LOADS = (load_year, load_season, load_days, repair_days)

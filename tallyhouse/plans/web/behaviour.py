@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +29,7 @@ _STARTING_BANDS = (2, 4, 8, 16)
 SEGMENT_PATTERNS = TableSpec("user_segment_patterns", "segment int, mean_bits array<double>", key=("segment",))
 
 
-def _users_at(log: ActivityLog, weeks_back: range) -> DataFrame:
+def recent_users(log: ActivityLog, weeks_back: Iterable[int]) -> DataFrame:
     """Recent users as seen that many weeks before the last day: their ``mask``, and whether they then ``churned``."""
     dates, cutoff = F.col(log.spec.dates), F.col("cutoff")
     cutoffs = F.array(*(as_date(log.last_day) - weeks * CHURN_DAYS for weeks in weeks_back))
@@ -54,14 +56,22 @@ def _churn_features() -> list[Column]:
     ]
 
 
+def train_churn_model(warehouse: Warehouse, users: DataFrame) -> None:
+    """Fit the model to rows of ``recent_users`` whose following week is known, and store it."""
+    store_model(warehouse, CHURN_MODEL, fit_classifier(users, _churn_features(), F.col("churned")))
+
+
+def score_churn(warehouse: Warehouse, users: DataFrame) -> DataFrame:
+    """Add the stored model's ``churn_score`` to rows of ``recent_users``."""
+    model = load_model(warehouse, CHURN_MODEL, LogisticRegressionModel)
+    return with_probability(users, model, _churn_features(), "churn_score")
+
+
 def user_churn_model(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Score each user's risk of staying away during the last week, with a stored model that never saw that week."""
     warehouse, log = Warehouse(spark, warehouse_dir), user_log(WEB_EVENTS.read(spark, source_dir))
-    history, current = _users_at(log, range(2, 2 + _TRAINING_WEEKS)), _users_at(log, range(1, 2))
-    store_model(warehouse, CHURN_MODEL, fit_classifier(history, _churn_features(), F.col("churned")))
-
-    model = load_model(warehouse, CHURN_MODEL, LogisticRegressionModel)
-    return with_probability(current, model, _churn_features(), "churn_score").drop("mask")
+    train_churn_model(warehouse, recent_users(log, weeks_back=range(2, 2 + _TRAINING_WEEKS)))
+    return score_churn(warehouse, recent_users(log, weeks_back=[1])).drop("mask")
 
 
 def user_activity_segments(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

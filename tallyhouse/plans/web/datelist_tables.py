@@ -32,7 +32,7 @@ def _events_through(day: date) -> Delivery:
 
 @dataclass(frozen=True)
 class DateListLoader:
-    """Loads ``table`` from raw events, which ``activity`` reduces to keys and days."""
+    """Loads ``table`` from events, which ``activity`` reduces to keys and days."""
 
     table: Table
     spec: DateListSpec

@@ -1,4 +1,8 @@
-"""Raw page hits with their time parsed, and the ingest job that stores them by day."""
+"""Page hits with their time parsed, and the ingest job that stores them by day.
+
+The web loads take their events either raw or from the ingested ``page_hits`` table. Routine loads
+should use the latter, where a day is a partition.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.periods import shift_period
 from tallyhouse.functions.timestamps import has_time_format, time_problem
 from tallyhouse.operators.spine import period_spine
+from tallyhouse.session import run_together
 from tallyhouse.sources.raw import WEB_EVENTS
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.specs import TableSpec
@@ -24,11 +29,17 @@ PAGE_HITS = TableSpec(
 PAGE_HITS_QUARANTINE = TableSpec(name="page_hits_quarantine", schema=f"{WEB_EVENTS.schema}, reason string")
 
 
+def _is_ingested(events: DataFrame) -> bool:
+    return PAGE_HITS.period in events.columns
+
+
 def parse_hits(events: DataFrame) -> DataFrame:
     """The events with a real time, with ``event_ts`` and ``event_date`` added.
 
     User ids become text, since they overflow a 64-bit integer.
     """
+    if _is_ingested(events):
+        return events
     return (
         events.where(has_time_format(F.col("event_time")))
         .withColumn("event_ts", F.col("event_time").try_cast("timestamp_ntz"))
@@ -38,25 +49,27 @@ def parse_hits(events: DataFrame) -> DataFrame:
 
 
 def events_within(events: DataFrame, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
-    """Narrow raw events to a range of days.
+    """Narrow events to a range of days, with a filter that reaches the scan.
 
-    Valid times sort like their text, and a comparison of the text lets Parquet skip row groups.
+    Raw times are compared as text, which sorts valid ones correctly and spares parsing the other days.
     """
+    time = F.col("event_date" if _is_ingested(events) else "event_time")
     if first_day is not None:
-        events = events.where(F.col("event_time") >= first_day.isoformat())
+        events = events.where(time >= first_day.isoformat())
     if last_day is not None:
-        events = events.where(F.col("event_time") < shift_period(last_day, 1).isoformat())
+        events = events.where(time < shift_period(last_day, 1).isoformat())
     return events
 
 
-def ingest_events(warehouse: Warehouse, events: DataFrame, delivery: str) -> None:
+def ingest_events(warehouse: Warehouse, events: DataFrame, delivery: Delivery) -> None:
     """Append raw events to ``page_hits``, or to the quarantine if their time is unusable, once per ``delivery``."""
     accepted = parse_hits(events).hint("rebalance", "event_date")
     rejected = events.withColumn("reason", time_problem(F.col("event_time"))).where(F.isnotnull("reason"))
-    for spec, rows in ((PAGE_HITS_QUARANTINE, rejected.hint("rebalance")), (PAGE_HITS, accepted)):
-        table = warehouse.table(spec)
-        if not table.has(Delivery(delivery)):
-            table.append(rows, Delivery(delivery))
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.table(PAGE_HITS).append(accepted, delivery),
+        lambda: warehouse.table(PAGE_HITS_QUARANTINE).append(rejected.hint("rebalance"), delivery),
+    )
 
 
 def web_events_ingest(
@@ -64,7 +77,8 @@ def web_events_ingest(
 ) -> DataFrame:
     """Ingest the source's page hits as one delivery, named after its files by default, and return all stored hits."""
     warehouse = Warehouse(spark, warehouse_dir)
-    ingest_events(warehouse, WEB_EVENTS.read(spark, source_dir), delivery or WEB_EVENTS.fingerprint(spark, source_dir))
+    name = delivery or WEB_EVENTS.fingerprint(spark, source_dir)
+    ingest_events(warehouse, WEB_EVENTS.read(spark, source_dir), Delivery(name))
     return warehouse.table(PAGE_HITS).read()
 
 

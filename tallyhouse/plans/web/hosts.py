@@ -38,7 +38,7 @@ TRAFFIC_GRAINS = {
 
 
 def host_activity(events: DataFrame) -> DataFrame:
-    """Raw events as distinct rows of host and day. Anonymous events count."""
+    """Events as distinct rows of host and day. Anonymous events count."""
     return daily_activity(parse_hits(events), HOST_DAYS)
 
 

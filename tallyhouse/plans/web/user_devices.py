@@ -32,7 +32,7 @@ USER_DEVICES = TableSpec(
 
 
 def browser_activity(events: DataFrame, devices: DataFrame) -> DataFrame:
-    """Raw events as rows of user, browser and day. A device listed with two browsers counts for both."""
+    """Events as rows of user, browser and day. A device listed with two browsers counts for both."""
     return daily_activity(parse_hits(events), USER_BROWSER_DAYS, lookup=devices, on=["device_id"])
 
 

@@ -117,10 +117,12 @@ class Table:
         self._rewrite(rows, version, [str(period) for period in periods])
         self._publish(version, delivery)
 
-    def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
-        """Add rows to a table without a key."""
+    def append(self, rows: DataFrame, delivery: Delivery) -> None:
+        """Add rows to a table without a key, unless it already has ``delivery``."""
         if self.spec.key:
             raise ValueError(f"Appending could repeat the key of {self.spec.name}; use upsert.")
+        if self.has(delivery):
+            return
         version = self._current()
         written = self._write(rows, version)
         for period, folders in written.items():

@@ -32,8 +32,11 @@ def test_a_warehouse_rebuilt_earlier_is_brought_up_to_date(odd_dir, tmp_path, wa
     folders = ["--source-dir", odd_dir, "--warehouse-dir", warehouse.path]
     main(["load-year", *folders, "--year", "2022"])
     main(["load-season", *folders, "--season", "2022"])
+    with pytest.raises(SystemExit, match="ingest that day first"):
+        main(["load-days", *folders, "--through", "2023-01-10"])
+    main(["run", "web_events_ingest", *folders])
     main(["load-days", *folders, "--through", "2023-01-10"])
-    main(["repair-days", *folders, "--received-since", "2023-01-09"])
+    main(["repair-days", *folders, "--since", "2022-11-01"])
 
     assert_rows(warehouse.table(ACTORS_HISTORY).read([2022]), query(odd_dir, films_sql.ACTORS_SCD_INCREMENT))
     assert_rows(warehouse.table(PLAYER_STATES).read([2022]), query(odd_dir, league_sql.PLAYER_STATE_SEASON_LOAD))

@@ -13,7 +13,7 @@ from tallyhouse.plans.league.box_scores import game_details_dedup
 from tallyhouse.plans.league.player_states import PLAYER_STATES, player_states
 from tallyhouse.plans.league.records import player_team_stints, season_top_scorers
 from tallyhouse.plans.league.teams import team_best_stretch
-from tallyhouse.plans.web.events import events_within
+from tallyhouse.plans.web.events import events_within, web_events_ingest
 from tallyhouse.plans.web.hosts import HOSTS, host_activity, hosts_loader
 from tallyhouse.plans.web.user_devices import user_activity_matrix, user_devices_datelist_int
 from tallyhouse.sources.raw import ACTOR_FILMS, PLAYER_SEASONS, WEB_EVENTS
@@ -60,6 +60,12 @@ def test_a_daily_load_pushes_its_day_into_the_scan(spark, sample_dir):
     assert "ReadSchema: struct<host:string,event_time:string>" in plan
 
 
+def test_a_daily_load_from_ingested_hits_prunes_the_other_days(spark, odd_dir):
+    day = date(2023, 1, 10)
+    plan = plan_of(host_activity(events_within(web_events_ingest(spark, odd_dir), day, day)))
+    assert re.search(r"PartitionFilters: [^]]* >= 2023-01-10[^]]* < 2023-01-11", plan)
+
+
 def test_bitmasks_come_from_one_partition_without_a_shuffle(spark, sample_dir):
     masks = user_devices_datelist_int(spark, sample_dir)
     assert "Exchange" not in plan_of(masks)

@@ -10,8 +10,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.plans.league.box_scores import LINE_KEY
+from tallyhouse.plans.web.events import PAGE_HITS
+from tallyhouse.plans.web.sql import WEB_EVENTS_INGEST
 from tallyhouse.sources.raw import DEVICES, GAMES, PLAYER_SEASONS, WEB_EVENTS
-from tallyhouse.streaming import actors, box_scores, datelists, players, sql, traffic
+from tallyhouse.streaming import actors, box_scores, datelists, ingest, players, sql, traffic
 from tests.support import arrow_table, assert_rows, query, rows_of, stopping_at
 
 
@@ -70,6 +72,7 @@ UNORDERED_STREAMS = [
         sql.TEAM_SEASON_TOTALS,
     ),
     (players.player_state_stream, [], [players.CURRENT_STATES], sql.CURRENT_PLAYER_STATES),
+    (ingest.page_hits_stream, [], [PAGE_HITS], WEB_EVENTS_INGEST),
 ]
 
 

@@ -110,7 +110,8 @@ def test_deliveries_are_recorded_with_their_rows(spark, warehouse):
     log, row = warehouse.table(LOG), ("a", date(2020, 2, 29))
     for sequence in range(2):
         assert not log.has(Delivery("feed", sequence))
-        log.append(frame(spark, LOG.schema, [row]), Delivery("feed", sequence))
+        for _ in range(2):
+            log.append(frame(spark, LOG.schema, [row]), Delivery("feed", sequence))
         assert log.has(Delivery("feed", sequence))
     assert (rows_of(log.read()), log.periods()) == ([row, row], [row[1]])
     with pytest.raises(ValueError, match="past 0"):
@@ -119,7 +120,7 @@ def test_deliveries_are_recorded_with_their_rows(spark, warehouse):
 
 def test_append_needs_no_key_and_upsert_needs_one(warehouse, grades):
     with pytest.raises(ValueError, match="use upsert"):
-        grades.append(grades.read())
+        grades.append(grades.read(), Delivery("feed"))
     with pytest.raises(ValueError, match="use append"):
         warehouse.table(LOG).upsert(grades.read())
 
