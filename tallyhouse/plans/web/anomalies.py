@@ -93,8 +93,8 @@ def host_traffic_anomalies(spark: SparkSession, source_dir: str, threshold: floa
 
     * ``incomplete_load``: the host falls short on a day when all hosts together do.
     * ``outage``: visitors stay ``threshold`` deviations short while other hosts are fine.
-    * ``crawler_burst``: hits are that far in excess, and one visitor brought most of the excess.
-    * ``traffic_spike``: such an excess from many visitors.
+    * ``crawler_burst``: the hits of a single visitor lift the traffic that far above its usual level.
+    * ``traffic_spike``: hits are that far in excess, but no one visitor explains it.
     """
     host_days = checkpoint(_host_days(WEB_EVENTS.read(spark, source_dir)))
     last_day = latest_period(host_days, "event_date")
@@ -104,12 +104,14 @@ def host_traffic_anomalies(spark: SparkSession, source_dir: str, threshold: floa
     # The network has one row per calendar day, whatever the traffic.
     scored = _with_scores(dense.join(F.broadcast(_network_days(host_days)), "day"))
 
-    excess, is_high = F.col("hits") - F.col("expected_hits"), F.col("hits_score") >= threshold
+    # Frequent crawls widen a host's learned spread and would hide each other, so they are held to the plain noise.
+    expected = F.col("expected_hits")
+    crawler_score = _surprise(expected + F.col("top_visitor_hits"), expected) / F.sqrt("hits_per_visitor")
     anomaly = (
-        F.when(~F.col("is_complete") & (F.col("hits") <= _COMPLETE_SHARE * F.col("expected_hits")), "incomplete_load")
+        F.when(~F.col("is_complete") & (F.col("hits") <= _COMPLETE_SHARE * expected), "incomplete_load")
         .when(F.col("visitors_score") <= -threshold, "outage")
-        .when(is_high & (F.col("top_visitor_hits") > excess / 2), "crawler_burst")
-        .when(is_high, "traffic_spike")
+        .when(crawler_score >= threshold, "crawler_burst")
+        .when(F.col("hits_score") >= threshold, "traffic_spike")
     )
     return scored.select(
         "host",
