@@ -17,7 +17,7 @@ from tallyhouse.functions.bitmasks import age_mask, datelist_to_int, day_weight
 from tallyhouse.functions.nulls import any_null
 from tallyhouse.functions.periods import as_date, period_range
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.scratch import checkpoint
 
 
 @dataclass(frozen=True)

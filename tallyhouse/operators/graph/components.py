@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.sources.scratch import stage, stage_and_count
+from tallyhouse.scratch import stage
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -36,11 +36,11 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 def _label_nodes(edges: DataFrame) -> DataFrame:
     """A ``leader`` for each ``node`` with an edge, equal exactly within a component."""
     passes = []
-    remaining, size = stage_and_count(_distinct_edges(edges))
-    while size:
+    remaining = stage(_distinct_edges(edges))
+    while not remaining.isEmpty():
         leaders = _choose_leaders(remaining, seed=len(passes))
         passes.append(leaders)
-        remaining, size = stage_and_count(_distinct_edges(_follow(_follow(remaining, "a", leaders), "b", leaders)))
+        remaining = stage(_distinct_edges(_follow(_follow(remaining, "a", leaders), "b", leaders)))
     labels = remaining.toDF("node", "leader")
     for leaders in reversed(passes):
         labels = _follow(leaders, "leader", labels)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.sources.scratch import stage, stage_and_count
+from tallyhouse.scratch import stage
 
 # Fewer nodes than this do not repay rewriting the memberships.
 _WORTH_DROPPING = 1000
@@ -22,9 +22,9 @@ def shortest_distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """
     (nodes_left,) = memberships.agg(F.approx_count_distinct("node")).first()
     levels: list[DataFrame] = []
-    frontier, size = stage_and_count(sources.select("node").distinct())
+    frontier = stage(sources.select("node").distinct())
     expanded = 0
-    while size:
+    while size := frontier.count():
         levels.append(frontier)
         groups = lookup_join(memberships, frontier, ["node"], "left_semi").select("group").distinct()
         expanded += size
@@ -33,6 +33,6 @@ def shortest_distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
             nodes_left, expanded = nodes_left - expanded, 0
         neighbours = lookup_join(memberships, groups, ["group"], "left_semi").select("node").distinct()
         # A neighbour of this level that was seen before lies in this level or the previous one.
-        frontier, size = stage_and_count(neighbours.join(reduce(DataFrame.union, levels[-2:]), "node", "left_anti"))
+        frontier = stage(neighbours.join(reduce(DataFrame.union, levels[-2:]), "node", "left_anti"))
     numbered = (level.withColumn("distance", F.lit(steps)) for steps, level in enumerate([*levels, frontier]))
     return reduce(DataFrame.union, numbered)

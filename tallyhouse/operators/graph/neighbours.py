@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.sources.scratch import stage
+from tallyhouse.scratch import stage
 
 MAX_LISTED_GROUP = 256
 # A node with more neighbours than this has its list split over several rows.

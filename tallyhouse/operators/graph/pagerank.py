@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph.neighbours import Neighbourhoods
-from tallyhouse.sources.scratch import stage, stage_and_count
+from tallyhouse.scratch import stage
 
 _ITERATIONS_PER_PLAN = 10
 
@@ -17,9 +17,9 @@ def pagerank(graph: Neighbourhoods, iterations: int = 20, damping: float = 0.85)
     Nodes without neighbours spread their score over everyone. They all have the same score, so one
     number tracks it and no iteration needs a global aggregate.
     """
-    degrees, connected = stage_and_count(graph.degrees())
+    degrees = stage(graph.degrees())
     population = max(graph.nodes.count(), 1)
-    isolated = population - connected
+    isolated = population - degrees.count()
     # With crowds an iteration reads its input more than once, so a longer plan would repeat work.
     per_plan = _ITERATIONS_PER_PLAN if graph.crowds is None else 1
 

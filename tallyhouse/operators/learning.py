@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.scratch import checkpoint
 
 _REGULARISATION = 1e-3
 _PRIOR_WEIGHT = 0.01

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import deletion_variants, fold_name
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.sources.scratch import stage
+from tallyhouse.scratch import stage
 
 # The kinds of evidence, strongest first.
 MATCHES = ("exact", "normalised", "one_edit")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.sources.scratch import stage
+from tallyhouse.scratch import stage
 
 MAX_PAIRINGS_PER_TASK = 500_000
 _TOLERANCE = 1e-12

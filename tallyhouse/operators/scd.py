@@ -51,9 +51,8 @@ def flag_changes(snapshots: DataFrame, spec: HistorySpec) -> DataFrame:
     timeline = Window.partitionBy(*spec.keys).orderBy(spec.period)
     previous = {name: f"previous_{name}" for name in spec.tracked}
     changed = F.lag(spec.period).over(timeline).isNotNull() & ~all_equal(previous.items())
-    return snapshots.withColumns({alias: F.lag(name).over(timeline) for name, alias in previous.items()}).withColumn(
-        "change_indicator", changed.cast("int")
-    )
+    lagged = {alias: F.lag(name).over(timeline) for name, alias in previous.items()}
+    return snapshots.withColumns(lagged).withColumn("change_indicator", changed.cast("int"))
 
 
 def assign_streaks(snapshots: DataFrame, spec: HistorySpec) -> DataFrame:

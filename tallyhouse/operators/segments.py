@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.bitmasks import WINDOW_BITS
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.scratch import checkpoint
 
 # The share of a segment's members with each bit set, highest bit first.
 MeanPatterns = dict[int, np.ndarray]

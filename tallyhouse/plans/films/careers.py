@@ -9,8 +9,8 @@ from tallyhouse.functions.nulls import any_null
 from tallyhouse.functions.scores import finite
 from tallyhouse.operators.dedup import find_duplicates
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.scratch import stage
 from tallyhouse.sources.raw import ACTOR_FILMS
-from tallyhouse.sources.scratch import stage
 
 
 def actor_career_summary(spark: SparkSession, source_dir: str) -> DataFrame:

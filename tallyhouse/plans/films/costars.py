@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.graph.distances import shortest_distances
 from tallyhouse.operators.graph.neighbours import build_neighbourhoods
 from tallyhouse.operators.graph.pagerank import pagerank
+from tallyhouse.scratch import stage
 from tallyhouse.sources.raw import ACTOR_FILMS
-from tallyhouse.sources.scratch import stage
 
 
 def _castings(credits: DataFrame) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.scores import finite
 from tallyhouse.operators.learning import fit_regressor, with_prediction
+from tallyhouse.scratch import checkpoint
 from tallyhouse.sources.models import load_model, store_model
 from tallyhouse.sources.raw import ACTOR_FILMS
-from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.tables import Warehouse
 
 MODEL = "actor_rating"

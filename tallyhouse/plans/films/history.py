@@ -14,9 +14,9 @@ from tallyhouse.operators.quality import diff_by_key
 from tallyhouse.operators.scd import HistorySpec, collapse_intervals, flag_changes, point_in_time_join, scd2_step
 from tallyhouse.operators.spine import latest_period
 from tallyhouse.plans.films.actors import ACTORS, FILMOGRAPHY, QUALITY_CLASSES, seed_actors
+from tallyhouse.scratch import stage
 from tallyhouse.session import run_together
 from tallyhouse.sources.raw import ACTOR_FILMS
-from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.tables import Warehouse
 

@@ -10,9 +10,9 @@ from tallyhouse.functions.nulls import any_null
 from tallyhouse.functions.scores import finite
 from tallyhouse.operators.learning import fit_classifier, with_probability
 from tallyhouse.operators.spine import latest_period
+from tallyhouse.scratch import checkpoint
 from tallyhouse.sources.models import load_model, store_model
 from tallyhouse.sources.raw import PLAYER_SEASONS
-from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.tables import Warehouse
 
 MODEL = "player_retirement"

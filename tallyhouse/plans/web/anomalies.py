@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.spine import carry_forward, latest_period, period_spine
 from tallyhouse.plans.web.events import parse_hits
+from tallyhouse.scratch import checkpoint
 from tallyhouse.sources.raw import WEB_EVENTS
-from tallyhouse.sources.scratch import checkpoint
 
 # A day is incompletely loaded if all hosts together have less than this share of the nearby days' median.
 _COMPLETE_SHARE = 0.5

@@ -21,7 +21,7 @@ from tallyhouse.operators.datelists import (
     extend_datelists,
 )
 from tallyhouse.plans.web.events import events_within
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.scratch import checkpoint
 from tallyhouse.sources.tables import Delivery, MissingSnapshot, Table
 
 

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.periods import shift_period
 from tallyhouse.functions.timestamps import has_time_format, time_problem
 from tallyhouse.operators.spine import period_spine
+from tallyhouse.scratch import checkpoint
 from tallyhouse.session import run_together
 from tallyhouse.sources.raw import WEB_EVENTS
-from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.tables import Delivery, Warehouse
 

@@ -15,8 +15,8 @@ from tallyhouse.operators.spine import find_gaps, latest_period
 from tallyhouse.plans.web.datelist_tables import DateListLoader
 from tallyhouse.plans.web.events import parse_hits
 from tallyhouse.plans.web.user_devices import REPORT_DAY
+from tallyhouse.scratch import checkpoint
 from tallyhouse.sources.raw import DEVICES, WEB_EVENTS
-from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.tables import Warehouse
 

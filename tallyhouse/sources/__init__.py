@@ -1 +1 @@
-"""Reading the raw sources, and storing tables and intermediate results."""
+"""Reading the raw sources, and storing tables and models."""

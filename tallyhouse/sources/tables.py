@@ -26,8 +26,8 @@ from pyspark.sql.types import DateType
 from tallyhouse.functions.periods import Period, shift_period
 from tallyhouse.operators.dedup import deduplicate
 from tallyhouse.operators.joins import null_safe_join
+from tallyhouse.scratch import scratch_path
 from tallyhouse.sources import files
-from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.specs import TableSpec, reporting_violations
 
 # Upserts that may pile up in a period before it is rewritten as one load.

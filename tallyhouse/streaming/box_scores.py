@@ -10,8 +10,8 @@ from tallyhouse.operators.dedup import superseding_rows
 from tallyhouse.operators.rollup import add_to_totals
 from tallyhouse.plans.league.box_scores import LINE_KEY
 from tallyhouse.plans.league.games import attribute_outcomes, final_results
+from tallyhouse.scratch import checkpoint
 from tallyhouse.sources.raw import GAME_DETAILS, GAMES
-from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.tables import Delivery, Warehouse
 from tallyhouse.streaming.runner import Stream

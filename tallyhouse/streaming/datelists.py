@@ -12,8 +12,8 @@ from tallyhouse.functions.periods import days_between, shift_period
 from tallyhouse.operators.datelists import activity_log, changed_datelists, collect_datelists, datelist_backfill
 from tallyhouse.plans.web.hosts import HOST_DAYS, HOSTS, host_activity
 from tallyhouse.plans.web.user_devices import USER_BROWSER_DAYS, browser_activity
+from tallyhouse.scratch import checkpoint
 from tallyhouse.sources.raw import DEVICES, WEB_EVENTS
-from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.tables import Delivery, Warehouse
 from tallyhouse.streaming.runner import Stream

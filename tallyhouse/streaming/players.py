@@ -10,8 +10,8 @@ from tallyhouse.operators.scd import scd2_extend
 from tallyhouse.operators.spine import latest_period
 from tallyhouse.plans.league.player_history import PLAYER_CLASSES
 from tallyhouse.plans.league.player_states import PLAYER_LIFECYCLE, PLAYER_STATES
+from tallyhouse.scratch import checkpoint
 from tallyhouse.sources.raw import PLAYER_SEASONS, PLAYERS
-from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.tables import Delivery, Warehouse
 from tallyhouse.streaming.runner import Stream

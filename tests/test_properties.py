@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.scores import Tiers
 from tallyhouse.operators import cumulative, datelists, lifecycle, scd, sequences
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.scratch import checkpoint
 from tests.support import assert_rows, frame
 
 DAYS = [date(2024, 2, 27) + timedelta(offset) for offset in range(4)]

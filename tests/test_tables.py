@@ -7,9 +7,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.ml.regression import LinearRegressionModel
 
+from tallyhouse.scratch import shared_folder, stage
 from tallyhouse.sources import files, tables
 from tallyhouse.sources.models import load_model
-from tallyhouse.sources.scratch import shared_folder, stage
 from tallyhouse.sources.specs import ConstraintViolation, TableSpec
 from tallyhouse.sources.tables import Delivery, MissingSnapshot, Warehouse
 from tests.support import frame, rows_of, stopping_at
