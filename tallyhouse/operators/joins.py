@@ -1,20 +1,23 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Nothing here forces a broadcast. Spark broadcasts a side that it finds small, and otherwise shuffles
-both sides and splits the oversized partitions. It only splits a join whose partitioning is not
-shared with a neighbouring aggregate, as it would be for a lookup that was just grouped by its key.
-A null-safe comparison partitions on derived expressions, which keeps these joins free to be split.
+Spark broadcasts a side that it finds small, and otherwise shuffles both sides and splits the
+oversized partitions. It only splits a join whose partitioning is not shared with a neighbouring
+aggregate, as it would be for a lookup that was just grouped by its key. A null-safe comparison
+partitions on derived expressions, which keeps these joins free to be split.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import all_equal, any_null
 
+# The most keys that are ever broadcast. They travel as 8-byte hashes, so this bounds the bytes too.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
@@ -33,3 +36,14 @@ def lookup_join(
 ) -> DataFrame:
     """Join facts, whose keys may be hot, to a lookup with few rows per key. A null key matches nothing."""
     return null_safe_join(facts, lookup.where(~any_null(keys)), keys, how, condition)
+
+
+def key_filter(incoming: DataFrame, column: str) -> Callable[[DataFrame], DataFrame] | None:
+    """A filter that, without a shuffle, keeps at least the rows whose ``column`` occurs in ``incoming``.
+
+    Returns None if ``incoming`` has too many keys to broadcast. The column's type must be the same on both sides.
+    """
+    wanted = incoming.select(F.xxhash64(column).alias("_wanted")).distinct()
+    if wanted.count() > MAX_BROADCAST_KEYS:
+        return None
+    return lambda rows: rows.join(F.broadcast(wanted), F.xxhash64(column) == F.col("_wanted"), "left_semi")

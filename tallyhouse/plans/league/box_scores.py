@@ -30,7 +30,7 @@ def split_deliveries(lines: DataFrame, cutoff: date) -> tuple[DataFrame, DataFra
 def upsert_box_scores(warehouse: Warehouse, lines: DataFrame) -> None:
     """Merge a delivery into ``box_scores``, writing only new keys and corrections. Order and replays do not matter."""
     table = warehouse.table(BOX_SCORES)
-    table.upsert(superseding_rows(table.read(), lines, LINE_KEY, LINE_PRECEDENCE))
+    table.upsert(superseding_rows(table.read_for(lines, "game_id"), lines, LINE_KEY, LINE_PRECEDENCE))
 
 
 def game_details_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:

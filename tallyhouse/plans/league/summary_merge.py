@@ -56,7 +56,8 @@ def merge_points_wins(warehouse: Warehouse, lines: DataFrame, games: DataFrame,
     if not totals.has(mark):
         if totals.version() != ledger.version():
             raise RuntimeError("An earlier delivery was merged only in part; run it again before this one.")
-        increments = _increments(scored, ledger.read())
+        delivered_games = lines.select(F.col("game_id").alias("won_game"))
+        increments = _increments(scored, ledger.read_for(delivered_games, "won_game"))
         totals.upsert(add_to_totals(totals.read(), increments, RUNNING_TOTALS.key, [POINTS, WINS]), mark)
     ledger.append(scored.where(F.isnotnull("won_game")).drop("points").distinct(), mark)
 

@@ -37,6 +37,7 @@ class TableSpec:
         period: An integer or date column by which the table is partitioned.
         domains: The labels that a column may hold besides null.
         nullable_key: Whether null is an ordinary key value instead of a violation.
+        rows_per_file: After how many rows a writer starts a new file; 0 for never.
     """
 
     name: str
@@ -45,6 +46,7 @@ class TableSpec:
     period: str | None = None
     domains: Mapping[str, Sequence[str]] = field(default_factory=dict)
     nullable_key: bool = False
+    rows_per_file: int = 0
 
     @cached_property
     def struct(self) -> StructType:

@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import NamedTuple
@@ -25,7 +25,7 @@ from pyspark.sql.types import DateType
 
 from tallyhouse.functions.periods import Period, shift_period
 from tallyhouse.operators.dedup import deduplicate
-from tallyhouse.operators.joins import null_safe_join
+from tallyhouse.operators.joins import key_filter, null_safe_join
 from tallyhouse.scratch import scratch_path
 from tallyhouse.sources import files
 from tallyhouse.sources.specs import TableSpec, reporting_violations
@@ -93,6 +93,15 @@ class Table:
         version = self._current()
         return self._read(version, list(version.loads) if periods is None else [str(period) for period in periods])
 
+    def read_for(self, incoming: DataFrame, column: str) -> DataFrame:
+        """The rows that a merge needs: at least those that share the key column ``column`` with ``incoming``.
+
+        A delivery with few keys filters the table as it is scanned, so the merge shuffles only what is left.
+        """
+        version = self._current()
+        keys = incoming.select(F.col(column).cast(self.spec.struct[column].dataType))
+        return self._read(version, list(version.loads), key_filter(keys, column) if version.number else None)
+
     def read_snapshot(self, period: Period) -> DataFrame:
         """The rows of a period that must have been published."""
         if period not in self.periods():
@@ -179,18 +188,19 @@ class Table:
             self._seen_version += 1
         return _Version(**json.loads(files.read_text(self.spark, self._version_file(self._seen_version))))
 
-    def _scan(self, layer: dict[str, list[str]], periods: list[str]) -> DataFrame | None:
-        paths = [self._data(folder) for period in periods for folder in layer.get(period, [])]
-        if not paths:
-            return None
-        reader = self.spark.read.schema(f"{self.spec.schema}, load string").option("basePath", self._data())
-        return reader.parquet(*paths)
-
-    def _read(self, version: _Version, periods: list[str]) -> DataFrame:
-        rows = self._scan(version.loads, periods)
+    def _read(
+        self, version: _Version, periods: list[str], narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        def scan(layer: dict[str, list[str]]) -> DataFrame | None:
+            paths = [self._data(folder) for period in periods for folder in layer.get(period, [])]
+            if not paths:
+                return None
+            reader = self.spark.read.schema(f"{self.spec.schema}, load string").option("basePath", self._data())
+            return reader.parquet(*paths) if narrow is None else narrow(reader.parquet(*paths))
+
+        rows, upserted = scan(version.loads), scan(version.upserts)
         if rows is None:
             return self.spec.empty(self.spark)
-        upserted = self._scan(version.upserts, periods)
         if upserted is not None:
             untouched = null_safe_join(rows, upserted, self.spec.key, "left_anti")
             if any(len(version.upserts.get(period, [])) > 1 for period in periods):
@@ -201,8 +211,9 @@ class Table:
     def _write(self, rows: DataFrame, version: _Version, periods: Iterable[Period | str] = ()) -> dict[str, list[str]]:
         """Write an unpublished load and return its folders by period, with an entry for each of ``periods``."""
         load = f"load={version.number + 1:010d}-{uuid.uuid4().hex[:8]}"
+        writer = self.spec.enforce(rows).write.option("maxRecordsPerFile", self.spec.rows_per_file)
         with reporting_violations():
-            self.spec.enforce(rows).write.parquet(self._data(load), partitionBy=self.spec.period)
+            writer.parquet(self._data(load), partitionBy=self.spec.period)
         if self.spec.period is None:
             return {_UNPARTITIONED: [load]}
         names = files.list_names(self.spark, self._data(load))

@@ -55,7 +55,8 @@ def actor_classes_stream(warehouse: Warehouse) -> Stream:
 
     def merge(credits: DataFrame, delivery: Delivery) -> None:
         if not table.has(delivery):
-            known = table.read().join(credits.select("actorid").distinct(), "actorid", "left_semi")
+            credited = credits.select("actorid").distinct()
+            known = table.read_for(credited, "actorid").join(credited, "actorid", "left_semi")
             table.upsert(_combine(_year_summaries(credits).unionByName(known.drop("quality_class"))), delivery)
 
     return Stream(warehouse, ACTOR_CLASSES.name, ACTOR_FILMS, merge)

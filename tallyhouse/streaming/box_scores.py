@@ -84,7 +84,8 @@ def team_totals_stream(warehouse: Warehouse, games: DataFrame) -> Stream:
     def merge(batch: DataFrame, delivery: Delivery) -> None:
         if lines.has(delivery):
             return
-        counted, usable = lines.read(), batch.where(~any_null(["game_id", "team_id"])).select(COUNTED_LINES.columns)
+        usable = batch.where(~any_null(["game_id", "team_id"])).select(COUNTED_LINES.columns)
+        counted = lines.read_for(batch, "game_id")
         changed = checkpoint(superseding_rows(counted, usable, LINE_KEY, ["loaded_at", "pts"]))
         if not totals.has(delivery):
             increments, measures = _team_increments(changed, counted, games), ["total_pts", "game_count", "total_wins"]

@@ -33,7 +33,8 @@ def user_devices_stream(warehouse: Warehouse, devices: DataFrame) -> Stream:
     table, spec = warehouse.table(CURRENT_USER_DEVICES), USER_BROWSER_DAYS
 
     def merge(events: DataFrame, delivery: Delivery) -> None:
-        changed = changed_datelists(table.read(), collect_datelists(browser_activity(events, devices), spec), spec)
+        incoming = collect_datelists(browser_activity(events, devices), spec)
+        changed = changed_datelists(table.read_for(events, "user_id"), incoming, spec)
         table.upsert(changed.withColumn("last_active_date", F.col(spec.dates)[0]), delivery)
 
     return Stream(warehouse, CURRENT_USER_DEVICES.name, WEB_EVENTS, merge)

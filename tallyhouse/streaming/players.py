@@ -61,7 +61,7 @@ def players_scd_stream(warehouse: Warehouse) -> Stream:
 
     def merge(snapshots: DataFrame, delivery: Delivery) -> None:
         if not table.has(delivery):
-            table.upsert(scd2_extend(table.read(), snapshots, PLAYER_CLASSES), delivery)
+            table.upsert(scd2_extend(table.read_for(snapshots, "player_name"), snapshots, PLAYER_CLASSES), delivery)
 
     return Stream(warehouse, PLAYER_RUNS.name, PLAYERS, merge)
 

@@ -100,6 +100,17 @@ def test_upserts_override_by_key_and_are_compacted(spark, warehouse, monkeypatch
     assert len({Path(file).parent for file in notes.read().inputFiles()}) == 1
 
 
+def test_a_small_delivery_reads_only_its_own_keys(spark, warehouse, monkeypatch):
+    notes = warehouse.table(NOTES)
+    notes.upsert(frame(spark, SCHEMA, [(None, "old"), ("1", "old"), ("2", "old")]))
+    notes.upsert(frame(spark, SCHEMA, [("1", "new"), ("3", "new")]))
+    delivery = frame(spark, "id int", [(1,), (None,), (9,)])
+    assert rows_of(notes.read_for(delivery, "id").drop("year")) == [(None, "old"), ("1", "new")]
+
+    monkeypatch.setattr("tallyhouse.operators.joins.MAX_BROADCAST_KEYS", 2)
+    assert rows_of(notes.read_for(delivery, "id")) == rows_of(notes.read())
+
+
 def test_replacing_a_period_discards_its_upserts(spark, grades):
     grades.upsert(frame(spark, SCHEMA, [("a", "fail", 2000), ("a", "fail", 2001)]))
     grades.replace_periods(frame(spark, SCHEMA, [("a", "pass", 2001)]), [2001])
