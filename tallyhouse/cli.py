@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tallyhouse.catalog import jobs, streams
@@ -91,7 +93,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Bad input ends it with a one-line message and status 1."""
     options = vars(_build_parser().parse_args(arguments))
     handler = options.pop("handler")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
         handler(SparkSession.getActiveSession() or build_session(), **options)
-    except (SourceMismatch, ConstraintViolation, MissingSnapshot) as error:
+    except (AnalysisException, SourceMismatch, ConstraintViolation, MissingSnapshot) as error:
         raise SystemExit(f"tallyhouse: {error}") from error

@@ -16,18 +16,19 @@ from tallyhouse.sources.tables import MissingSnapshot, Warehouse
 
 
 def _datelist_loaders(warehouse: Warehouse, source_dir: str) -> list[DateListLoader]:
-    return [user_devices_loader(warehouse, DEVICES.read(warehouse.spark, source_dir)), hosts_loader(warehouse)]
+    devices = DEVICES.read_verified(warehouse.spark, source_dir)
+    return [user_devices_loader(warehouse, devices), hosts_loader(warehouse)]
 
 
 def load_year(warehouse: Warehouse, source_dir: str, year: int) -> None:
     """Add a year to the actors table and then to its history."""
-    load_actors(warehouse, ACTOR_FILMS.read(warehouse.spark, source_dir), year)
+    load_actors(warehouse, ACTOR_FILMS.read_verified(warehouse.spark, source_dir), year)
     advance_actor_history(warehouse, year)
 
 
 def load_season(warehouse: Warehouse, source_dir: str, season: int) -> None:
     """Add a season to the player lifecycle table."""
-    load_player_states(warehouse, PLAYER_SEASONS.read(warehouse.spark, source_dir), season)
+    load_player_states(warehouse, PLAYER_SEASONS.read_verified(warehouse.spark, source_dir), season)
 
 
 def load_days(warehouse: Warehouse, source_dir: str, through: date) -> None:

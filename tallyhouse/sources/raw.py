@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources import files
+
 
 class SourceMismatch(ValueError):
     """A source is missing, or lacks a declared column or type."""
@@ -32,10 +34,18 @@ class Source:
         return posixpath.join(source_dir, f"{self.name}.parquet")
 
     def read(self, spark: SparkSession, source_dir: str) -> DataFrame:
+        """The whole table with its declared schema, which is not checked against the files."""
         return spark.read.schema(self.schema).parquet(self.path(source_dir))
 
+    def read_verified(self, spark: SparkSession, source_dir: str) -> DataFrame:
+        """``read``, after checking that the files have the declared columns."""
+        verify_sources(spark, source_dir, [self])
+        return self.read(spark, source_dir)
+
     def read_stream(self, spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow the ``*.parquet`` files that arrive in ``landing_dir``, also those Spark would skip as too old."""
+        if not files.exists(spark, landing_dir):
+            raise SourceMismatch(f"The landing folder of {self.name} does not exist: {landing_dir}")
         reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -56,9 +66,9 @@ class Source:
 
     def fingerprint(self, spark: SparkSession, source_dir: str) -> str:
         """A digest that changes when files are added to the source or replaced. Their content is not read."""
-        files = spark.read.load(self.path(source_dir), "binaryFile", recursiveFileLookup=True)
+        listing = spark.read.load(self.path(source_dir), "binaryFile", recursiveFileLookup=True)
         digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        return files.agg(F.hex(F.zeroifnull(digest))).first()[0]
+        return listing.agg(F.hex(F.zeroifnull(digest))).first()[0]
 
 
 def verify_sources(spark: SparkSession, source_dir: str, sources: Iterable[Source]) -> None:

@@ -12,6 +12,7 @@ Nothing is overwritten or deleted. A table has one writer at a time and any numb
 from __future__ import annotations
 
 import json
+import logging
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable
@@ -34,6 +35,8 @@ from tallyhouse.sources.specs import TableSpec, reporting_violations
 MAX_PENDING_UPSERTS = 8
 _UNPARTITIONED = ""
 
+_log = logging.getLogger(__name__)
+
 
 class MissingSnapshot(LookupError):
     """A snapshot that a load builds on is absent. Taking it as empty would silently restart every history."""
@@ -232,6 +235,7 @@ class Table:
         if delivery is not None:
             version.feeds[delivery.feed] = max(delivery.sequence, version.feeds.get(delivery.feed, 0))
         files.create_text(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
+        _log.info("Published version %d of %s", version.number, self.path)
 
 
 class Warehouse:

@@ -61,9 +61,16 @@ def test_a_stream_takes_its_lookups_from_the_source_folder(odd_dir, tmp_path, wa
     assert_rows(warehouse.table(TEAM_TOTALS).read(), query(odd_dir, streaming_sql.TEAM_SEASON_TOTALS))
 
 
-def test_missing_sources_end_with_a_message(spark, tmp_path):
-    with pytest.raises(SystemExit, match="tallyhouse: actor_films cannot be read"):
-        main(["run", "warehouse_rebuild", "--source-dir", str(tmp_path)])
+def test_missing_input_ends_with_a_message(tmp_path, warehouse):
+    missing = str(tmp_path / "missing")
+    for command, message in [
+        (["run", "warehouse_rebuild", "--source-dir"], "actor_films cannot be read"),
+        (["run", "hosts_backfill", "--source-dir"], "Path does not exist"),
+        (["load-year", "--year", "2022", "--source-dir"], "actor_films cannot be read"),
+        (["stream", "user_sessions", "--landing-dir"], "landing folder of web_events does not exist"),
+    ]:
+        with pytest.raises(SystemExit, match=message):
+            main([*command, missing, "--warehouse-dir", warehouse.path])
 
 
 @pytest.mark.parametrize(("command", "names"), [("run", jobs), ("stream", streams)])
