@@ -19,6 +19,9 @@ from tallyhouse.functions.periods import as_date, period_range
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.scratch import checkpoint
 
+# How many daily rows a task of a backfill should make, at least and at most.
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 100_000, 20_000_000
+
 
 @dataclass(frozen=True)
 class DateListSpec:
@@ -97,6 +100,20 @@ def active_spans(datelists: DataFrame, spec: DateListSpec, through: date | Colum
     )
 
 
+def _partition_for_backfill(
+    datelists: DataFrame, spec: DateListSpec, through: date | Column | None, since: date | Column | None = None
+) -> DataFrame:
+    """Group entities into tasks by the daily rows that they will become.
+
+    Spark would size the tasks by the lists, which are many times smaller, and so use too few.
+    """
+    days = F.datediff(as_date(through), F.greatest(F.element_at(spec.dates, -1), as_date(since))) + 1
+    (rows,) = datelists.agg(F.zeroifnull(F.sum(F.greatest(days, F.lit(0))))).first()
+    cores = datelists.sparkSession.sparkContext.defaultParallelism
+    tasks = max(2, min(rows // _MIN_TASK_ROWS, cores), rows // _MAX_TASK_ROWS + 1)
+    return datelists.repartition(tasks, *spec.keys)
+
+
 def _spread_spans(spans: DataFrame, spec: DateListSpec, since: date | Column | None = None) -> DataFrame:
     first = F.greatest(spec.day, as_date(since))
     return spans.withColumn(spec.snapshot_day, F.explode(period_range(first, F.col("span_end"))))
@@ -108,9 +125,10 @@ def datelist_backfill(
     """Each entity's list as it stood on every day from its first, or from ``since``, up to ``through``.
 
     Other columns pass through. Rows are shuffled while there is still one per entity; the far larger
-    result stays grouped by entity and need not move again to be checked and stored.
+    result stays grouped by entity and need not move again to be checked and stored. ``datelists`` is
+    measured first, so it should be stored or checkpointed.
     """
-    spans = active_spans(datelists.repartition(*spec.keys), spec, through)
+    spans = active_spans(_partition_for_backfill(datelists, spec, through, since), spec, through)
     known_then = F.slice(spec.dates, F.col("position") + 1, F.size(spec.dates))
     dense = _spread_spans(spans.withColumn(spec.dates, known_then), spec, since)
     return dense.select(*datelists.columns, spec.snapshot_day)
@@ -185,7 +203,7 @@ def bitmask_backfill(datelists: DataFrame, spec: DateListSpec, through: date | C
     A mask is packed once per active day and only shifted for the idle days after it.
     """
     recent = F.slice(spec.dates, F.col("position") + 1, top_bit + 1)
-    spans = active_spans(datelists.repartition(*spec.keys), spec, through)
+    spans = active_spans(_partition_for_backfill(datelists, spec, through), spec, through)
     dense = _spread_spans(spans.withColumn(spec.mask, datelist_to_int(recent, F.col(spec.day), top_bit)), spec)
     aged = age_mask(F.col(spec.mask), F.datediff(spec.snapshot_day, spec.day))
     return dense.select(*spec.keys, spec.snapshot_day, aged.alias(spec.mask))

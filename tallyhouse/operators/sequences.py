@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import any_null
 
+_LONG_SEQUENCE_ROWS = 100_000
+_MAX_LONG_SEQUENCES = 10_000
+
 
 @dataclass(frozen=True)
 class SequenceSpec:
@@ -22,7 +25,7 @@ class SequenceSpec:
     Attributes:
         keys: The columns that name a sequence.
         order: The columns that order its rows, without ties.
-        block: A column that never decreases along that order, such as the month of a date.
+        block: A column that never decreases along that order, as made by ``with_calendar_block``.
     """
 
     keys: tuple[str, ...]
@@ -42,6 +45,23 @@ class SequenceSpec:
         return Window.partitionBy(*self.keys).orderBy(self.block)
 
 
+def with_calendar_block(rows: DataFrame, spec: SequenceSpec, day: str, census: DataFrame) -> DataFrame:
+    """Add the block: the ``day`` itself for the keys with the most rows in ``census``, and its year for all others.
+
+    ``census`` is anything cheap to scan with about as many rows per key. The choice affects only
+    how finely the work is split, and at most ``_MAX_LONG_SEQUENCES`` keys are broadcast.
+    """
+    longest = (
+        census.groupBy(*spec.keys)
+        .agg(F.count("*").alias("_rows"))
+        .where(F.col("_rows") > _LONG_SEQUENCE_ROWS)
+        .orderBy(F.desc("_rows"), *spec.keys)
+        .limit(_MAX_LONG_SEQUENCES)
+    )
+    block = F.when(F.isnotnull("_rows"), F.col(day)).otherwise(F.trunc(day, "year"))
+    return rows.join(F.broadcast(longest), list(spec.keys), "left").withColumn(spec.block, block).drop("_rows")
+
+
 def _sequenced(rows: DataFrame, spec: SequenceSpec) -> DataFrame:
     # Spark would infer this filter for only one side of the join with the offsets, and then compute the rows twice.
     return rows.where(~any_null(spec.block_keys))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import any_null
 from tallyhouse.operators.dedup import deduplicate
-from tallyhouse.operators.sequences import SequenceSpec, collapse_runs
+from tallyhouse.operators.sequences import SequenceSpec, collapse_runs, with_calendar_block
 from tallyhouse.plans.league.games import with_game_column
 from tallyhouse.sources.raw import GAME_DETAILS, GAMES
 
-_PLAYER_GAMES = SequenceSpec(keys=("player_id",), order=("game_date", "game_id"), block="month")
+_PLAYER_GAMES = SequenceSpec(keys=("player_id",), order=("game_date", "game_id"), block="block")
 _PERCENTILES = (50, 90, 99)
 
 
@@ -23,7 +23,7 @@ def _per_game(lines: DataFrame, column: str) -> DataFrame:
 
 def _dated_games(lines: DataFrame, games: DataFrame, column: str) -> DataFrame:
     dated = with_game_column(_per_game(lines, column), games, "game_date")
-    return dated.withColumn("month", F.trunc("game_date", "month"))
+    return with_calendar_block(dated, _PLAYER_GAMES, "game_date", census=lines)
 
 
 def season_points(lines: DataFrame, games: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import any_null
 from tallyhouse.operators.ratings import colley_ratings
-from tallyhouse.operators.sequences import SequenceSpec, sliding_sum
+from tallyhouse.operators.sequences import SequenceSpec, sliding_sum, with_calendar_block
 from tallyhouse.sources.raw import GAMES
 
-_TEAM_RESULTS = SequenceSpec(keys=("team_id",), order=("game_date", "game_id", "won"), block="month")
+_TEAM_RESULTS = SequenceSpec(keys=("team_id",), order=("game_date", "game_id", "won"), block="block")
 
 
 def _decided(games: DataFrame, *required: str) -> DataFrame:
@@ -27,12 +27,11 @@ def team_best_stretch(spark: SparkSession, source_dir: str, games: int = 90) ->
         _decided(GAMES.read(spark, source_dir), "game_date")
         .select("game_date", "game_id", F.inline(sides))
         .where(F.isnotnull("team_id"))
-        .distinct()
-        .withColumn("month", F.trunc("game_date", "month"))
     )
+    blocked = with_calendar_block(results.distinct(), _TEAM_RESULTS, "game_date", census=results)
     best = F.max(F.struct("sliding_sum", -F.col("position"), "game_date", "game_id"))
     return (
-        sliding_sum(results, _TEAM_RESULTS, "won", games)
+        sliding_sum(blocked, _TEAM_RESULTS, "won", games)
         .groupBy("team_id")
         .agg(
             F.count("*").alias("results"),

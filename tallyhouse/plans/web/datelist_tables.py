@@ -48,7 +48,7 @@ class DateListLoader:
         if through is None:
             self.table.replace(self.snapshots(events))
         else:
-            snapshots = datelist_backfill(self._datelists(events, through), self.spec, through)
+            snapshots = datelist_backfill(checkpoint(self._datelists(events, through)), self.spec, through)
             self.table.replace(snapshots, _events_through(through), [through])
 
     def seed(self, events: DataFrame, day: date) -> None:

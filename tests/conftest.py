@@ -20,7 +20,7 @@ def spark():
         # A zone with clock changes, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1,5 +1,7 @@
 """Every job that SQL can state returns what the SQL does: the same columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -7,12 +9,26 @@ from tests.sql_cases import SQL_CASES
 from tests.support import assert_rows, query
 
 
-def _columns(table):
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected jobs' results by job and folder. On inputs this small a job mostly waits, so several run at once."""
+
+    def run(job, source_dir):
+        return job(spark, source_dir).toArrow()
+
+    selected = [test.callspec.params for test in request.session.items if test.originalname == "test_job_matches_sql"]
+    cases = [(case["job"], request.getfixturevalue(f"{case['source_dir']}_dir")) for case in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+def columns_of(table):
     return [(f.name, f.type.value_type if pa.types.is_list(f.type) else f.type) for f in table.schema]
 
 
 @pytest.mark.parametrize(("job", "sql"), SQL_CASES, ids=[job.__name__ for job, _ in SQL_CASES])
-def test_job_matches_sql(spark, source_dir, job, sql):
-    result, expected = job(spark, source_dir).toArrow(), query(source_dir, sql)
-    assert _columns(result) == _columns(expected)
+def test_job_matches_sql(results, source_dir, job, sql):
+    result, expected = results[job, source_dir].result(), query(source_dir, sql)
+    assert columns_of(result) == columns_of(expected)
     assert_rows(result, expected)

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.films.actors import ACTORS, actor_snapshots
 from tallyhouse.plans.films.history import ACTORS_HISTORY, actor_history, credits_point_in_time
+from tallyhouse.plans.league import sql as league_sql
 from tallyhouse.plans.league.box_scores import game_details_dedup
 from tallyhouse.plans.league.player_states import PLAYER_STATES, player_states
-from tallyhouse.plans.league.records import player_team_stints, season_top_scorers
+from tallyhouse.plans.league.records import player_scoring_streaks, player_team_stints, season_top_scorers
 from tallyhouse.plans.league.teams import team_best_stretch
 from tallyhouse.plans.web.events import events_within, web_events_ingest
 from tallyhouse.plans.web.hosts import HOSTS, host_activity, hosts_loader
 from tallyhouse.plans.web.user_devices import user_activity_matrix, user_devices_datelist_int
 from tallyhouse.sources.raw import ACTOR_FILMS, PLAYER_SEASONS, WEB_EVENTS
-from tests.support import plan_of, settings
+from tests.support import assert_rows, plan_of, query, settings
 
 
 @pytest.fixture(autouse=True)
@@ -82,9 +83,27 @@ def test_calendars_ranges_and_stretches_need_no_product_and_no_python(spark, sam
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan_of(job(spark, sample_dir)))
 
 
-@pytest.mark.parametrize(("job", "table"), [(player_team_stints, "game_details"), (team_best_stretch, "games")])
-def test_blocked_sequences_scan_their_source_once(spark, sample_dir, job, table):
-    assert final_plan(job(spark, sample_dir)).count(f"/{table}.parquet") == 1
+@pytest.mark.parametrize(
+    ("job", "table", "sql"),
+    [
+        (player_team_stints, "game_details", league_sql.PLAYER_TEAM_STINTS),
+        (player_scoring_streaks, "game_details", league_sql.PLAYER_SCORING_STREAKS),
+        (team_best_stretch, "games", league_sql.TEAM_BEST_STRETCH),
+    ],
+    ids=["stints", "streaks", "stretch"],
+)
+def test_long_sequences_split_by_day_take_one_scan_beside_the_census(spark, odd_dir, monkeypatch, job, table, sql):
+    monkeypatch.setattr("tallyhouse.operators.sequences._LONG_SEQUENCE_ROWS", 0)
+    monkeypatch.setattr("tallyhouse.operators.sequences._MAX_LONG_SEQUENCES", 1)
+    result = job(spark, odd_dir)
+    assert final_plan(result).count(f"/{table}.parquet") == 2
+    assert_rows(result, query(odd_dir, sql))
+
+
+def test_a_backfill_is_spread_by_the_rows_it_will_make(spark, sample_dir, warehouse, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.datelists._MAX_TASK_ROWS", 100)
+    snapshots = hosts_loader(warehouse).snapshots(WEB_EVENTS.read(spark, sample_dir))
+    assert snapshots.rdd.getNumPartitions() == snapshots.count() // 100 + 1 > 2
 
 
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark):
