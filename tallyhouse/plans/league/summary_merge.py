@@ -62,11 +62,15 @@ def merge_points_wins(warehouse: Warehouse, lines: DataFrame, games: DataFrame,
     ledger.append(scored.where(F.isnotnull("won_game")).drop("points").distinct(), mark)
 
 
-def label_totals(totals: DataFrame) -> DataFrame:
-    """Stored totals in the shape of ``player_points_team_wins``."""
+def _labelled(totals: DataFrame) -> DataFrame:
     return label_dimensions(totals, GRAINS).select(POINTS_WINS.columns)
 
 
+def publish_merged_summary(warehouse: Warehouse) -> None:
+    """Replace ``player_points_team_wins``, which the leaderboards read, with the merged totals."""
+    warehouse.table(POINTS_WINS).replace(_labelled(warehouse.table(RUNNING_TOTALS).read()))
+
+
 def points_wins_merge(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, cutoff: date = DELIVERY_CUTOFF
 ) -> DataFrame:
@@ -75,6 +79,7 @@ def points_wins_merge(
     earlier, later = split_deliveries(GAME_DETAILS.read(spark, source_dir), cutoff)
     merge_points_wins(warehouse, earlier, games, delivery=f"before {cutoff}")
     merge_points_wins(warehouse, later, games, delivery=f"since {cutoff}")
+    publish_merged_summary(warehouse)
     touched = multi_grain_rollup(scored_lines(later, games), GRAINS, measures=[])
     totals = warehouse.table(RUNNING_TOTALS).read()
-    return label_totals(null_safe_join(totals, touched, RUNNING_TOTALS.key, "left_semi"))
+    return _labelled(null_safe_join(totals, touched, RUNNING_TOTALS.key, "left_semi"))

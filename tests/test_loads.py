@@ -21,7 +21,8 @@ from tallyhouse.plans.films.history import (
 from tallyhouse.plans.league import sql as league_sql
 from tallyhouse.plans.league.box_scores import BOX_SCORES, DELIVERY_CUTOFF, split_deliveries, upsert_box_scores
 from tallyhouse.plans.league.player_states import PLAYER_STATES, load_player_states
-from tallyhouse.plans.league.summary_merge import RUNNING_TOTALS, label_totals, merge_points_wins
+from tallyhouse.plans.league.summary import POINTS_WINS
+from tallyhouse.plans.league.summary_merge import merge_points_wins, publish_merged_summary
 from tallyhouse.plans.rebuild import CORE_TABLES, warehouse_rebuild
 from tallyhouse.plans.web import sql as web_sql
 from tallyhouse.plans.web.events import PAGE_HITS_QUARANTINE, web_events_ingest
@@ -143,7 +144,8 @@ def test_merged_totals_equal_a_rebuilt_summary(spark, odd_dir, warehouse):
         merge(2)
     for number in (1, 2, 0, 2):
         merge(number)
-    assert_rows(label_totals(warehouse.table(RUNNING_TOTALS).read()), query(odd_dir, league_sql.POINTS_WINS_ROLLUP))
+    publish_merged_summary(warehouse)
+    assert_rows(warehouse.table(POINTS_WINS).read(), query(odd_dir, league_sql.POINTS_WINS_ROLLUP))
 
 
 def test_ingest_keeps_every_row_exactly_once(spark, odd_dir, warehouse):
