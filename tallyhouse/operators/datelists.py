@@ -1,7 +1,7 @@
 """Date lists: for each entity, the distinct days on which it was active, newest first.
 
-Events shrink to distinct days before they are grouped by entity, so the busiest crawler brings no
-more than one row per calendar day.
+Each task reduces its events to distinct days before they are grouped by entity, so even the busiest
+crawler's share is bounded by the calendar.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ def daily_activity(
 ) -> DataFrame:
     """Shrink events to rows of keys and day, taking the keys that events lack from ``lookup``.
 
-    An event counts for every distinct match in the lookup, so a few rows may repeat. Events that
+    An event counts for every distinct match in the lookup, and rows may then repeat. Events that
     belong to no entity stay, with null keys, because they still tell which days have been loaded.
     """
     if lookup is None:
@@ -69,9 +69,8 @@ def daily_activity(
 
 
 def _group_days(activity: DataFrame, spec: DateListSpec) -> DataFrame:
-    # The rows are nearly distinct already, so building partial lists before the shuffle would not pay.
     newest_first = F.sort_array(F.collect_set(spec.day), asc=False)
-    return activity.repartition(*spec.keys).groupBy(*spec.keys).agg(newest_first.alias(spec.dates))
+    return activity.groupBy(*spec.keys).agg(newest_first.alias(spec.dates))
 
 
 def collect_datelists(activity: DataFrame, spec: DateListSpec) -> DataFrame:
@@ -150,7 +149,6 @@ def extend_datelists(datelists: DataFrame, activity: DataFrame, spec: DateListSp
     return (
         datelists.select(*spec.keys, spec.dates)
         .unionByName(incoming)
-        .repartition(*spec.keys)
         .groupBy(*spec.keys)
         .agg(merged.alias(spec.dates))
     )

@@ -83,7 +83,6 @@ def _neighbour_lists(small_groups: DataFrame, nodes: DataFrame) -> DataFrame:
         .select("one", F.explode("members").alias("other"))
         .where((F.col("one.id") != F.col("other.id")) & ~F.arrays_overlap("one.crowds", "other.crowds"))
         .select("one.id", F.pmod(F.hash("other.id"), "one.list_rows").alias("row"), F.col("other.id").alias("other"))
-        .repartition("id", "row")
         .groupBy("id", "row")
         .agg(F.collect_set("other").alias("others"))
         .drop("row")

@@ -69,11 +69,16 @@ class DateListLoader:
         last = self._last_published()
         complete = last if self.table.has(_events_through(last)) else shift_period(last, -1)
         missing = days_between(shift_period(complete, 1), through)[:max_days]
-        if missing:
-            activity = self.activity(events_within(events, missing[0], missing[-1]))
-            datelists = checkpoint(extend_datelists(self.table.read_snapshot(complete), activity, self.spec))
+        if not missing:
+            return []
+        activity = self.activity(events_within(events, missing[0], missing[-1]))
+        # Unlike a checkpoint, a cache keeps the rows grouped by entity, so no day is shuffled again for its key check.
+        datelists = extend_datelists(self.table.read_snapshot(complete), activity, self.spec).persist()
+        try:
             for day in missing:
                 self._publish(datelist_as_of(datelists, self.spec, day), day)
+        finally:
+            datelists.unpersist()
         return missing
 
     def repair(self, late_events: DataFrame) -> DataFrame:
@@ -82,10 +87,14 @@ class DateListLoader:
         The last snapshot holds every earlier one as a suffix of its lists, so it is the only one read.
         Only changed rows are written.
         """
-        through = self._last_published()
-        incoming = self._datelists(late_events, through)
-        changed = checkpoint(changed_datelists(self.table.read([through]), incoming, self.spec))
-        rows = datelist_backfill(changed, self.spec, through, since=F.col("first_added"))
+        through, first_stored = self._last_published(), self.table.periods()[0]
+        stored = self.table.read([through])
+        changed = checkpoint(changed_datelists(stored, self._datelists(late_events, through), self.spec))
+        since = F.col("first_added")
+        if not stored.where(F.array_min(self.spec.dates) < first_stored).isEmpty():
+            # The table was seeded part-way, so an earlier snapshot would hold the changed entities only.
+            since = F.greatest(since, F.lit(first_stored))
+        rows = datelist_backfill(changed, self.spec, through, since)
         self.table.upsert(rows)
         was_stored = F.col(self.spec.snapshot_day) >= F.col("first_known")
         return rows.select(*self.table.spec.columns, F.when(was_stored, "update").otherwise("insert").alias("change"))

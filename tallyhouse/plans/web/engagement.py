@@ -59,7 +59,8 @@ def _user_activity(events: DataFrame) -> DataFrame:
 
 def user_log(events: DataFrame) -> ActivityLog:
     """Each user's active days. Anonymous events still count for the span of days."""
-    return activity_log(_user_activity(events), USER_DAYS)
+    # These rows are distinct already, so building partial lists before the shuffle would not pay.
+    return activity_log(_user_activity(events).repartition("user_id"), USER_DAYS)
 
 
 def seed_user_bitmasks(warehouse: Warehouse, events: DataFrame, day: date) -> None:

@@ -246,7 +246,9 @@ class Warehouse:
         self.path = path or scratch_path(spark, "warehouse")
 
     def table(self, spec: TableSpec) -> Table:
+        """The table of ``spec`` in this warehouse, whether or not it exists yet."""
         return Table(self.spark, self.folder(spec.name), spec)
 
     def folder(self, *parts: str) -> str:
+        """A path inside the warehouse."""
         return posixpath.join(self.path, *parts)

@@ -110,6 +110,14 @@ def test_a_repaired_table_equals_a_rebuilt_one(spark, odd_dir, warehouse):
     assert_rows(loader.table.read(), query(odd_dir, rebuilt))
 
 
+def test_a_repair_adds_no_days_before_a_seed(spark, odd_dir, warehouse):
+    events, loader = raw.WEB_EVENTS.read(spark, odd_dir), hosts_loader(warehouse)
+    is_late = F.col("event_time").startswith("2023-01-07")
+    loader.seed(events.where(~is_late), date(2023, 1, 10))
+    loader.repair(events.where(is_late))
+    assert_rows(loader.table.read(), query(odd_dir, web_sql.HOSTS_DAILY_LOAD))
+
+
 def test_loading_a_day_into_its_month_again_changes_nothing(spark, odd_dir, warehouse):
     rebuilt = host_monthly_activity(spark, odd_dir, warehouse.path)
     load_host_month_day(warehouse, raw.WEB_EVENTS.read(spark, odd_dir), date(2023, 1, 10))

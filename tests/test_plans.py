@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.datelists import collect_datelists, extend_datelists
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.films.actors import ACTORS, actor_snapshots
 from tallyhouse.plans.films.history import ACTORS_HISTORY, actor_history, credits_point_in_time
@@ -16,8 +17,13 @@ from tallyhouse.plans.league.records import player_scoring_streaks, player_team_
 from tallyhouse.plans.league.teams import team_best_stretch
 from tallyhouse.plans.web.events import events_within, web_events_ingest
 from tallyhouse.plans.web.hosts import HOSTS, host_activity, hosts_loader
-from tallyhouse.plans.web.user_devices import user_activity_matrix, user_devices_datelist_int
-from tallyhouse.sources.raw import ACTOR_FILMS, PLAYER_SEASONS, WEB_EVENTS
+from tallyhouse.plans.web.user_devices import (
+    USER_BROWSER_DAYS,
+    browser_activity,
+    user_activity_matrix,
+    user_devices_datelist_int,
+)
+from tallyhouse.sources.raw import ACTOR_FILMS, DEVICES, PLAYER_SEASONS, WEB_EVENTS
 from tests.support import assert_rows, plan_of, query, settings
 
 
@@ -48,6 +54,13 @@ def test_backfills_reach_their_table_without_shuffling_the_dense_rows(spark, sam
     assert shuffle_keys(HOSTS.enforce(host_snapshots)) == ["host"]
 
 
+def test_a_user_with_countless_devices_is_reduced_before_the_shuffle(spark, sample_dir):
+    activity = browser_activity(WEB_EVENTS.read(spark, sample_dir), DEVICES.read(spark, sample_dir))
+    lists = collect_datelists(activity, USER_BROWSER_DAYS)
+    for result in (lists, extend_datelists(lists.limit(0), activity, USER_BROWSER_DAYS)):
+        assert re.search(r"hashpartitioning\(user_id#\d+, browser_type.*\n.*partial_collect_set", plan_of(result))
+
+
 def test_the_actor_history_reads_and_collects_no_films(spark, sample_dir):
     plan = plan_of(actor_history(ACTOR_FILMS.read(spark, sample_dir)))
     assert "ReadSchema: struct<actorid:string,actor:string,year:int,rating:float>" in plan

@@ -1,5 +1,6 @@
 """Streams reach the batch result whatever the order of arrival, and after a stop before any of their writes."""
 
+import os
 import random
 from dataclasses import replace
 from datetime import datetime
@@ -128,6 +129,27 @@ def test_a_late_event_joins_two_sessions_across_midnight(warehouse, deliver):
     assert rows_of(sessions.read().drop("end_date")) == [joined]
 
 
+def test_a_day_is_published_once_a_later_one_is_seen_and_corrected_afterwards(warehouse, deliver):
+    stream, published = datelists.hosts_cumulated_stream(warehouse), warehouse.table(datelists.PUBLISHED_HOSTS)
+    for host, day, expected in [
+        ("h", 2, {}),
+        (None, 4, {2: [2], 3: [2]}),
+        ("h", 1, {1: [1], 2: [2, 1], 3: [2, 1]}),
+    ]:
+        deliver(stream, arrow_table(WEB_EVENTS.schema, [{"host": host, "event_time": f"2023-01-0{day} 12:00:00"}]))
+        assert {today.day: [d.day for d in days] for _, days, today in rows_of(published.read())} == expected
+
+
+def test_a_file_counts_however_old_it_is(odd_dir, tmp_path, warehouse, deliver):
+    stream = actors.actor_classes_stream(warehouse)
+    first, second = shuffled_halves(odd_dir, stream.source)
+    deliver(stream, first)
+    pq.write_table(second, tmp_path / "landing/old.parquet")
+    os.utime(tmp_path / "landing/old.parquet", (10**9, 10**9))
+    deliver(stream)
+    assert warehouse.table(actors.ACTOR_CLASSES).version() == 2
+
+
 def test_a_nameless_record_opens_a_season_for_everyone(warehouse, deliver):
     stream, states = players.player_state_stream(warehouse), warehouse.table(players.CURRENT_STATES)
     for record, expected in [
