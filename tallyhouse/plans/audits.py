@@ -13,6 +13,7 @@ from tallyhouse.operators.sketches import profile_columns
 from tallyhouse.operators.spine import find_gaps, latest_period
 from tallyhouse.sources.raw import DEVICES, GAME_DETAILS, GAMES, PLAYER_SEASONS, PLAYERS, SOURCES, WEB_EVENTS
 
+# The labels that scoring_class may hold.
 SCORING_CLASSES = ("star", "good", "average", "bad")
 # For each check: the table that uses an id, the table that should list it, and the id.
 FOREIGN_KEYS = {

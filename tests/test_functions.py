@@ -1,4 +1,4 @@
-"""Column expressions at their boundaries."""
+"""Column expressions at their boundaries. The names and corrupted times are made up for the tests."""
 
 from datetime import date, datetime, timedelta
 

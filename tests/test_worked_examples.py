@@ -1,4 +1,4 @@
-"""Small cases whose results were worked out by hand."""
+"""Small, made-up cases whose results were worked out by hand."""
 
 from datetime import date
 from decimal import Decimal
