@@ -38,12 +38,12 @@ def lookup_join(
     return null_safe_join(facts, lookup.where(~any_null(keys)), keys, how, condition)
 
 
-def key_filter(incoming: DataFrame, column: str) -> Callable[[DataFrame], DataFrame] | None:
-    """A filter that, without a shuffle, keeps at least the rows whose ``column`` occurs in ``incoming``.
+def key_filter(incoming: DataFrame, *key: str | Column) -> Callable[[DataFrame], DataFrame]:
+    """A filter that, without a shuffle, keeps at least the rows whose ``key`` occurs in ``incoming``.
 
-    Returns None if ``incoming`` has too many keys to broadcast. The column's type must be the same on both sides.
+    It keeps all rows if ``incoming`` has too many keys to broadcast. The key's types must be the same on both sides.
     """
-    wanted = incoming.select(F.xxhash64(column).alias("_wanted")).distinct()
+    wanted = incoming.select(F.xxhash64(*key).alias("_wanted")).distinct()
     if wanted.count() > MAX_BROADCAST_KEYS:
-        return None
-    return lambda rows: rows.join(F.broadcast(wanted), F.xxhash64(column) == F.col("_wanted"), "left_semi")
+        return lambda rows: rows
+    return lambda rows: rows.join(F.broadcast(wanted), F.xxhash64(*key) == F.col("_wanted"), "left_semi")

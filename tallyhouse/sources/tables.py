@@ -159,6 +159,14 @@ class Table:
             self._rewrite(self._read(version, crowded), version, crowded)
         self._publish(version, delivery)
 
+    def expire_before(self, period: Period) -> None:
+        """Stop listing the periods before ``period``. A cumulative table needs only its latest one to advance."""
+        version = self._current()
+        for expired in (str(stored) for stored in self.periods() if stored < period):
+            del version.loads[expired]
+            version.upserts.pop(expired, None)
+        self._publish(version, None)
+
     def folders(self, period: Period) -> list[str]:
         """Where the rows of a period were loaded, upserts aside."""
         return [self._data(folder) for folder in self._current().loads.get(str(period), [])]

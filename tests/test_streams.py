@@ -88,6 +88,21 @@ def test_shuffled_batches_and_stops(spark, odd_dir, warehouse, deliver, make, lo
     assert_rows(result.select(expected.column_names), expected)
 
 
+@pytest.mark.parametrize(
+    ("make", "spec", "expected_sql"),
+    [
+        (traffic.host_hourly_traffic_stream, traffic.HOURLY_TRAFFIC, sql.HOST_HOURLY_TRAFFIC),
+        (traffic.user_sessions_stream, traffic.SESSIONS, sql.USER_SESSIONS),
+    ],
+    ids=["hourly_traffic", "sessions"],
+)
+def test_a_small_batch_after_a_large_one(odd_dir, warehouse, deliver, make, spec, expected_sql):
+    events = query(odd_dir, "FROM web_events")
+    for batch in (events[40:], events[:40], events[:0]):
+        deliver(make(warehouse), batch)
+    assert_rows(warehouse.table(spec).read().drop(spec.period), query(odd_dir, expected_sql))
+
+
 def assert_one_input_row_per_key(result, source_dir):
     assert_rows(result.select(*LINE_KEY), query(source_dir, f"SELECT DISTINCT {', '.join(LINE_KEY)} FROM game_details"))
     assert set(rows_of(result)) <= set(rows_of(query(source_dir, "FROM game_details")))

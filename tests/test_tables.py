@@ -117,6 +117,14 @@ def test_replacing_a_period_discards_its_upserts(spark, grades):
     assert rows_of(grades.read()) == [("a", "fail", 2000), ("a", "pass", 2001)]
 
 
+def test_expired_periods_free_their_folders(spark, grades):
+    grades.replace_periods(frame(spark, SCHEMA, [("a", "fail", 2002)]), [2002])
+    grades.expire_before(2001)
+    assert (grades.periods(), grades.unused_folders()) == ([2001, 2002], [])
+    grades.expire_before(2002)
+    assert (rows_of(grades.read()), len(grades.unused_folders())) == ([("a", "fail", 2002)], 1)
+
+
 def test_deliveries_are_recorded_with_their_rows(spark, warehouse):
     log, row = warehouse.table(LOG), ("a", date(2020, 2, 29))
     for sequence in range(2):
