@@ -28,6 +28,11 @@ def as_date(day: date | Column | None) -> Column:
     return F.lit(day).cast("date")
 
 
+def periods_between(first: Column, last: Column) -> Column:
+    """How many periods ``last`` lies after ``first``."""
+    return (last - first).cast("int")
+
+
 def period_range(first: Column, last: Column) -> Column:
     """An array of the periods from ``first`` through ``last``; null where ``sequence`` would count down."""
     return F.when(first <= last, F.sequence(first, last))

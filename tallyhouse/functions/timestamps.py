@@ -6,21 +6,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-dd HH:mm:ss with up to six fraction digits. A cast alone also takes zones, blanks and short forms.
-_TIME_FORMAT = r"\A(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:\.\d{1,6})?\z"
+_TIME_FORMAT = r"\A(?!0000)\d{4}-\d\d-\d\d %s(?:\.\d{1,6})?\z"
+_ANY_CLOCK = r"\d\d:\d\d:\d\d"
+_REAL_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 
-def has_time_format(text: Column) -> Column:
-    """Whether ``text`` is written like a time, be it a real one or not."""
-    return text.rlike(_TIME_FORMAT)
+def day_of(text: Column) -> Column:
+    """The date with which a time begins, or null if there is no such day. Far cheaper than reading the whole time."""
+    return text.try_cast("date")
+
+
+def is_real_time(text: Column) -> Column:
+    """Whether ``text`` is a real time in the expected format."""
+    return text.rlike(_TIME_FORMAT % _REAL_CLOCK) & day_of(text).isNotNull()
 
 
 def time_problem(text: Column) -> Column:
     """Why ``text`` is not a real time in the expected format, or null if it is one."""
     return (
-        F.when(text.isNull(), "missing_time")
+        F.when(is_real_time(text), None)
+        .when(text.isNull(), "missing_time")
         .when(text == "", "empty_time")
-        .when(~has_time_format(text), "malformed_time")
-        .when(text.try_cast("timestamp_ntz").isNull(), "impossible_time")
+        .when(text.rlike(_TIME_FORMAT % _ANY_CLOCK), "impossible_time")
+        .otherwise("malformed_time")
     )
 
 

@@ -15,6 +15,7 @@ from tallyhouse.functions.nulls import any_null
 from tallyhouse.functions.periods import Period
 from tallyhouse.functions.scores import Tiers, classify_tier, rounded_mean, score_totals
 from tallyhouse.operators.spine import carry_forward, latest_period, with_span_end
+from tallyhouse.operators.tiles import Tiling, tile_columns
 
 
 @dataclass(frozen=True)
@@ -91,18 +92,18 @@ def _running_state(facts: DataFrame, spec: CumulativeSpec) -> DataFrame:
     )
 
 
-def cumulate_backfill(facts: DataFrame, spec: CumulativeSpec, through: Period | Column | None = None) -> DataFrame:
-    """Every snapshot from each entity's first period up to ``through``, in two shuffles.
+def cumulate_backfill(
+    facts: DataFrame, spec: CumulativeSpec, through: Period | Column | None = None, tiling: Tiling | None = None
+) -> DataFrame:
+    """Every snapshot from each entity's first period up to ``through``, laid out by ``tiling`` if one is given.
 
     By default the snapshots end one period after the latest fact, with everyone inactive.
     """
     if through is None:
         through = latest_period(facts, spec.period) + 1
-    return (
-        carry_forward(_running_state(facts, spec), spec.keys, spec.period, through, into=spec.snapshot_period)
-        .withColumn(spec.active, F.col(spec.period) == F.col(spec.snapshot_period))
-        .select(spec.columns)
-    )
+    dense = carry_forward(_running_state(facts, spec), spec.keys, spec.period, through, spec.snapshot_period, tiling)
+    is_active = F.col(spec.period) == F.col(spec.snapshot_period)
+    return dense.withColumn(spec.active, is_active).select(*spec.columns, *tile_columns(dense))
 
 
 def cumulate_spans(facts: DataFrame, spec: CumulativeSpec, through: Period | Column) -> DataFrame:

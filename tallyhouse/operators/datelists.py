@@ -17,11 +17,9 @@ from tallyhouse.functions.bitmasks import age_mask, datelist_to_int, day_weight
 from tallyhouse.functions.nulls import any_null
 from tallyhouse.functions.periods import as_date, period_range
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.tiles import TILE_FIRST, TILE_LAST, plan_tiles, tile_columns
 from tallyhouse.scratch import checkpoint
 
-# How many daily rows a task of a backfill should make, at least and at most.
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 100_000, 20_000_000
-
 
 @dataclass(frozen=True)
 class DateListSpec:
@@ -99,23 +97,20 @@ def active_spans(datelists: DataFrame, spec: DateListSpec, through: date | Colum
     )
 
 
-def _partition_for_backfill(
+def _tiled(
     datelists: DataFrame, spec: DateListSpec, through: date | Column | None, since: date | Column | None = None
 ) -> DataFrame:
-    """Group entities into tasks by the daily rows that they will become.
-
-    Spark would size the tasks by the lists, which are many times smaller, and so use too few.
-    """
-    days = F.datediff(as_date(through), F.greatest(F.element_at(spec.dates, -1), as_date(since))) + 1
-    (rows,) = datelists.agg(F.zeroifnull(F.sum(F.greatest(days, F.lit(0))))).first()
-    cores = datelists.sparkSession.sparkContext.defaultParallelism
-    tasks = max(2, min(rows // _MIN_TASK_ROWS, cores), rows // _MAX_TASK_ROWS + 1)
-    return datelists.repartition(tasks, *spec.keys)
+    first, last = F.greatest(F.element_at(spec.dates, -1), as_date(since)), as_date(through)
+    return plan_tiles(datelists, spec.keys, first, last).cut(datelists, first, last)
 
 
-def _spread_spans(spans: DataFrame, spec: DateListSpec, since: date | Column | None = None) -> DataFrame:
-    first = F.greatest(spec.day, as_date(since))
-    return spans.withColumn(spec.snapshot_day, F.explode(period_range(first, F.col("span_end"))))
+def _spread_days(
+    spans: DataFrame, spec: DateListSpec, since: date | Column | None, state: dict[str, Column]
+) -> DataFrame:
+    """One row per day of each span from ``since`` on. The columns of ``state`` are worked out once per span."""
+    first, last = F.greatest(spec.day, as_date(since)), F.col("span_end")
+    days = F.explode(period_range(first, last))
+    return spans.where(first <= last).withColumns(state).withColumn(spec.snapshot_day, days)
 
 
 def datelist_backfill(
@@ -123,16 +118,21 @@ def datelist_backfill(
 ) -> DataFrame:
     """Each entity's list as it stood on every day from its first, or from ``since``, up to ``through``.
 
-    Other columns pass through. Rows are shuffled while there is still one per entity; the far larger
-    result stays grouped by entity and need not move again to be checked and stored. ``datelists`` is
-    measured first, so it should be stored or checkpointed.
+    Other columns pass through, and nothing is shuffled.
     """
-    spans = active_spans(_partition_for_backfill(datelists, spec, through, since), spec, through)
     known_then = F.slice(spec.dates, F.col("position") + 1, F.size(spec.dates))
-    dense = _spread_spans(spans.withColumn(spec.dates, known_then), spec, since)
+    dense = _spread_days(active_spans(datelists, spec, through), spec, since, {spec.dates: known_then})
     return dense.select(*datelists.columns, spec.snapshot_day)
 
 
+def tiled_datelist_backfill(
+    datelists: DataFrame, spec: DateListSpec, through: date | Column | None, since: date | Column | None = None
+) -> DataFrame:
+    """``datelist_backfill`` laid out for storing. ``datelists`` is measured first, so it should be cheap to read."""
+    dense = datelist_backfill(_tiled(datelists, spec, through, since), spec, F.col(TILE_LAST), F.col(TILE_FIRST))
+    return dense.drop(TILE_FIRST, TILE_LAST)
+
+
 def datelist_as_of(datelists: DataFrame, spec: DateListSpec, day: date) -> DataFrame:
     """The snapshot of one day, from lists that reach that day or further."""
     return datelists.where(F.element_at(spec.dates, -1) <= day).select(
@@ -195,16 +195,22 @@ def activity_matrix(log: ActivityLog, as_of: date, top_bit: int) -> DataFrame:
     )
 
 
-def bitmask_backfill(datelists: DataFrame, spec: DateListSpec, through: date | Column, top_bit: int) -> DataFrame:
-    """Each entity's bitmask on every day from its first up to ``through``.
+def bitmask_backfill(
+    datelists: DataFrame, spec: DateListSpec, through: date | Column, top_bit: int, since: date | Column | None = None
+) -> DataFrame:
+    """Each entity's bitmask on every day from its first, or from ``since``, up to ``through``.
 
     A mask is packed once per active day and only shifted for the idle days after it.
     """
-    recent = F.slice(spec.dates, F.col("position") + 1, top_bit + 1)
-    spans = active_spans(_partition_for_backfill(datelists, spec, through), spec, through)
-    dense = _spread_spans(spans.withColumn(spec.mask, datelist_to_int(recent, F.col(spec.day), top_bit)), spec)
+    packed = datelist_to_int(F.slice(spec.dates, F.col("position") + 1, top_bit + 1), F.col(spec.day), top_bit)
+    dense = _spread_days(active_spans(datelists, spec, through), spec, since, {spec.mask: packed})
     aged = age_mask(F.col(spec.mask), F.datediff(spec.snapshot_day, spec.day))
-    return dense.select(*spec.keys, spec.snapshot_day, aged.alias(spec.mask))
+    return dense.select(*spec.keys, spec.snapshot_day, aged.alias(spec.mask), *tile_columns(datelists))
+
+
+def tiled_bitmask_backfill(datelists: DataFrame, spec: DateListSpec, through: date | Column, top_bit: int) -> DataFrame:
+    """``bitmask_backfill`` laid out for storing. ``datelists`` is measured first, so it should be cheap to read."""
+    return bitmask_backfill(_tiled(datelists, spec, through), spec, F.col(TILE_LAST), top_bit, F.col(TILE_FIRST))
 
 
 def bitmask_step(previous: DataFrame, activity: DataFrame, spec: DateListSpec, day: date, top_bit: int) -> DataFrame:

@@ -38,12 +38,21 @@ def lookup_join(
     return null_safe_join(facts, lookup.where(~any_null(keys)), keys, how, condition)
 
 
-def key_filter(incoming: DataFrame, *key: str | Column) -> Callable[[DataFrame], DataFrame]:
-    """A filter that, without a shuffle, keeps at least the rows whose ``key`` occurs in ``incoming``.
+def key_filter(incoming: DataFrame, leading: str, *others: str | Column) -> Callable[[DataFrame], DataFrame]:
+    """A filter that, without a shuffle, keeps at least the rows whose key occurs in ``incoming``.
 
-    It keeps all rows if ``incoming`` has too many keys to broadcast. The key's types must be the same on both sides.
+    The range of the ``leading`` key column reaches the scan, which skips what lies outside it. The
+    keys themselves are compared only if they are few enough to broadcast. Their types must be the
+    same on both sides.
     """
-    wanted = incoming.select(F.xxhash64(*key).alias("_wanted")).distinct()
-    if wanted.count() > MAX_BROADCAST_KEYS:
-        return lambda rows: rows
-    return lambda rows: rows.join(F.broadcast(wanted), F.xxhash64(*key) == F.col("_wanted"), "left_semi")
+    column, digest = F.col(leading), F.xxhash64(leading, *others)
+    wanted = incoming.select(column, digest.alias("_wanted")).distinct()
+    size, least, greatest = wanted.agg(F.count("*"), F.min(column), F.max(column)).first()
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        in_range = rows.where(column.between(least, greatest) | column.isNull())
+        if size > MAX_BROADCAST_KEYS:
+            return in_range
+        return in_range.join(F.broadcast(wanted.select("_wanted")), digest == F.col("_wanted"), "left_semi")
+
+    return narrow

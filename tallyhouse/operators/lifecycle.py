@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.nulls import any_null
 from tallyhouse.functions.periods import Period, period_range
 from tallyhouse.operators.spine import carry_forward, latest_period
+from tallyhouse.operators.tiles import Tiling, tile_columns
 
 
 class LifecycleLabels(NamedTuple):
@@ -68,11 +69,13 @@ def _with_state(rows: DataFrame, spec: LifecycleSpec, active_before: Column) ->
     """Label rows, given the entity's latest active period before the row's own."""
     now = F.col(spec.snapshot_period)
     state = lifecycle_state(F.col(spec.last_active) == now, active_before == now - 1, spec.labels)
-    return rows.withColumn(spec.state, state).select(spec.columns)
+    return rows.withColumn(spec.state, state).select(*spec.columns, *tile_columns(rows))
 
 
-def lifecycle_backfill(activity: DataFrame, spec: LifecycleSpec, through: Period | Column | None = None) -> DataFrame:
-    """Each entity's state in every period from its first up to ``through``.
+def lifecycle_backfill(
+    activity: DataFrame, spec: LifecycleSpec, through: Period | Column | None = None, tiling: Tiling | None = None
+) -> DataFrame:
+    """Each entity's state in every period from its first up to ``through``, laid out by ``tiling`` if one is given.
 
     By default the states end one period after the latest activity, when nobody is active.
     """
@@ -86,7 +89,7 @@ def lifecycle_backfill(activity: DataFrame, spec: LifecycleSpec, through: Period
             "_earlier": F.lag(spec.period).over(timeline),
         }
     )
-    dense = carry_forward(sparse, spec.keys, spec.period, through, into=spec.snapshot_period)
+    dense = carry_forward(sparse, spec.keys, spec.period, through, spec.snapshot_period, tiling)
     is_active = F.col(spec.period) == F.col(spec.snapshot_period)
     return _with_state(dense, spec, F.when(is_active, F.col("_earlier")).otherwise(F.col(spec.period)))
 

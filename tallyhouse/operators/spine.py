@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import Period, period_range
+from tallyhouse.operators.tiles import TILE_FIRST, TILE_LAST, Tiling
 
 
 def latest_period(rows: DataFrame, period: str) -> Column:
@@ -29,18 +30,19 @@ def with_span_end(rows: DataFrame, keys: Sequence[str], period: str, through: Pe
 
 
 def carry_forward(
-    rows: DataFrame, keys: Sequence[str], period: str, through: Period | Column, into: str
+    rows: DataFrame, keys: Sequence[str], period: str, through: Period | Column, into: str, tiling: Tiling | None = None
 ) -> DataFrame:
     """Repeat each row for its own period and the idle ones after it, up to ``through``.
 
     ``rows`` has one row per key and period. The dense period goes into the column ``into``, while
     ``period`` keeps telling where the row came from. This replaces a loop of one join per period.
+    A ``tiling`` that reaches ``through`` lays the result out for storing.
     """
-    return (
-        with_span_end(rows, keys, period, through)
-        .withColumn(into, F.explode(period_range(F.col(period), F.col("span_end"))))
-        .drop("next_period", "span_end")
-    )
+    spans, first, last = with_span_end(rows, keys, period, through), F.col(period), F.col("span_end")
+    if tiling is not None:
+        spans, first, last = tiling.cut(spans, first, last), F.col(TILE_FIRST), F.col(TILE_LAST)
+    dense = spans.withColumn(into, F.explode(period_range(first, last)))
+    return dense.drop("next_period", "span_end", TILE_FIRST, TILE_LAST)
 
 
 def find_gaps(rows: DataFrame, keys: Sequence[str], period: str, through: Period | Column) -> DataFrame:

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.scores import Tiers
 from tallyhouse.operators.cumulative import (
@@ -12,6 +16,9 @@ from tallyhouse.operators.cumulative import (
     cumulate_step,
     period_rollup,
 )
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.tiles import plan_tiles
+from tallyhouse.scratch import stage
 from tallyhouse.sources.raw import ACTOR_FILMS
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.tables import Warehouse
@@ -42,9 +49,15 @@ ACTORS = TableSpec(
 )
 
 
-def actor_snapshots(credits: DataFrame) -> DataFrame:
-    """The rows of ``actors`` for every year through the one after the latest credit."""
-    return cumulate_backfill(credits, FILMOGRAPHY)
+def is_loaded_since(day: date) -> Column:
+    """Whether a credit reached the warehouse on or after ``day``. One without a date has always been there."""
+    return (F.col("loaded_on") >= day).eqNullSafe(True)
+
+
+def actor_snapshots(credits: DataFrame, through: int | None = None, spec: CumulativeSpec = FILMOGRAPHY) -> DataFrame:
+    """The rows of ``actors``, laid out for storing. By default they end the year after the latest credit."""
+    tiling = plan_tiles(credits, spec.keys, F.col("year"), F.col("year") + 1 if through is None else F.lit(through))
+    return cumulate_backfill(credits, spec, tiling.last, tiling)
 
 
 def seed_actors(warehouse: Warehouse, credits: DataFrame, year: int) -> None:
@@ -58,6 +71,27 @@ def load_actors(warehouse: Warehouse, credits: DataFrame, year: int) -> None:
     actors.replace_periods(cumulate_step(actors.read_previous(year), credits, FILMOGRAPHY, year), [year])
 
 
+def repair_actors(warehouse: Warehouse, credits: DataFrame, loaded_since: date) -> DataFrame:
+    """Work the credits loaded on or after ``loaded_since`` into the years that are already stored.
+
+    Only their actors are rebuilt, and only from the year of an actor's first such credit on are
+    rows written. Returns those rows, each with its ``change``.
+    """
+    actors, year, is_late = warehouse.table(ACTORS), F.col("year"), is_loaded_since(loaded_since)
+    last_year, first_year = actors.last_period(), actors.periods()[0]
+    credits = credits.where(F.isnotnull("actorid") & (year <= last_year))
+    careers = stage(lookup_join(credits, credits.where(is_late).select("actorid").distinct(), ["actorid"], "left_semi"))
+    # As attributes, these marks are carried forward from the first year with such a credit.
+    marks = {"has_late": F.when(is_late, True), "has_earlier": F.when(~is_late, True)}
+    marked = replace(FILMOGRAPHY, attributes=(*FILMOGRAPHY.attributes, *marks))
+    rows = actor_snapshots(careers.withColumns(marks), last_year, marked).where("has_late")
+    if not credits.where(~is_late & (year < first_year)).isEmpty():
+        # The table was seeded part-way, so an earlier snapshot would hold the changed actors only.
+        rows = rows.where(F.col("current_year") >= first_year)
+    actors.upsert(rows)
+    return rows.select(*ACTORS.columns, F.when(F.col("has_earlier"), "update").otherwise("insert").alias("change"))
+
+
 def actor_year_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per actor and active year, with that year's films, mean rating and class."""
     years = period_rollup(ACTOR_FILMS.read(spark, source_dir), FILMOGRAPHY)
@@ -79,3 +113,13 @@ def actors_yearly_load(
     seed_actors(warehouse, credits, year - 1)
     load_actors(warehouse, credits, year)
     return warehouse.table(ACTORS).read([year])
+
+
+def actors_late_repair(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, year: int = 2021
+) -> DataFrame:
+    """Store ``actors`` as known at the end of ``year``, repair it with later arrivals and return the changed rows."""
+    warehouse, credits = Warehouse(spark, warehouse_dir), ACTOR_FILMS.read(spark, source_dir)
+    cutoff = date(year + 1, 1, 1)
+    warehouse.table(ACTORS).replace(actor_snapshots(credits.where(~is_loaded_since(cutoff)), year), periods=[year])
+    return repair_actors(warehouse, credits, cutoff)

@@ -16,6 +16,7 @@ from tallyhouse.operators.lifecycle import (
     lifecycle_step,
 )
 from tallyhouse.operators.quality import reconcile
+from tallyhouse.operators.tiles import plan_tiles
 from tallyhouse.sources.raw import PLAYER_SEASONS, PLAYERS
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.tables import Warehouse
@@ -50,8 +51,9 @@ PLAYER_STATES = TableSpec(
 
 
 def player_states(seasons: DataFrame) -> DataFrame:
-    """The rows of ``player_state_change`` for every season through the one after the latest record."""
-    return lifecycle_backfill(seasons, PLAYER_LIFECYCLE)
+    """The rows of ``player_state_change`` through the season after the latest record, laid out for storing."""
+    tiling = plan_tiles(seasons, PLAYER_LIFECYCLE.keys, F.col("season"), F.col("season") + 1)
+    return lifecycle_backfill(seasons, PLAYER_LIFECYCLE, tiling.last, tiling)
 
 
 def seed_player_states(warehouse: Warehouse, seasons: DataFrame, season: int) -> None:
@@ -93,7 +95,7 @@ def player_state_from_snapshots(spark: SparkSession, source_dir: str) -> DataFra
 def player_state_crosscheck(spark: SparkSession, source_dir: str) -> DataFrame:
     """The states derived from the ``players`` snapshots that the states built from season records lack."""
     derived = player_state_from_snapshots(spark, source_dir).withColumnRenamed("state_change", "season_state")
-    built = player_states(PLAYER_SEASONS.read(spark, source_dir))
+    built = lifecycle_backfill(PLAYER_SEASONS.read(spark, source_dir), PLAYER_LIFECYCLE)
     differences = reconcile(derived, built, ["player_name", "season_state", "current_season"], ("derived", "built"))
     return differences.where(F.col("only_in") == "derived").drop("only_in")
 

@@ -16,13 +16,13 @@ from tallyhouse.operators.datelists import (
     changed_datelists,
     collect_datelists,
     datelist_as_of,
-    datelist_backfill,
     datelist_step,
     extend_datelists,
+    tiled_datelist_backfill,
 )
 from tallyhouse.plans.web.events import events_within
 from tallyhouse.scratch import checkpoint
-from tallyhouse.sources.tables import Delivery, MissingSnapshot, Table
+from tallyhouse.sources.tables import Delivery, Table
 
 
 def _events_through(day: date) -> Delivery:
@@ -41,14 +41,14 @@ class DateListLoader:
     def snapshots(self, events: DataFrame) -> DataFrame:
         """The table's rows for every day through the one after the latest event."""
         log = activity_log(self.activity(events), self.spec)
-        return datelist_backfill(log.datelists, self.spec, through=as_date(log.last_day) + 1)
+        return tiled_datelist_backfill(log.datelists, self.spec, through=as_date(log.last_day) + 1)
 
     def rebuild(self, events: DataFrame, through: date | None = None) -> None:
         """Replace the table with all snapshots, or with those up to ``through``."""
         if through is None:
             self.table.replace(self.snapshots(events))
         else:
-            snapshots = datelist_backfill(checkpoint(self._datelists(events, through)), self.spec, through)
+            snapshots = tiled_datelist_backfill(checkpoint(self._datelists(events, through)), self.spec, through)
             self.table.replace(snapshots, _events_through(through), [through])
 
     def seed(self, events: DataFrame, day: date) -> None:
@@ -66,7 +66,7 @@ class DateListLoader:
         Events are merged into the lists once for all these days. The days are then published one
         by one and in order, so a run that stops loses only the day it was writing.
         """
-        last = self._last_published()
+        last = self.table.last_period()
         complete = last if self.table.has(_events_through(last)) else shift_period(last, -1)
         missing = days_between(shift_period(complete, 1), through)[:max_days]
         if not missing:
@@ -87,14 +87,14 @@ class DateListLoader:
         The last snapshot holds every earlier one as a suffix of its lists, so it is the only one read.
         Only changed rows are written.
         """
-        through, first_stored = self._last_published(), self.table.periods()[0]
+        through, first_stored = self.table.last_period(), self.table.periods()[0]
         stored = self.table.read([through])
         changed = checkpoint(changed_datelists(stored, self._datelists(late_events, through), self.spec))
         since = F.col("first_added")
         if not stored.where(F.array_min(self.spec.dates) < first_stored).isEmpty():
             # The table was seeded part-way, so an earlier snapshot would hold the changed entities only.
             since = F.greatest(since, F.lit(first_stored))
-        rows = datelist_backfill(changed, self.spec, through, since)
+        rows = tiled_datelist_backfill(changed, self.spec, through, since)
         self.table.upsert(rows)
         was_stored = F.col(self.spec.snapshot_day) >= F.col("first_known")
         return rows.select(*self.table.spec.columns, F.when(was_stored, "update").otherwise("insert").alias("change"))
@@ -104,9 +104,3 @@ class DateListLoader:
 
     def _publish(self, snapshot: DataFrame, day: date) -> None:
         self.table.replace_periods(snapshot, [day], _events_through(day))
-
-    def _last_published(self) -> date:
-        published = self.table.periods()
-        if not published:
-            raise MissingSnapshot(f"{self.table.spec.name} has no snapshot yet; seed or rebuild it first.")
-        return published[-1]

@@ -13,9 +13,9 @@ from tallyhouse.operators.datelists import (
     ActivityLog,
     DateListSpec,
     activity_log,
-    bitmask_backfill,
     bitmask_step,
     daily_activity,
+    tiled_bitmask_backfill,
 )
 from tallyhouse.operators.engagement import (
     activity_streaks,
@@ -26,7 +26,7 @@ from tallyhouse.operators.engagement import (
 )
 from tallyhouse.operators.lifecycle import LifecycleLabels
 from tallyhouse.operators.markov import project_states
-from tallyhouse.plans.web.events import events_within, parse_hits
+from tallyhouse.plans.web.events import events_within, parse_hits, with_text_user_id
 from tallyhouse.plans.web.user_devices import DATELIST_TOP_BIT, REPORT_DAY
 from tallyhouse.sources.raw import WEB_EVENTS
 from tallyhouse.sources.specs import TableSpec
@@ -54,7 +54,7 @@ USER_BITMASKS = TableSpec(
 
 
 def _user_activity(events: DataFrame) -> DataFrame:
-    return daily_activity(parse_hits(events), USER_DAYS)
+    return with_text_user_id(daily_activity(parse_hits(events), USER_DAYS))
 
 
 def user_log(events: DataFrame) -> ActivityLog:
@@ -94,7 +94,7 @@ def user_bitmask_history(spark: SparkSession, source_dir: str, warehouse_dir: st
     """Store each user's activity bitmask for every day, a fixed-width stand-in for date lists, and return them."""
     log = user_log(WEB_EVENTS.read(spark, source_dir))
     table = Warehouse(spark, warehouse_dir).table(USER_BITMASKS)
-    table.replace(bitmask_backfill(log.datelists, USER_DAYS, as_date(log.last_day) + 1, DATELIST_TOP_BIT))
+    table.replace(tiled_bitmask_backfill(log.datelists, USER_DAYS, as_date(log.last_day) + 1, DATELIST_TOP_BIT))
     return table.read()
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import shift_period
-from tallyhouse.functions.timestamps import has_time_format, time_problem
+from tallyhouse.functions.timestamps import day_of, is_real_time, time_problem
 from tallyhouse.operators.spine import period_spine
 from tallyhouse.scratch import checkpoint
 from tallyhouse.session import run_together
@@ -34,18 +34,17 @@ def _is_ingested(events: DataFrame) -> bool:
 
 
 def parse_hits(events: DataFrame) -> DataFrame:
-    """The events with a real time, with ``event_ts`` and ``event_date`` added.
-
-    User ids become text, since they overflow a 64-bit integer.
-    """
+    """The events with a real time, with ``event_ts`` and ``event_date`` added. Each is parsed only if it is used."""
     if _is_ingested(events):
         return events
-    return (
-        events.where(has_time_format(F.col("event_time")))
-        .withColumn("event_ts", F.col("event_time").try_cast("timestamp_ntz"))
-        .where(F.isnotnull("event_ts"))
-        .withColumns({"event_date": F.col("event_ts").cast("date"), "user_id": F.col("user_id").cast("string")})
-    )
+    time = F.col("event_time")
+    parsed = {"event_ts": time.try_cast("timestamp_ntz"), "event_date": day_of(time)}
+    return events.where(is_real_time(time)).withColumns(parsed)
+
+
+def with_text_user_id(rows: DataFrame) -> DataFrame:
+    """User ids as the tables hold them, since they overflow 64 bits. This is slow, so reduce the events first."""
+    return rows.withColumn("user_id", F.col("user_id").cast("string"))
 
 
 def events_within(events: DataFrame, first_day: date | None = None, last_day: date | None = None) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.bitmasks import bit_string, count_bits, datelist_to_int
 from tallyhouse.functions.nulls import any_null
 from tallyhouse.functions.periods import shift_period
+from tallyhouse.functions.timestamps import day_of
 from tallyhouse.operators.datelists import DateListSpec, activity_log, activity_matrix, daily_activity
 from tallyhouse.plans.web.datelist_tables import DateListLoader
-from tallyhouse.plans.web.events import parse_hits
+from tallyhouse.plans.web.events import parse_hits, with_text_user_id
 from tallyhouse.sources.raw import DEVICES, WEB_EVENTS
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.tables import Warehouse
@@ -33,7 +34,7 @@ USER_DEVICES = TableSpec(
 
 def browser_activity(events: DataFrame, devices: DataFrame) -> DataFrame:
     """Events as rows of user, browser and day. A device listed with two browsers counts for both."""
-    return daily_activity(parse_hits(events), USER_BROWSER_DAYS, lookup=devices, on=["device_id"])
+    return with_text_user_id(daily_activity(parse_hits(events), USER_BROWSER_DAYS, lookup=devices, on=["device_id"]))
 
 
 def user_devices_loader(warehouse: Warehouse, devices: DataFrame) -> DateListLoader:
@@ -95,7 +96,7 @@ def user_devices_late_repair(spark: SparkSession, source_dir: str, warehouse_dir
     latest = _latest_day(events)
     if latest is None:
         return USER_DEVICES.empty(spark).withColumn("change", F.lit(None).cast("string"))
-    is_late = (F.col("received_at").cast("date") > F.col("event_time").try_cast("date")).eqNullSafe(True)
+    is_late = (F.col("received_at").cast("date") > day_of(F.col("event_time"))).eqNullSafe(True)
     loader.rebuild(events.where(~is_late), through=latest)
     return loader.repair(events.where(is_late))
 

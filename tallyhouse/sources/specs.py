@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.nulls import any_null
+from tallyhouse.operators.tiles import tile_columns
 
 _VIOLATION = "Constraint violated in "
 
@@ -61,18 +62,19 @@ class TableSpec:
         return spark.range(1).select(F.lit(None).cast(self.struct).alias("row")).select("row.*").limit(0)
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Pick the table's columns by name and cast them to its types."""
+        """Pick the table's columns by name and cast them to its types. Rows keep their tile, if they have one."""
         found = dict(rows.dtypes)
         mistyped = [column for column in self.struct if found.get(column.name) != column.dataType.simpleString()]
         casts = {column.name: F.col(column.name).cast(column.dataType) for column in mistyped}
-        return rows.select(*(casts.get(name, name) for name in self.columns))
+        return rows.select(*(casts.get(name, name) for name in self.columns), *tile_columns(rows))
 
     def enforce(self, rows: DataFrame) -> DataFrame:
         """The conformed rows, in a plan that fails on the first one that breaks a constraint.
 
         Repeats are found by sorting on period and key. A partitioned write needs that sort anyway,
-        and rows that are already grouped by entity are not shuffled again.
+        and rows that are already grouped by entity or by tile are not shuffled again.
         """
+        tile = tile_columns(rows)
         problems = [
             F.when(~F.col(column).isin(*labels), F.format_string(f"unknown {column} '%s'", column))
             for column, labels in self.domains.items()
@@ -80,18 +82,18 @@ class TableSpec:
         if self.key:
             shown = F.to_json(F.struct(*self.key), {"ignoreNullFields": "false"})
             period_first = dict.fromkeys(column for column in (self.period, *self.key) if column)
-            occurrence = F.row_number().over(Window.partitionBy(*period_first).orderBy(self.key[0]))
+            occurrence = F.row_number().over(Window.partitionBy(*period_first, *tile).orderBy(self.key[0]))
             problems.append(F.when(occurrence > 1, F.concat(F.lit("repeated key "), shown)))
             if not self.nullable_key:
                 problems.append(F.when(any_null(self.key), F.concat(F.lit("null key "), shown)))
         if not problems:
-            return self.conform(rows)
+            return self.conform(rows).select(self.columns)
         failure = F.raise_error(F.concat(F.lit(f"{_VIOLATION}{self.name}: "), "_problem"))
         return (
             self.conform(rows)
             .withColumn("_problem", F.coalesce(*problems))
             .where(F.when(F.col("_problem").isNull(), True).otherwise(failure))
-            .drop("_problem")
+            .select(self.columns)
         )
 
 

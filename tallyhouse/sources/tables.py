@@ -77,6 +77,13 @@ class Table:
         """The published periods in order, including those published without rows."""
         return self._parse_periods(self._current().loads)
 
+    def last_period(self) -> Period:
+        """The latest published period, of which there must be one."""
+        published = self.periods()
+        if not published:
+            raise MissingSnapshot(f"{self.spec.name} has no snapshot yet; seed or rebuild it first.")
+        return published[-1]
+
     def appended_periods(self) -> list[Period]:
         """The periods that received rows from the latest ``append``."""
         return self._parse_periods(self._current().appended)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import days_between, shift_period
-from tallyhouse.operators.datelists import activity_log, changed_datelists, collect_datelists, datelist_backfill
+from tallyhouse.operators.datelists import activity_log, changed_datelists, collect_datelists, tiled_datelist_backfill
 from tallyhouse.plans.web.hosts import HOST_DAYS, HOSTS, host_activity
 from tallyhouse.plans.web.user_devices import USER_BROWSER_DAYS, browser_activity
 from tallyhouse.scratch import checkpoint
@@ -57,7 +57,7 @@ def hosts_cumulated_stream(warehouse: Warehouse) -> Stream:
         due = days_between(first_due, shift_period(log.last_day, -1))
         hosts = changed.unionByName(known.join(changed, "host", "left_anti"), allowMissingColumns=True)
         since = F.least("first_added", F.lit(first_due))
-        rows = datelist_backfill(hosts if due else changed, HOST_DAYS, through=(due or closed)[-1], since=since)
+        rows = tiled_datelist_backfill(hosts if due else changed, HOST_DAYS, through=(due or closed)[-1], since=since)
         published.upsert(rows, delivery, periods=due)
         current.upsert(changed, delivery)
 

@@ -11,7 +11,7 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.films.actors import ACTORS, actor_snapshots
 from tallyhouse.plans.films.history import ACTORS_HISTORY, actor_history, credits_point_in_time
 from tallyhouse.plans.league import sql as league_sql
-from tallyhouse.plans.league.box_scores import game_details_dedup
+from tallyhouse.plans.league.box_scores import BOX_SCORES, game_details_dedup
 from tallyhouse.plans.league.player_states import PLAYER_STATES, player_states
 from tallyhouse.plans.league.records import player_scoring_streaks, player_team_stints, season_top_scorers
 from tallyhouse.plans.league.teams import team_best_stretch
@@ -22,9 +22,10 @@ from tallyhouse.plans.web.user_devices import (
     browser_activity,
     user_activity_matrix,
     user_devices_datelist_int,
+    user_devices_loader,
 )
 from tallyhouse.sources.raw import ACTOR_FILMS, DEVICES, PLAYER_SEASONS, WEB_EVENTS
-from tests.support import assert_rows, plan_of, query, settings
+from tests.support import assert_rows, frame, plan_of, query, settings
 
 
 @pytest.fixture(autouse=True)
@@ -46,12 +47,18 @@ def final_plan(result):
 
 
 def test_backfills_reach_their_table_without_shuffling_the_dense_rows(spark, sample_dir, warehouse):
-    credits, seasons = ACTOR_FILMS.read(spark, sample_dir), PLAYER_SEASONS.read(spark, sample_dir)
-    assert shuffle_keys(ACTORS.enforce(actor_snapshots(credits))) == ["actorid", "actorid, year"]
+    credits, seasons, events = (source.read(spark, sample_dir) for source in (ACTOR_FILMS, PLAYER_SEASONS, WEB_EVENTS))
     assert shuffle_keys(ACTORS_HISTORY.enforce(actor_history(credits))) == ["actorid", "actorid, year"]
-    assert shuffle_keys(PLAYER_STATES.enforce(player_states(seasons))) == ["player_name", "player_name, season"]
-    host_snapshots = hosts_loader(warehouse).snapshots(WEB_EVENTS.read(spark, sample_dir))
-    assert shuffle_keys(HOSTS.enforce(host_snapshots)) == ["host"]
+    for spec, rows, before_tiling in [
+        (ACTORS, actor_snapshots(credits), ["actorid", "actorid, year"]),
+        (PLAYER_STATES, player_states(seasons), ["player_name", "player_name, season"]),
+        (HOSTS, hosts_loader(warehouse).snapshots(events), []),
+    ]:
+        checked = spec.enforce(rows)
+        last_stage, earlier_stages = plan_of(checked).split("Exchange ", 1)
+        assert re.search(rf"Generate explode.*\[{spec.period}#\d+\]", last_stage)
+        assert earlier_stages.startswith("shufflepartitionidpassthrough")
+        assert shuffle_keys(checked) == before_tiling
 
 
 def test_a_user_with_countless_devices_is_reduced_before_the_shuffle(spark, sample_dir):
@@ -114,9 +121,18 @@ def test_long_sequences_split_by_day_take_one_scan_beside_the_census(spark, odd_
 
 
 def test_a_backfill_is_spread_by_the_rows_it_will_make(spark, sample_dir, warehouse, monkeypatch):
-    monkeypatch.setattr("tallyhouse.operators.datelists._MAX_TASK_ROWS", 100)
-    snapshots = hosts_loader(warehouse).snapshots(WEB_EVENTS.read(spark, sample_dir))
-    assert snapshots.rdd.getNumPartitions() == snapshots.count() // 100 + 1 > 2
+    monkeypatch.setattr("tallyhouse.operators.tiles._MAX_BUCKET_ENTITIES", 5)
+    loader = user_devices_loader(warehouse, DEVICES.read(spark, sample_dir))
+    per_task = loader.snapshots(WEB_EVENTS.read(spark, sample_dir)).groupBy(F.spark_partition_id()).count()
+    largest, total = per_task.agg(F.max("count"), F.sum("count")).first()
+    assert largest <= 100 < total / 10
+
+
+def test_a_merge_pushes_the_range_of_its_keys_into_the_scan(spark, warehouse):
+    table = warehouse.table(BOX_SCORES)
+    table.upsert(frame(spark, BOX_SCORES.schema, [{"game_id": game} for game in range(9)]))
+    plan = plan_of(table.read_for(frame(spark, "game_id bigint", [(3,), (5,)]), "game_id"))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(game_id,3\),LessThanOrEqual\(game_id,5\)", plan)
 
 
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark):
