@@ -63,7 +63,7 @@ def players_scd_stream(warehouse: Warehouse) -> Stream:
         if not table.has(delivery):
             table.upsert(scd2_extend(table.read_for(snapshots, "player_name"), snapshots, PLAYER_CLASSES), delivery)
 
-    return Stream(warehouse, PLAYER_RUNS.name, PLAYERS, merge)
+    return Stream(warehouse, PLAYER_RUNS.name, PLAYERS, merge, in_order=True)
 
 
 def stream_player_state(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.plans.league.box_scores import LINE_KEY
 from tallyhouse.plans.web.events import PAGE_HITS
 from tallyhouse.plans.web.sql import WEB_EVENTS_INGEST
-from tallyhouse.sources.raw import DEVICES, GAMES, PLAYER_SEASONS, WEB_EVENTS
+from tallyhouse.sources.raw import DEVICES, GAMES, PLAYER_SEASONS, PLAYERS, WEB_EVENTS
 from tallyhouse.streaming import actors, box_scores, datelists, ingest, players, sql, traffic
 from tests.support import arrow_table, assert_rows, query, rows_of, stopping_at
 
@@ -186,3 +187,26 @@ def test_a_stopped_replay_resumes_and_hands_over_to_new_files(spark, odd_dir, tm
     deliver(stream, recent)
     classes = warehouse.table(actors.ACTOR_CLASSES).read().drop("rating_totals")
     assert_rows(classes, query(odd_dir, sql.CURRENT_ACTOR_CLASSES))
+
+
+def split_into_files(source, rows, source_dir):
+    folder = Path(source.path(str(source_dir)))
+    folder.mkdir()
+    for number in range(3):
+        pq.write_table(rows.take(list(range(number, rows.num_rows, 3))), folder / f"part-{number}.parquet")
+
+
+def test_a_source_of_several_files_is_replayed_without_a_copy(odd_dir, tmp_path, warehouse):
+    stream, table = actors.actor_classes_stream(warehouse), warehouse.table(actors.ACTOR_CLASSES)
+    split_into_files(stream.source, query(odd_dir, "FROM actor_films"), tmp_path)
+    with stopping_at(table.spec.name, after=1):
+        stream.replay(str(tmp_path))
+    stream.replay(str(tmp_path))
+    assert os.listdir(warehouse.folder("streams", stream.name)) == ["checkpoint"]
+    assert table.version() == 3
+    assert_rows(table.read().drop("rating_totals"), query(odd_dir, sql.CURRENT_ACTOR_CLASSES))
+
+
+def test_snapshots_in_unordered_files_are_replayed_by_season(spark, odd_dir, tmp_path):
+    split_into_files(PLAYERS, query(odd_dir, "FROM players"), tmp_path)
+    assert_rows(players.stream_players_scd(spark, str(tmp_path)), query(odd_dir, sql.PLAYER_CLASS_RUNS))
