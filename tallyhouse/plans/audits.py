@@ -11,10 +11,9 @@ from pyspark.sql.types import AtomicType
 from tallyhouse.operators.quality import domain_violations, orphan_keys, primary_key_violations, reconcile
 from tallyhouse.operators.sketches import profile_columns
 from tallyhouse.operators.spine import find_gaps, latest_period
+from tallyhouse.plans.league.player_careers import SCORING_CLASSES
 from tallyhouse.sources.raw import DEVICES, GAME_DETAILS, GAMES, PLAYER_SEASONS, PLAYERS, SOURCES, WEB_EVENTS
 
-# The labels that scoring_class may hold.
-SCORING_CLASSES = ("star", "good", "average", "bad")
 # For each check: the table that uses an id, the table that should list it, and the id.
 FOREIGN_KEYS = {
     "event_without_device": (WEB_EVENTS, DEVICES, "device_id"),
@@ -31,7 +30,7 @@ def player_seasons_key_violations(spark: SparkSession, source_dir: str) -> DataF
 def scoring_class_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ``players`` rows whose scoring class is none of the allowed labels."""
     classes = PLAYERS.read(spark, source_dir).select("player_name", "current_season", "scoring_class")
-    return domain_violations(classes, "scoring_class", SCORING_CLASSES)
+    return domain_violations(classes, "scoring_class", SCORING_CLASSES.labels)
 
 
 def players_snapshot_gaps(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.quality import diff_by_key
 from tallyhouse.operators.scd import HistorySpec, collapse_intervals, flag_changes, point_in_time_join, scd2_step
 from tallyhouse.operators.spine import latest_period
-from tallyhouse.plans.films.actors import ACTORS, FILMOGRAPHY, QUALITY_CLASSES, seed_actors
+from tallyhouse.plans.films.actors import ACTORS, FILMOGRAPHY, QUALITY_CLASSES, is_loaded_since, seed_actors
 from tallyhouse.scratch import stage
 from tallyhouse.session import run_together
 from tallyhouse.sources.raw import ACTOR_FILMS
@@ -60,7 +60,7 @@ def restate_actor_history(warehouse: Warehouse, credits: DataFrame, year: int, l
     """
     history = warehouse.table(ACTORS_HISTORY)
     stored, credits = history.read_snapshot(year), credits.where(F.col("year") <= year)
-    affected = stage(credits.where(F.col("loaded_on") >= loaded_since).select("actorid").distinct())
+    affected = stage(credits.where(is_loaded_since(loaded_since)).select("actorid").distinct())
     restated = stage(actor_history(lookup_join(credits, affected, ["actorid"], "left_semi"), year))
     history.replace_periods(stored.join(affected, "actorid", "left_anti").unionByName(restated), [year])
     outdated = stored.join(affected, "actorid", "left_semi")
@@ -95,7 +95,7 @@ def actors_scd_restatement(
     """Store the history as known at the end of ``year``, restate it with later arrivals and return the changes."""
     warehouse, credits = Warehouse(spark, warehouse_dir), ACTOR_FILMS.read(spark, source_dir)
     cutoff = date(year + 1, 1, 1)
-    known_then = credits.where(F.isnull("loaded_on") | (F.col("loaded_on") < cutoff))
+    known_then = credits.where(~is_loaded_since(cutoff))
     warehouse.table(ACTORS_HISTORY).replace_periods(actor_history(known_then, year), [year])
     return restate_actor_history(warehouse, credits, year, loaded_since=cutoff)
 

@@ -72,6 +72,15 @@ ACTORS_CUMULATIVE_BACKFILL = _snapshots(f"{_LATEST_YEAR} + 1")
 
 ACTORS_YEARLY_LOAD = f"SELECT * FROM ({_snapshots('2022')}) WHERE current_year = 2022"
 
+ACTORS_LATE_REPAIR = f"""
+WITH arrivals AS (
+    SELECT actorid, min(year) FILTER (year(loaded_on) >= 2022) AS first_late,
+           min(year) FILTER (loaded_on IS NULL OR year(loaded_on) < 2022) AS first_known
+    FROM actor_films GROUP BY actorid
+)
+SELECT s.*, CASE WHEN current_year >= first_known THEN 'update' ELSE 'insert' END AS change
+FROM ({_snapshots("2021")}) s JOIN arrivals ON arrivals.actorid = s.actorid AND current_year >= first_late"""
+
 ACTORS_SCD_BACKFILL = _history(_LATEST_YEAR)
 
 ACTORS_SCD_INCREMENT = f"{_history('2022')} ORDER BY start_date, actorid"

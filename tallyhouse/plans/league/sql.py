@@ -193,6 +193,32 @@ SELECT due.player_name, season AS current_season, scoring_class,
 FROM due ASOF JOIN players p ON due.player_name = p.player_name AND season >= p.current_season
 WHERE season <> p.current_season"""
 
+_PLAYER_CAREERS = """
+WITH records AS (
+    SELECT DISTINCT ON (player_name, season) player_name, season, gp, CASE WHEN isfinite(pts) THEN pts END AS points
+    FROM player_seasons WHERE player_name IS NOT NULL AND season IS NOT NULL
+    ORDER BY gp DESC NULLS LAST, points DESC NULLS LAST
+),
+due AS (
+    SELECT player_name, unnest(generate_series(min(season), {through}))::INT AS current_season
+    FROM records GROUP BY player_name
+),
+so_far AS (
+    SELECT player_name, current_season, max(season) AS last_season,
+           list(struct_pack(season, gp, pts := points) ORDER BY season DESC) AS seasons,
+           arg_max(round(points::VARCHAR::DECIMAL(24, 12), 2), season) FILTER (points IS NOT NULL) AS level
+    FROM due JOIN records USING (player_name) WHERE season <= current_season GROUP BY player_name, current_season
+)
+SELECT player_name, seasons,
+       ['bad', 'average', 'good', 'star'][1 + (level > 10)::INT + (level > 15)::INT + (level > 20)::INT]
+           AS scoring_class,
+       last_season = current_season AS is_active, current_season - last_season AS idle_seasons, current_season
+FROM so_far"""
+
+PLAYER_CAREERS_BACKFILL = _PLAYER_CAREERS.format(through="(SELECT max(season) FROM player_seasons)")
+
+PLAYER_CAREERS_SEASON_LOAD = f"{_PLAYER_CAREERS.format(through=2022)} WHERE current_season = 2022"
+
 _PLAYER_GAMES = """
 listed AS (SELECT game_id, max(season) AS season, max(game_date) AS game_date FROM games GROUP BY game_id),
 played AS (

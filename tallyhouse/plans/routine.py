@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from tallyhouse.plans.films.actors import load_actors
-from tallyhouse.plans.films.history import advance_actor_history
+from tallyhouse.plans.films.actors import load_actors, repair_actors
+from tallyhouse.plans.films.history import ACTORS_HISTORY, advance_actor_history, restate_actor_history
+from tallyhouse.plans.league.player_careers import PLAYER_CAREERS, load_player_careers
+from tallyhouse.plans.league.player_history import PLAYERS_HISTORY, advance_player_history
 from tallyhouse.plans.league.player_states import load_player_states
 from tallyhouse.plans.web.datelist_tables import DateListLoader
 from tallyhouse.plans.web.events import PAGE_HITS, events_within
 from tallyhouse.plans.web.hosts import hosts_loader
 from tallyhouse.plans.web.user_devices import user_devices_loader
-from tallyhouse.sources.raw import ACTOR_FILMS, DEVICES, PLAYER_SEASONS
+from tallyhouse.sources.raw import ACTOR_FILMS, DEVICES, PLAYER_SEASONS, PLAYERS
 from tallyhouse.sources.tables import MissingSnapshot, Warehouse
 
 
@@ -26,9 +28,21 @@ def load_year(warehouse: Warehouse, source_dir: str, year: int) -> None:
     advance_actor_history(warehouse, year)
 
 
+def repair_years(warehouse: Warehouse, source_dir: str, since: date) -> None:
+    """Work the credits loaded since the given day into the stored years of the actors table and its latest history."""
+    credits = ACTOR_FILMS.read_verified(warehouse.spark, source_dir)
+    repair_actors(warehouse, credits, since)
+    restate_actor_history(warehouse, credits, warehouse.table(ACTORS_HISTORY).last_period(), since)
+
+
 def load_season(warehouse: Warehouse, source_dir: str, season: int) -> None:
-    """Add a season to the player lifecycle table."""
-    load_player_states(warehouse, PLAYER_SEASONS.read_verified(warehouse.spark, source_dir), season)
+    """Add a season to the player lifecycle table, and to the player careers and history if the warehouse has them."""
+    records = PLAYER_SEASONS.read_verified(warehouse.spark, source_dir)
+    load_player_states(warehouse, records, season)
+    if warehouse.table(PLAYER_CAREERS).version():
+        load_player_careers(warehouse, records, season)
+    if warehouse.table(PLAYERS_HISTORY).version():
+        advance_player_history(warehouse, PLAYERS.read_verified(warehouse.spark, source_dir), season)
 
 
 def load_days(warehouse: Warehouse, source_dir: str, through: date) -> None:
@@ -46,4 +60,4 @@ def repair_days(warehouse: Warehouse, source_dir: str, since: date) -> None:
         loader.repair(events_within(warehouse.table(PAGE_HITS).read(), first_day=since))
 
 
-ROUTINE_LOADS = (load_year, load_season, load_days, repair_days)
+ROUTINE_LOADS = (load_year, repair_years, load_season, load_days, repair_days)

@@ -7,6 +7,7 @@ from tallyhouse.plans.films import sql as films_sql
 from tallyhouse.plans.league import (
     box_scores,
     games,
+    player_careers,
     player_history,
     player_states,
     records,
@@ -32,6 +33,7 @@ SQL_CASES = [
     (audits.source_orphan_keys, warehouse_sql.SOURCE_ORPHAN_KEYS),
     (actors.actor_year_rollup, films_sql.ACTOR_YEAR_ROLLUP),
     (actors.actors_cumulative_backfill, films_sql.ACTORS_CUMULATIVE_BACKFILL),
+    (actors.actors_late_repair, films_sql.ACTORS_LATE_REPAIR),
     (actors.actors_yearly_load, films_sql.ACTORS_YEARLY_LOAD),
     (careers.actor_career_summary, films_sql.ACTOR_CAREER_SUMMARY),
     (careers.actor_name_conflicts, films_sql.ACTOR_NAME_CONFLICTS),
@@ -44,6 +46,8 @@ SQL_CASES = [
     (box_scores.game_details_duplicate_report, league_sql.GAME_DETAILS_DUPLICATE_REPORT),
     (box_scores.game_details_upsert, league_sql.LATEST_BOX_SCORES),
     (games.game_outcomes, league_sql.GAME_OUTCOMES),
+    (player_careers.player_careers_backfill, league_sql.PLAYER_CAREERS_BACKFILL),
+    (player_careers.player_careers_season_load, league_sql.PLAYER_CAREERS_SEASON_LOAD),
     (player_history.players_change_streaks, league_sql.PLAYERS_CHANGE_STREAKS),
     (player_history.players_scd_audit, league_sql.PLAYERS_SCD_AUDIT),
     (player_history.players_scd_backfill, league_sql.PLAYERS_SCD_BACKFILL),

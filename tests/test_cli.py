@@ -8,6 +8,8 @@ from tallyhouse.cli import main
 from tallyhouse.plans.films import sql as films_sql
 from tallyhouse.plans.films.history import ACTORS_HISTORY
 from tallyhouse.plans.league import sql as league_sql
+from tallyhouse.plans.league.player_careers import PLAYER_CAREERS
+from tallyhouse.plans.league.player_history import PLAYERS_HISTORY
 from tallyhouse.plans.league.player_states import PLAYER_STATES
 from tallyhouse.plans.web import sql as web_sql
 from tallyhouse.plans.web.hosts import HOSTS
@@ -22,12 +24,14 @@ def test_a_warehouse_rebuilt_earlier_is_brought_up_to_date(odd_dir, tmp_path, wa
     known_earlier = {
         "actor_films": "year <= 2021",
         "player_seasons": "season <= 2021",
+        "players": "current_season <= 2021",
         "web_events": "event_time < '2023-01-09' AND (received_at < '2023-01-09' OR received_at IS NULL)",
     }
     for source in SOURCES:
         rows = query(odd_dir, f"FROM {source.name} WHERE {known_earlier.get(source.name, 'true')}")
         pq.write_table(rows, source.path(str(tmp_path)))
-    main(["run", "warehouse_rebuild", "--source-dir", str(tmp_path), "--warehouse-dir", warehouse.path])
+    for job in ("warehouse_rebuild", "player_careers_backfill", "players_scd_backfill"):
+        main(["run", job, "--source-dir", str(tmp_path), "--warehouse-dir", warehouse.path])
 
     folders = ["--source-dir", odd_dir, "--warehouse-dir", warehouse.path]
     main(["load-year", *folders, "--year", "2022"])
@@ -40,6 +44,8 @@ def test_a_warehouse_rebuilt_earlier_is_brought_up_to_date(odd_dir, tmp_path, wa
 
     assert_rows(warehouse.table(ACTORS_HISTORY).read([2022]), query(odd_dir, films_sql.ACTORS_SCD_INCREMENT))
     assert_rows(warehouse.table(PLAYER_STATES).read([2022]), query(odd_dir, league_sql.PLAYER_STATE_SEASON_LOAD))
+    assert_rows(warehouse.table(PLAYER_CAREERS).read([2022]), query(odd_dir, league_sql.PLAYER_CAREERS_SEASON_LOAD))
+    assert_rows(warehouse.table(PLAYERS_HISTORY).read([2022]), query(odd_dir, league_sql.PLAYERS_SCD_INCREMENT))
     assert_rows(warehouse.table(USER_DEVICES).read([REPORT_DAY]), query(odd_dir, web_sql.USER_DEVICES_DAILY_LOAD))
     assert_rows(warehouse.table(HOSTS).read(), query(odd_dir, web_sql.host_snapshots("today_date <= '2023-01-10'")))
 

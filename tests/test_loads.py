@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans import sql as warehouse_sql
 from tallyhouse.plans.films import sql as films_sql
-from tallyhouse.plans.films.actors import ACTORS, load_actors, seed_actors
+from tallyhouse.plans.films.actors import (
+    ACTORS,
+    actors_late_repair,
+    is_loaded_since,
+    load_actors,
+    repair_actors,
+    seed_actors,
+)
 from tallyhouse.plans.films.history import (
     ACTORS_HISTORY,
     actor_history,
@@ -24,6 +31,7 @@ from tallyhouse.plans.league.player_states import PLAYER_STATES, load_player_sta
 from tallyhouse.plans.league.summary import POINTS_WINS
 from tallyhouse.plans.league.summary_merge import merge_points_wins, publish_merged_summary
 from tallyhouse.plans.rebuild import CORE_TABLES, warehouse_rebuild
+from tallyhouse.plans.routine import load_year, repair_years
 from tallyhouse.plans.web import sql as web_sql
 from tallyhouse.plans.web.events import PAGE_HITS_QUARANTINE, web_events_ingest
 from tallyhouse.plans.web.host_months import HOST_MONTHS, host_monthly_activity, load_host_month_day
@@ -76,6 +84,27 @@ def test_a_restated_history_equals_a_rebuilt_one(spark, odd_dir, warehouse):
     assert_rows(warehouse.table(ACTORS_HISTORY).read(), actor_history(credits, 2021))
 
 
+def test_repaired_actors_equal_rebuilt_ones_also_after_a_second_repair(spark, odd_dir, warehouse):
+    changes = actors_late_repair(spark, odd_dir, warehouse.path)
+    assert rows_of(changes.select("change").distinct()) == [("insert",), ("update",)]
+    rebuilt = query(odd_dir, f"FROM ({films_sql.ACTORS_CUMULATIVE_BACKFILL}) WHERE current_year <= 2021")
+    assert_rows(warehouse.table(ACTORS).read(), rebuilt)
+    repair_actors(warehouse, raw.ACTOR_FILMS.read(spark, odd_dir), date(2022, 1, 1))
+    assert_rows(warehouse.table(ACTORS).read(), rebuilt)
+
+
+def test_the_year_after_a_repair_builds_on_the_late_credits(spark, odd_dir, warehouse):
+    new_year = date(2022, 1, 1)
+    known_then = raw.ACTOR_FILMS.read(spark, odd_dir).where(~is_loaded_since(new_year))
+    seed_actors(warehouse, known_then, 2021)
+    warehouse.table(ACTORS_HISTORY).replace(actor_history(known_then, 2021))
+    repair_years(warehouse, odd_dir, since=new_year)
+    load_year(warehouse, odd_dir, 2022)
+    assert warehouse.table(ACTORS).periods() == [2021, 2022]
+    assert_rows(warehouse.table(ACTORS).read([2022]), query(odd_dir, films_sql.ACTORS_YEARLY_LOAD))
+    assert_rows(warehouse.table(ACTORS_HISTORY).read([2022]), query(odd_dir, films_sql.ACTORS_SCD_INCREMENT))
+
+
 def test_catching_up_resumes_at_the_half_written_day(spark, odd_dir, warehouse):
     events = raw.WEB_EVENTS.read(spark, odd_dir)
     loader = user_devices_loader(warehouse, raw.DEVICES.read(spark, odd_dir))
