@@ -20,6 +20,8 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.tiles import TILE_FIRST, TILE_LAST, plan_tiles, tile_columns
 from tallyhouse.scratch import checkpoint
 
+_DAYS_PER_WORD = 64
+
 
 @dataclass(frozen=True)
 class DateListSpec:
@@ -50,6 +52,22 @@ class ActivityLog:
     last_day: date | None
 
 
+def _pack_days(events: DataFrame, columns: Sequence[str], day: str) -> DataFrame:
+    """The distinct days of each value of ``columns`` as the bits of words, one row per word."""
+    position = F.pmod(F.unix_date(day), F.lit(_DAYS_PER_WORD))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), position)
+    return events.groupBy(*columns, F.date_sub(day, position).alias("_word_start")).agg(F.bit_or(bit).alias("_word"))
+
+
+def _unpack_days(words: DataFrame, columns: Sequence[str], day: str) -> DataFrame:
+    """The inverse of ``_pack_days``."""
+    return (
+        words.withColumn("_position", F.explode(F.sequence(F.lit(0), F.lit(_DAYS_PER_WORD - 1))))
+        .where(F.getbit("_word", "_position") == 1)
+        .select(*columns, F.date_add("_word_start", "_position").alias(day))
+    )
+
+
 def daily_activity(
     events: DataFrame, spec: DateListSpec, lookup: DataFrame | None = None, on: Sequence[str] = ()
 ) -> DataFrame:
@@ -57,13 +75,15 @@ def daily_activity(
 
     An event counts for every distinct match in the lookup, and rows may then repeat. Events that
     belong to no entity stay, with null keys, because they still tell which days have been loaded.
+    The days pass through the lookup's shuffle packed into bits, so it moves visitors rather than visits.
     """
     if lookup is None:
         return events.select(*spec.keys, spec.day).distinct()
     own = [key for key in spec.keys if key in events.columns]
     looked_up = [key for key in spec.keys if key not in own]
-    visits = events.select(*dict.fromkeys([*own, *on]), spec.day).distinct()
-    return lookup_join(visits, lookup.select(*on, *looked_up).distinct(), on, "left").select(*spec.keys, spec.day)
+    visitors = _pack_days(events, list(dict.fromkeys([*own, *on])), spec.day)
+    matched = lookup_join(visitors, lookup.select(*on, *looked_up).distinct(), on, "left")
+    return _unpack_days(matched, spec.keys, spec.day)
 
 
 def _group_days(activity: DataFrame, spec: DateListSpec) -> DataFrame:

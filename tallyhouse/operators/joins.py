@@ -41,9 +41,9 @@ def lookup_join(
 def key_filter(incoming: DataFrame, leading: str, *others: str | Column) -> Callable[[DataFrame], DataFrame]:
     """A filter that, without a shuffle, keeps at least the rows whose key occurs in ``incoming``.
 
-    The range of the ``leading`` key column reaches the scan, which skips what lies outside it. The
-    keys themselves are compared only if they are few enough to broadcast. Their types must be the
-    same on both sides.
+    The range of ``leading``, a column of numbers, text or dates, reaches the scan, which skips what
+    lies outside it. The keys themselves are compared only if they are few enough to broadcast. Their
+    types must be the same on both sides.
     """
     column, digest = F.col(leading), F.xxhash64(leading, *others)
     wanted = incoming.select(column, digest.alias("_wanted")).distinct()

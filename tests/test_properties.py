@@ -101,3 +101,11 @@ def test_blocks_change_no_run_or_sliding_sum(spark, values, block_size):
     expected = [(time, sum(values[max(0, time - 6) : time + 1])) for time in range(len(values))]
     for chunk_rows in (3, 10, 1000):
         assert_rows(sequences.sliding_sum(split, spec, "value", 7, chunk_rows).select("time", "sliding_sum"), expected)
+
+
+def test_days_come_through_a_lookup_unchanged(spark):
+    days = [date(1, 1, 1), date(9999, 12, 31), *(date(1970, 1, 1) + timedelta(n) for n in (-65, -64, -1, 0, 63, 64))]
+    events = frame(spark, "till int, day date", [(till, day) for till in (1, 1, 2, None) for day in days])
+    shops = frame(spark, "till int, shop string", [(1, "a"), (1, "a"), (1, "b"), (None, "c")])
+    expected = [(*keys, day) for keys in (("a", 1), ("b", 1), (None, 2), (None, None)) for day in days]
+    assert_rows(datelists.daily_activity(events, OPEN_DAYS, shops, on=["till"]), expected)
