@@ -54,8 +54,15 @@ def is_loaded_since(day: date) -> Column:
     return (F.col("loaded_on") >= day).eqNullSafe(True)
 
 
-def actor_snapshots(credits: DataFrame, through: int | None = None, spec: CumulativeSpec = FILMOGRAPHY) -> DataFrame:
-    """The rows of ``actors``, laid out for storing. By default they end the year after the latest credit."""
+def actor_snapshots(credits: DataFrame) -> DataFrame:
+    """The rows of ``actors`` for every year through the one after the latest credit."""
+    return cumulate_backfill(credits, FILMOGRAPHY)
+
+
+def tiled_actor_snapshots(
+    credits: DataFrame, through: int | None = None, spec: CumulativeSpec = FILMOGRAPHY
+) -> DataFrame:
+    """``actor_snapshots``, or those up to ``through``, laid out for storing, each row with its tile."""
     tiling = plan_tiles(credits, spec.keys, F.col("year"), F.col("year") + 1 if through is None else F.lit(through))
     return cumulate_backfill(credits, spec, tiling.last, tiling)
 
@@ -84,7 +91,7 @@ def repair_actors(warehouse: Warehouse, credits: DataFrame, loaded_since: date)
     # As attributes, these marks are carried forward from the first year with such a credit.
     marks = {"has_late": F.when(is_late, True), "has_earlier": F.when(~is_late, True)}
     marked = replace(FILMOGRAPHY, attributes=(*FILMOGRAPHY.attributes, *marks))
-    rows = actor_snapshots(careers.withColumns(marks), last_year, marked).where("has_late")
+    rows = tiled_actor_snapshots(careers.withColumns(marks), last_year, marked).where("has_late")
     if not credits.where(~is_late & (year < first_year)).isEmpty():
         # The table was seeded part-way, so an earlier snapshot would hold the changed actors only.
         rows = rows.where(F.col("current_year") >= first_year)
@@ -101,7 +108,7 @@ def actor_year_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 def actors_cumulative_backfill(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild ``actors`` for all years and return the stored rows."""
     actors = Warehouse(spark, warehouse_dir).table(ACTORS)
-    actors.replace(actor_snapshots(ACTOR_FILMS.read(spark, source_dir)))
+    actors.replace(tiled_actor_snapshots(ACTOR_FILMS.read(spark, source_dir)))
     return actors.read()
 
 
@@ -121,5 +128,6 @@ def actors_late_repair(
     """Store ``actors`` as known at the end of ``year``, repair it with later arrivals and return the changed rows."""
     warehouse, credits = Warehouse(spark, warehouse_dir), ACTOR_FILMS.read(spark, source_dir)
     cutoff = date(year + 1, 1, 1)
-    warehouse.table(ACTORS).replace(actor_snapshots(credits.where(~is_loaded_since(cutoff)), year), periods=[year])
+    known_then = credits.where(~is_loaded_since(cutoff))
+    warehouse.table(ACTORS).replace(tiled_actor_snapshots(known_then, year), periods=[year])
     return repair_actors(warehouse, credits, cutoff)

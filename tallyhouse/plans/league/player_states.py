@@ -51,7 +51,12 @@ PLAYER_STATES = TableSpec(
 
 
 def player_states(seasons: DataFrame) -> DataFrame:
-    """The rows of ``player_state_change`` through the season after the latest record, laid out for storing."""
+    """The rows of ``player_state_change`` for every season through the one after the latest record."""
+    return lifecycle_backfill(seasons, PLAYER_LIFECYCLE)
+
+
+def tiled_player_states(seasons: DataFrame) -> DataFrame:
+    """``player_states`` laid out for storing, each row with its tile."""
     tiling = plan_tiles(seasons, PLAYER_LIFECYCLE.keys, F.col("season"), F.col("season") + 1)
     return lifecycle_backfill(seasons, PLAYER_LIFECYCLE, tiling.last, tiling)
 
@@ -71,7 +76,7 @@ def load_player_states(warehouse: Warehouse, seasons: DataFrame, season: int) ->
 def player_state_backfill(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild ``player_state_change`` for all seasons and return the stored rows."""
     states = Warehouse(spark, warehouse_dir).table(PLAYER_STATES)
-    states.replace(player_states(PLAYER_SEASONS.read(spark, source_dir)))
+    states.replace(tiled_player_states(PLAYER_SEASONS.read(spark, source_dir)))
     return states.read()
 
 
@@ -95,7 +100,7 @@ def player_state_from_snapshots(spark: SparkSession, source_dir: str) -> DataFra
 def player_state_crosscheck(spark: SparkSession, source_dir: str) -> DataFrame:
     """The states derived from the ``players`` snapshots that the states built from season records lack."""
     derived = player_state_from_snapshots(spark, source_dir).withColumnRenamed("state_change", "season_state")
-    built = lifecycle_backfill(PLAYER_SEASONS.read(spark, source_dir), PLAYER_LIFECYCLE)
+    built = player_states(PLAYER_SEASONS.read(spark, source_dir))
     differences = reconcile(derived, built, ["player_name", "season_state", "current_season"], ("derived", "built"))
     return differences.where(F.col("only_in") == "derived").drop("only_in")
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.scd import scd2_backfill
-from tallyhouse.plans.films.actors import ACTORS, actor_snapshots
+from tallyhouse.plans.films.actors import ACTORS, tiled_actor_snapshots
 from tallyhouse.plans.films.history import ACTOR_STATES, ACTORS_HISTORY
-from tallyhouse.plans.league.player_states import PLAYER_STATES, player_states
+from tallyhouse.plans.league.player_states import PLAYER_STATES, tiled_player_states
 from tallyhouse.plans.league.summary import POINTS_WINS, points_wins_summary
 from tallyhouse.plans.web.hosts import HOSTS, hosts_loader
 from tallyhouse.plans.web.user_devices import USER_DEVICES, user_devices_loader
@@ -66,18 +66,18 @@ def warehouse_rebuild(
             table.replace(rows(*(source.read(spark, source_dir) for source in sources)), inputs)
 
     def build_actors_then_history() -> None:
-        build(ACTORS, actor_snapshots, raw.ACTOR_FILMS)
+        build(ACTORS, tiled_actor_snapshots, raw.ACTOR_FILMS)
         build(ACTORS_HISTORY, lambda _: _history_of(warehouse.table(ACTORS)), raw.ACTOR_FILMS)
 
     def user_device_snapshots(events: DataFrame, devices: DataFrame) -> DataFrame:
-        return user_devices_loader(warehouse, devices).snapshots(events)
+        return user_devices_loader(warehouse, devices).tiled_snapshots(events)
 
     run_together(
         spark,
         build_actors_then_history,
         lambda: build(USER_DEVICES, user_device_snapshots, raw.WEB_EVENTS, raw.DEVICES),
-        lambda: build(HOSTS, hosts_loader(warehouse).snapshots, raw.WEB_EVENTS),
-        lambda: build(PLAYER_STATES, player_states, raw.PLAYER_SEASONS),
+        lambda: build(HOSTS, hosts_loader(warehouse).tiled_snapshots, raw.WEB_EVENTS),
+        lambda: build(PLAYER_STATES, tiled_player_states, raw.PLAYER_SEASONS),
         lambda: build(POINTS_WINS, points_wins_summary, raw.GAME_DETAILS, raw.GAMES),
     )
     return reduce(DataFrame.union, (_describe(warehouse.table(spec), period) for spec, period in CORE_TABLES))

@@ -20,6 +20,7 @@ from tallyhouse.operators.datelists import (
     extend_datelists,
     tiled_datelist_backfill,
 )
+from tallyhouse.operators.tiles import TILE
 from tallyhouse.plans.web.events import events_within
 from tallyhouse.scratch import checkpoint
 from tallyhouse.sources.tables import Delivery, Table
@@ -40,13 +41,17 @@ class DateListLoader:
 
     def snapshots(self, events: DataFrame) -> DataFrame:
         """The table's rows for every day through the one after the latest event."""
+        return self.tiled_snapshots(events).drop(TILE)
+
+    def tiled_snapshots(self, events: DataFrame) -> DataFrame:
+        """``snapshots`` laid out for storing, each row with its tile."""
         log = activity_log(self.activity(events), self.spec)
         return tiled_datelist_backfill(log.datelists, self.spec, through=as_date(log.last_day) + 1)
 
     def rebuild(self, events: DataFrame, through: date | None = None) -> None:
         """Replace the table with all snapshots, or with those up to ``through``."""
         if through is None:
-            self.table.replace(self.snapshots(events))
+            self.table.replace(self.tiled_snapshots(events))
         else:
             snapshots = tiled_datelist_backfill(checkpoint(self._datelists(events, through)), self.spec, through)
             self.table.replace(snapshots, _events_through(through), [through])

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.datelists import collect_datelists, extend_datelists
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.plans.films.actors import ACTORS, actor_snapshots
+from tallyhouse.plans.films.actors import ACTORS, tiled_actor_snapshots
 from tallyhouse.plans.films.history import ACTORS_HISTORY, actor_history, credits_point_in_time
 from tallyhouse.plans.league import sql as league_sql
 from tallyhouse.plans.league.box_scores import BOX_SCORES, game_details_dedup
-from tallyhouse.plans.league.player_states import PLAYER_STATES, player_states
+from tallyhouse.plans.league.player_states import PLAYER_STATES, tiled_player_states
 from tallyhouse.plans.league.records import player_scoring_streaks, player_team_stints, season_top_scorers
 from tallyhouse.plans.league.teams import team_best_stretch
 from tallyhouse.plans.web.events import events_within, web_events_ingest
@@ -50,9 +50,9 @@ def test_backfills_reach_their_table_without_shuffling_the_dense_rows(spark, sam
     credits, seasons, events = (source.read(spark, sample_dir) for source in (ACTOR_FILMS, PLAYER_SEASONS, WEB_EVENTS))
     assert shuffle_keys(ACTORS_HISTORY.enforce(actor_history(credits))) == ["actorid", "actorid, year"]
     for spec, rows, before_tiling in [
-        (ACTORS, actor_snapshots(credits), ["actorid", "actorid, year"]),
-        (PLAYER_STATES, player_states(seasons), ["player_name", "player_name, season"]),
-        (HOSTS, hosts_loader(warehouse).snapshots(events), []),
+        (ACTORS, tiled_actor_snapshots(credits), ["actorid", "actorid, year"]),
+        (PLAYER_STATES, tiled_player_states(seasons), ["player_name", "player_name, season"]),
+        (HOSTS, hosts_loader(warehouse).tiled_snapshots(events), []),
     ]:
         checked = spec.enforce(rows)
         last_stage, earlier_stages = plan_of(checked).split("Exchange ", 1)
