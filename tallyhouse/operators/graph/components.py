@@ -47,6 +47,17 @@ def _label_nodes(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _name_by_least(labels: DataFrame) -> DataFrame:
+    labelled = stage(labels)
+    components = labelled.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup_join(labelled, components, ["leader"]).drop("leader")
+
+
+def edge_components(edges: DataFrame) -> DataFrame:
+    """``connected_components`` of the nodes at the ends ``a`` and ``b`` of edges. Loops and null ends are ignored."""
+    return _name_by_least(_label_nodes(edges))
+
+
 def connected_components(memberships: DataFrame) -> DataFrame:
     """One row per ``node``, with the least node of its ``component`` and the component's ``size``.
 
@@ -56,6 +67,4 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     anchors = links.groupBy("group").agg(F.min("node").alias("b"), F.count("*").alias("size")).where(F.col("size") > 1)
     edges = lookup_join(links, anchors, ["group"]).select(F.col("node").alias("a"), "b")
     nodes = links.select("node").distinct().withColumn("leader", F.col("node"))
-    labelled = stage(_follow(nodes, "leader", _label_nodes(edges)))
-    components = labelled.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup_join(labelled, components, ["leader"]).drop("leader")
+    return _name_by_least(_follow(nodes, "leader", _label_nodes(edges)))

@@ -38,6 +38,11 @@ def lookup_join(
     return null_safe_join(facts, lookup.where(~any_null(keys)), keys, how, condition)
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark rows of a few fixed-width columns for broadcast if a count allows it; otherwise their join shuffles."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def key_filter(incoming: DataFrame, leading: str, *others: str | Column) -> Callable[[DataFrame], DataFrame]:
     """A filter that, without a shuffle, keeps at least the rows whose key occurs in ``incoming``.
 

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` in full, with its scheme, as Spark reports the paths of files."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in ``folder`` without Spark's hidden ones; empty if the folder does not exist."""
     file_system, path = _resolve(spark, folder)
@@ -38,14 +44,25 @@ def read_text(spark: SparkSession, file: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, file: str, text: str) -> None:
-    """Create a small text file that appears whole or not at all. An existing file is never replaced."""
-    file_system, path = _resolve(spark, file)
-    _, draft = _resolve(spark, posixpath.join(posixpath.dirname(file), f"_draft-{uuid.uuid4().hex}"))
-    stream = file_system.create(draft, False)
+def rename(spark: SparkSession, file: str, target: str) -> None:
+    """Give a file another name. An existing file is never replaced."""
+    file_system, path = _resolve(spark, target)
+    if file_system.exists(path) or not file_system.rename(_resolve(spark, file)[1], path):
+        raise FileExistsError(target)
+
+
+def create_bytes(spark: SparkSession, file: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all. An existing file is never replaced."""
+    draft = posixpath.join(posixpath.dirname(file), f"_draft-{uuid.uuid4().hex}")
+    file_system, path = _resolve(spark, draft)
+    stream = file_system.create(path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
-    if file_system.exists(path) or not file_system.rename(draft, path):
-        raise FileExistsError(file)
+    rename(spark, draft, file)
+
+
+def create_text(spark: SparkSession, file: str, text: str) -> None:
+    """``create_bytes`` for text."""
+    create_bytes(spark, file, text.encode())
