@@ -5,11 +5,16 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -31,6 +36,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return posixpath.join(shared_folder(spark), f"tallyhouse-{purpose}-{uuid.uuid4().hex}")
 
 
+def temporary_path(spark: SparkSession, purpose: str) -> str:
+    """A ``scratch_path`` whose content is removed when the application ends."""
+    path = scratch_path(spark, purpose)
+    file_system, hadoop_path = files.resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+    file_system.deleteOnExit(hadoop_path)
+    return posixpath.join(path, purpose)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, so that several later passes do not repeat the work."""
     context = rows.sparkSession.sparkContext
@@ -43,8 +57,19 @@ def stage(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but through Parquet, so that Spark knows the true size of the result.
 
     Loops of joins need this: a checkpoint inherits the estimated size of its plan, and joins
-    multiply such estimates on every pass.
+    multiply such estimates on every pass. The files last until ``release`` or the end of the application.
     """
-    path = scratch_path(rows.sparkSession, "stage")
+    path = temporary_path(rows.sparkSession, "stage")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _staged_folders[staged] = posixpath.dirname(path)
+    return staged
+
+
+def release(*results: DataFrame) -> None:
+    """Remove the files that ``stage`` made for these results, which nothing may read any more. Others are ignored."""
+    for rows in results:
+        if folder := _staged_folders.pop(rows, None):
+            file_system, path = files.resolve(rows.sparkSession, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)

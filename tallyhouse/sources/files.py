@@ -8,26 +8,27 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for ``path``."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` in full, with its scheme, as Spark reports the paths of files."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.makeQualified(path).toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in ``folder`` without Spark's hidden ones; empty if the folder does not exist."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(path))
@@ -36,7 +37,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, file: str) -> str:
     """The content of a small text file."""
-    file_system, path = _resolve(spark, file)
+    file_system, path = resolve(spark, file)
     stream = file_system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -46,15 +47,15 @@ def read_text(spark: SparkSession, file: str) -> str:
 
 def rename(spark: SparkSession, file: str, target: str) -> None:
     """Give a file another name. An existing file is never replaced."""
-    file_system, path = _resolve(spark, target)
-    if file_system.exists(path) or not file_system.rename(_resolve(spark, file)[1], path):
+    file_system, path = resolve(spark, target)
+    if file_system.exists(path) or not file_system.rename(resolve(spark, file)[1], path):
         raise FileExistsError(target)
 
 
 def create_bytes(spark: SparkSession, file: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
     draft = posixpath.join(posixpath.dirname(file), f"_draft-{uuid.uuid4().hex}")
-    file_system, path = _resolve(spark, draft)
+    file_system, path = resolve(spark, draft)
     stream = file_system.create(path, False)
     try:
         stream.write(content)
