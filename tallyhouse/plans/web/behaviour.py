@@ -22,7 +22,6 @@ from tallyhouse.sources.tables import Warehouse
 
 CHURN_MODEL = "user_churn"
 CHURN_DAYS = 7
-_TRAINING_WEEKS = 3
 # Clustering starts from users split at these numbers of active days.
 _STARTING_BANDS = (2, 4, 8, 16)
 
@@ -44,6 +43,12 @@ def recent_users(log: ActivityLog, weeks_back: Iterable[int]) -> DataFrame:
     )
 
 
+def training_weeks(log: ActivityLog) -> range:
+    """Every ``weeks_back`` from the start of the log whose following week ends before the last one begins."""
+    days = (log.last_day - log.first_day).days if log.last_day else 0
+    return range(2, max(days // CHURN_DAYS, 2) + 1)
+
+
 def _churn_features() -> list[Column]:
     """How long a user has been idle, how many visits that has cost at their pace, and their visits by recency."""
     mask = F.col("mask")
@@ -68,9 +73,9 @@ def score_churn(warehouse: Warehouse, users: DataFrame) -> DataFrame:
 
 
 def user_churn_model(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Score each user's risk of staying away during the last week, with a stored model that never saw that week."""
+    """Score each user's risk of staying away during the last week, with a stored model of all earlier weeks."""
     warehouse, log = Warehouse(spark, warehouse_dir), user_log(WEB_EVENTS.read(spark, source_dir))
-    train_churn_model(warehouse, recent_users(log, weeks_back=range(2, 2 + _TRAINING_WEEKS)))
+    train_churn_model(warehouse, recent_users(log, training_weeks(log)))
     return score_churn(warehouse, recent_users(log, weeks_back=[1])).drop("mask")
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from tallyhouse.plans.films.forecast import actor_rating_forecast
 from tallyhouse.plans.league.retirement import player_retirement_model
+from tallyhouse.plans.web import behaviour
 from tallyhouse.plans.web.behaviour import SEGMENT_PATTERNS, user_activity_segments, user_churn_model
 from tallyhouse.plans.web.engagement import USER_STATES, user_state_forecast
 from tallyhouse.plans.web.sql import HITS, USER_ACTIVITY_FLAGS
@@ -62,6 +63,17 @@ def test_classifiers_beat_a_constant_on_the_held_out_period(spark, samples, job,
     assert squared_error(labels, scores) < squared_error(labels, labels.mean())
 
 
+def test_the_churn_model_learns_from_every_earlier_week(spark, sample_dir, monkeypatch):
+    train, examples = behaviour.train_churn_model, []
+    monkeypatch.setattr(behaviour, "train_churn_model", lambda *both: examples.append(both[1].count()) or train(*both))
+    user_churn_model(spark, sample_dir)
+    labelled = f"""
+        WITH {HITS}
+        SELECT DISTINCT user_id, weeks FROM user_days JOIN calendar ON day = today_date, range(2, 100) AS back(weeks)
+        WHERE last_day - day - 7 * weeks BETWEEN 0 AND 31"""
+    assert examples == [query(sample_dir, labelled).num_rows]
+
+
 def test_rating_forecast_beats_the_last_rating_and_a_constant(spark, samples):
     result = actor_rating_forecast(spark, str(samples / "sf0.1")).toArrow().to_pandas()
     actual = result.actual_rating
