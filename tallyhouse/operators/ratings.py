@@ -5,22 +5,27 @@ Within a competition the ratings solve, for every team::
     (2 + wins + losses) * rating - sum of the opponent's rating in each match = 1 + (wins - losses) / 2
 
 The system is sparse, symmetric and diagonally dominant, so conjugate gradients solve it, and no
-rating is off by more than half of the largest residual. A competition of checked size is solved
-inside one task. Larger ones run the same method with distributed joins.
+rating is off by more than half of the largest residual. All competitions are solved together, in the
+form of Chronopoulos and Gear (1989), whose step needs one pass over the pairings and one set of sums.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.scratch import stage
+from tallyhouse.scratch import release, stage
+
+# The residual does not fall in every step. This many steps without a new low mean that it has stopped.
+_PATIENCE = 25
+_STATE = ("wins", "losses", "rating", "residual", "direction", "image")
 
-MAX_PAIRINGS_PER_TASK = 500_000
-_TOLERANCE = 1e-12
+
+class NotConverged(ArithmeticError):
+    """The residual stopped falling before it reached the tolerance."""
 
 
 def _pairings(matches: DataFrame, competition: str) -> DataFrame:
@@ -36,65 +41,51 @@ def _pairings(matches: DataFrame, competition: str) -> DataFrame:
     )
 
 
-def _records(pairings: DataFrame, competition: str) -> DataFrame:
-    return pairings.groupBy(competition, "team").agg(F.sum("wins").alias("wins"), F.sum("losses").alias("losses"))
-
-
-def _solve_in_tasks(pairings: DataFrame, competition: str) -> DataFrame:
-    # Nested, so that it travels with the task and executors need not have this package installed.
-    def solve(rows: pd.DataFrame) -> pd.DataFrame:
-        teams = rows.groupby([competition, "team"], as_index=False)[["wins", "losses"]].sum()
-        own, other = (pd.Index(teams["team"]).get_indexer(rows[side]) for side in ("team", "opponent"))
-        meetings = (rows["wins"] + rows["losses"]).to_numpy()
-        diagonal = (2.0 + teams["wins"] + teams["losses"]).to_numpy()
-        rating = np.full(len(teams), 0.5)
-        residual = ((teams["wins"] - teams["losses"]) / 2).to_numpy()
-        direction = residual / diagonal
-        while np.abs(residual).max() > _TOLERANCE:
-            product = diagonal * direction - np.bincount(own, meetings * direction[other])
-            error = residual @ (residual / diagonal)
-            step = error / (direction @ product)
-            rating, residual = rating + step * direction, residual - step * product
-            direction = residual / diagonal + residual @ (residual / diagonal) / error * direction
-        return teams.assign(rating=rating)
+def _with_pull(teams: DataFrame, pairings: DataFrame, competition: str) -> DataFrame:
+    """Add each team's ``pull``: the sum over its matches of the opponent's residual divided by its diagonal."""
+    matches = F.col("wins") + F.col("losses")
+    scaled = F.col("residual") / (2 + matches)
+    opponents = teams.select(competition, F.col("team").alias("opponent"), scaled.alias("scaled"))
+    pulls = lookup_join(pairings, opponents, [competition, "opponent"])
+    return (
+        pulls.select(competition, "team", (matches * F.col("scaled")).alias("pull"))
+        .unionByName(teams.select(competition, "team", *_STATE), allowMissingColumns=True)
+        .groupBy(competition, "team")
+        .agg(*(F.sum(name).alias(name) for name in (*_STATE, "pull")))
+    )
 
-    schema = _records(pairings, competition).withColumn("rating", F.lit(0.5)).schema
-    return pairings.groupBy(competition).applyInPandas(solve, schema)
 
+def colley_ratings(matches: DataFrame, competition: str, tolerance: float = 1e-10) -> DataFrame:
+    """From rows of ``winner`` and ``loser``, each ``team``'s ``wins``, ``losses`` and ``rating`` per competition.
 
-def _solve_distributed(pairings: DataFrame, competition: str) -> DataFrame:
-    wins, losses, rating, residual, direction, product = map(
-        F.col, ("wins", "losses", "rating", "residual", "direction", "product")
-    )
-    diagonal = 2 + wins + losses
-    teams = _records(pairings, competition).withColumns({"rating": F.lit(0.5), "residual": (wins - losses) / 2})
-    teams = teams.withColumn("direction", residual / diagonal)
-    while True:
-        opponents = teams.select(competition, F.col("team").alias("opponent"), direction)
-        pull = (
-            lookup_join(pairings, opponents, [competition, "opponent"])
-            .groupBy(competition, "team")
-            .agg(F.sum((wins + losses) * direction).alias("product"))
-        )
-        teams = stage(teams.join(pull, [competition, "team"]).withColumn("product", diagonal * direction - product))
-        worst, error, curvature = teams.agg(
-            F.max(F.abs(residual)), F.sum(residual * residual / diagonal), F.sum(direction * product)
-        ).first()
-        if worst <= _TOLERANCE:
-            return teams.select(competition, "team", wins, losses, rating)
-        step = error / curvature
-        teams = teams.withColumns({"rating": rating + step * direction, "residual": residual - step * product})
-        (new_error,) = teams.agg(F.sum(residual * residual / diagonal)).first()
-        teams = teams.withColumn("direction", residual / diagonal + new_error / error * direction).drop("product")
-
-
-def colley_ratings(
-    matches: DataFrame, competition: str, max_pairings_per_task: int = MAX_PAIRINGS_PER_TASK
-) -> DataFrame:
-    """From rows of ``winner`` and ``loser``, each ``team``'s ``wins``, ``losses`` and ``rating`` per competition."""
+    Every rating is within ``tolerance`` of the solution, or else ``NotConverged`` is raised.
+    """
+    wins, losses, rating, residual, direction, image = map(F.col, _STATE)
+    scaled, scaled_image = residual / (2 + wins + losses), residual - F.col("pull")
+    measures = [
+        F.max(F.abs(residual)).alias("worst"),
+        F.sum(residual * scaled).alias("error"),
+        F.sum(scaled_image * scaled).alias("curvature"),
+    ]
     pairings = stage(_pairings(matches, competition))
-    large = pairings.groupBy(competition).count().where(F.col("count") > max_pairings_per_task)
-    if large.isEmpty():
-        return _solve_in_tasks(pairings, competition)
-    solved = _solve_distributed(stage(lookup_join(pairings, large, [competition], "left_semi")), competition)
-    return solved.unionByName(_solve_in_tasks(lookup_join(pairings, large, [competition], "left_anti"), competition))
+    records = pairings.groupBy(competition, "team").agg(F.sum(wins).alias("wins"), F.sum(losses).alias("losses"))
+    start = {"rating": F.lit(0.5), "residual": (wins - losses) / 2, "direction": F.lit(0.0), "image": F.lit(0.0)}
+    stored = teams = records.withColumns(start)
+    if pairings.isEmpty():
+        return teams.select(competition, "team", wins, losses, rating)
+    error, least_error, step, idle_steps = math.inf, math.inf, 1.0, 0
+    while idle_steps < _PATIENCE:
+        observation, outdated = Observation(), stored
+        stored = stage(_with_pull(teams, pairings, competition).observe(observation, *measures))
+        release(outdated)
+        sums = observation.get
+        if sums["worst"] <= 2 * tolerance:
+            release(pairings)
+            return stored.select(competition, "team", wins, losses, rating)
+        momentum, error = sums["error"] / error, sums["error"]
+        least_error, idle_steps = (error, 0) if error < least_error else (least_error, idle_steps + 1)
+        step = error / (sums["curvature"] - momentum * error / step)
+        turn = {"direction": scaled + momentum * direction, "image": scaled_image + momentum * image}
+        move = {"rating": rating + step * direction, "residual": residual - step * image}
+        teams = stored.withColumns(turn).withColumns(move)
+    raise NotConverged(f"The ratings came no closer than a squared residual of {least_error:.3g}.")
