@@ -8,110 +8,139 @@ a huge group would take the square of its size. So groups are treated by size:
   crowd they share. Members of a crowd who belong to the same larger crowds behave alike and form
   a *section*, and two sections exchange their totals when they have no larger crowd in common.
   The largest crowd is thus a single section, however many members it has.
+
+Both end up as lists of numbers. A crowd has no more sections than members, so its lists are never longer
+than if it had been small, and a group costs about the same on either side of the bound.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.scratch import stage
+from tallyhouse.scratch import release, stage
 
 MAX_LISTED_GROUP = 256
-# A node with more neighbours than this has its list split over several rows.
+# A longer list than this is split over several rows.
 _LIST_LENGTH = 4096
 
 
-@dataclass(frozen=True)
-class Crowds:
-    """The ``section`` of each ``id`` in each of its crowds, and which section's total goes to which ``receiver``."""
-
-    seats: DataFrame
-    exchanges: DataFrame
-
-    def messages(self, values: DataFrame) -> DataFrame:
-        """For each ``id`` and crowd, the summed ``value`` and the number of ``senders`` it meets there."""
-        seated = lookup_join(self.seats, values, ["id"])
-        sent = seated.groupBy("section").agg(F.sum("value").alias("total"), F.count("*").alias("senders"))
-        received = (
-            lookup_join(self.exchanges, sent, ["section"])
-            .groupBy(F.col("receiver").alias("section"))
-            .agg(F.sum("total").alias("total"), F.sum("senders").alias("senders"))
-        )
-        # A node hears itself exactly once: in its largest crowd.
-        own = (F.size("section.larger") == 0).cast("int")
-        return lookup_join(seated, received, ["section"]).select(
-            "id", (F.col("total") - own * F.col("value")).alias("value"), (F.col("senders") - own).alias("senders")
-        )
-
-
 @dataclass(frozen=True)
 class Neighbourhoods:
-    """A graph prepared for repeated sums: an integer ``id`` for each node, the neighbour lists and any crowds."""
+    """A graph prepared for repeated sums: an integer ``id`` for each node, and the ``hops`` to its neighbours.
+
+    In a hop, each ``id`` passes its value, times a ``sign``, to a list of ``others``. Without crowds there is one
+    hop. With them, one before it fills the sections and one after it hands their totals to their members.
+    """
 
     nodes: DataFrame
-    lists: DataFrame
-    crowds: Crowds | None
+    hops: list[DataFrame]
 
     def degrees(self) -> DataFrame:
         """The number of ``neighbours`` of each ``id`` that has any."""
-        counts = self.lists.select("id", F.size("others").alias("senders"))
-        if self.crowds is not None:
-            counts = counts.union(self.crowds.messages(self.nodes.withColumn("value", F.lit(0))).drop("value"))
-        return counts.groupBy("id").agg(F.sum("senders").alias("neighbours"))
+        return self.gather(self.nodes.select("id", F.lit(0).alias("value"))).drop("total")
 
     def gather(self, values: DataFrame) -> DataFrame:
         """From ``id`` and ``value``, the ``total`` and number of ``neighbours`` of each id that has any."""
-        messages = lookup_join(self.lists, values, ["id"]).select(
-            F.explode("others").alias("id"), "value", F.lit(1).alias("senders")
-        )
-        if self.crowds is not None:
-            messages = messages.unionByName(self.crowds.messages(values))
-        return messages.groupBy("id").agg(F.sum("value").alias("total"), F.sum("senders").alias("neighbours"))
+        sums = values.select("id", F.col("value").alias("total"), F.lit(1).alias("neighbours"))
+        for hop in self.hops:
+            sums = (
+                lookup_join(hop, sums, ["id"])
+                .withColumn("id", F.explode("others"))
+                .groupBy("id")
+                .agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in ("total", "neighbours")))
+            )
+        return sums
+
+
+def _as_lists(pairs: DataFrame) -> DataFrame:
+    """A hop from each ``id`` to every ``other`` that it is paired with, spread over its ``list_rows``."""
+    grouped = pairs.groupBy("id", F.pmod(F.hash("other"), "list_rows")).agg(F.collect_set("other").alias("others"))
+    return grouped.select("id", "others", F.lit(1).alias("sign"))
 
 
-def _neighbour_lists(small_groups: DataFrame, nodes: DataFrame) -> DataFrame:
-    """For each ``id``, the ``others`` with whom it shares a small group and no crowd."""
+def _single_steps(rows: DataFrame, sender: str, receiver: str, sign: int = 1) -> DataFrame:
+    return rows.select(F.col(sender).alias("id"), F.array(receiver).alias("others"), F.lit(sign).alias("sign"))
+
+
+def _without_shared_crowd(pairs: DataFrame, seats: DataFrame, counts: Column) -> DataFrame:
+    """The pairs whose nodes ``a`` and ``b`` share no crowd that ``counts``. The node in fewer crowds is looked up."""
+    fewer, more = (choose("a", "b") for choose in (F.least, F.greatest))
+    doubtful = pairs.where(fewer["crowds"] > 0)
+    crowds = seats.select("id", "crowd", "size").toDF("member", "shared", "shared_size")
+    of_fewer = lookup_join(doubtful.withColumn("member", fewer["member"]), crowds, ["member"], condition=counts)
+    sharing = lookup_join(of_fewer.withColumn("member", more["member"]), crowds, ["member", "shared"], "left_semi")
+    apart = doubtful.select("id", "other", "list_rows").subtract(sharing.select("id", "other", "list_rows"))
+    return pairs.where(fewer["crowds"] == 0).select(apart.columns).union(apart)
+
+
+def _small_group_pairs(small_groups: DataFrame, nodes: DataFrame) -> DataFrame:
+    node = F.struct("crowds", F.col("id").alias("member"))
     return (
         lookup_join(small_groups, nodes, ["node"])
         .groupBy("group")
-        .agg(F.collect_list(F.struct("id", "list_rows", "crowds")).alias("members"))
-        .select(F.explode("members").alias("one"), "members")
-        .select("one", F.explode("members").alias("other"))
-        .where((F.col("one.id") != F.col("other.id")) & ~F.arrays_overlap("one.crowds", "other.crowds"))
-        .select("one.id", F.pmod(F.hash("other.id"), "one.list_rows").alias("row"), F.col("other.id").alias("other"))
-        .groupBy("id", "row")
-        .agg(F.collect_set("other").alias("others"))
-        .drop("row")
+        .agg(F.collect_list(F.struct(node.alias("a"), "list_rows")).alias("members"))
+        .select(F.inline("members"), "members")
+        .select("a", "list_rows", F.explode("members.a").alias("b"))
+        .withColumns({"id": F.col("a.member"), "other": F.col("b.member")})
+        .where(F.col("id") != F.col("other"))
     )
 
 
-def _seat_crowds(nodes: DataFrame) -> Crowds | None:
-    section = F.struct("crowd", F.slice("crowds", 1, F.col("rank")).alias("larger"))
-    seats = nodes.select("*", F.posexplode("crowds").alias("rank", "crowd")).select("id", section.alias("section"))
-    if seats.isEmpty():
-        return None
-    sections = seats.select("section.crowd", "section").distinct()
-    meet_here = ~F.arrays_overlap("section.larger", "receiver.larger")
-    exchanges = lookup_join(sections, sections.toDF("crowd", "receiver"), ["crowd"], condition=meet_here)
-    return Crowds(stage(seats), stage(exchanges.drop("crowd")))
+def _crowd_hops(crowd_links: DataFrame, nodes: DataFrame, small_pairs: DataFrame) -> list[DataFrame]:
+    # A section is known by its crowd and a 128-bit digest of its larger crowds. Its number is negative.
+    largest_first = Window.partitionBy("id").orderBy(F.desc("size"), F.desc("crowd"))
+    larger = largest_first.rowsBetween(Window.unboundedPreceding, -1)
+    digest = {half: F.zeroifnull(F.bit_xor(F.xxhash64("crowd", F.lit(half))).over(larger)) for half in ("low", "high")}
+    members = lookup_join(crowd_links, nodes, ["node"]).select("id", "crowd", "size")
+    seats = stage(members.withColumns({**digest, "crowds": F.count("*").over(larger)}))
+    sections = stage(
+        seats.groupBy("crowd", "size", "crowds", *digest)
+        .agg(F.min("id").alias("member"))
+        .withColumn("section", -1 - F.monotonically_increasing_id())
+    )
+    seated = lookup_join(seats.drop("size", "crowds"), sections, ["crowd", *digest])
+
+    example = F.struct("crowds", "member")
+    list_rows = F.ceil(F.col("size") / _LIST_LENGTH).alias("list_rows")
+    senders = sections.select("crowd", "size", list_rows, F.col("section").alias("id"), example.alias("a"))
+    receivers = sections.select("crowd", F.col("section").alias("other"), example.alias("b"))
+    section_pairs = lookup_join(senders, receivers, ["crowd"])
+    is_larger = F.array("shared_size", "shared") > F.array("size", "crowd")
+    pairs = _without_shared_crowd(small_pairs, seats, F.lit(True)).union(
+        _without_shared_crowd(section_pairs, seats, is_larger)
+    )
+    stay = _single_steps(nodes, "id", "id")
+    # A node hears itself exactly once, in its largest crowd, which a negative step to itself undoes.
+    echoes = _single_steps(nodes.where(F.col("crowds") > 0), "id", "id", sign=-1)
+    hops = [
+        stage(stay.union(_single_steps(seated, "id", "section"))),
+        stage(_as_lists(pairs).union(echoes)),
+        stage(stay.union(_single_steps(seated, "section", "id"))),
+    ]
+    release(seats, sections)
+    return hops
 
 
 def build_neighbourhoods(memberships: DataFrame, max_listed_group: int = MAX_LISTED_GROUP) -> Neighbourhoods:
     """Prepare a graph. ``max_listed_group`` moves work between lists and crowds and never changes a result."""
     links = stage(memberships.where(F.isnotnull("node")).select("node", "group").distinct())
-    sizes = links.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    sized = lookup_join(links, sizes, ["group"], "left")
-    is_small = F.col("size") <= max_listed_group
-    largest_first = F.sort_array(F.collect_list(F.when(~is_small, F.struct("size", "group"))), asc=False)
+    sizes = links.dropna().groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    groups = stage(sizes.withColumn("crowd", F.monotonically_increasing_id()))
+    sized, is_small = lookup_join(links, groups, ["group"], "left"), F.col("size") <= max_listed_group
     list_rows = F.ceil(F.sum(F.when(is_small, F.col("size"))) / _LIST_LENGTH)
     nodes = stage(
         sized.groupBy("node")
-        .agg(list_rows.alias("list_rows"), largest_first["group"].alias("crowds"))
+        .agg(list_rows.alias("list_rows"), F.count_if(~is_small).alias("crowds"))
         .withColumn("id", F.monotonically_increasing_id())
     )
-    lists = stage(_neighbour_lists(sized.where(is_small), nodes))
-    return Neighbourhoods(nodes.select("node", "id"), lists, _seat_crowds(nodes))
+    small_pairs = _small_group_pairs(sized.where(is_small), nodes)
+    if groups.where(~is_small).isEmpty():
+        hops = [stage(_as_lists(small_pairs))]
+    else:
+        hops = _crowd_hops(sized.where(~is_small), nodes, small_pairs)
+    release(links, groups)
+    return Neighbourhoods(nodes.select("node", "id"), hops)

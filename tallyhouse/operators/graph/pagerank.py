@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph.neighbours import Neighbourhoods
-from tallyhouse.scratch import stage
+from tallyhouse.scratch import release, stage
 
-_ITERATIONS_PER_PLAN = 10
+_HOPS_PER_PLAN = 10
 
 
 def pagerank(graph: Neighbourhoods, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -20,17 +20,18 @@ def pagerank(graph: Neighbourhoods, iterations: int = 20, damping: float = 0.85)
     degrees = stage(graph.degrees())
     population = max(graph.nodes.count(), 1)
     isolated = population - degrees.count()
-    # With crowds an iteration reads its input more than once, so a longer plan would repeat work.
-    per_plan = _ITERATIONS_PER_PLAN if graph.crowds is None else 1
+    per_plan = _HOPS_PER_PLAN // len(graph.hops)
 
     floor = 1 / population
-    scores = degrees.withColumn("score", F.lit(floor))
+    stored, scores = degrees, degrees.withColumn("score", F.lit(floor))
     for iteration in range(1, iterations + 1):
         floor = (1 - damping + damping * isolated * floor) / population
         totals = graph.gather(scores.select("id", (F.col("score") / F.col("neighbours")).alias("value")))
         scores = totals.select("id", "neighbours", (floor + damping * F.col("total")).alias("score"))
         if iteration % per_plan == 0:
             scores = stage(scores)
+            release(stored)
+            stored = scores
     return graph.nodes.join(scores, "id", "left").select(
         "node", F.zeroifnull("neighbours").alias("neighbours"), F.coalesce("score", F.lit(floor)).alias("score")
     )

@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import ratings
 from tallyhouse.operators.graph import components
 from tallyhouse.operators.graph.neighbours import build_neighbourhoods
 from tallyhouse.operators.graph.pagerank import pagerank
-from tallyhouse.operators.ratings import colley_ratings
+from tallyhouse.operators.ratings import NotConverged, colley_ratings
 from tallyhouse.plans.films.costars import costar_distance, costar_influence
 from tallyhouse.plans.league.teams import team_strength_ratings
 from tallyhouse.plans.web.identity import user_identity_clusters
@@ -80,16 +81,29 @@ def test_overlapping_crowds_count_each_neighbour_once(spark, max_listed_group):
     assert_rows(pagerank(graph, iterations=3), brute_pagerank(neighbours_of(memberships), 3))
 
 
+def entries_of(graph):
+    return sum(hop.agg(F.sum(F.size("others"))).first()[0] for hop in graph.hops)
+
+
+def test_overlapping_groups_cost_about_the_same_on_either_side_of_the_bound(spark):
+    dice = random.Random(3)
+    casts = frame(spark, MEMBERSHIPS, [(node, cast) for cast in range(8) for node in dice.sample(range(700), 257)])
+    listed, crowded = (build_neighbourhoods(casts, bound) for bound in (257, 256))
+    assert entries_of(crowded) <= entries_of(listed)
+    assert {tuple(hop.dtypes) for hop in crowded.hops} == {tuple(listed.hops[0].dtypes)}
+
+
 def test_a_huge_group_is_never_paired(spark):
     graph = build_neighbourhoods(spark.range(50_000).select(F.col("id").alias("node"), F.lit(0).alias("group")))
-    assert (graph.lists.count(), graph.crowds.exchanges.count()) == (0, 1)
+    assert entries_of(graph) == 5 * 50_000 + 1
     sums = graph.gather(graph.nodes.select("id", F.lit(1.0).alias("value")))
     assert rows_of(sums.drop("id").distinct()) == [(49_999.0, 49_999)]
 
 
 def test_the_list_of_a_hub_is_split_over_rows(spark):
     duets = spark.range(1, 20_001).select(F.explode(F.array("id", F.lit(0))).alias("node"), F.col("id").alias("group"))
-    longest, total = build_neighbourhoods(duets).lists.agg(F.max(F.size("others")), F.sum(F.size("others"))).first()
+    [lists] = build_neighbourhoods(duets).hops
+    longest, total = lists.agg(F.max(F.size("others")), F.sum(F.size("others"))).first()
     assert longest <= 4096
     assert total == 40_000
 
@@ -134,8 +148,14 @@ def test_team_strength_ratings(spark, source_dir):
     assert_rows(team_strength_ratings(spark, source_dir), brute_colley(matches))
 
 
-def test_seasons_too_large_for_a_task_get_the_same_ratings(spark):
+def test_ratings_match_a_dense_solve_or_fail(spark, monkeypatch):
     dice = random.Random(2)
     matches = [(2000, *dice.sample(range(6), 2)) for _ in range(40)] + [(2001, 1, 2), (2001, 2, 1), (2002, 1, 2)]
-    ratings = colley_ratings(frame(spark, "season int, winner bigint, loser bigint", matches), "season", 2)
-    assert_rows(ratings, brute_colley(matches))
+    rows = frame(spark, "season int, winner bigint, loser bigint", matches)
+    assert_rows(colley_ratings(rows, "season"), brute_colley(matches))
+
+    # A product that is no number, made up for the test, keeps the residual from falling.
+    monkeypatch.setattr(ratings, "_with_pull", lambda teams, *_: teams.withColumn("pull", F.lit(float("nan"))))
+    monkeypatch.setattr(ratings, "_PATIENCE", 2)
+    with pytest.raises(NotConverged):
+        colley_ratings(rows, "season")
