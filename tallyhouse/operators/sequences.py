@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import any_null
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.scratch import stage
 
 _LONG_SEQUENCE_ROWS = 100_000
-_MAX_LONG_SEQUENCES = 10_000
 
 
 @dataclass(frozen=True)
@@ -46,20 +47,15 @@ class SequenceSpec:
 
 
 def with_calendar_block(rows: DataFrame, spec: SequenceSpec, day: str, census: DataFrame) -> DataFrame:
-    """Add the block: the ``day`` itself for the keys with the most rows in ``census``, and its year for all others.
+    """Add the block: the ``day`` itself for every key with many rows in ``census``, and its year for all others.
 
-    ``census`` is anything cheap to scan with about as many rows per key. The choice affects only
-    how finely the work is split, and at most ``_MAX_LONG_SEQUENCES`` keys are broadcast.
+    ``census`` is anything cheap to scan with about as many rows per key. The choice affects only how
+    finely the work is split. The long keys are stored first, so Spark broadcasts them if they are few.
     """
-    longest = (
-        census.groupBy(*spec.keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > _LONG_SEQUENCE_ROWS)
-        .orderBy(F.desc("_rows"), *spec.keys)
-        .limit(_MAX_LONG_SEQUENCES)
-    )
+    sizes = census.groupBy(*spec.keys).agg(F.count("*").alias("_rows"))
+    long = stage(sizes.where(F.col("_rows") > _LONG_SEQUENCE_ROWS))
     block = F.when(F.isnotnull("_rows"), F.col(day)).otherwise(F.trunc(day, "year"))
-    return rows.join(F.broadcast(longest), list(spec.keys), "left").withColumn(spec.block, block).drop("_rows")
+    return lookup_join(rows, long, spec.keys, "left").withColumn(spec.block, block).drop("_rows")
 
 
 def _sequenced(rows: DataFrame, spec: SequenceSpec) -> DataFrame:
