@@ -46,10 +46,13 @@ def load_season(warehouse: Warehouse, source_dir: str, season: int) -> None:
 
 
 def load_days(warehouse: Warehouse, source_dir: str, through: date) -> None:
-    """Add every missing day up to the given one to the user and host date lists, from the ingested page hits."""
+    """Add every missing day up to the given one to the user and host date lists, from the ingested page hits.
+
+    A day counts as complete only once a hit of a later day has been ingested.
+    """
     hits = warehouse.table(PAGE_HITS)
-    if all(day < through for day in hits.periods()):
-        raise MissingSnapshot(f"{PAGE_HITS.name} does not reach {through} yet; ingest that day first.")
+    if all(day <= through for day in hits.periods()):
+        raise MissingSnapshot(f"{PAGE_HITS.name} has nothing after {through}, so that day is still open.")
     for loader in _datelist_loaders(warehouse, source_dir):
         loader.catch_up(hits.read(), through)
 

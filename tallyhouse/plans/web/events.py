@@ -7,6 +7,7 @@ should use the latter, where a day is a partition.
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -60,24 +61,27 @@ def events_within(events: DataFrame, first_day: date | None = None, last_day: da
     return events
 
 
-def ingest_events(warehouse: Warehouse, events: DataFrame, delivery: Delivery) -> None:
-    """Append raw events to ``page_hits``, or to the quarantine if their time is unusable, once per ``delivery``."""
+def _sort_out(events: DataFrame) -> list[tuple[TableSpec, DataFrame]]:
+    """The rows for ``page_hits``, and those for the quarantine, whose time is unusable."""
     accepted = parse_hits(events).hint("rebalance", "event_date")
     rejected = events.withColumn("reason", time_problem(F.col("event_time"))).where(F.isnotnull("reason"))
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.table(PAGE_HITS).append(accepted, delivery),
-        lambda: warehouse.table(PAGE_HITS_QUARANTINE).append(rejected.hint("rebalance"), delivery),
-    )
+    return [(PAGE_HITS, accepted), (PAGE_HITS_QUARANTINE, rejected.hint("rebalance"))]
 
 
-def web_events_ingest(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, delivery: str | None = None
-) -> DataFrame:
-    """Ingest the source's page hits as one delivery, named after its files by default, and return all stored hits."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    name = delivery or WEB_EVENTS.fingerprint(spark, source_dir)
-    ingest_events(warehouse, WEB_EVENTS.read(spark, source_dir), Delivery(name))
+def ingest_events(warehouse: Warehouse, events: DataFrame, delivery: Delivery) -> None:
+    """Append new raw events to ``page_hits`` or its quarantine, once per ``delivery``."""
+    writes = (partial(warehouse.table(spec).append, rows, delivery) for spec, rows in _sort_out(events))
+    run_together(warehouse.spark, *writes)
+
+
+def web_events_ingest(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Replace ``page_hits`` and its quarantine with the whole source, and return the stored hits.
+
+    The two tables then hold exactly the source's rows, however often this runs and however the files have
+    changed. To add new files to them instead, run the ``page_hits`` stream.
+    """
+    warehouse, events = Warehouse(spark, warehouse_dir), WEB_EVENTS.read(spark, source_dir)
+    run_together(spark, *(partial(warehouse.table(spec).replace, rows) for spec, rows in _sort_out(events)))
     return warehouse.table(PAGE_HITS).read()
 
 

@@ -36,7 +36,7 @@ def test_a_warehouse_rebuilt_earlier_is_brought_up_to_date(odd_dir, tmp_path, wa
     folders = ["--source-dir", odd_dir, "--warehouse-dir", warehouse.path]
     main(["load-year", *folders, "--year", "2022"])
     main(["load-season", *folders, "--season", "2022"])
-    with pytest.raises(SystemExit, match="ingest that day first"):
+    with pytest.raises(SystemExit, match="still open"):
         main(["load-days", *folders, "--through", "2023-01-10"])
     main(["run", "web_events_ingest", *folders])
     main(["load-days", *folders, "--through", "2023-01-10"])
