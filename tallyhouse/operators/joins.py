@@ -43,14 +43,14 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
-def key_filter(incoming: DataFrame, leading: str, *others: str | Column) -> Callable[[DataFrame], DataFrame]:
-    """A filter that, without a shuffle, keeps at least the rows whose key occurs in ``incoming``.
+def key_filter(incoming: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter that, without a shuffle, keeps at least the rows whose ``key`` occurs in ``incoming``.
 
-    The range of ``leading``, a column of numbers, text or dates, reaches the scan, which skips what
+    The range of the key, a column of numbers, text or dates, reaches the scan, which skips what
     lies outside it. The keys themselves are compared only if they are few enough to broadcast. Their
     types must be the same on both sides.
     """
-    column, digest = F.col(leading), F.xxhash64(leading, *others)
+    column, digest = F.col(key), F.xxhash64(key)
     wanted = incoming.select(column, digest.alias("_wanted")).distinct()
     size, least, greatest = wanted.agg(F.count("*"), F.min(column), F.max(column)).first()
 

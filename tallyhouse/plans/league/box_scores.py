@@ -18,7 +18,10 @@ LINE_KEY = ("game_id", "team_id", "player_id")
 LINE_PRECEDENCE = ("loaded_at", "pts", "player_name", "team_city", "remark")
 DELIVERY_CUTOFF = date(2020, 1, 1)
 
-BOX_SCORES = TableSpec(name="box_scores", schema=GAME_DETAILS.schema, key=LINE_KEY, nullable_key=True)
+# Ranges of 65,536 game ids, dealt in turn to 1,021 buckets. A delivery of recent games falls into one or two.
+GAME_RANGE = "pmod(zeroifnull(game_id) div 65536, 1021)"
+
+BOX_SCORES = TableSpec("box_scores", GAME_DETAILS.schema, key=LINE_KEY, bucket=GAME_RANGE, nullable_key=True)
 
 
 def split_deliveries(lines: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
@@ -28,7 +31,10 @@ def split_deliveries(lines: DataFrame, cutoff: date) -> tuple[DataFrame, DataFra
 
 
 def upsert_box_scores(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Merge a delivery into ``box_scores``, writing only new keys and corrections. Order and replays do not matter."""
+    """Merge a delivery into ``box_scores``. Order and replays do not matter.
+
+    Only the ranges of the delivered games are read, and only new keys and corrections are written.
+    """
     table = warehouse.table(BOX_SCORES)
     table.upsert(superseding_rows(table.read_for(lines, "game_id"), lines, LINE_KEY, LINE_PRECEDENCE))
 

@@ -36,6 +36,7 @@ class TableSpec:
         schema: Its columns in DDL form.
         key: The columns that identify a row, if any do.
         period: An integer or date column by which the table is partitioned.
+        bucket: Instead of a period, a SQL expression with few integer values, never null, to partition by.
         domains: The labels that a column may hold besides null.
         nullable_key: Whether null is an ordinary key value instead of a violation.
         rows_per_file: After how many rows a writer starts a new file; 0 for never.
@@ -45,6 +46,7 @@ class TableSpec:
     schema: str
     key: tuple[str, ...] = ()
     period: str | None = None
+    bucket: str | None = None
     domains: Mapping[str, Sequence[str]] = field(default_factory=dict)
     nullable_key: bool = False
     rows_per_file: int = 0
@@ -57,6 +59,17 @@ class TableSpec:
     def columns(self) -> list[str]:
         return self.struct.fieldNames()
 
+    @property
+    def partition_column(self) -> str | None:
+        return "bucket" if self.bucket else self.period
+
+    def lay_out(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each bucket together, so that it gets few files. Spark splits a bucket that is large."""
+        if self.bucket is None:
+            return rows
+        bucketed = rows.withColumn("bucket", F.expr(self.bucket)).hint("rebalance", "bucket")
+        return bucketed.sortWithinPartitions("bucket", self.columns[0])
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, with the table's columns."""
         return spark.range(1).select(F.lit(None).cast(self.struct).alias("row")).select("row.*").limit(0)

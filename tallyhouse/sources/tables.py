@@ -3,7 +3,7 @@
 Spark writes every load to a new folder. A small JSON file then publishes it by listing the folders
 that make up the table, so a job that stops half-way leaves the previous version readable::
 
-    <table>/data/load=<version>-<random>/<period column>=<value>/part-*.parquet
+    <table>/data/load=<version>-<random>/<partition column>=<value>/part-*.parquet
     <table>/versions/<version>.json
 
 Nothing is overwritten or deleted. A table has one writer at a time and any number of readers.
@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +32,11 @@ from tallyhouse.scratch import scratch_path
 from tallyhouse.sources import files
 from tallyhouse.sources.specs import TableSpec, reporting_violations
 
-# Upserts that may pile up in a period before it is rewritten as one load.
-MAX_PENDING_UPSERTS = 8
+# This many loads of a partition are merged into one, and again this many of those. So the folders of a
+# partition, and the times that a row is rewritten, both grow only with the logarithm of its deliveries.
+LOADS_PER_MERGE = 8
 _UNPARTITIONED = ""
+_Loads = dict[str, list[tuple[str, int]]]
 
 _log = logging.getLogger(__name__)
 
@@ -51,12 +54,10 @@ class Delivery(NamedTuple):
 
 @dataclass
 class _Version:
-    """The load folders of each period, the periods last appended to, and the last delivery taken from each feed."""
+    """The folders of each partition, oldest first, with how often each was merged; and each feed's last delivery."""
 
     number: int = 0
-    loads: dict[str, list[str]] = field(default_factory=dict)
-    upserts: dict[str, list[str]] = field(default_factory=dict)
-    appended: list[str] = field(default_factory=list)
+    loads: _Loads = field(default_factory=dict)
     feeds: dict[str, int] = field(default_factory=dict)
 
 
@@ -75,7 +76,8 @@ class Table:
 
     def periods(self) -> list[Period]:
         """The published periods in order, including those published without rows."""
-        return self._parse_periods(self._current().loads)
+        is_date = self.spec.struct[self.spec.period].dataType == DateType()
+        return sorted(map(date.fromisoformat if is_date else int, self._current().loads))
 
     def last_period(self) -> Period:
         """The latest published period, of which there must be one."""
@@ -84,9 +86,9 @@ class Table:
             raise MissingSnapshot(f"{self.spec.name} has no snapshot yet; seed or rebuild it first.")
         return published[-1]
 
-    def appended_periods(self) -> list[Period]:
-        """The periods that received rows from the latest ``append``."""
-        return self._parse_periods(self._current().appended)
+    def feeds(self) -> set[str]:
+        """The feeds from which the table has taken a delivery since it was last replaced."""
+        return set(self._current().feeds)
 
     def has(self, delivery: Delivery) -> bool:
         """Whether the table already reflects ``delivery``."""
@@ -100,17 +102,20 @@ class Table:
 
         The result is pinned to the current version and is unaffected by later writes.
         """
-        version = self._current()
-        return self._read(version, list(version.loads) if periods is None else [str(period) for period in periods])
+        return self._read(self._loads_of(periods))
 
-    def read_for(self, incoming: DataFrame, column: str) -> DataFrame:
-        """The rows that a merge needs: at least those that share the key column ``column`` with ``incoming``.
+    def read_for(self, incoming: DataFrame, column: str, periods: Iterable[Period] | None = None) -> DataFrame:
+        """The rows that a merge needs: at least those that share ``column`` with ``incoming``.
 
-        A delivery with few keys filters the table as it is scanned, so the merge shuffles only what is left.
+        Only the buckets that ``incoming`` falls into are opened, or only ``periods``. A delivery with few
+        keys also filters them as they are scanned, so the merge shuffles only what is left.
         """
-        version = self._current()
+        if not self.version():
+            return self.spec.empty(self.spark)
+        if self.spec.bucket:
+            periods = [bucket for (bucket,) in incoming.select(F.expr(self.spec.bucket)).distinct().collect()]
         keys = incoming.select(F.col(column).cast(self.spec.struct[column].dataType))
-        return self._read(version, list(version.loads), key_filter(keys, column) if version.number else None)
+        return self._read(self._loads_of(periods), key_filter(keys, column))
 
     def read_snapshot(self, period: Period) -> DataFrame:
         """The rows of a period that must have been published."""
@@ -132,63 +137,45 @@ class Table:
 
     def replace_periods(self, rows: DataFrame, periods: Iterable[Period], delivery: Delivery | None = None) -> None:
         """Make ``rows`` the content of ``periods`` and leave all other periods untouched."""
-        version = self._current()
-        self._rewrite(rows, version, [str(period) for period in periods])
+        version, replaced = self._current(), [str(period) for period in periods]
+        written = self._write(rows, version, replaced)
+        if strays := written.keys() - set(replaced):
+            raise ValueError(f"Rows for {self.spec.name} lie outside the replaced periods: {sorted(strays)}.")
+        version.loads |= written
         self._publish(version, delivery)
 
     def append(self, rows: DataFrame, delivery: Delivery) -> None:
         """Add rows to a table without a key, unless it already has ``delivery``."""
         if self.spec.key:
             raise ValueError(f"Appending could repeat the key of {self.spec.name}; use upsert.")
-        if self.has(delivery):
-            return
-        version = self._current()
-        written = self._write(rows, version)
-        for period, folders in written.items():
-            version.loads.setdefault(period, []).extend(folders)
-        version.appended = list(written)
-        self._publish(version, delivery)
+        if not self.has(delivery):
+            self._add(rows, delivery)
 
     def upsert(self, rows: DataFrame, delivery: Delivery | None = None, periods: Iterable[Period] = ()) -> None:
-        """Insert new keys and replace the rows of known ones. A row must stay in its period.
+        """Insert new keys and replace the rows of known ones. A row must stay in its partition.
 
-        Only ``rows`` are written; readers let them override the older rows. A period is rewritten
-        once ``MAX_PENDING_UPSERTS`` of them have piled up. ``periods`` are published even without rows.
+        Only ``rows`` are written; readers let them override the older rows. ``periods`` are published even
+        without rows.
         """
         if not self.spec.key:
             raise ValueError(f"{self.spec.name} has no key to upsert on; use append.")
-        version = self._current()
-        for period, folders in self._write(rows, version, periods).items():
-            layer = version.upserts if folders and version.loads.get(period) else version.loads
-            layer.setdefault(period, []).extend(folders)
-        crowded = [period for period, folders in version.upserts.items() if len(folders) >= MAX_PENDING_UPSERTS]
-        if crowded:
-            self._rewrite(self._read(version, crowded), version, crowded)
-        self._publish(version, delivery)
+        self._add(rows, delivery, periods)
 
     def expire_before(self, period: Period) -> None:
         """Stop listing the periods before ``period``. A cumulative table needs only its latest one to advance."""
         version = self._current()
-        for expired in (str(stored) for stored in self.periods() if stored < period):
-            del version.loads[expired]
-            version.upserts.pop(expired, None)
+        version.loads = self._loads_of(stored for stored in self.periods() if stored >= period)
         self._publish(version, None)
 
     def folders(self, period: Period) -> list[str]:
-        """Where the rows of a period were loaded, upserts aside."""
-        return [self._data(folder) for folder in self._current().loads.get(str(period), [])]
+        """Where the rows of a period were loaded."""
+        return [self._data(folder) for folder, _ in self._current().loads.get(str(period), [])]
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned loads, for a retention job to remove once nobody reads or writes them."""
-        version = self._current()
-        layers = (*version.loads.values(), *version.upserts.values())
-        used = {folder.partition("/")[0] for folders in layers for folder in folders}
+        used = {folder.partition("/")[0] for loads in self._current().loads.values() for folder, _ in loads}
         return [self._data(load) for load in files.list_names(self.spark, self._data()) if load not in used]
 
-    def _parse_periods(self, texts: Iterable[str]) -> list[Period]:
-        is_date = self.spec.struct[self.spec.period].dataType == DateType()
-        return sorted(map(date.fromisoformat if is_date else int, texts))
-
     def _data(self, *parts: str) -> str:
         return posixpath.join(self.path, "data", *parts)
 
@@ -206,44 +193,50 @@ class Table:
             self._seen_version += 1
         return _Version(**json.loads(files.read_text(self.spark, self._version_file(self._seen_version))))
 
-    def _read(
-        self, version: _Version, periods: list[str], narrow: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        def scan(layer: dict[str, list[str]]) -> DataFrame | None:
-            paths = [self._data(folder) for period in periods for folder in layer.get(period, [])]
-            if not paths:
-                return None
+    def _loads_of(self, partitions: Iterable[Period] | None) -> _Loads:
+        loads = self._current().loads
+        return loads if partitions is None else {name: loads.get(name, []) for name in map(str, partitions)}
+
+    def _read(self, partitions: _Loads, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        def scan(which: slice) -> DataFrame:
             reader = self.spark.read.schema(f"{self.spec.schema}, load string").option("basePath", self._data())
-            return reader.parquet(*paths) if narrow is None else narrow(reader.parquet(*paths))
+            paths = [self._data(folder) for loads in partitions.values() for folder, _ in loads[which]]
+            return narrow(reader.parquet(*paths))
 
-        rows, upserted = scan(version.loads), scan(version.upserts)
-        if rows is None:
+        depth = max(map(len, partitions.values()), default=0)
+        if depth == 0:
             return self.spec.empty(self.spark)
-        if upserted is not None:
-            untouched = null_safe_join(rows, upserted, self.spec.key, "left_anti")
-            if any(len(version.upserts.get(period, [])) > 1 for period in periods):
-                upserted = deduplicate(upserted, self.spec.key, [F.desc("load")])
-            rows = untouched.unionByName(upserted)
-        return rows.select(self.spec.columns)
-
-    def _write(self, rows: DataFrame, version: _Version, periods: Iterable[Period | str] = ()) -> dict[str, list[str]]:
-        """Write an unpublished load and return its folders by period, with an entry for each of ``periods``."""
+        if depth == 1 or not self.spec.key:
+            return scan(slice(None)).select(self.spec.columns)
+        later = scan(slice(1, None))
+        untouched = null_safe_join(scan(slice(1)), later, self.spec.key, "left_anti")
+        latest = later if depth == 2 else deduplicate(later, self.spec.key, [F.desc("load")])
+        return untouched.unionByName(latest).select(self.spec.columns)
+
+    def _write(self, rows: DataFrame, version: _Version, periods: Iterable[Period | str] = ()) -> _Loads:
+        """Write an unpublished load and return its folders by partition, with an entry for each of ``periods``."""
         load = f"load={version.number + 1:010d}-{uuid.uuid4().hex[:8]}"
-        writer = self.spec.enforce(rows).write.option("maxRecordsPerFile", self.spec.rows_per_file)
+        writer = self.spec.lay_out(self.spec.enforce(rows)).write.option("maxRecordsPerFile", self.spec.rows_per_file)
         with reporting_violations():
-            writer.parquet(self._data(load), partitionBy=self.spec.period)
-        if self.spec.period is None:
-            return {_UNPARTITIONED: [load]}
+            writer.parquet(self._data(load), partitionBy=self.spec.partition_column)
+        if self.spec.partition_column is None:
+            return {_UNPARTITIONED: [(load, 0)]}
         names = files.list_names(self.spark, self._data(load))
-        written = {name.partition("=")[2]: [f"{load}/{name}"] for name in names}
+        written = {name.partition("=")[2]: [(f"{load}/{name}", 0)] for name in names}
         return {str(period): [] for period in periods} | written
 
-    def _rewrite(self, rows: DataFrame, version: _Version, periods: list[str]) -> None:
-        written = self._write(rows, version, periods)
-        if strays := written.keys() - set(periods):
-            raise ValueError(f"Rows for {self.spec.name} lie outside the replaced periods: {sorted(strays)}.")
-        version.loads |= written
-        version.upserts = {period: folders for period, folders in version.upserts.items() if period not in written}
+    def _add(self, rows: DataFrame, delivery: Delivery | None, periods: Iterable[Period] = ()) -> None:
+        version = self._current()
+        for partition, loads in self._write(rows, version, periods).items():
+            version.loads.setdefault(partition, []).extend(loads)
+        for merges in count():
+            newest = {partition: loads[-LOADS_PER_MERGE:] for partition, loads in version.loads.items()}
+            due = {name: loads for name, loads in newest.items() if [n for _, n in loads] == [merges] * LOADS_PER_MERGE}
+            if not due:
+                break
+            for partition, merged in self._write(self._read(due), version).items():
+                version.loads[partition][-LOADS_PER_MERGE:] = [(folder, merges + 1) for folder, _ in merged]
+        self._publish(version, delivery)
 
     def _publish(self, version: _Version, delivery: Delivery | None) -> None:
         version.number += 1
