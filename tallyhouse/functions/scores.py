@@ -2,6 +2,9 @@
 
 A mean that falls on half a hundredth decides a tier, and a floating-point sum would land on either
 side of it depending on the order of rows. Scores are therefore added up as the decimals they print as.
+
+No decimal type spans all single-precision numbers, so they are summed in five *bands* of 18 orders of
+magnitude, from 1e-45 to 1e45. A band counts in units that are 1e18 times those of the band below.
 """
 
 from __future__ import annotations
@@ -11,9 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TOTALS_TYPE = "struct<exact:decimal(34,15),oversized:double,scores:bigint>"
-_EXACT_TYPE = "decimal(24,15)"
-_EXACT_LIMIT = 1e9
+_BAND_DIGITS = 18
+# The exponent of each band's unit. A band takes the scores from 1e9 to 1e27 units, so nine digits stay whole.
+_UNITS = {"tiny": -54, "small": -36, "usual": -18, "large": 0, "huge": 18}
+_WHOLE = "decimal(38,0)"
 
 
 def finite(score: Column) -> Column:
@@ -21,31 +25,52 @@ def finite(score: Column) -> Column:
     return F.when(F.abs(score) < float("inf"), score)
 
 
-def score_totals(score: Column) -> Column:
-    """An aggregate of the finite scores, from which ``rounded_mean`` takes their mean.
+def printed_score(score: str) -> Column:
+    """The digits and the exponent of the shortest decimal that reads back as the score; null unless it is finite.
 
-    Scores too large for the exact type are kept apart in a floating-point sum.
+    Java 17 prints needless digits in scientific notation, such as 1.10000005E10, so shorter forms are tried first.
     """
-    fits = F.abs(score) < _EXACT_LIMIT
-    return F.struct(
-        F.sum(F.when(fits, score.cast("string").cast(_EXACT_TYPE))).alias("exact"),
-        F.sum(F.when(~fits, finite(score))).alias("oversized"),
-        F.count(finite(score)).alias("scores"),
-    )
+    text = f"cast(`{score}` AS string)"
+    forms = (f"format_string('%.{places}E', cast(`{score}` AS double))" for places in (5, 6, 7))
+    shorter = " ".join(f"WHEN cast({form} AS float) = `{score}` THEN {form}" for form in forms)
+    parts = f"if(contains({text}, 'E'), split(CASE {shorter} ELSE {text} END, 'E'), array({text}, '0'))"
+    return F.when(finite(F.col(score)).isNotNull(), F.expr(parts))
+
+
+def score_totals(printed: str) -> Column:
+    """An aggregate of a column of ``printed_score``, for ``with_rounded_mean``."""
+    exponent = f"cast({printed}[1] AS int)"
+    own_unit = f"least(greatest(floor(({exponent} - 9) / {_BAND_DIGITS}) * {_BAND_DIGITS}, -54), 18)"
+    units = f"cast(concat({printed}[0], 'E', {exponent} - {own_unit}) AS decimal(28,0))"
+    bands = (F.expr(f"sum(if({own_unit} = {unit}, {units}, NULL))").alias(band) for band, unit in _UNITS.items())
+    return F.struct(*bands, F.count(printed).alias("scores"))
 
 
-def add_score_totals(totals: Column) -> Column:
-    """An aggregate that combines results of ``score_totals``."""
-    return F.struct(*(F.sum(totals[name]).alias(name) for name in ("exact", "oversized", "scores"))).cast(TOTALS_TYPE)
+def _floor_of_total(totals: str, factor: int) -> str:
+    """The greatest whole number up to ``factor`` times the total; null if that takes more than 38 digits."""
+    step, carry = f"{10**_BAND_DIGITS}BD", "0"
+    for band in ("tiny", "small", "usual"):
+        units = f"zeroifnull({totals}.{band} * {factor}) + {carry}"
+        carry = f"cast(floor({units}, -{_BAND_DIGITS}) / {step} AS {_WHOLE})"
+    whole = f"try_add(try_multiply(zeroifnull({totals}.huge), {step}), zeroifnull({totals}.large))"
+    return f"try_add(try_multiply({whole}, {factor}), {carry})"
 
 
-def rounded_mean(totals: Column) -> Column:
-    """The mean rounded half away from zero to two places; null if there was no finite score."""
-    exact, oversized, scores = totals["exact"], totals["oversized"], totals["scores"]
-    hundredths = F.call_function("div", F.abs(exact) * 200 + scores, scores * 2)
-    return F.when(
-        oversized.isNotNull(), F.round((oversized + F.zeroifnull(exact.cast("double"))) / scores, 2)
-    ).when(scores > 0, F.when(exact < 0, -hundredths).otherwise(hundredths) / 100)
+def with_rounded_mean(rows: DataFrame, totals: str, mean: str) -> DataFrame:
+    """Replace the column of ``score_totals`` by their ``mean``, rounded half away from zero to two places.
+
+    It is null if there was no finite score. Beyond 1e30 a double has no such places, and is merely divided.
+    """
+    divisor = f"(2 * nullif({totals}.scores, 0))"
+    halves = f"(greatest(_floor, _negated_floor) + {totals}.scores)"
+    size = f"cast(try_divide({halves} - {halves} % {divisor}, {divisor}) / 100 AS double)"
+    vast = f"cast({totals}.huge + zeroifnull({totals}.large) / {10**_BAND_DIGITS}BD AS double) * 2e{_BAND_DIGITS}"
+    floors = {"_floor": F.expr(_floor_of_total(totals, 200)), "_negated_floor": F.expr(_floor_of_total(totals, -200))}
+    return (
+        rows.withColumns(floors)
+        .withColumn(mean, F.expr(f"coalesce(if(_floor < 0, -1, 1) * {size} + 0, {vast} / {divisor})"))
+        .drop(totals, "_floor", "_negated_floor")
+    )
 
 
 @dataclass(frozen=True)

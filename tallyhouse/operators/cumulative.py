@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import any_null
-from tallyhouse.functions.periods import Period
-from tallyhouse.functions.scores import Tiers, classify_tier, rounded_mean, score_totals
+from tallyhouse.functions.periods import Period, period_range
+from tallyhouse.functions.scores import Tiers, classify_tier, printed_score, score_totals, with_rounded_mean
 from tallyhouse.operators.spine import carry_forward, latest_period, with_span_end
-from tallyhouse.operators.tiles import Tiling, tile_columns
+from tallyhouse.operators.tiles import TILE, TILE_FIRST, TILE_LAST, Tiling, tile_columns
 
 
 @dataclass(frozen=True)
@@ -31,6 +31,7 @@ class CumulativeSpec:
         score: The fact column whose mean in the latest scored period gives the tier.
         tiers: The labels for that mean.
         items, tier, active, snapshot_period: The names of the snapshot's own columns.
+        newest_first: Whether a snapshot lists the items of later periods before those of earlier ones.
     """
 
     keys: tuple[str, ...]
@@ -44,6 +45,7 @@ class CumulativeSpec:
     tier: str = "tier"
     active: str = "is_active"
     snapshot_period: str = "snapshot_period"
+    newest_first: bool = True
 
     @property
     def columns(self) -> list[str]:
@@ -69,41 +71,71 @@ def period_rollup(facts: DataFrame, spec: CumulativeSpec) -> DataFrame:
     Facts without a key or period are ignored. Conflicting attributes resolve to the greatest.
     """
     grain = [*spec.keys, spec.period]
-    return (
+    totals = (
         facts.where(~any_null(grain))
+        .withColumn("_printed", printed_score(spec.score))
         .groupBy(*grain)
         .agg(
             *(F.max(name).alias(name) for name in spec.attributes),
             _ordered_items(spec).alias(spec.items),
-            rounded_mean(score_totals(F.col(spec.score))).alias("mean_score"),
+            score_totals("_printed").alias("_totals"),
         )
-        .withColumn(spec.tier, classify_tier(F.col("mean_score"), spec.tiers))
     )
-
-
-def _running_state(facts: DataFrame, spec: CumulativeSpec) -> DataFrame:
-    """The snapshots of the active periods only."""
-    so_far = Window.partitionBy(*spec.keys).orderBy(spec.period).rowsBetween(Window.unboundedPreceding, 0)
-    return period_rollup(facts, spec).withColumns(
+    means = with_rounded_mean(totals, "_totals", "mean_score")
+    return means.withColumn(spec.tier, classify_tier(F.col("mean_score"), spec.tiers))
+
+
+def _folded(spec: CumulativeSpec) -> list[Column]:
+    """Aggregates that combine an entity's rows of different periods into one, that of the latest."""
+    in_order = F.sort_array(F.collect_list(F.struct(spec.period, spec.items)), asc=not spec.newest_first)
+    return [
+        F.flatten(in_order[spec.items]).alias(spec.items),
+        F.max(spec.period).alias(spec.period),
+        *(F.max_by(name, F.when(F.isnotnull(name), F.col(spec.period))).alias(name) for name in spec.carried),
+    ]
+
+
+def _running_state(rollups: DataFrame, spec: CumulativeSpec) -> DataFrame:
+    """The snapshots of the active periods only, each tile by itself if the rows have tiles."""
+    timeline = Window.partitionBy(*tile_columns(rollups), *spec.keys).orderBy(spec.period)
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, 0)
+    periods = F.collect_list(spec.items).over(so_far)
+    return rollups.withColumns(
         {
-            spec.items: F.flatten(F.reverse(F.collect_list(spec.items).over(so_far))),
+            spec.items: F.flatten(F.reverse(periods) if spec.newest_first else periods),
             **{name: F.last(name, ignorenulls=True).over(so_far) for name in spec.carried},
         }
     )
 
 
-def cumulate_backfill(
-    facts: DataFrame, spec: CumulativeSpec, through: Period | Column | None = None, tiling: Tiling | None = None
-) -> DataFrame:
-    """Every snapshot from each entity's first period up to ``through``, laid out by ``tiling`` if one is given.
+def _as_snapshots(dense: DataFrame, spec: CumulativeSpec) -> DataFrame:
+    is_active = F.col(spec.period) == F.col(spec.snapshot_period)
+    return dense.withColumn(spec.active, is_active).select(*spec.columns, *tile_columns(dense))
+
+
+def cumulate_backfill(facts: DataFrame, spec: CumulativeSpec, through: Period | Column | None = None) -> DataFrame:
+    """Every snapshot from each entity's first period up to ``through``.
 
     By default the snapshots end one period after the latest fact, with everyone inactive.
     """
     if through is None:
         through = latest_period(facts, spec.period) + 1
-    dense = carry_forward(_running_state(facts, spec), spec.keys, spec.period, through, spec.snapshot_period, tiling)
-    is_active = F.col(spec.period) == F.col(spec.snapshot_period)
-    return dense.withColumn(spec.active, is_active).select(*spec.columns, *tile_columns(dense))
+    running = _running_state(period_rollup(facts, spec), spec)
+    return _as_snapshots(carry_forward(running, spec.keys, spec.period, through, spec.snapshot_period), spec)
+
+
+def tiled_cumulate_backfill(facts: DataFrame, spec: CumulativeSpec, tiling: Tiling) -> DataFrame:
+    """``cumulate_backfill`` up to the end of ``tiling``, laid out for storing.
+
+    A period's own items travel to every tile from that period on, and are put together only there, so no
+    shuffle carries a cumulative array. A tile folds all periods up to its first into one row, and thus
+    builds no array that it does not store.
+    """
+    dealt = tiling.cut(period_rollup(facts, spec), F.col(spec.period), tiling.last)
+    steps = dealt.groupBy(TILE, *spec.keys, TILE_FIRST, TILE_LAST).agg(*_folded(spec))
+    spans = with_span_end(_running_state(steps, spec), [TILE, *spec.keys], spec.period, F.col(TILE_LAST))
+    periods = F.explode(period_range(F.col(TILE_FIRST), F.col("span_end")))
+    return _as_snapshots(spans.withColumn(spec.snapshot_period, periods), spec)
 
 
 def cumulate_spans(facts: DataFrame, spec: CumulativeSpec, through: Period | Column) -> DataFrame:
@@ -118,7 +150,7 @@ def cumulate_spans(facts: DataFrame, spec: CumulativeSpec, through: Period | Col
 
     spans = F.array(span(True, period, period), span(False, period + 1, F.col("span_end")))
     return (
-        with_span_end(_running_state(facts, spec), spec.keys, spec.period, through)
+        with_span_end(_running_state(period_rollup(facts, spec), spec), spec.keys, spec.period, through)
         .select(*spec.keys, *spec.carried, "span_end", F.inline(spans))
         .where(F.col("first") <= F.col("span_end"))
         .drop("span_end")
@@ -127,18 +159,8 @@ def cumulate_spans(facts: DataFrame, spec: CumulativeSpec, through: Period | Col
 
 def _fold_periods(rollups: DataFrame, spec: CumulativeSpec, period: Period) -> DataFrame:
     """Combine an entity's rows, at most one for each period up to ``period``, into that period's snapshot."""
-    newest_first = F.sort_array(F.collect_list(F.struct(spec.period, spec.items)), asc=False)
-    return (
-        rollups.repartition(*spec.keys)
-        .groupBy(*spec.keys)
-        .agg(
-            F.flatten(newest_first[spec.items]).alias(spec.items),
-            (F.max(spec.period) == F.lit(period)).alias(spec.active),
-            *(F.max_by(name, F.when(F.isnotnull(name), F.col(spec.period))).alias(name) for name in spec.carried),
-        )
-        .withColumn(spec.snapshot_period, F.lit(period))
-        .select(spec.columns)
-    )
+    folded = rollups.repartition(*spec.keys).groupBy(*spec.keys).agg(*_folded(spec))
+    return _as_snapshots(folded.withColumn(spec.snapshot_period, F.lit(period)), spec)
 
 
 def cumulate_as_of(facts: DataFrame, spec: CumulativeSpec, period: Period) -> DataFrame:

@@ -15,6 +15,7 @@ from tallyhouse.operators.cumulative import (
     cumulate_backfill,
     cumulate_step,
     period_rollup,
+    tiled_cumulate_backfill,
 )
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.tiles import plan_tiles
@@ -64,7 +65,7 @@ def tiled_actor_snapshots(
 ) -> DataFrame:
     """``actor_snapshots``, or those up to ``through``, laid out for storing, each row with its tile."""
     tiling = plan_tiles(credits, spec.keys, F.col("year"), F.col("year") + 1 if through is None else F.lit(through))
-    return cumulate_backfill(credits, spec, tiling.last, tiling)
+    return tiled_cumulate_backfill(credits, spec, tiling)
 
 
 def seed_actors(warehouse: Warehouse, credits: DataFrame, year: int) -> None:

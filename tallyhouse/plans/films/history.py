@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import any_null
-from tallyhouse.operators.cumulative import cumulate_backfill, cumulate_spans
+from tallyhouse.operators.cumulative import cumulate_spans
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.quality import diff_by_key
 from tallyhouse.operators.scd import HistorySpec, collapse_intervals, flag_changes, point_in_time_join, scd2_step
@@ -115,13 +115,17 @@ def credits_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_class_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each year, how many actors moved from one quality class to another, and what share of the former."""
     credits = ACTOR_FILMS.read(spark, source_dir)
-    snapshots = cumulate_backfill(credits, FILMOGRAPHY, through=latest_period(credits, "year"))
+    spans = cumulate_spans(credits, FILMOGRAPHY, through=latest_period(credits, "year"))
     same_origin = Window.partitionBy("current_year", "from_class")
+    # Every year of a span makes the same move, so equal spans are counted before they are spread over their years.
     return (
-        flag_changes(snapshots, ACTOR_STATES)
+        flag_changes(spans.withColumnRenamed("first", "current_year"), ACTOR_STATES)
         .where(F.isnotnull("previous_is_active"))
         .withColumnsRenamed({"previous_quality_class": "from_class", "quality_class": "to_class"})
+        .groupBy("current_year", "last", "from_class", "to_class")
+        .count()
+        .withColumn("current_year", F.explode(F.sequence("current_year", "last")))
         .groupBy("current_year", "from_class", "to_class")
-        .agg(F.count("*").alias("actors"))
+        .agg(F.sum("count").alias("actors"))
         .withColumn("share", F.col("actors") / F.sum("actors").over(same_origin))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import greatest_first
 from tallyhouse.functions.scores import Tiers, finite
-from tallyhouse.operators.cumulative import CumulativeSpec, cumulate_as_of, cumulate_backfill, cumulate_step
+from tallyhouse.operators.cumulative import CumulativeSpec, cumulate_as_of, cumulate_step, tiled_cumulate_backfill
 from tallyhouse.operators.dedup import deduplicate
 from tallyhouse.operators.tiles import plan_tiles
 from tallyhouse.sources.raw import PLAYER_SEASONS
@@ -32,6 +32,7 @@ CAREER = CumulativeSpec(
     items="seasons",
     tier="scoring_class",
     snapshot_period="current_season",
+    newest_first=False,
 )
 
 PLAYER_CAREERS = TableSpec(
@@ -51,7 +52,7 @@ def _fullest_records(records: DataFrame) -> DataFrame:
 
 
 def _with_idle_seasons(snapshots: DataFrame) -> DataFrame:
-    return snapshots.withColumn("idle_seasons", F.col("current_season") - F.col("seasons")[0]["season"])
+    return snapshots.withColumn("idle_seasons", F.col("current_season") - F.element_at("seasons", -1)["season"])
 
 
 def seed_player_careers(warehouse: Warehouse, records: DataFrame, season: int) -> None:
@@ -70,12 +71,12 @@ def load_player_careers(warehouse: Warehouse, records: DataFrame, season: int) -
 def player_careers_backfill(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild ``player_careers`` through the latest season and return the stored rows.
 
-    A row holds the player's seasons so far, newest first, the class of the latest one with known
+    A row holds the player's seasons so far, oldest first, the class of the latest one with known
     points, and the number of seasons since the player was last active.
     """
     records, careers = PLAYER_SEASONS.read(spark, source_dir), Warehouse(spark, warehouse_dir).table(PLAYER_CAREERS)
     tiling = plan_tiles(records, CAREER.keys, F.col("season"), F.col("season"))
-    careers.replace(_with_idle_seasons(cumulate_backfill(_fullest_records(records), CAREER, tiling.last, tiling)))
+    careers.replace(_with_idle_seasons(tiled_cumulate_backfill(_fullest_records(records), CAREER, tiling)))
     return careers.read()
 
 

@@ -1,13 +1,15 @@
 """Column expressions at their boundaries. The names and corrupted times are made up for the tests."""
 
+import random
 from datetime import date, datetime, timedelta
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.bitmasks import age_mask, bit_string, count_bits, datelist_to_int, day_weight
 from tallyhouse.functions.names import fold_name
-from tallyhouse.functions.scores import classify_tier, rounded_mean, score_totals
+from tallyhouse.functions.scores import classify_tier, printed_score, score_totals, with_rounded_mean
 from tallyhouse.functions.timestamps import floor_to_minutes, time_problem
 from tallyhouse.plans.films.actors import QUALITY_CLASSES
 from tallyhouse.plans.web.events import parse_hits
@@ -16,6 +18,22 @@ from tests.odd_rows import BAD_TIMES, INFINITY, NAN
 from tests.support import frame, rows_in_order, rows_of
 
 
+def means_of(scores):
+    printed = scores.withColumn("score", printed_score("score"))
+    return with_rounded_mean(printed.groupBy("id").agg(score_totals("score").alias("totals")), "totals", "mean")
+
+
+def test_means_of_any_magnitude_match_exact_fractions(spark):
+    dice, printed, expected = random.Random(0), [], []
+    for id_ in range(400):
+        texts = [f"{dice.randint(-999, 999)}e{dice.randint(-36, 35)}" for _ in range(dice.randint(1, 3))]
+        mean = sum(map(Fraction, texts)) / len(texts)
+        printed += [(id_, float(text)) for text in texts]
+        expected.append(float(Fraction(int(abs(mean) * 100 + Fraction(1, 2)), 100 if mean > 0 else -100)))
+    means = [mean for _, mean in rows_of(means_of(frame(spark, "id int, score float", printed)))]
+    assert means == pytest.approx(expected, rel=1e-15, abs=0)
+
+
 def test_means_are_rounded_as_decimals_before_they_are_classified(spark):
     cases = [
         ([8.0], 8.0, "good"),
@@ -26,11 +44,15 @@ def test_means_are_rounded_as_decimals_before_they_are_classified(spark):
         ([7.0, NAN, INFINITY, None], 7.0, "average"),
         ([5.9, 6.1], 6.0, "bad"),
         ([-1.005], -1.01, "bad"),
-        ([2.0**100, 0.0], 2.0**99, "star"),
+        ([1.2676506e30, 0.0], 6.338253e29, "star"),
+        ([1.1e10], 11_000_000_000.0, "star"),
+        ([1.1e10, -1.0e10, -1.0e9, 36.0], 9.0, "star"),
+        ([3.4e38, 24.015, -3.4e38], 8.01, "star"),
+        ([16.01, -1.0e-40], 8.0, "good"),
         ([NAN, None], None, None),
     ]
     scores = frame(spark, "id int, score float", [(id_, score) for id_, case in enumerate(cases) for score in case[0]])
-    means = scores.groupBy("id").agg(rounded_mean(score_totals(F.col("score"))).alias("mean"))
+    means = means_of(scores)
     result = means.withColumn("tier", classify_tier(F.col("mean"), QUALITY_CLASSES))
     assert rows_of(result) == [(id_, *case[1:]) for id_, case in enumerate(cases)]
 

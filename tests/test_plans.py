@@ -11,7 +11,7 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.films.actors import ACTORS, tiled_actor_snapshots
 from tallyhouse.plans.films.history import ACTORS_HISTORY, actor_history, credits_point_in_time
 from tallyhouse.plans.league import sql as league_sql
-from tallyhouse.plans.league.box_scores import BOX_SCORES, game_details_dedup
+from tallyhouse.plans.league.box_scores import BOX_SCORES, game_details_dedup, upsert_box_scores
 from tallyhouse.plans.league.player_states import PLAYER_STATES, tiled_player_states
 from tallyhouse.plans.league.records import player_scoring_streaks, player_team_stints, season_top_scorers
 from tallyhouse.plans.league.teams import team_best_stretch
@@ -50,7 +50,7 @@ def test_backfills_reach_their_table_without_shuffling_the_dense_rows(spark, sam
     credits, seasons, events = (source.read(spark, sample_dir) for source in (ACTOR_FILMS, PLAYER_SEASONS, WEB_EVENTS))
     assert shuffle_keys(ACTORS_HISTORY.enforce(actor_history(credits))) == ["actorid", "actorid, year"]
     for spec, rows, before_tiling in [
-        (ACTORS, tiled_actor_snapshots(credits), ["actorid", "actorid, year"]),
+        (ACTORS, tiled_actor_snapshots(credits), ["actorid, year"]),
         (PLAYER_STATES, tiled_player_states(seasons), ["player_name", "player_name, season"]),
         (HOSTS, hosts_loader(warehouse).tiled_snapshots(events), []),
     ]:
@@ -61,6 +61,11 @@ def test_backfills_reach_their_table_without_shuffling_the_dense_rows(spark, sam
         assert shuffle_keys(checked) == before_tiling
 
 
+def test_no_shuffle_carries_a_cumulative_array(spark, sample_dir):
+    last_stage, earlier = plan_of(tiled_actor_snapshots(ACTOR_FILMS.read(spark, sample_dir))).split("Exchange ", 1)
+    assert "flatten(" in last_stage and not re.search(r"flatten\(|Window", earlier)
+
+
 def test_a_user_with_countless_devices_is_reduced_before_the_shuffle(spark, sample_dir):
     activity = browser_activity(WEB_EVENTS.read(spark, sample_dir), DEVICES.read(spark, sample_dir))
     lists = collect_datelists(activity, USER_BROWSER_DAYS)
@@ -112,11 +117,10 @@ def test_calendars_ranges_and_stretches_need_no_product_and_no_python(spark, sam
     ],
     ids=["stints", "streaks", "stretch"],
 )
-def test_long_sequences_split_by_day_take_one_scan_beside_the_census(spark, odd_dir, monkeypatch, job, table, sql):
-    monkeypatch.setattr("tallyhouse.operators.sequences._LONG_SEQUENCE_ROWS", 0)
-    monkeypatch.setattr("tallyhouse.operators.sequences._MAX_LONG_SEQUENCES", 1)
+def test_long_sequences_split_by_day_take_one_scan_after_the_census(spark, odd_dir, monkeypatch, job, table, sql):
+    monkeypatch.setattr("tallyhouse.operators.sequences._LONG_SEQUENCE_ROWS", 20)
     result = job(spark, odd_dir)
-    assert final_plan(result).count(f"/{table}.parquet") == 2
+    assert final_plan(result).count(f"/{table}.parquet") == 1
     assert_rows(result, query(odd_dir, sql))
 
 
@@ -135,6 +139,17 @@ def test_a_merge_pushes_the_range_of_its_keys_into_the_scan(spark, warehouse):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(game_id,3\),LessThanOrEqual\(game_id,5\)", plan)
 
 
+def test_a_small_delivery_reads_and_writes_a_small_part_of_a_large_table(spark, warehouse):
+    table, games = warehouse.table(BOX_SCORES), range(0, 40 * 65_536, 1024)
+    upsert_box_scores(warehouse, frame(spark, BOX_SCORES.schema, [{"game_id": game} for game in games]))
+    stored = set(table.read().inputFiles())
+    scattered = frame(spark, BOX_SCORES.schema, [{"game_id": game, "pts": 1} for game in (games[0], games[-1])])
+    assert len(table.read_for(scattered, "game_id").inputFiles()) == 2 == len(stored) / 20
+    upsert_box_scores(warehouse, scattered)
+    written = set(table.read().inputFiles()) - stored
+    assert [spark.read.parquet(file).count() for file in written] == [1, 1] and table.read().count() == len(games)
+
+
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).alias("key")
     facts = spark.range(90_000, numPartitions=8).select(key, F.xxhash64("id").alias("value"))
