@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import all_equal
 from tallyhouse.functions.periods import Period, period_range, shift_period
-from tallyhouse.operators.dedup import deduplicate
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.spine import latest_period
 
@@ -133,19 +132,14 @@ def scd2_step(history: DataFrame, snapshot: DataFrame, spec: HistorySpec, period
     return classified.select(*spec.keys, F.inline(intervals), now.alias(spec.period))
 
 
-def scd2_extend(history: DataFrame, snapshots: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Only the intervals that later snapshots extend or open, to be upserted on keys and start.
+def scd2_extend(history: DataFrame, snapshot: DataFrame, spec: HistorySpec, period: Period) -> DataFrame:
+    """``scd2_step`` for snapshots with gaps: an entity that returns unchanged continues its last interval.
 
-    The snapshots may cover any number of periods and any part of the entities. One that is not
-    later than its entity's history cannot be placed, and fails the job.
+    The result therefore always equals ``scd2_backfill`` as of ``period``.
     """
-    touched = history.select(spec.interval_columns).join(snapshots.select(*spec.keys), list(spec.keys), "left_semi")
-    last_runs = deduplicate(touched, spec.keys, [F.desc(spec.end)]).withColumn("_stored_end", F.col(spec.end))
-    intervals = as_intervals(snapshots, spec).unionByName(last_runs, allowMissingColumns=True)
-    stored_end = F.max("_stored_end").over(Window.partitionBy(*spec.keys))
-    failure = F.raise_error(F.concat(F.lit("Snapshot out of order: "), F.to_json(F.struct(*spec.keys, spec.start))))
-    checked = F.when(F.isnull("_stored_end") & (F.col(spec.start) <= stored_end), failure).otherwise(F.col(spec.start))
-    return collapse_intervals(intervals.withColumn(spec.start, checked), spec)
+    incoming = as_intervals(snapshot.where(F.col(spec.period) == period), spec)
+    intervals = history.select(spec.interval_columns).union(incoming)
+    return collapse_intervals(intervals, spec).withColumn(spec.period, F.lit(period))
 
 
 def scd2_expand(history: DataFrame, spec: HistorySpec) -> DataFrame:

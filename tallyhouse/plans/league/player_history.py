@@ -11,9 +11,10 @@ from tallyhouse.operators.scd import (
     history_defects,
     scd2_backfill,
     scd2_classify,
-    scd2_step,
+    scd2_extend,
 )
 from tallyhouse.operators.spine import carry_forward, latest_period
+from tallyhouse.scratch import checkpoint
 from tallyhouse.sources.raw import PLAYER_SEASONS, PLAYERS
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.tables import Warehouse
@@ -39,7 +40,7 @@ PLAYERS_HISTORY = TableSpec(
 def advance_player_history(warehouse: Warehouse, players: DataFrame, season: int) -> None:
     """Store the history as of ``season`` from the stored one before it and that season's snapshot."""
     history = warehouse.table(PLAYERS_HISTORY)
-    history.replace_periods(scd2_step(history.read_previous(season), players, PLAYER_CLASSES, season), [season])
+    history.replace_periods(scd2_extend(history.read_previous(season), players, PLAYER_CLASSES, season), [season])
 
 
 def players_change_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def players_scd_backfill(spark: SparkSession, source_dir: str, warehouse_dir: st
 def players_scd_classify(spark: SparkSession, source_dir: str, season: int = 2022) -> DataFrame:
     """Preview the merge of ``season``: historical, unchanged, changed and missing intervals, and new players."""
     players = PLAYERS.read(spark, source_dir)
-    history = scd2_backfill(players, PLAYER_CLASSES, as_of=season - 1)
+    history = checkpoint(scd2_backfill(players, PLAYER_CLASSES, as_of=season - 1))
     return scd2_classify(history, players, PLAYER_CLASSES, season).select(
         "player_name",
         "status",
@@ -74,7 +75,7 @@ def players_scd_classify(spark: SparkSession, source_dir: str, season: int = 202
 def players_scd_increment(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, season: int = 2022
 ) -> DataFrame:
-    """Carry out the merge that ``players_scd_classify`` previews, and return the stored history as of ``season``."""
+    """Merge ``season`` into the stored history of the season before, and return the result, which equals a rebuild."""
     warehouse, players = Warehouse(spark, warehouse_dir), PLAYERS.read(spark, source_dir)
     history = warehouse.table(PLAYERS_HISTORY)
     history.replace_periods(scd2_backfill(players, PLAYER_CLASSES, as_of=season - 1), [season - 1])

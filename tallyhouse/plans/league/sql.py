@@ -169,12 +169,7 @@ UNION ALL
 SELECT player_name, 'new', NULL, NULL, NULL, NULL, scoring_class, is_active
 FROM s WHERE player_name NOT IN (SELECT player_name FROM h WHERE end_season = 2021)"""
 
-PLAYERS_SCD_INCREMENT = f"""
-WITH preview AS ({PLAYERS_SCD_CLASSIFY})
-SELECT player_name, old_class AS scoring_class, old_active AS is_active, start_season,
-       end_season + (status = 'unchanged')::INT AS end_season, 2022 AS current_season
-FROM preview WHERE status <> 'new'
-UNION ALL SELECT player_name, new_class, new_active, 2022, 2022, 2022 FROM preview WHERE status IN ('new', 'changed')"""
+PLAYERS_SCD_INCREMENT = f"""SELECT *, 2022 AS current_season FROM ({_player_runs("current_season <= 2022")})"""
 
 PLAYERS_SCD_AUDIT = f"""
 SELECT player_name, start_season, end_season,
@@ -205,7 +200,7 @@ due AS (
 ),
 so_far AS (
     SELECT player_name, current_season, max(season) AS last_season,
-           list(struct_pack(season, gp, pts := points) ORDER BY season DESC) AS seasons,
+           list(struct_pack(season, gp, pts := points) ORDER BY season) AS seasons,
            arg_max(round(points::VARCHAR::DECIMAL(24, 12), 2), season) FILTER (points IS NOT NULL) AS level
     FROM due JOIN records USING (player_name) WHERE season <= current_season GROUP BY player_name, current_season
 )
