@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import greatest_first
 from tallyhouse.operators.dedup import deduplicate
-from tallyhouse.operators.rollup import LEVEL, dimensions_of, label_dimensions, leaderboard, multi_grain_rollup
-from tallyhouse.plans.league.box_scores import LINE_KEY
+from tallyhouse.operators.rollup import LEVEL, OVERALL, dimensions_of, label_dimensions, leaderboard, multi_grain_rollup
+from tallyhouse.plans.league.box_scores import GAME_RANGE, LINE_KEY
 from tallyhouse.plans.league.games import RESULT_COLUMNS, attribute_outcomes, final_results
+from tallyhouse.session import run_together
 from tallyhouse.sources.raw import GAME_DETAILS, GAMES
 from tallyhouse.sources.specs import TableSpec
-from tallyhouse.sources.tables import Warehouse
+from tallyhouse.sources.tables import Delivery, Warehouse
 
 # The summary's levels and the columns that each groups by.
 GRAINS = {
@@ -29,12 +33,22 @@ ID_GRAINS = {
 POINTS = "total_pts_by_player"
 WINS = "total_wins_by_team"
 
+# Tells a player or city that is really called "(Overall)" from a missing one, so that every group has a key.
+NAMESAKES = "overall_namesakes"
+
 POINTS_WINS = TableSpec(
     name="player_points_team_wins",
     schema="player_id string, player_name string, team_id string, team_city string, season string, "
-    f"{POINTS} bigint, {WINS} bigint, {LEVEL} string",
+    f"{POINTS} bigint, {WINS} bigint, {LEVEL} string, {NAMESAKES} int",
+    key=(*dimensions_of(GRAINS), LEVEL, NAMESAKES),
     domains={LEVEL: tuple(GRAINS)},
 )
+# The wins that the summary has counted, so that a merge counts none twice. Both tables take the same deliveries.
+COUNTED_WINS = TableSpec(
+    name="points_wins_ledger",
+    schema="game_id bigint, player_id bigint, player_name string, team_id bigint, team_city string, season int",
+    bucket=GAME_RANGE,
+)
 
 
 def _won_game() -> Column:
@@ -53,24 +67,55 @@ def scored_lines(lines: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
-def points_wins_summary(lines: DataFrame, games: DataFrame) -> DataFrame:
-    """The rows of ``player_points_team_wins``. Repeated lines add to the points but never to the wins."""
+def ledger_entries(scored: DataFrame) -> DataFrame:
+    """The winning ``scored_lines`` as rows of ``points_wins_ledger``."""
+    return scored.where(F.isnotnull("won_game")).withColumnRenamed("won_game", "game_id").select(COUNTED_WINS.columns)
+
+
+def as_summary_rows(totals: DataFrame) -> DataFrame:
+    """Totals with typed dimensions as rows of ``player_points_team_wins``."""
+    player, city = (F.col(name).eqNullSafe(OVERALL).cast("int") for name in ("player_name", "team_city"))
+    return label_dimensions(totals.withColumn(NAMESAKES, player + 2 * city), GRAINS)
+
+
+def points_wins_summary(scored: DataFrame) -> DataFrame:
+    """The summary of ``scored_lines``. Repeated lines add to the points but never to the wins."""
     measures = [F.sum("points").alias(POINTS), F.count_distinct("won_game").alias(WINS)]
-    return label_dimensions(multi_grain_rollup(scored_lines(lines, games), GRAINS, measures), GRAINS)
+    return as_summary_rows(multi_grain_rollup(scored, GRAINS, measures))
+
+
+def rebuild_points_wins(warehouse: Warehouse, lines: DataFrame, games: DataFrame, mark: Delivery | None = None) -> None:
+    """Replace the summary and its ledger, except where one already bears ``mark``.
+
+    Afterwards they hold exactly ``lines``: deliveries that were merged before are forgotten.
+    """
+    scored, mark = scored_lines(lines, games), mark or Delivery(f"rebuild {uuid.uuid4().hex}")
+
+    def replace(spec: TableSpec, rows_of: Callable[[DataFrame], DataFrame]) -> None:
+        if not warehouse.table(spec).has(mark):
+            warehouse.table(spec).replace(rows_of(scored), mark)
+
+    run_together(
+        warehouse.spark,
+        lambda: replace(POINTS_WINS, points_wins_summary),
+        lambda: replace(COUNTED_WINS, ledger_entries),
+    )
 
 
 def points_wins_rollup(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild ``player_points_team_wins`` and return the stored rows."""
-    summary = Warehouse(spark, warehouse_dir).table(POINTS_WINS)
-    summary.replace(points_wins_summary(GAME_DETAILS.read(spark, source_dir), GAMES.read(spark, source_dir)))
-    return summary.read()
+    """Rebuild ``player_points_team_wins``, ready for merges, and return the stored rows."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    rebuild_points_wins(warehouse, GAME_DETAILS.read(spark, source_dir), GAMES.read(spark, source_dir))
+    return warehouse.table(POINTS_WINS).read().drop(NAMESAKES)
 
 
 def _stored_summary(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> DataFrame:
-    """The warehouse's summary, which is built first if there is none."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    summary = warehouse.table(POINTS_WINS)
-    return summary.read() if summary.version() else points_wins_rollup(spark, source_dir, warehouse.path)
+    """The warehouse's summary. If there is none it is built, without the ledger that only merges need."""
+    summary = Warehouse(spark, warehouse_dir).table(POINTS_WINS)
+    if not summary.version():
+        scored = scored_lines(GAME_DETAILS.read(spark, source_dir), GAMES.read(spark, source_dir))
+        summary.replace(points_wins_summary(scored), Delivery("leaderboard"))
+    return summary.read()
 
 
 def leaderboard_team_wins(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -1,8 +1,7 @@
 """Keeping the points and wins summary current, one delivery of box scores at a time.
 
 Points add up across deliveries, but a game whose lines arrive in two of them must be won only once.
-So a ledger remembers which wins have been counted. The totals keep their typed dimensions, because
-the text labels cannot tell a null name from a player called ``(Overall)``.
+So the summary has a ledger of the wins that it has counted, which rebuilds and merges both keep.
 """
 
 from __future__ import annotations
@@ -12,63 +11,60 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join, null_safe_join
-from tallyhouse.operators.rollup import LEVEL, add_to_totals, dimensions_of, label_dimensions, multi_grain_rollup
+from tallyhouse.operators.joins import null_safe_join
+from tallyhouse.operators.rollup import LEVEL, add_to_totals, dimensions_of, multi_grain_rollup
 from tallyhouse.plans.league.box_scores import DELIVERY_CUTOFF, split_deliveries
-from tallyhouse.plans.league.summary import GRAINS, POINTS, POINTS_WINS, WINS, scored_lines
-from tallyhouse.sources.raw import GAME_DETAILS, GAMES
-from tallyhouse.sources.specs import TableSpec
-from tallyhouse.sources.tables import Delivery, Warehouse
-
-_DIMENSIONS = "player_id bigint, player_name string, team_id bigint, team_city string, season int"
-
-RUNNING_TOTALS = TableSpec(
-    name="points_wins_totals",
-    schema=f"{_DIMENSIONS}, {POINTS} bigint, {WINS} bigint, {LEVEL} string",
-    key=(*dimensions_of(GRAINS), LEVEL),
-    domains=POINTS_WINS.domains,
-    nullable_key=True,
+from tallyhouse.plans.league.summary import (
+    COUNTED_WINS,
+    GRAINS,
+    NAMESAKES,
+    POINTS,
+    POINTS_WINS,
+    WINS,
+    as_summary_rows,
+    ledger_entries,
+    rebuild_points_wins,
+    scored_lines,
 )
-COUNTED_WINS = TableSpec(name="points_wins_ledger", schema=f"{_DIMENSIONS}, won_game bigint")
+from tallyhouse.scratch import release, stage
+from tallyhouse.sources.raw import GAME_DETAILS, GAMES
+from tallyhouse.sources.tables import Delivery, MissingSnapshot, Warehouse
 
 
 def _increments(scored: DataFrame, ledger: DataFrame) -> DataFrame:
-    """What a delivery adds to each group. Only the ledger's entries for its own won games take part."""
-    counted = lookup_join(ledger, scored.select("won_game").distinct(), ["won_game"], "left_semi")
-    entries = scored.unionByName(counted.withColumn("counted", F.lit(True)), allowMissingColumns=True)
+    """What a delivery adds to each group that it touches, given at least the ledger's entries for its games."""
+    counted = ledger.withColumnRenamed("game_id", "won_game").withColumn("counted", F.lit(True))
+    entries = scored.unionByName(counted, allowMissingColumns=True)
     by_game = {level: (*columns, "won_game") for level, columns in GRAINS.items()}
     is_new_win = F.isnotnull("won_game") & F.isnull("counted")
-    return (
+    return as_summary_rows(
         multi_grain_rollup(entries, by_game, [F.sum("points").alias("points"), F.max("counted").alias("counted")])
         .where(F.isnotnull("points"))
-        .groupBy(*RUNNING_TOTALS.key)
+        .groupBy(*dimensions_of(GRAINS), LEVEL)
         .agg(F.sum("points").alias(POINTS), F.count_if(is_new_win).alias(WINS))
     )
 
 
-def merge_points_wins(warehouse: Warehouse, lines: DataFrame, games: DataFrame, delivery: str) -> None:
-    """Fold box score lines into the stored totals, once per ``delivery``.
+def merge_points_wins(warehouse: Warehouse, lines: DataFrame, games: DataFrame, delivery: str) -> DataFrame:
+    """Fold box score lines into ``player_points_team_wins``, once per ``delivery``; return the groups they touch.
 
-    The ledger is written last, so a run that stops between the two writes is completed by running it again.
+    Only those groups are written. The ledger is written last, so a run that stops between the two writes is
+    completed by running it again. A summary that its ledger does not cover is refused.
     """
-    totals, ledger, mark = warehouse.table(RUNNING_TOTALS), warehouse.table(COUNTED_WINS), Delivery(delivery)
-    scored = scored_lines(lines, games)
-    if not totals.has(mark):
-        if totals.version() != ledger.version():
-            raise RuntimeError("An earlier delivery was merged only in part; run it again before this one.")
-        delivered_games = lines.select(F.col("game_id").alias("won_game"))
-        increments = _increments(scored, ledger.read_for(delivered_games, "won_game"))
-        totals.upsert(add_to_totals(totals.read(), increments, RUNNING_TOTALS.key, [POINTS, WINS]), mark)
-    ledger.append(scored.where(F.isnotnull("won_game")).drop("points").distinct(), mark)
-
-
-def _labelled(totals: DataFrame) -> DataFrame:
-    return label_dimensions(totals, GRAINS).select(POINTS_WINS.columns)
-
-
-def publish_merged_summary(warehouse: Warehouse) -> None:
-    """Replace ``player_points_team_wins``, which the leaderboards read, with the merged totals."""
-    warehouse.table(POINTS_WINS).replace(_labelled(warehouse.table(RUNNING_TOTALS).read()))
+    summary, ledger, mark = warehouse.table(POINTS_WINS), warehouse.table(COUNTED_WINS), Delivery(delivery)
+    if unmatched := (summary.feeds() ^ ledger.feeds()) - {delivery}:
+        raise MissingSnapshot(
+            f"The summary and its ledger hold {sorted(unmatched)} only in part; run that again, or rebuild them."
+        )
+    scored = stage(scored_lines(lines, games))
+    wins = ledger_entries(scored)
+    increments = stage(_increments(scored, ledger.read_for(wins, "game_id")))
+    if not summary.has(mark):
+        stored = summary.read_for(increments, "player_id")
+        summary.upsert(add_to_totals(stored, increments, POINTS_WINS.key, [POINTS, WINS]), mark)
+    ledger.append(wins, mark)
+    release(scored)
+    return null_safe_join(summary.read_for(increments, "player_id"), increments, POINTS_WINS.key, "left_semi")
 
 
 def points_wins_merge(
@@ -77,9 +73,5 @@ def points_wins_merge(
     """Summarise the lines loaded before ``cutoff``, merge the later ones, and return the groups that these touch."""
     warehouse, games = Warehouse(spark, warehouse_dir), GAMES.read(spark, source_dir)
     earlier, later = split_deliveries(GAME_DETAILS.read(spark, source_dir), cutoff)
-    merge_points_wins(warehouse, earlier, games, delivery=f"before {cutoff}")
-    merge_points_wins(warehouse, later, games, delivery=f"since {cutoff}")
-    publish_merged_summary(warehouse)
-    touched = multi_grain_rollup(scored_lines(later, games), GRAINS, measures=[])
-    totals = warehouse.table(RUNNING_TOTALS).read()
-    return _labelled(null_safe_join(totals, touched, RUNNING_TOTALS.key, "left_semi"))
+    rebuild_points_wins(warehouse, earlier, games)
+    return merge_points_wins(warehouse, later, games, delivery=f"since {cutoff}").drop(NAMESAKES)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Mapping
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +12,17 @@ from tallyhouse.operators.scd import scd2_backfill
 from tallyhouse.plans.films.actors import ACTORS, tiled_actor_snapshots
 from tallyhouse.plans.films.history import ACTOR_STATES, ACTORS_HISTORY
 from tallyhouse.plans.league.player_states import PLAYER_STATES, tiled_player_states
-from tallyhouse.plans.league.summary import POINTS_WINS, points_wins_summary
+from tallyhouse.plans.league.summary import POINTS_WINS, rebuild_points_wins
+from tallyhouse.plans.web.events import parse_hits
 from tallyhouse.plans.web.hosts import HOSTS, hosts_loader
 from tallyhouse.plans.web.user_devices import USER_DEVICES, user_devices_loader
+from tallyhouse.scratch import stage
 from tallyhouse.session import run_together
 from tallyhouse.sources import raw
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.tables import Delivery, Table, Warehouse
 
-_SOURCES = (raw.ACTOR_FILMS, raw.WEB_EVENTS, raw.DEVICES, raw.PLAYER_SEASONS, raw.GAME_DETAILS, raw.GAMES)
+CORE_SOURCES = (raw.ACTOR_FILMS, raw.WEB_EVENTS, raw.DEVICES, raw.PLAYER_SEASONS, raw.GAME_DETAILS, raw.GAMES)
 # The core tables, each with the column whose range is reported.
 CORE_TABLES = (
     (ACTORS, "current_year"),
@@ -47,6 +49,36 @@ def _describe(table: Table, period: str | None) -> DataFrame:
     )
 
 
+def rebuild_core_tables(
+    warehouse: Warehouse, rows: Mapping[raw.Source, DataFrame], inputs: Callable[..., Delivery]
+) -> None:
+    """Build the six tables from the ``rows`` of each source, except those that already have their ``inputs``."""
+
+    def build(spec: TableSpec, content: Callable[[], DataFrame], *sources: raw.Source) -> None:
+        table, mark = warehouse.table(spec), inputs(*sources)
+        if not table.has(mark):
+            table.replace(content(), mark)
+
+    def build_film_tables() -> None:
+        build(ACTORS, lambda: tiled_actor_snapshots(rows[raw.ACTOR_FILMS]), raw.ACTOR_FILMS)
+        build(ACTORS_HISTORY, lambda: _history_of(warehouse.table(ACTORS)), raw.ACTOR_FILMS)
+
+    @cache
+    def visits() -> DataFrame:
+        return stage(parse_hits(rows[raw.WEB_EVENTS]).select("user_id", "device_id", "host", "event_date").distinct())
+
+    def build_web_tables() -> None:
+        users, hosts = user_devices_loader(warehouse, rows[raw.DEVICES]), hosts_loader(warehouse)
+        build(USER_DEVICES, lambda: users.tiled_snapshots(visits()), raw.WEB_EVENTS, raw.DEVICES)
+        build(HOSTS, lambda: hosts.tiled_snapshots(visits()), raw.WEB_EVENTS)
+
+    def build_league_tables() -> None:
+        build(PLAYER_STATES, lambda: tiled_player_states(rows[raw.PLAYER_SEASONS]), raw.PLAYER_SEASONS)
+        rebuild_points_wins(warehouse, rows[raw.GAME_DETAILS], rows[raw.GAMES], inputs(raw.GAME_DETAILS, raw.GAMES))
+
+    run_together(warehouse.spark, build_film_tables, build_web_tables, build_league_tables)
+
+
 def warehouse_rebuild(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, run_id: str = "rebuild"
 ) -> DataFrame:
@@ -56,28 +88,11 @@ def warehouse_rebuild(
     published with a fingerprint of its source files, so a restart skips what is finished while
     changed sources are built anew. Give another ``run_id`` to rebuild from unchanged sources.
     """
-    raw.verify_sources(spark, source_dir, _SOURCES)
+    raw.verify_sources(spark, source_dir, CORE_SOURCES)
     warehouse = Warehouse(spark, warehouse_dir)
 
-    def build(spec: TableSpec, rows: Callable[..., DataFrame], *sources: raw.Source) -> None:
-        fingerprints = (source.fingerprint(spark, source_dir) for source in sources)
-        table, inputs = warehouse.table(spec), Delivery(" ".join([run_id, *fingerprints]))
-        if not table.has(inputs):
-            table.replace(rows(*(source.read(spark, source_dir) for source in sources)), inputs)
-
-    def build_actors_then_history() -> None:
-        build(ACTORS, tiled_actor_snapshots, raw.ACTOR_FILMS)
-        build(ACTORS_HISTORY, lambda _: _history_of(warehouse.table(ACTORS)), raw.ACTOR_FILMS)
-
-    def user_device_snapshots(events: DataFrame, devices: DataFrame) -> DataFrame:
-        return user_devices_loader(warehouse, devices).tiled_snapshots(events)
-
-    run_together(
-        spark,
-        build_actors_then_history,
-        lambda: build(USER_DEVICES, user_device_snapshots, raw.WEB_EVENTS, raw.DEVICES),
-        lambda: build(HOSTS, hosts_loader(warehouse).tiled_snapshots, raw.WEB_EVENTS),
-        lambda: build(PLAYER_STATES, tiled_player_states, raw.PLAYER_SEASONS),
-        lambda: build(POINTS_WINS, points_wins_summary, raw.GAME_DETAILS, raw.GAMES),
-    )
+    def inputs(*sources: raw.Source) -> Delivery:
+        return Delivery(" ".join([run_id, *(source.fingerprint(spark, source_dir) for source in sources)]))
+
+    rebuild_core_tables(warehouse, {source: source.read(spark, source_dir) for source in CORE_SOURCES}, inputs)
     return reduce(DataFrame.union, (_describe(warehouse.table(spec), period) for spec, period in CORE_TABLES))

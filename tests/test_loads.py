@@ -27,11 +27,13 @@ from tallyhouse.plans.films.history import (
 )
 from tallyhouse.plans.league import sql as league_sql
 from tallyhouse.plans.league.box_scores import BOX_SCORES, DELIVERY_CUTOFF, split_deliveries, upsert_box_scores
+from tallyhouse.plans.league.player_careers import player_careers_backfill
+from tallyhouse.plans.league.player_history import players_scd_backfill, players_scd_increment
 from tallyhouse.plans.league.player_states import PLAYER_STATES, load_player_states
-from tallyhouse.plans.league.summary import POINTS_WINS
-from tallyhouse.plans.league.summary_merge import merge_points_wins, publish_merged_summary
+from tallyhouse.plans.league.summary import NAMESAKES, POINTS_WINS, leaderboard_team_wins, rebuild_points_wins
+from tallyhouse.plans.league.summary_merge import merge_points_wins
 from tallyhouse.plans.rebuild import CORE_TABLES, warehouse_rebuild
-from tallyhouse.plans.routine import load_year, repair_years
+from tallyhouse.plans.routine import load_days, load_year, repair_years
 from tallyhouse.plans.web import sql as web_sql
 from tallyhouse.plans.web.events import PAGE_HITS_QUARANTINE, web_events_ingest
 from tallyhouse.plans.web.host_months import HOST_MONTHS, host_monthly_activity, load_host_month_day
@@ -167,22 +169,69 @@ def test_box_score_deliveries_merge_in_any_order(spark, odd_dir, warehouse):
         assert_rows(table.read(), query(odd_dir, league_sql.LATEST_BOX_SCORES))
 
 
-def test_merged_totals_equal_a_rebuilt_summary(spark, odd_dir, warehouse):
+def test_merges_and_rebuilds_keep_one_summary(spark, odd_dir, warehouse):
     lines, games = raw.GAME_DETAILS.read(spark, odd_dir), raw.GAMES.read(spark, odd_dir)
+    part = F.pmod(F.hash(*lines.columns), F.lit(4))
 
     def merge(number):
-        delivery = lines.where(F.pmod(F.hash(*lines.columns), F.lit(3)) == number)
-        merge_points_wins(warehouse, delivery, games, f"part {number}")
+        merge_points_wins(warehouse, lines.where(part == number), games, f"part {number}")
 
     merge(0)
     with stopping_at("points_wins_ledger"):
-        merge(1)
-    with pytest.raises(RuntimeError, match="only in part"):
+        rebuild_points_wins(warehouse, lines.where(part <= 1), games)
+    with pytest.raises(MissingSnapshot, match="only in part"):
         merge(2)
-    for number in (1, 2, 0, 2):
+    rebuild_points_wins(warehouse, lines.where(part <= 1), games)
+    with stopping_at("points_wins_ledger"):
+        merge(2)
+    with pytest.raises(MissingSnapshot, match="only in part"):
+        merge(3)
+    for number in (2, 3, 2):
         merge(number)
-    publish_merged_summary(warehouse)
-    assert_rows(warehouse.table(POINTS_WINS).read(), query(odd_dir, league_sql.POINTS_WINS_ROLLUP))
+    assert_rows(warehouse.table(POINTS_WINS).read().drop(NAMESAKES), query(odd_dir, league_sql.POINTS_WINS_ROLLUP))
+
+
+def test_a_merge_builds_on_a_rebuilt_warehouse(spark, odd_dir, tmp_path, warehouse):
+    earlier = write_sources(tmp_path / "earlier", games=odd_tables()["games"])
+    lines = query(odd_dir, "FROM game_details")
+    pq.write_table(lines[10:], raw.GAME_DETAILS.path(earlier))
+    later, games = spark.createDataFrame(lines[:10], raw.GAME_DETAILS.schema), raw.GAMES.read(spark, odd_dir)
+    leaderboard_team_wins(spark, earlier, warehouse.path)
+    with pytest.raises(MissingSnapshot, match="rebuild"):
+        merge_points_wins(warehouse, later, games, "ten lines")
+    warehouse_rebuild(spark, earlier, warehouse.path)
+    merge_points_wins(warehouse, later, games, "ten lines")
+    assert_rows(warehouse.table(POINTS_WINS).read().drop(NAMESAKES), query(odd_dir, league_sql.POINTS_WINS_ROLLUP))
+
+
+def test_a_player_who_returns_unchanged_continues_the_run_as_in_a_rebuild(spark, tmp_path):
+    seasons = [("Ann", 2019, "good"), ("Ann", 2022, "good"), ("Bo", 2020, "good"), ("Bo", 2022, "bad")]
+    snapshots = [dict(zip(("player_name", "current_season", "scoring_class"), row)) for row in seasons]
+    source_dir = write_sources(tmp_path, players=snapshots)
+    merged = players_scd_increment(spark, source_dir)
+    assert rows_of(merged) == rows_of(players_scd_backfill(spark, source_dir)) and merged.count() == 3
+
+
+def test_careers_list_their_seasons_as_the_upstream_snapshots_do(spark, sample_dir):
+    careers, upstream = player_careers_backfill(spark, sample_dir), raw.PLAYERS.read(spark, sample_dir)
+    both = careers.join(upstream.withColumnRenamed("seasons", "upstream"), ["player_name", "current_season"])
+    same = rows_of(both.where(F.size("upstream") > 1).select(F.col("seasons") == F.col("upstream")))
+    assert same.count((True,)) > 0.75 * len(same)
+
+
+def test_ingest_follows_touched_added_and_replaced_files(spark, odd_dir, tmp_path, warehouse):
+    events, folder = query(odd_dir, "FROM web_events"), Path(raw.WEB_EVENTS.path(str(tmp_path)))
+    folder.mkdir()
+    for name, rows, total in [("a", 30, 30), ("a", 30, 30), ("b", 10, 40), ("a", 5, 15)]:
+        pq.write_table(events[-rows:], folder / f"{name}.parquet")
+        accepted = web_events_ingest(spark, str(tmp_path), warehouse.path)
+        assert accepted.count() + warehouse.table(PAGE_HITS_QUARANTINE).read().count() == total
+
+
+def test_the_latest_ingested_day_is_still_open(spark, odd_dir, warehouse):
+    web_events_ingest(spark, odd_dir, warehouse.path)
+    with pytest.raises(MissingSnapshot, match="still open"):
+        load_days(warehouse, odd_dir, LAST_DAY)
 
 
 def test_ingest_keeps_every_row_exactly_once(spark, odd_dir, warehouse):

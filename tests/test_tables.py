@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.ml.regression import LinearRegressionModel
 
-from tallyhouse.scratch import shared_folder, stage
+from tallyhouse.scratch import release, shared_folder, stage
 from tallyhouse.sources import files, tables
 from tallyhouse.sources.models import load_model
 from tallyhouse.sources.specs import ConstraintViolation, TableSpec
@@ -91,7 +91,7 @@ def test_a_load_may_not_skip_a_period(grades):
 
 
 def test_upserts_override_by_key_and_are_compacted(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 3)
+    monkeypatch.setattr(tables, "LOADS_PER_MERGE", 2)
     notes, expected = warehouse.table(NOTES), {}
     for year, ids in enumerate([["a", "b", None], ["b", "c"], [None, "c"], ["a"]]):
         expected |= {id_: (id_, None, year) for id_ in ids}
@@ -100,6 +100,23 @@ def test_upserts_override_by_key_and_are_compacted(spark, warehouse, monkeypatch
     assert len({Path(file).parent for file in notes.read().inputFiles()}) == 1
 
 
+def test_appends_leave_few_folders_and_rewrite_old_rows_ever_more_rarely(spark, warehouse):
+    log, oldest = warehouse.table(LOG), set()
+    row = frame(spark, LOG.schema, [("a", date(2020, 1, 1))])
+    for sequence in range(50):
+        log.append(row, Delivery("feed", sequence))
+        oldest.add(log.folders(date(2020, 1, 1))[0])
+    assert (log.read().count(), len(log.folders(date(2020, 1, 1))), len(oldest)) == (50, 6 + 2, 2)
+
+
+def test_released_results_leave_no_files_and_other_rows_are_never_removed(spark, grades):
+    staged, stored = stage(spark.range(3)), grades.read()
+    folder = Path(staged.inputFiles()[0].removeprefix("file:")).parents[1]
+    assert folder.exists()
+    release(staged, stored)
+    assert not folder.exists() and rows_of(stored) == TWO_YEARS
+
+
 def test_a_small_delivery_reads_only_its_own_keys(spark, warehouse, monkeypatch):
     notes = warehouse.table(NOTES)
     notes.upsert(frame(spark, SCHEMA, [(None, "old"), ("1", "old"), ("2", "old")]))
