@@ -42,14 +42,19 @@ class Source:
         verify_sources(spark, source_dir, [self])
         return self.read(spark, source_dir)
 
-    def read_stream(self, spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
-        """Follow the ``*.parquet`` files that arrive in ``landing_dir``, also those Spark would skip as too old."""
+    def read_stream(
+        self, spark: SparkSession, landing_dir: str, files_per_batch: int | None = None, names: str = "*.parquet"
+    ) -> DataFrame:
+        """Follow the files that arrive in ``landing_dir``, also those Spark would skip as too old.
+
+        ``names`` is their pattern. Without one, the folder is read as a table, with any partition folders.
+        """
         if not files.exists(spark, landing_dir):
             raise SourceMismatch(f"The landing folder of {self.name} does not exist: {landing_dir}")
         reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(posixpath.join(landing_dir, "*.parquet"))
+        return reader.parquet(posixpath.join(landing_dir, names))
 
     def mismatches(self, spark: SparkSession, source_dir: str) -> list[str]:
         """How the files depart from the declared schema. Extra columns are no departure."""

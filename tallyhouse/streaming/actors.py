@@ -2,68 +2,72 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import any_null
-from tallyhouse.functions.scores import TOTALS_TYPE, add_score_totals, classify_tier, rounded_mean, score_totals
+from tallyhouse.functions.scores import classify_tier, printed_score, score_totals, with_rounded_mean
 from tallyhouse.plans.films.actors import QUALITY_CLASSES
+from tallyhouse.scratch import release, stage
 from tallyhouse.sources.raw import ACTOR_FILMS
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.tables import Delivery, Warehouse
 from tallyhouse.streaming.runner import Stream
 
-# The totals of the last rated year ride along, so that a late credit for that year can still move its mean.
+# Every credit changes an actor's counts, but only one for the last rated year changes the class. The two are
+# stored apart, so that a batch can write either without reading the other.
+ACTOR_CREDITS = TableSpec(
+    name="actor_credits",
+    schema="actorid string, credits bigint, last_active_year int, last_rated_year int",
+    key=("actorid",),
+)
 ACTOR_CLASSES = TableSpec(
     name="actor_classes",
-    schema="actorid string, credits bigint, last_active_year int, last_rated_year int, quality_class string, "
-    f"rating_totals {TOTALS_TYPE}",
+    schema="actorid string, quality_class string",
     key=("actorid",),
     domains={"quality_class": QUALITY_CLASSES.labels},
 )
 
 
-def _year_summaries(credits: DataFrame) -> DataFrame:
-    """Each actor and year, summarised as if it were the actor's whole career."""
+def _running_totals(credits: DataFrame) -> DataFrame:
+    """The totals of each actor's years, and under a null ``scope`` those of the whole career."""
     return (
         credits.where(~any_null(["actorid", "year"]))
-        .groupBy("actorid", F.col("year").alias("last_active_year"))
-        .agg(F.count("*").alias("credits"), score_totals(F.col("rating")).alias("rating_totals"))
-        .withColumn("last_rated_year", F.when(F.col("rating_totals.scores") > 0, F.col("last_active_year")))
-    )
-
-
-def _combine(summaries: DataFrame) -> DataFrame:
-    """One summary per actor. Only the ratings of the latest rated year are kept."""
-    is_latest = F.col("last_rated_year") == F.max("last_rated_year").over(Window.partitionBy("actorid"))
-    return (
-        summaries.withColumn("rating_totals", F.when(is_latest, F.col("rating_totals")))
-        .groupBy("actorid")
+        .withColumn("rating", printed_score("rating"))
+        .withColumn("scope", F.explode(F.array("year", F.lit(None))))
+        .groupBy("actorid", "scope")
         .agg(
-            F.sum("credits").alias("credits"),
-            F.max("last_active_year").alias("last_active_year"),
-            F.max("last_rated_year").alias("last_rated_year"),
-            add_score_totals(F.col("rating_totals")).alias("rating_totals"),
+            F.count("*").alias("credits"),
+            F.max("year").alias("last_active_year"),
+            F.max(F.when(F.isnotnull("rating"), F.col("year"))).alias("last_rated_year"),
+            score_totals("rating").alias("ratings"),
         )
-        .withColumn("quality_class", classify_tier(rounded_mean(F.col("rating_totals")), QUALITY_CLASSES))
     )
 
 
 def actor_classes_stream(warehouse: Warehouse) -> Stream:
-    """Upserts the actors of each batch of credits into ``actor_classes``."""
-    table = warehouse.table(ACTOR_CLASSES)
+    """Upserts the actors of each batch of credits. Spark's state store holds their totals, and no table is read."""
+    credits, classes = warehouse.table(ACTOR_CREDITS), warehouse.table(ACTOR_CLASSES)
+
+    def merge(touched: DataFrame, delivery: Delivery) -> None:
+        totals = stage(touched)
+        careers = totals.where(F.isnull("scope"))
+        deciding = careers.select("actorid", F.col("last_rated_year").alias("scope"))
+        means = with_rounded_mean(totals.join(deciding, ["actorid", "scope"]), "ratings", "mean")
+        classes.upsert(means.withColumn("quality_class", classify_tier(F.col("mean"), QUALITY_CLASSES)), delivery)
+        credits.upsert(careers, delivery)
+        release(totals)
+
+    return Stream(warehouse, ACTOR_CLASSES.name, ACTOR_FILMS, merge, _running_totals)
 
-    def merge(credits: DataFrame, delivery: Delivery) -> None:
-        if not table.has(delivery):
-            credited = credits.select("actorid").distinct()
-            known = table.read_for(credited, "actorid").join(credited, "actorid", "left_semi")
-            table.upsert(_combine(_year_summaries(credits).unionByName(known.drop("quality_class"))), delivery)
 
-    return Stream(warehouse, ACTOR_CLASSES.name, ACTOR_FILMS, merge)
+def read_actor_classes(warehouse: Warehouse) -> DataFrame:
+    """Each stored actor's credits, last active and last rated year, and class."""
+    return warehouse.table(ACTOR_CREDITS).read().join(warehouse.table(ACTOR_CLASSES).read(), "actorid", "left")
 
 
 def stream_actor_classes(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stream all credits, late ones included, and return each actor's current quality class."""
     warehouse = Warehouse(spark, warehouse_dir)
     actor_classes_stream(warehouse).replay(source_dir)
-    return warehouse.table(ACTOR_CLASSES).read().drop("rating_totals")
+    return read_actor_classes(warehouse)

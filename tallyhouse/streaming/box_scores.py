@@ -8,42 +8,32 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.nulls import any_null
 from tallyhouse.operators.dedup import superseding_rows
 from tallyhouse.operators.rollup import add_to_totals
-from tallyhouse.plans.league.box_scores import LINE_KEY
+from tallyhouse.plans.league.box_scores import GAME_RANGE, LINE_KEY
 from tallyhouse.plans.league.games import attribute_outcomes, final_results
-from tallyhouse.scratch import checkpoint
+from tallyhouse.scratch import release, stage
 from tallyhouse.sources.raw import GAME_DETAILS, GAMES
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.tables import Delivery, Warehouse
+from tallyhouse.streaming.repeats import first_arrivals
 from tallyhouse.streaming.runner import Stream
 
-# Over how many tasks the copies of one key are spread before they meet.
-_SALTS = 256
-
 FIRST_LINES = TableSpec(name="box_scores_first_seen", schema=GAME_DETAILS.schema)
 COUNTED_LINES = TableSpec(
     name="team_lines_counted",
     schema="game_id bigint, team_id bigint, player_id bigint, loaded_at timestamp_ntz, pts int",
     key=LINE_KEY,
+    bucket=GAME_RANGE,
     nullable_key=True,
 )
 TEAM_TOTALS = TableSpec(
     name="team_totals",
     schema="team_id bigint, season int, total_pts bigint, game_count bigint, total_wins bigint",
     key=("team_id", "season"),
+    bucket="pmod(zeroifnull(season), 100)",
     nullable_key=True,
 )
 
 
-def _first_copies(lines: DataFrame) -> DataFrame:
-    """Drop repeated keys in two steps, since on a stream Spark would send all copies of a key to one task.
-
-    The salt is a row's place in its file, which tells exact copies apart and is the same on a retry.
-    """
-    salt = F.pmod(F.hash("_metadata.file_name", "_metadata.row_index"), F.lit(_SALTS))
-    thinned = lines.withColumn("_salt", salt).dropDuplicates([*LINE_KEY, "_salt"]).drop("_salt")
-    return thinned.dropDuplicates(list(LINE_KEY))
-
-
 def game_details_dedup_stream(warehouse: Warehouse) -> Stream:
     """Appends the first line of each key to ``box_scores_first_seen``. Spark's state store remembers the keys."""
     table = warehouse.table(FIRST_LINES)
@@ -55,7 +45,7 @@ def game_details_dedup_stream(warehouse: Warehouse) -> Stream:
         else:
             table.append(first_lines, delivery)
 
-    return Stream(warehouse, FIRST_LINES.name, GAME_DETAILS, merge, prepare=_first_copies)
+    return Stream(warehouse, FIRST_LINES.name, GAME_DETAILS, merge, lambda lines: first_arrivals(lines, LINE_KEY))
 
 
 def _team_increments(changed: DataFrame, counted: DataFrame, games: DataFrame) -> DataFrame:
@@ -78,7 +68,11 @@ def _team_increments(changed: DataFrame, counted: DataFrame, games: DataFrame) -
 
 
 def team_totals_stream(warehouse: Warehouse, games: DataFrame) -> Stream:
-    """Adds the difference that each batch of lines and corrections makes to ``team_totals``."""
+    """Adds the difference that each batch of lines and corrections makes to ``team_totals``.
+
+    A correction needs the line that it replaces, so the counted lines are a table too. A batch reads only the
+    ranges of its games there, and only its seasons of the totals.
+    """
     lines, totals = warehouse.table(COUNTED_LINES), warehouse.table(TEAM_TOTALS)
 
     def merge(batch: DataFrame, delivery: Delivery) -> None:
@@ -86,11 +80,14 @@ def team_totals_stream(warehouse: Warehouse, games: DataFrame) -> Stream:
             return
         usable = batch.where(~any_null(["game_id", "team_id"])).select(COUNTED_LINES.columns)
         counted = lines.read_for(batch, "game_id")
-        changed = checkpoint(superseding_rows(counted, usable, LINE_KEY, ["loaded_at", "pts"]))
+        changed = stage(superseding_rows(counted, usable, LINE_KEY, ["loaded_at", "pts"]))
         if not totals.has(delivery):
-            increments, measures = _team_increments(changed, counted, games), ["total_pts", "game_count", "total_wins"]
-            totals.upsert(add_to_totals(totals.read(), increments, TEAM_TOTALS.key, measures), delivery)
+            increments = stage(_team_increments(changed, counted, games))
+            stored, measures = totals.read_for(increments, "team_id"), ["total_pts", "game_count", "total_wins"]
+            totals.upsert(add_to_totals(stored, increments, TEAM_TOTALS.key, measures), delivery)
+            release(increments)
         lines.upsert(changed, delivery)
+        release(changed)
 
     return Stream(warehouse, TEAM_TOTALS.name, GAME_DETAILS, merge)
 

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import days_between, shift_period
 from tallyhouse.operators.datelists import activity_log, changed_datelists, collect_datelists, tiled_datelist_backfill
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.plans.web.events import parse_hits
 from tallyhouse.plans.web.hosts import HOST_DAYS, HOSTS, host_activity
-from tallyhouse.plans.web.user_devices import USER_BROWSER_DAYS, browser_activity
+from tallyhouse.plans.web.user_devices import USER_BROWSER_DAYS
 from tallyhouse.scratch import checkpoint
 from tallyhouse.sources.raw import DEVICES, WEB_EVENTS
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.tables import Delivery, Warehouse
+from tallyhouse.streaming.repeats import thin_repeats
 from tallyhouse.streaming.runner import Stream
 
 CURRENT_USER_DEVICES = TableSpec(
@@ -29,15 +32,16 @@ PUBLISHED_HOSTS = TableSpec(name="hosts_published", schema=HOSTS.schema, key=HOS
 
 
 def user_devices_stream(warehouse: Warehouse, devices: DataFrame) -> Stream:
-    """Upserts the user and browser pairs that gained a day into ``user_devices_current``."""
-    table, spec = warehouse.table(CURRENT_USER_DEVICES), USER_BROWSER_DAYS
+    """Upserts each batch's users and browsers into ``user_devices_current``. The state store holds their lists."""
+    spec, browsers = USER_BROWSER_DAYS, devices.select("device_id", "browser_type").distinct()
 
-    def merge(events: DataFrame, delivery: Delivery) -> None:
-        incoming = collect_datelists(browser_activity(events, devices), spec)
-        changed = changed_datelists(table.read_for(events, "user_id"), incoming, spec)
-        table.upsert(changed.withColumn("last_active_date", F.col(spec.dates)[0]), delivery)
+    def running_lists(events: DataFrame) -> DataFrame:
+        visits = parse_hits(events).select("user_id", "device_id", spec.day).dropna()
+        activity = lookup_join(thin_repeats(visits, visits.columns), browsers, ["device_id"])
+        return collect_datelists(activity, spec).withColumn("last_active_date", F.col(spec.dates)[0])
 
-    return Stream(warehouse, CURRENT_USER_DEVICES.name, WEB_EVENTS, merge)
+    table = warehouse.table(CURRENT_USER_DEVICES)
+    return Stream(warehouse, CURRENT_USER_DEVICES.name, WEB_EVENTS, table.upsert, running_lists)
 
 
 def hosts_cumulated_stream(warehouse: Warehouse) -> Stream:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lifecycle import collect_careers, lifecycle_as_of
-from tallyhouse.operators.scd import scd2_extend
+from tallyhouse.operators.scd import as_intervals, collapse_intervals
 from tallyhouse.operators.spine import latest_period
 from tallyhouse.plans.league.player_history import PLAYER_CLASSES
 from tallyhouse.plans.league.player_states import PLAYER_LIFECYCLE, PLAYER_STATES
@@ -27,8 +27,9 @@ CURRENT_STATES = TableSpec(
 # Whether a run is open is worked out on reading. Storing it would change old rows with every new season.
 PLAYER_RUNS = TableSpec(
     name="player_class_runs",
-    schema="player_name string, scoring_class string, is_active boolean, start_season int, end_season int",
-    key=("player_name", "start_season"),
+    schema="player_name string, "
+    "runs array<struct<start_season:int,end_season:int,scoring_class:string,is_active:boolean>>",
+    key=("player_name",),
 )
 
 
@@ -55,15 +56,32 @@ def player_state_stream(warehouse: Warehouse) -> Stream:
     )
 
 
+def _snapshots_so_far(players: DataFrame) -> DataFrame:
+    snapshot = F.struct("current_season", *PLAYER_CLASSES.tracked)
+    return players.groupBy("player_name").agg(F.collect_set(snapshot).alias("snapshots"))
+
+
 def players_scd_stream(warehouse: Warehouse) -> Stream:
-    """Extends and opens runs in ``player_class_runs``. Batches must come in order of season."""
+    """Upserts the runs of each batch's players into ``player_class_runs``.
+
+    Spark's state store holds a player's tracked values, one entry per season, so seasons may come in any order.
+    """
     table = warehouse.table(PLAYER_RUNS)
 
-    def merge(snapshots: DataFrame, delivery: Delivery) -> None:
-        if not table.has(delivery):
-            table.upsert(scd2_extend(table.read_for(snapshots, "player_name"), snapshots, PLAYER_CLASSES), delivery)
+    def merge(touched: DataFrame, delivery: Delivery) -> None:
+        seasons = as_intervals(touched.select("player_name", F.inline("snapshots")), PLAYER_CLASSES)
+        runs = F.sort_array(F.collect_list(F.struct("start_season", "end_season", *PLAYER_CLASSES.tracked)))
+        histories = collapse_intervals(seasons, PLAYER_CLASSES).groupBy("player_name").agg(runs.alias("runs"))
+        table.upsert(histories, delivery)
 
-    return Stream(warehouse, PLAYER_RUNS.name, PLAYERS, merge, in_order=True)
+    return Stream(warehouse, PLAYER_RUNS.name, PLAYERS, merge, _snapshots_so_far)
+
+
+def read_player_runs(warehouse: Warehouse) -> DataFrame:
+    """One row per stored run, and whether it ``is_open``: whether it reaches the latest season of anyone."""
+    stored = warehouse.table(PLAYER_RUNS).read().select("player_name", F.inline("runs"))
+    runs = stored.select(PLAYER_CLASSES.interval_columns)
+    return runs.withColumn("is_open", F.col("end_season") == latest_period(runs, "end_season"))
 
 
 def stream_player_state(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -77,5 +95,4 @@ def stream_players_scd(spark: SparkSession, source_dir: str, warehouse_dir: str
     """Stream the ``players`` snapshots season after season and return the resulting type-2 history."""
     warehouse = Warehouse(spark, warehouse_dir)
     players_scd_stream(warehouse).replay(source_dir)
-    runs = warehouse.table(PLAYER_RUNS).read()
-    return runs.withColumn("is_open", F.col("end_season") == latest_period(runs, "end_season"))
+    return read_player_runs(warehouse)

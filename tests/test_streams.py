@@ -6,6 +6,7 @@ from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,9 @@ from tallyhouse.plans.league.box_scores import LINE_KEY
 from tallyhouse.plans.web.events import PAGE_HITS
 from tallyhouse.plans.web.sql import WEB_EVENTS_INGEST
 from tallyhouse.sources.raw import DEVICES, GAMES, PLAYER_SEASONS, PLAYERS, WEB_EVENTS
+from tallyhouse.sources.tables import Table
 from tallyhouse.streaming import actors, box_scores, datelists, ingest, players, sql, traffic
+from tallyhouse.streaming.repeats import thin_repeats
 from tests.support import arrow_table, assert_rows, query, rows_of, stopping_at
 
 
@@ -57,7 +60,7 @@ def deliver_with_stops(deliver, stream, first, second, tables):
 
 # Each stream with its lookups, the tables in the order in which it writes them, and its expected result.
 UNORDERED_STREAMS = [
-    (actors.actor_classes_stream, [], [actors.ACTOR_CLASSES], sql.CURRENT_ACTOR_CLASSES),
+    (actors.actor_classes_stream, [], [actors.ACTOR_CLASSES, actors.ACTOR_CREDITS], sql.CURRENT_ACTOR_CLASSES),
     (datelists.user_devices_stream, [DEVICES], [datelists.CURRENT_USER_DEVICES], sql.CURRENT_USER_DEVICES),
     (
         datelists.hosts_cumulated_stream,
@@ -65,8 +68,8 @@ UNORDERED_STREAMS = [
         [datelists.PUBLISHED_HOSTS, datelists.CURRENT_HOSTS],
         sql.PUBLISHED_HOST_SNAPSHOTS,
     ),
-    (traffic.host_hourly_traffic_stream, [], [traffic.SEEN_HITS, traffic.HOURLY_TRAFFIC], sql.HOST_HOURLY_TRAFFIC),
-    (traffic.user_sessions_stream, [], [traffic.SEEN_TIMES, traffic.SESSIONS], sql.USER_SESSIONS),
+    (traffic.host_hourly_traffic_stream, [], [traffic.HOURLY_TRAFFIC], sql.HOST_HOURLY_TRAFFIC),
+    (traffic.user_sessions_stream, [], [traffic.SESSIONS], sql.USER_SESSIONS),
     (
         box_scores.team_totals_stream,
         [GAMES],
@@ -74,8 +77,19 @@ UNORDERED_STREAMS = [
         sql.TEAM_SEASON_TOTALS,
     ),
     (players.player_state_stream, [], [players.CURRENT_STATES], sql.CURRENT_PLAYER_STATES),
+    (players.players_scd_stream, [], [players.PLAYER_RUNS], sql.PLAYER_CLASS_RUNS),
     (ingest.page_hits_stream, [], [PAGE_HITS], WEB_EVENTS_INGEST),
 ]
+READERS = {
+    actors.ACTOR_CLASSES.name: actors.read_actor_classes,
+    traffic.SESSIONS.name: traffic.read_sessions,
+    players.PLAYER_RUNS.name: players.read_player_runs,
+}
+
+
+def assert_stored(warehouse, spec, expected):
+    result = READERS[spec.name](warehouse) if spec.name in READERS else warehouse.table(spec).read()
+    assert_rows(result.select(expected.column_names), expected)
 
 
 @pytest.mark.parametrize(
@@ -84,9 +98,8 @@ UNORDERED_STREAMS = [
 def test_shuffled_batches_and_stops(spark, odd_dir, warehouse, deliver, make, lookups, tables, expected_sql):
     stream = make(warehouse, *(lookup.read(spark, odd_dir) for lookup in lookups))
     deliver_with_stops(deliver, stream, *shuffled_halves(odd_dir, stream.source), tables)
-    [result] = (warehouse.table(spec).read() for spec in tables if spec.name == stream.name)
-    expected = query(odd_dir, expected_sql)
-    assert_rows(result.select(expected.column_names), expected)
+    [result] = (spec for spec in tables if spec.name == stream.name)
+    assert_stored(warehouse, result, query(odd_dir, expected_sql))
 
 
 @pytest.mark.parametrize(
@@ -101,7 +114,28 @@ def test_a_small_batch_after_a_large_one(odd_dir, warehouse, deliver, make, spec
     events = query(odd_dir, "FROM web_events")
     for batch in (events[40:], events[:40], events[:0]):
         deliver(make(warehouse), batch)
-    assert_rows(warehouse.table(spec).read().drop(spec.period), query(odd_dir, expected_sql))
+    assert_stored(warehouse, spec, query(odd_dir, expected_sql))
+
+    table = warehouse.table(spec)
+    stored = set(table.read().inputFiles())
+    deliver(make(warehouse), events)
+    assert set(table.read().inputFiles()) == stored
+
+    late = {"user_id": Decimal(77), "host": "h", "event_time": "2023-01-05 03:00:00"}
+    deliver(make(warehouse), arrow_table(WEB_EVENTS.schema, [late]))
+    [written] = set(table.read().inputFiles()) ^ stored
+    assert "=2023-01-05/" in written and warehouse.spark.read.parquet(written).count() == 1
+
+
+@pytest.mark.parametrize(
+    ("make", "lookups"),
+    [(actors.actor_classes_stream, []), (datelists.user_devices_stream, [DEVICES]), (players.players_scd_stream, [])],
+)
+def test_streams_with_their_state_in_the_store_read_no_table(spark, odd_dir, warehouse, deliver, make, lookups):
+    stream = make(warehouse, *(lookup.read(spark, odd_dir) for lookup in lookups))
+    with mock.patch.object(Table, "_read", side_effect=AssertionError):
+        for batch in shuffled_halves(odd_dir, stream.source):
+            deliver(stream, batch)
 
 
 def assert_one_input_row_per_key(result, source_dir):
@@ -120,29 +154,34 @@ def test_dedup_remembers_its_keys_across_stops(odd_dir, warehouse, deliver):
     deliver(stream, query(odd_dir, "FROM game_details"))
     assert rows_of(table.read()) == emitted
     assert_one_input_row_per_key(table.read(), odd_dir)
+    assert os.listdir(warehouse.folder("streams", stream.name, "checkpoint", "state")) == ["0"]
+
 
+def test_copies_are_thinned_before_they_are_shuffled(spark):
+    copies = spark.range(30_000, numPartitions=3).selectExpr("nullif(id % 2, 0) AS key", "id")
+    assert thin_repeats(copies, ["key"]).count() == 3 * 2
 
-def test_player_history_takes_parts_of_seasons_but_no_earlier_ones(odd_dir, warehouse, deliver):
+
+def test_player_history_takes_parts_of_seasons_and_repeated_ones(odd_dir, warehouse, deliver):
     stream, table = players.players_scd_stream(warehouse), warehouse.table(players.PLAYER_RUNS)
     is_early = "(current_season, player_name) < (2021, 'D')"
     first, second = (query(odd_dir, f"FROM players WHERE {part}") for part in (is_early, f"NOT ({is_early})"))
     deliver_with_stops(deliver, stream, first, second, [table.spec])
-    with pytest.raises(StreamingQueryException, match="out of order"):
-        deliver(stream, first)
-    assert_rows(table.read(), query(odd_dir, sql.PLAYER_CLASS_RUNS).drop_columns("is_open"))
+    deliver(stream, first)
+    assert_stored(warehouse, table.spec, query(odd_dir, sql.PLAYER_CLASS_RUNS))
 
 
 def test_a_late_event_joins_two_sessions_across_midnight(warehouse, deliver):
-    stream, sessions = traffic.user_sessions_stream(warehouse), warehouse.table(traffic.SESSIONS)
+    stream = traffic.user_sessions_stream(warehouse)
 
     def hits(*times):
         return arrow_table(WEB_EVENTS.schema, [{"user_id": Decimal(1), "event_time": time} for time in times])
 
     deliver(stream, hits("2023-03-11 23:40:00", "2023-03-12 00:40:00"))
-    assert sessions.read().count() == 2
+    assert traffic.read_sessions(warehouse).count() == 2
     deliver(stream, hits("2023-03-12 00:10:00", "2023-03-12 00:40:00.000"))
     joined = ("1", datetime(2023, 3, 11, 23, 40), datetime(2023, 3, 12, 0, 40), 3)
-    assert rows_of(sessions.read().drop("end_date")) == [joined]
+    assert rows_of(traffic.read_sessions(warehouse)) == [joined]
 
 
 def test_a_day_is_published_once_a_later_one_is_seen_and_corrected_afterwards(warehouse, deliver):
@@ -185,8 +224,7 @@ def test_a_stopped_replay_resumes_and_hands_over_to_new_files(spark, odd_dir, tm
         stream.replay(str(tmp_path))
     stream.replay(str(tmp_path))
     deliver(stream, recent)
-    classes = warehouse.table(actors.ACTOR_CLASSES).read().drop("rating_totals")
-    assert_rows(classes, query(odd_dir, sql.CURRENT_ACTOR_CLASSES))
+    assert_rows(actors.read_actor_classes(warehouse), query(odd_dir, sql.CURRENT_ACTOR_CLASSES))
 
 
 def split_into_files(source, rows, source_dir):
@@ -204,9 +242,15 @@ def test_a_source_of_several_files_is_replayed_without_a_copy(odd_dir, tmp_path,
     stream.replay(str(tmp_path))
     assert os.listdir(warehouse.folder("streams", stream.name)) == ["checkpoint"]
     assert table.version() == 3
-    assert_rows(table.read().drop("rating_totals"), query(odd_dir, sql.CURRENT_ACTOR_CLASSES))
+    assert_rows(actors.read_actor_classes(warehouse), query(odd_dir, sql.CURRENT_ACTOR_CLASSES))
+
+
+def test_a_source_in_partition_folders_is_replayed_without_a_copy(spark, odd_dir, tmp_path, warehouse):
+    PLAYERS.read(spark, odd_dir).write.parquet(PLAYERS.path(str(tmp_path)), partitionBy="current_season")
+    assert_rows(players.stream_players_scd(spark, str(tmp_path), warehouse.path), query(odd_dir, sql.PLAYER_CLASS_RUNS))
+    assert os.listdir(warehouse.folder("streams", players.PLAYER_RUNS.name)) == ["checkpoint"]
 
 
-def test_snapshots_in_unordered_files_are_replayed_by_season(spark, odd_dir, tmp_path):
+def test_snapshots_in_unordered_files_give_the_same_history(spark, odd_dir, tmp_path):
     split_into_files(PLAYERS, query(odd_dir, "FROM players"), tmp_path)
     assert_rows(players.stream_players_scd(spark, str(tmp_path)), query(odd_dir, sql.PLAYER_CLASS_RUNS))
