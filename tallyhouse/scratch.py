@@ -5,6 +5,8 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,13 +38,33 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return posixpath.join(shared_folder(spark), f"tallyhouse-{purpose}-{uuid.uuid4().hex}")
 
 
-def temporary_path(spark: SparkSession, purpose: str) -> str:
-    """A ``scratch_path`` whose content is removed when the application ends."""
-    path = scratch_path(spark, purpose)
-    file_system, hadoop_path = files.resolve(spark, path)
-    file_system.mkdirs(hadoop_path)
-    file_system.deleteOnExit(hadoop_path)
-    return posixpath.join(path, purpose)
+def _make_folder(spark: SparkSession, purpose: str) -> str:
+    folder = scratch_path(spark, purpose)
+    file_system, path = files.resolve(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
+def _remove_folder(spark: SparkSession, made: str) -> None:
+    file_system, path = files.resolve(spark, made)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
+
+
+def temporary_path(spark: SparkSession, name: str) -> str:
+    """A free path in a new folder of the shared one, which is removed when the application ends."""
+    return posixpath.join(_make_folder(spark, "temporary"), name)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared one, which is removed after the block."""
+    folder = _make_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        _remove_folder(spark, folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -59,10 +81,11 @@ def stage(rows: DataFrame) -> DataFrame:
     Loops of joins need this: a checkpoint inherits the estimated size of its plan, and joins
     multiply such estimates on every pass. The files last until ``release`` or the end of the application.
     """
-    path = temporary_path(rows.sparkSession, "stage")
+    folder = _make_folder(rows.sparkSession, "stage")
+    path = posixpath.join(folder, "rows")
     rows.write.parquet(path)
     staged = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    _staged_folders[staged] = posixpath.dirname(path)
+    _staged_folders[staged] = folder
     return staged
 
 
@@ -70,6 +93,4 @@ def release(*results: DataFrame) -> None:
     """Remove the files that ``stage`` made for these results, which nothing may read any more. Others are ignored."""
     for rows in results:
         if folder := _staged_folders.pop(rows, None):
-            file_system, path = files.resolve(rows.sparkSession, folder)
-            file_system.delete(path, True)
-            file_system.cancelDeleteOnExit(path)
+            _remove_folder(rows.sparkSession, folder)
