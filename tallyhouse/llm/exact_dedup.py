@@ -26,7 +26,7 @@ from tallyhouse.llm.fuse_filter import FuseFilter
 from tallyhouse.llm.groups import keep_chosen
 from tallyhouse.llm.tasks import Columns, bounded_sample, key_bounds, map_groups, map_texts, schema_with, whole_text
 from tallyhouse.operators.joins import broadcast_if_few, lookup_join, null_safe_join
-from tallyhouse.scratch import scratch_path, stage
+from tallyhouse.scratch import stage, temporary_folder
 
 KEYS_PER_FILTER = 100_000
 _FILTER_SCHEMA = "shard bigint, shards bigint, filter struct<seed:int,segment_length:int,fingerprints:binary>"
@@ -148,12 +148,14 @@ def exact_duplicates(
     Repeated rows count in the size and share their verdict. A null id ranks lowest. No rows give no rows.
     """
     snapshots, matches = [], []
-    for part in _in_id_order(docs, id_column, batches):
-        batch = Snapshot.seal(fingerprint(part, id_column, text_column), scratch_path(docs.sparkSession, "snapshot"))
-        matches.append(match_batch(batch, snapshots))
-        snapshots.append(batch)
+    with temporary_folder(docs.sparkSession, "snapshots") as folder:
+        for number, part in enumerate(_in_id_order(docs, id_column, batches)):
+            batch = Snapshot.seal(fingerprint(part, id_column, text_column), posixpath.join(folder, str(number)))
+            matches.append(match_batch(batch, snapshots))
+            snapshots.append(batch)
+        rows = stage(reduce(DataFrame.union, matches))
     # A group keeps its first id from batch to batch, and the last batch that it occurs in knows all its rows.
-    rows, group = stage(reduce(DataFrame.union, matches)), ["digest", "first_id"]
+    group = ["digest", "first_id"]
     totals = rows.groupBy(group).agg(F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"))
     return null_safe_join(rows.select("id", *group), totals, group).select(
         F.col("id").alias(id_column),

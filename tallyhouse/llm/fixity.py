@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.tasks import Columns, map_partitions
 from tallyhouse.llm.warc import archive_files, split_records
 from tallyhouse.operators.joins import broadcast_if_few
-from tallyhouse.scratch import scratch_path, stage
+from tallyhouse.scratch import stage, temporary_path
 
 # A leaf is numbered by its offset. From each level to the next, the number loses this many bits.
 _BITS_DROPPED = (16, 5, 5, 63)
@@ -129,5 +129,5 @@ def compare_trees(expected: DataFrame, found: DataFrame) -> DataFrame:
 
 def audit_replica(spark: SparkSession, primary_dir: str, replica_dir: str) -> DataFrame:
     """Hash two folders of archives and return ``compare_trees`` of them."""
-    trees = (store_trees(spark, folder, scratch_path(spark, "trees")) for folder in (primary_dir, replica_dir))
+    trees = (store_trees(spark, folder, temporary_path(spark, "trees")) for folder in (primary_dir, replica_dir))
     return compare_trees(*trees)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -16,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.arrays import bytes_of, portions, run_bounds
-from tallyhouse.scratch import scratch_path
+from tallyhouse.scratch import temporary_path
 from tallyhouse.sources import files
 
 Columns = dict[str, object]
@@ -39,7 +40,7 @@ def _ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as zipped:
         for module in sorted(package.rglob("*.py")):
             zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_path(spark, 'code')}.zip"
+    path = temporary_path(spark, f"{package.name}-{uuid.uuid4().hex}.zip")
     files.create_bytes(spark, path, archive.getvalue())
     spark.sparkContext.addPyFile(files.qualified(spark, path))
     _contexts_with_package.add(spark.sparkContext)
