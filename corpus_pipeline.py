@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm.exact_dedup import drop_exact_duplicates
 from tallyhouse.llm.jaccard_join import drop_near_duplicates
-from tallyhouse.llm.jobs import plan_packing, train_quality_model
+from tallyhouse.llm.jobs import pack_texts, train_quality_model
 from tallyhouse.llm.quality import keep_quality
 from tallyhouse.llm.secret_scan import redact_secrets, train_secret_tagger
 from tallyhouse.llm.sources import DOCUMENTS
@@ -48,8 +48,11 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row in sequences of 4,096. A null or empty text gives its end token alone."""
-    return plan_packing(docs)
+    """The token ids of every row, in pieces that each have their place in a sequence of 4,096 tokens.
+
+    A null or empty text gives its end token alone, and repeated rows give repeated pieces.
+    """
+    return pack_texts(docs, with_ids=True)
 
 
 STAGES = [

@@ -46,16 +46,18 @@ def embedding_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return near_duplicate_vectors(EMBEDDINGS.read(spark, source_dir))
 
 
-def plan_packing(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in sequences of 4,096 tokens, with the CRC-32 of its ids."""
+def pack_texts(docs: DataFrame, with_ids: bool, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4,096 tokens, with the CRC-32 of its ``ids``."""
     pieces = cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
-    placed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens")
+    described = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    carried = ["loss_tokens", "ids"] if with_ids else ["loss_tokens"]
+    placed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).select(*described, *carried))
+    return placed.select(*described, "sequence_id", "offset", *carried)
 
 
 def document_packing(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """``plan_packing`` of all documents."""
-    return plan_packing(DOCUMENTS.read(spark, source_dir), tokenizer_dir)
+    """The plan of ``pack_texts`` for all documents, without the ids themselves."""
+    return pack_texts(DOCUMENTS.read(spark, source_dir), False, tokenizer_dir)
 
 
 def byte_pair_round_trip(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
