@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.periods import Period, period_range
+from tallyhouse.functions.periods import Period, period_range, shift_period
 from tallyhouse.operators.tiles import TILE_FIRST, TILE_LAST, Tiling
 
 
@@ -16,6 +16,12 @@ def latest_period(rows: DataFrame, period: str) -> Column:
     return rows.agg(F.max(period)).scalar()
 
 
+def closing_period(periods: DataFrame) -> list[Period]:
+    """The period after the greatest in this single column, with which snapshot tables end; none without any."""
+    (latest,) = periods.agg(F.max(periods[0])).first()
+    return [] if latest is None else [shift_period(latest, 1)]
+
+
 def period_spine(rows: DataFrame, period: str, lead_in: int = 0) -> DataFrame:
     """Every period from ``lead_in`` before the least of ``rows`` through the greatest."""
     every = rows.agg(period_range(F.min(period) - lead_in, F.max(period)).alias("periods"))

@@ -22,7 +22,7 @@ from tallyhouse.operators.tiles import plan_tiles
 from tallyhouse.scratch import stage
 from tallyhouse.sources.raw import ACTOR_FILMS
 from tallyhouse.sources.specs import TableSpec
-from tallyhouse.sources.tables import Warehouse
+from tallyhouse.sources.tables import Delivery, Warehouse
 
 # The class of a year's mean rating: above 8, above 7, above 6, and the rest.
 QUALITY_CLASSES = Tiers(above=((8, "star"), (7, "good"), (6, "average")), otherwise="bad")
@@ -48,6 +48,10 @@ ACTORS = TableSpec(
     period="current_year",
     domains={"quality_class": QUALITY_CLASSES.labels},
 )
+# The snapshots do not tell in which year each film was made, so a refresh needs the credits behind them.
+CREDITS = TableSpec(name="film_credits", schema=ACTOR_FILMS.schema)
+# Marks snapshots that hold more than those credits.
+_YEARLY_LOADS = Delivery("yearly loads")
 
 
 def is_loaded_since(day: date) -> Column:
@@ -70,13 +74,13 @@ def tiled_actor_snapshots(
 
 def seed_actors(warehouse: Warehouse, credits: DataFrame, year: int) -> None:
     """Store the snapshot of ``year`` from all credits up to it, as a start for yearly loads."""
-    warehouse.table(ACTORS).replace_periods(cumulate_as_of(credits, FILMOGRAPHY, year), [year])
+    warehouse.table(ACTORS).replace_periods(cumulate_as_of(credits, FILMOGRAPHY, year), [year], _YEARLY_LOADS)
 
 
 def load_actors(warehouse: Warehouse, credits: DataFrame, year: int) -> None:
     """Store the snapshot of ``year`` from the stored one before it and that year's credits."""
     actors = warehouse.table(ACTORS)
-    actors.replace_periods(cumulate_step(actors.read_previous(year), credits, FILMOGRAPHY, year), [year])
+    actors.replace_periods(cumulate_step(actors.read_previous(year), credits, FILMOGRAPHY, year), [year], _YEARLY_LOADS)
 
 
 def repair_actors(warehouse: Warehouse, credits: DataFrame, loaded_since: date) -> DataFrame:
@@ -96,7 +100,7 @@ def repair_actors(warehouse: Warehouse, credits: DataFrame, loaded_since: date)
     if not credits.where(~is_late & (year < first_year)).isEmpty():
         # The table was seeded part-way, so an earlier snapshot would hold the changed actors only.
         rows = rows.where(F.col("current_year") >= first_year)
-    actors.upsert(rows)
+    actors.upsert(rows, _YEARLY_LOADS)
     return rows.select(*ACTORS.columns, F.when(F.col("has_earlier"), "update").otherwise("insert").alias("change"))
 
 

@@ -19,7 +19,7 @@ from tallyhouse.operators.quality import reconcile
 from tallyhouse.operators.tiles import plan_tiles
 from tallyhouse.sources.raw import PLAYER_SEASONS, PLAYERS
 from tallyhouse.sources.specs import TableSpec
-from tallyhouse.sources.tables import Warehouse
+from tallyhouse.sources.tables import Delivery, Warehouse
 
 # The labels that season_state may hold.
 SEASON_STATES = LifecycleLabels(
@@ -70,7 +70,8 @@ def seed_player_states(warehouse: Warehouse, seasons: DataFrame, season: int) ->
 def load_player_states(warehouse: Warehouse, seasons: DataFrame, season: int) -> None:
     """Store the states of ``season`` from the stored ones before it and that season's records."""
     states = warehouse.table(PLAYER_STATES)
-    states.replace_periods(lifecycle_step(states.read_previous(season), seasons, PLAYER_LIFECYCLE, season), [season])
+    snapshot = lifecycle_step(states.read_previous(season), seasons, PLAYER_LIFECYCLE, season)
+    states.replace_periods(snapshot, [season], Delivery("season loads"))
 
 
 def player_state_backfill(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.scd import scd2_backfill
-from tallyhouse.plans.films.actors import ACTORS, tiled_actor_snapshots
+from tallyhouse.operators.spine import closing_period
+from tallyhouse.plans.films.actors import ACTORS, CREDITS, tiled_actor_snapshots
 from tallyhouse.plans.films.history import ACTOR_STATES, ACTORS_HISTORY
 from tallyhouse.plans.league.player_states import PLAYER_STATES, tiled_player_states
 from tallyhouse.plans.league.summary import POINTS_WINS, rebuild_points_wins
-from tallyhouse.plans.web.events import parse_hits
+from tallyhouse.plans.web.events import distinct_visits
 from tallyhouse.plans.web.hosts import HOSTS, hosts_loader
 from tallyhouse.plans.web.user_devices import USER_DEVICES, user_devices_loader
-from tallyhouse.scratch import stage
 from tallyhouse.session import run_together
 from tallyhouse.sources import raw
 from tallyhouse.sources.specs import TableSpec
@@ -57,15 +57,24 @@ def rebuild_core_tables(
     def build(spec: TableSpec, content: Callable[[], DataFrame], *sources: raw.Source) -> None:
         table, mark = warehouse.table(spec), inputs(*sources)
         if not table.has(mark):
-            table.replace(content(), mark)
+            # The closing period is published even without rows, since a refresh must know how far the source went.
+            is_snapshot = spec.period in spec.key
+            table.replace(content(), mark, closing_period(periods[sources[0]]()) if is_snapshot else [])
+
+    @cache
+    def visits() -> DataFrame:
+        return distinct_visits(rows[raw.WEB_EVENTS])
+
+    periods = {
+        raw.ACTOR_FILMS: lambda: rows[raw.ACTOR_FILMS].select("year"),
+        raw.WEB_EVENTS: lambda: visits().select("event_date"),
+        raw.PLAYER_SEASONS: lambda: rows[raw.PLAYER_SEASONS].select("season"),
+    }
 
     def build_film_tables() -> None:
         build(ACTORS, lambda: tiled_actor_snapshots(rows[raw.ACTOR_FILMS]), raw.ACTOR_FILMS)
         build(ACTORS_HISTORY, lambda: _history_of(warehouse.table(ACTORS)), raw.ACTOR_FILMS)
-
-    @cache
-    def visits() -> DataFrame:
-        return stage(parse_hits(rows[raw.WEB_EVENTS]).select("user_id", "device_id", "host", "event_date").distinct())
+        build(CREDITS, lambda: rows[raw.ACTOR_FILMS], raw.ACTOR_FILMS)
 
     def build_web_tables() -> None:
         users, hosts = user_devices_loader(warehouse, rows[raw.DEVICES]), hosts_loader(warehouse)

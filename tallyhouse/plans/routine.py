@@ -9,11 +9,13 @@ from tallyhouse.plans.films.history import ACTORS_HISTORY, advance_actor_history
 from tallyhouse.plans.league.player_careers import PLAYER_CAREERS, load_player_careers
 from tallyhouse.plans.league.player_history import PLAYERS_HISTORY, advance_player_history
 from tallyhouse.plans.league.player_states import load_player_states
+from tallyhouse.plans.rebuild import CORE_SOURCES
+from tallyhouse.plans.refresh import refresh_core_tables
 from tallyhouse.plans.web.datelist_tables import DateListLoader
 from tallyhouse.plans.web.events import PAGE_HITS, events_within
 from tallyhouse.plans.web.hosts import hosts_loader
 from tallyhouse.plans.web.user_devices import user_devices_loader
-from tallyhouse.sources.raw import ACTOR_FILMS, DEVICES, PLAYER_SEASONS, PLAYERS
+from tallyhouse.sources.raw import ACTOR_FILMS, DEVICES, GAMES, PLAYER_SEASONS, PLAYERS
 from tallyhouse.sources.tables import MissingSnapshot, Warehouse
 
 
@@ -63,4 +65,11 @@ def repair_days(warehouse: Warehouse, source_dir: str, since: date) -> None:
         loader.repair(events_within(warehouse.table(PAGE_HITS).read(), first_day=since))
 
 
-ROUTINE_LOADS = (load_year, repair_years, load_season, load_days, repair_days)
+def refresh(warehouse: Warehouse, source_dir: str, delivery_dir: str, name: str) -> None:
+    """Work a folder of new and late rows into all six core tables, once per name; lookups come from the sources."""
+    spark, lookups = warehouse.spark, (DEVICES, GAMES)
+    rows = {each: each.read_verified(spark, source_dir if each in lookups else delivery_dir) for each in CORE_SOURCES}
+    refresh_core_tables(warehouse, rows, name)
+
+
+ROUTINE_LOADS = (refresh, load_year, repair_years, load_season, load_days, repair_days)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.periods import shift_period
 from tallyhouse.functions.timestamps import day_of, is_real_time, time_problem
 from tallyhouse.operators.spine import period_spine
-from tallyhouse.scratch import checkpoint
+from tallyhouse.scratch import checkpoint, stage
 from tallyhouse.session import run_together
 from tallyhouse.sources.raw import WEB_EVENTS
 from tallyhouse.sources.specs import TableSpec
@@ -43,6 +43,11 @@ def parse_hits(events: DataFrame) -> DataFrame:
     return events.where(is_real_time(time)).withColumns(parsed)
 
 
+def distinct_visits(events: DataFrame) -> DataFrame:
+    """Events parsed once and reduced to all that the user and host date lists need. They pass as ingested hits."""
+    return stage(parse_hits(events).select("user_id", "device_id", "host", "event_date").distinct())
+
+
 def with_text_user_id(rows: DataFrame) -> DataFrame:
     """User ids as the tables hold them, since they overflow 64 bits. This is slow, so reduce the events first."""
     return rows.withColumn("user_id", F.col("user_id").cast("string"))

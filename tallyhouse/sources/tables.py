@@ -117,6 +117,17 @@ class Table:
         keys = incoming.select(F.col(column).cast(self.spec.struct[column].dataType))
         return self._read(self._loads_of(periods), key_filter(keys, column))
 
+    def read_delivery(self, feed: str) -> tuple[DataFrame, DataFrame]:
+        """The table just before it took the first delivery of ``feed``, and the rows that this delivery wrote."""
+        before = after = self._current()
+        while feed in before.feeds:
+            after, before = before, self._version(before.number - 1)
+        written = {
+            partition: [load for load in loads if load not in before.loads.get(partition, [])]
+            for partition, loads in after.loads.items()
+        }
+        return self._read(before.loads), self._read(written)
+
     def read_snapshot(self, period: Period) -> DataFrame:
         """The rows of a period that must have been published."""
         if period not in self.periods():
@@ -191,7 +202,10 @@ class Table:
             self._seen_version = int(names[-1].removesuffix(".json"))
         while files.exists(self.spark, self._version_file(self._seen_version + 1)):
             self._seen_version += 1
-        return _Version(**json.loads(files.read_text(self.spark, self._version_file(self._seen_version))))
+        return self._version(self._seen_version)
+
+    def _version(self, number: int) -> _Version:
+        return _Version(**json.loads(files.read_text(self.spark, self._version_file(number)))) if number else _Version()
 
     def _loads_of(self, partitions: Iterable[Period] | None) -> _Loads:
         loads = self._current().loads
