@@ -63,12 +63,12 @@ def _run_stream(spark: SparkSession, function: Callable, warehouse_dir: str, sou
     function(Warehouse(spark, warehouse_dir), *lookups).start(**options).awaitTermination()
 
 
-def _build_parser() -> argparse.ArgumentParser:
+def _build_parser(further_jobs: Sequence[Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Build, load and query the warehouse.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     job_commands = commands.add_parser("run", help="Run a job.").add_subparsers(required=True, metavar="job")
-    for name, function in sorted(jobs().items()):
+    for name, function in sorted((jobs() | {job.__name__: job for job in further_jobs}).items()):
         command = _add_command(job_commands, name, function, _run_job)
         _add_options(command, function)
         command.add_argument("--output", help="a new folder for the result; without one, its first rows are shown")
@@ -89,9 +89,9 @@ def _build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. Bad input ends it with a one-line message and status 1."""
-    options = vars(_build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, further_jobs: Sequence[Callable] = ()) -> None:
+    """Run one command, which may name one of ``further_jobs``. Bad input ends it with one line and status 1."""
+    options = vars(_build_parser(further_jobs).parse_args(arguments))
     handler = options.pop("handler")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)

@@ -67,7 +67,7 @@ def segment_masks(
     """Add a ``segment`` and the squared ``distance`` to its mean, and return the means too.
 
     ``start`` derives a first label below ``segments`` from the mask. Labels are refined until an
-    iteration lowers the total distance by less than the share ``min_gain``.
+    iteration lowers the total distance by less than the share ``min_gain``, and at most ``max_iterations`` times.
     """
     positions = _set_positions(F.col(mask))
     patterns = checkpoint(rows.groupBy(mask).count().withColumn("_positions", positions))
