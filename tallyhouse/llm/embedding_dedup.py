@@ -12,7 +12,7 @@ their number.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from itertools import pairwise
 
@@ -20,16 +20,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyhouse.llm.arrays import bounds_of
+from tallyhouse.llm.arrays import bounds_of, portions
 from tallyhouse.llm.cover_tree import SLACK, CoverTree, chord, close_nodes, unit_vectors
-from tallyhouse.llm.groups import Forest, findings_schema, label_classes
+from tallyhouse.llm.groups import Forest, findings_schema, label_classes, ordered_pairs, pairs_schema
 from tallyhouse.llm.tasks import Columns, bounded_sample, key_bounds, map_groups, map_partitions, schema_with
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.scratch import stage
 
 _NODE_COLUMNS = ["id", "node", "copies", "vector"]
-_ROUTED_AT_ONCE = 1024
+_ROUTED_AT_ONCE, _PAIRS_AT_ONCE = 1024, 8192
 
 
 def _points(vectors: pa.Array) -> np.ndarray:
@@ -107,7 +108,7 @@ class _Block:
         forest.link(points, offset + np.repeat(tree.centres(hit), tree.size[hit]))
 
 
-def _traverse_meetings(batch: pa.RecordBatch, min_cosine: float) -> Iterator[Columns]:
+def _count_links(batch: pa.RecordBatch, min_cosine: float) -> Iterator[Columns]:
     for start, stop in pairwise(key_bounds(batch, ["low", "high"])):
         blocks = [_Block(row) for row in batch[start:stop].to_pylist()]
         left, right = blocks[0], blocks[-1]
@@ -129,50 +130,75 @@ def _traverse_meetings(batch: pa.RecordBatch, min_cosine: float) -> Iterator[Col
         yield {"id": ids.take(hit), "node": nodes["node"].take(hit)} | found
 
 
-def _find_links(nodes: DataFrame, min_cosine: float, block_size: int, crown_size: int) -> DataFrame:
+def _list_pairs(batch: pa.RecordBatch, min_cosine: float) -> Iterator[Columns]:
+    for start, stop in pairwise(key_bounds(batch, ["low", "high"])):
+        blocks = [_Block(row) for row in batch[start:stop].to_pylist()]
+        left, right = blocks[0], blocks[-1]
+        for nodes, others in close_nodes(left.tree, left.points, right.tree, right.points, min_cosine):
+            points, others = left.tree.members(nodes), np.repeat(others, left.tree.size[nodes])
+            for part in portions(bounds_of(right.tree.size[others]), _PAIRS_AT_ONCE):
+                a, b = np.repeat(points[part], right.tree.size[others[part]]), right.tree.members(others[part])
+                if right is left:
+                    a, b = a[a < b], b[a < b]
+                cosines = np.vecdot(left.points[a], right.points[b])
+                yield {"a": left.nodes["id"].take(a), "b": right.nodes["id"].take(b), "similarity": cosines}
+
+
+def _meeting_trees(nodes: DataFrame, min_cosine: float, block_size: int, crown_size: int) -> DataFrame:
+    """The tree of each block, once for every meeting that it takes part in."""
     blocked, meetings = _lay_out(nodes, min_cosine, block_size, crown_size)
     trees = map_groups(blocked, ["block"], _plant_trees, "block bigint, nodes binary, tree binary", order=["node"])
-    guests = meetings.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
-    traverse = partial(_traverse_meetings, min_cosine=min_cosine)
-    return map_groups(trees.join(guests, "block"), ["low", "high"], traverse, findings_schema(nodes), order=["block"])
+    return trees.join(meetings.withColumn("block", F.explode(F.array_distinct(F.array("low", "high")))), "block")
 
 
-def near_duplicate_vectors(
-    vectors: DataFrame,
-    id_column: str = "vec_id",
-    vector_column: str = "embedding",
-    min_cosine: float = 0.95,
-    block_size: int = 8192,
-    crown_size: int = 1024,
-) -> DataFrame:
-    """Link exactly the pairs of rows whose cosine, in double precision, is at least ``min_cosine``.
+class CosineJoin:
+    """Links exactly the pairs of rows whose cosine, in double precision, is at least ``min_cosine``.
 
-    Returns one row per input row: its id, ``n_links`` to other rows, ``component_id``, the least id that
-    links lead to, and ``kept``, whether that is its own. Other columns are ignored. A task holds two
-    blocks of about ``block_size`` distinct vectors, and only ``crown_size`` vectors are ever collected.
+    A task holds two blocks of about ``block_size`` distinct vectors, and only ``crown_size`` vectors are
+    ever collected. Making the join lays out the blocks, which its two results share.
 
     A vector that is null, empty or zero, has a null or non-finite component, or has no id links with
-    nothing and is kept. Vectors of different lengths never link. Equal vectors, also in repeated rows,
-    are compared once and link with each other. No rows give no rows.
+    nothing. Vectors of different lengths never link. Equal vectors, also in repeated rows, are compared
+    once and link with each other. Other columns are ignored, and no rows give no rows.
     """
-    if not -1 <= min_cosine <= 1 - 1e-9:
-        raise ValueError("min_cosine must lie between -1 and 1 - 1e-9; nearer to 1, rounding would decide.")
-    vector = F.col(vector_column)
-    is_finite = F.forall(vector, lambda component: F.abs(component) < float("inf"))
-    is_usable = F.isnotnull(id_column) & is_finite & F.exists(vector, lambda component: component != 0)
-    members = vectors.select(F.col(id_column).alias("member"), F.when(is_usable, vector).alias("vector"))
-    nodes = stage(
-        members.where(F.isnotnull("vector"))
-        .groupBy("vector")
-        .agg(F.min("member").alias("id"), F.count("*").alias("copies"))
-        .withColumn("node", F.xxhash64("id", "vector"))
-    )
-    lengths = nodes.groupBy(F.size("vector")).count().where(F.col("count") > 1).collect()
-    findings = [
-        _find_links(nodes.where(F.size("vector") == length), min_cosine, block_size, crown_size)
-        for length, _ in lengths
-    ]
-    nothing = vectors.sparkSession.createDataFrame([], findings_schema(nodes))
-    found = reduce(DataFrame.union, findings or [nothing])
-    labelled = label_classes(lookup_join(members, nodes, ["vector"], "left"), found)
-    return labelled.toDF(id_column, "n_links", "component_id", "kept")
+
+    def __init__(
+        self,
+        vectors: DataFrame,
+        id_column: str = "vec_id",
+        vector_column: str = "embedding",
+        min_cosine: float = 0.95,
+        block_size: int = 8192,
+        crown_size: int = 1024,
+    ):
+        if not -1 <= min_cosine <= 1 - 1e-9:
+            raise ValueError("min_cosine must lie between -1 and 1 - 1e-9; nearer to 1, rounding would decide.")
+        self._id_column, self._min_cosine, vector = id_column, min_cosine, F.col(vector_column)
+        is_finite = F.forall(vector, lambda component: F.abs(component) < float("inf"))
+        is_usable = F.isnotnull(id_column) & is_finite & F.exists(vector, lambda component: component != 0)
+        members = vectors.select(F.col(id_column).alias("member"), F.when(is_usable, vector).alias("vector"))
+        nodes = stage(
+            members.where(F.isnotnull("vector"))
+            .groupBy("vector")
+            .agg(F.min("member").alias("id"), F.count("*").alias("copies"))
+            .withColumn("node", F.xxhash64("id", "vector"))
+        )
+        self._members = lookup_join(members, nodes, ["vector"], "left")
+        self._trees_by_length = [
+            _meeting_trees(nodes.where(F.size("vector") == length), min_cosine, block_size, crown_size)
+            for length, _ in nodes.groupBy(F.size("vector")).count().where(F.col("count") > 1).collect()
+        ]
+
+    def _traverse(self, report: Callable[..., Iterator[Columns]], schema: StructType) -> DataFrame:
+        report = partial(report, min_cosine=self._min_cosine)
+        reports = [map_groups(trees, ["low", "high"], report, schema, ["block"]) for trees in self._trees_by_length]
+        return reduce(DataFrame.union, reports) if reports else self._members.sparkSession.createDataFrame([], schema)
+
+    def components(self) -> DataFrame:
+        """One row per input row: its id, ``n_links`` to other rows, the least id of its ``component_id``, ``kept``."""
+        findings = self._traverse(_count_links, findings_schema(self._members))
+        return label_classes(self._members, findings).toDF(self._id_column, "n_links", "component_id", "kept")
+
+    def pairs(self) -> DataFrame:
+        """Each link between different vectors, as their least ids ``a`` < ``b`` and their cosine, ``similarity``."""
+        return ordered_pairs(self._traverse(_list_pairs, pairs_schema(self._members)))

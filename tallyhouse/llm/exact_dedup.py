@@ -145,7 +145,7 @@ def exact_duplicates(
     row: its id, ``keep_id``, the greatest id among its equals, their ``group_size``, ``kept``, whether
     that id is its own, and the ``text_sha256`` of the normalised text. Other columns are ignored.
 
-    Repeated rows count in the size and share their verdict. A null id ranks lowest. No rows give no rows.
+    Repeated rows count in the size and get the same result. A null id ranks lowest. No rows give no rows.
     """
     snapshots, matches = [], []
     with temporary_folder(docs.sparkSession, "snapshots") as folder:

@@ -37,6 +37,16 @@ def findings_schema(nodes: DataFrame) -> StructType:
     return schema_with(nodes.withColumn("root", F.col("id")), ["id", "node", "root"], "linked bigint")
 
 
+def pairs_schema(nodes: DataFrame) -> StructType:
+    """What a task reports of a link, where links are wanted: the ids ``a`` and ``b``, and their ``similarity``."""
+    return schema_with(nodes.select("id", "id").toDF("a", "b"), ["a", "b"], "similarity double")
+
+
+def ordered_pairs(pairs: DataFrame) -> DataFrame:
+    """Links with the lesser id first."""
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "similarity")
+
+
 def label_classes(members: DataFrame, findings: DataFrame) -> DataFrame:
     """One row per ``member``, with its ``n_links``, the least id of its ``class`` and whether it is ``kept``.
 

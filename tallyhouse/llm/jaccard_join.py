@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import bounds_of, bytes_of, list_array, portions, ranges
-from tallyhouse.llm.groups import Forest, findings_schema, keep_chosen, label_classes
+from tallyhouse.llm.groups import Forest, findings_schema, keep_chosen, label_classes, ordered_pairs, pairs_schema
 from tallyhouse.llm.minhash import SIGNATURE_VALUES, Screen, exact_shingle_sets, signatures
 from tallyhouse.llm.tasks import Columns, key_bounds, map_groups, map_texts, schema_with, whole_text
 from tallyhouse.operators.joins import broadcast_if_few, lookup_join
@@ -178,10 +178,8 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Each link between different wordings, as their least ids ``a`` < ``b`` and the exact ``similarity``."""
-        ends = self._candidates.select(F.col("id").alias("a"), F.col("id").alias("b"))
-        schema = schema_with(ends, ["a", "b"], "similarity double")
-        pairs = map_groups(self._candidates, _TILE, partial(_list_pairs, **self._settings), schema)
-        return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "similarity")
+        report = partial(_list_pairs, **self._settings)
+        return ordered_pairs(map_groups(self._candidates, _TILE, report, pairs_schema(self._candidates)))
 
 
 def drop_near_duplicates(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import pii, secret_scan
 from tallyhouse.llm.bpe import decode_ids, encode_texts
-from tallyhouse.llm.embedding_dedup import near_duplicate_vectors
+from tallyhouse.llm.embedding_dedup import CosineJoin
 from tallyhouse.llm.exact_dedup import exact_duplicates
 from tallyhouse.llm.jaccard_join import JaccardJoin
 from tallyhouse.llm.lm_scoring import cross_entropy_difference
@@ -31,7 +31,7 @@ def _is_held_out() -> Column:
 
 
 def train_quality_model(spark: SparkSession, source_dir: str) -> QualityModel:
-    """Fit the quality classifier to the labelled documents, except for the third that is held out to judge it."""
+    """Fit the quality classifier to the labelled documents, except for the third that is held out to measure it."""
     return fit_quality_model(DOCUMENTS.read(spark, source_dir), LABELS.read(spark, source_dir).where(~_is_held_out()))
 
 
@@ -43,7 +43,7 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def embedding_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each embedding's links at a cosine of 0.95 or more, its component, and whether it is the one that stays."""
-    return near_duplicate_vectors(EMBEDDINGS.read(spark, source_dir))
+    return CosineJoin(EMBEDDINGS.read(spark, source_dir)).components()
 
 
 def pack_texts(docs: DataFrame, with_ids: bool, tokenizer_dir: str | None = None) -> DataFrame:

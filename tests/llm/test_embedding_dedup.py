@@ -1,10 +1,12 @@
 """Cover trees and the near-duplicate search against all pairs."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 
 from tallyhouse.llm.cover_tree import SLACK, CoverTree, chord, close_nodes, unit_vectors
-from tallyhouse.llm.embedding_dedup import _lay_out, near_duplicate_vectors
+from tallyhouse.llm.embedding_dedup import CosineJoin, _lay_out
 from tallyhouse.llm.jobs import embedding_duplicates
 from tallyhouse.llm.sources import EMBEDDINGS
 from tallyhouse.llm.sql import EMBEDDING_DUPLICATES
@@ -51,7 +53,11 @@ def test_many_blocks_match_brute_force(spark):
     vectors = clustered(500, 12, 4)
     rows = frame(spark, SCHEMA, [(number, vector.tolist()) for number, vector in enumerate(vectors)])
     expected = classes_by_brute_force(list(enumerate(unit_vectors(vectors))), lambda a, b: a @ b >= 0.95)
-    assert_rows(near_duplicate_vectors(rows, block_size=40, crown_size=25), expected)
+    join = CosineJoin(rows, block_size=40, crown_size=25)
+    assert_rows(join.components(), expected)
+    cosines, distinct = unit_vectors(vectors) @ unit_vectors(vectors).T, np.unique(vectors, True, axis=0)[1]
+    pairs = [(a, b, cosines[a, b]) for a, b in combinations(sorted(distinct), 2) if cosines[a, b] >= 0.95]
+    assert_rows(join.pairs(), pairs)
 
 
 def test_the_crown_keeps_distant_blocks_apart(spark):
@@ -69,8 +75,8 @@ def test_odd_vectors(spark):
     rows += [(13, [1.0, 2.0, 0.0]), (14, [2.0, 4.0, 0.1]), (15, [-1.0, -2.0]), (16, [5.0]), (None, [1.0, 2.0])]
     alone = [(key, 0, key, True) for key in (*range(6), 15, 16, None)]
     linked = [(10, 3, 10, True)] * 2 + [(11, 3, 10, False), (12, 3, 10, False), (13, 1, 13, True), (14, 1, 13, False)]
-    assert_rows(near_duplicate_vectors(frame(spark, SCHEMA, rows)), alone + linked)
-    assert near_duplicate_vectors(frame(spark, SCHEMA, [])).isEmpty()
+    assert_rows(CosineJoin(frame(spark, SCHEMA, rows)).components(), alone + linked)
+    assert CosineJoin(frame(spark, SCHEMA, [])).components().isEmpty()
 
 
 def test_job_matches_its_sql(spark, tmp_path):

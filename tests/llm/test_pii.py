@@ -8,6 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyhouse.cli import main
+from tallyhouse.llm.__main__ import CORPUS_JOBS
 from tallyhouse.llm.jobs import personal_data_report
 from tallyhouse.llm.pii import BASE_KINDS, find_pii, pii_spans, redact_pii
 from tallyhouse.llm.sources import DOCUMENTS
@@ -100,3 +102,9 @@ def test_job_matches_the_plain_patterns_in_one_pass(spark, samples):
     report = personal_data_report(spark, folder)
     assert_rows(report.drop("scores"), expected)
     assert "Exchange" not in plan_of(report) and plan_of(report).count("makeValid") == 1
+
+
+def test_the_job_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    output = str(tmp_path / "report")
+    main(["run", "personal_data_report", "--source-dir", sample_dir, "--output", output], CORPUS_JOBS)
+    assert spark.read.parquet(output).count() == DOCUMENTS.read(spark, sample_dir).count()
