@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,10 +77,10 @@ def as_summary_rows(totals: DataFrame) -> DataFrame:
     return label_dimensions(totals.withColumn(NAMESAKES, player + 2 * city), GRAINS)
 
 
-def points_wins_summary(scored: DataFrame) -> DataFrame:
-    """The summary of ``scored_lines``. Repeated lines add to the points but never to the wins."""
+def points_wins_summary(lines: DataFrame, games: DataFrame) -> DataFrame:
+    """The rows of ``player_points_team_wins``. Repeated lines add to the points but never to the wins."""
     measures = [F.sum("points").alias(POINTS), F.count_distinct("won_game").alias(WINS)]
-    return as_summary_rows(multi_grain_rollup(scored, GRAINS, measures))
+    return as_summary_rows(multi_grain_rollup(scored_lines(lines, games), GRAINS, measures))
 
 
 def rebuild_points_wins(warehouse: Warehouse, lines: DataFrame, games: DataFrame, mark: Delivery | None = None) -> None:
@@ -89,16 +88,16 @@ def rebuild_points_wins(warehouse: Warehouse, lines: DataFrame, games: DataFrame
 
     Afterwards they hold exactly ``lines``: deliveries that were merged before are forgotten.
     """
-    scored, mark = scored_lines(lines, games), mark or Delivery(f"rebuild {uuid.uuid4().hex}")
+    mark = mark or Delivery(f"rebuild {uuid.uuid4().hex}")
 
-    def replace(spec: TableSpec, rows_of: Callable[[DataFrame], DataFrame]) -> None:
+    def replace(spec: TableSpec, rows: DataFrame) -> None:
         if not warehouse.table(spec).has(mark):
-            warehouse.table(spec).replace(rows_of(scored), mark)
+            warehouse.table(spec).replace(rows, mark)
 
     run_together(
         warehouse.spark,
-        lambda: replace(POINTS_WINS, points_wins_summary),
-        lambda: replace(COUNTED_WINS, ledger_entries),
+        lambda: replace(POINTS_WINS, points_wins_summary(lines, games)),
+        lambda: replace(COUNTED_WINS, ledger_entries(scored_lines(lines, games))),
     )
 
 
@@ -113,8 +112,8 @@ def _stored_summary(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     """The warehouse's summary. If there is none it is built, without the ledger that only merges need."""
     summary = Warehouse(spark, warehouse_dir).table(POINTS_WINS)
     if not summary.version():
-        scored = scored_lines(GAME_DETAILS.read(spark, source_dir), GAMES.read(spark, source_dir))
-        summary.replace(points_wins_summary(scored), Delivery("leaderboard"))
+        lines, games = GAME_DETAILS.read(spark, source_dir), GAMES.read(spark, source_dir)
+        summary.replace(points_wins_summary(lines, games), Delivery("leaderboard"))
     return summary.read()
 
 
