@@ -1,3 +1,3 @@
 """Cumulative tables, type-2 histories and activity analytics on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

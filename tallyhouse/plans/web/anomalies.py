@@ -20,7 +20,7 @@ from tallyhouse.sources.raw import WEB_EVENTS
 _COMPLETE_SHARE = 0.5
 _NEARBY_DAYS = 7
 # Turns a median absolute deviation into a standard deviation.
-_MAD_TO_SIGMA = 1.4826
+MAD_TO_SIGMA = 1.4826
 _COUNTS = ("hits", "visitors", "top_visitor_hits")
 
 
@@ -55,7 +55,7 @@ def _network_days(host_days: DataFrame) -> DataFrame:
     return calendar.select("day", is_complete.alias("is_complete"), network.alias("network"))
 
 
-def _surprise(seen: Column, expected: Column) -> Column:
+def poisson_surprise(seen: Column, expected: Column) -> Column:
     """How far a count lies from its expectation, in standard deviations of Poisson noise."""
     return 2 * (F.sqrt(seen + 3 / 8) - F.sqrt(expected + 3 / 8))
 
@@ -69,20 +69,20 @@ def _with_scores(days: DataFrame) -> DataFrame:
         return F.when(F.col("is_complete"), value)
 
     def spread(surprise: Column) -> Column:
-        return F.greatest(_MAD_TO_SIGMA * F.median(if_complete(F.abs(surprise))).over(host), F.lit(1.0))
+        return F.greatest(MAD_TO_SIGMA * F.median(if_complete(F.abs(surprise))).over(host), F.lit(1.0))
 
     share = F.zeroifnull(F.sum(if_complete(visitors)).over(host) / F.sum(if_complete(F.col("network"))).over(host))
     # The days of one silence are taken together, which exposes the outages of small hosts too.
     silence = Window.partitionBy("host", "active_days_so_far", hits == 0)
-    visitors_surprise = if_complete(_surprise(visitors, F.sum(if_complete(expected)).over(silence)))
-    hits_surprise = _surprise(hits, F.col("expected_hits"))
+    visitors_surprise = if_complete(poisson_surprise(visitors, F.sum(if_complete(expected)).over(silence)))
+    hits_surprise = poisson_surprise(hits, F.col("expected_hits"))
     return (
         days.withColumn("expected_visitors", share * F.col("network"))
         .withColumn("hits_per_visitor", F.median(F.try_divide(hits, visitors)).over(host))
         .withColumn("expected_hits", expected * F.col("hits_per_visitor"))
         .withColumn("active_days_so_far", F.count_if(hits > 0).over(host.orderBy("day")))
         .withColumn("hits_score", hits_surprise / F.greatest(spread(hits_surprise), F.sqrt("hits_per_visitor")))
-        .withColumn("visitors_score", visitors_surprise / spread(_surprise(visitors, expected)))
+        .withColumn("visitors_score", visitors_surprise / spread(poisson_surprise(visitors, expected)))
     )
 
 
@@ -106,7 +106,7 @@ def host_traffic_anomalies(spark: SparkSession, source_dir: str, threshold: floa
 
     # Frequent crawls widen a host's learned spread and would hide each other, so they are held to the plain noise.
     expected = F.col("expected_hits")
-    crawler_score = _surprise(expected + F.col("top_visitor_hits"), expected) / F.sqrt("hits_per_visitor")
+    crawler_score = poisson_surprise(expected + F.col("top_visitor_hits"), expected) / F.sqrt("hits_per_visitor")
     anomaly = (
         F.when(~F.col("is_complete") & (F.col("hits") <= _COMPLETE_SHARE * expected), "incomplete_load")
         .when(F.col("visitors_score") <= -threshold, "outage")

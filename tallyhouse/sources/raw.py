@@ -118,3 +118,6 @@ PLAYERS = Source(
 )
 
 SOURCES = (ACTOR_FILMS, WEB_EVENTS, DEVICES, GAMES, GAME_DETAILS, PLAYER_SEASONS, PLAYERS)
+
+# The daily logs of partner sites. They feed no table of the warehouse, so a source folder need not have them.
+PARTNER_EVENTS = Source("partner_events", "user_id decimal(20,0), host string, event_time string")

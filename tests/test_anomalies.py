@@ -4,10 +4,13 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 import numpy as np
+import pyarrow.parquet as pq
 
 from tallyhouse.plans.web.anomalies import host_traffic_anomalies
+from tallyhouse.plans.web.partners import partner_log_anomalies
 from tallyhouse.plans.web.sql import host_snapshots
-from tests.support import assert_rows, query, rows_of, write_sources
+from tallyhouse.sources.raw import PARTNER_EVENTS
+from tests.support import arrow_table, assert_rows, query, rows_of, write_sources
 
 START = date(2024, 3, 1)
 
@@ -49,3 +52,30 @@ def test_every_day_of_every_host_is_scored(spark, source_dir):
     host_days = f"SELECT host, today_date FROM ({host_snapshots('today_date <= last_day')})"
     assert_rows(result.select(["host", "event_date"]), query(source_dir, host_days))
     assert np.isfinite(result["hits_score"].to_numpy()).all()
+
+
+def partner_logs(folder, events):
+    pq.write_table(arrow_table(PARTNER_EVENTS.schema, events), PARTNER_EVENTS.path(str(folder)))
+    return str(folder)
+
+
+def test_each_partner_is_held_to_its_own_trend_and_weekend(spark, tmp_path):
+    # Sites, hits and incidents are made up for the test.
+    noise, events = np.random.default_rng(4), [(None, None, f"{START} 01:00:00"), (None, "up", "never")]
+    planted = {("up", 9): "outage", ("up", 10): "outage", ("up", 25): "cut_off", ("up", 33): "traffic_spike"}
+    planted |= {("down", 0): "crawler_burst", ("down", 20): "thinned", ("down", 49): "outage"}
+    for host, growth, weekend in (("up", 1.02, 0.5), ("down", 0.99, 1.6)):
+        for offset in range(50):
+            day, incident = START + timedelta(offset), planted.get((host, offset))
+            usual = 150 * growth**offset * (weekend if day.weekday() >= 5 else 1)
+            count = noise.poisson(usual * {"outage": 0, "thinned": 0.3, "traffic_spike": 3}.get(incident, 1))
+            users = [Decimal(user) if user % 5 else None for user in range(count)]
+            users += [Decimal(1)] * 400 * (incident == "crawler_burst")
+            hits = zip(users, noise.integers(24, size=len(users)))
+            last_hour = 9 if incident == "cut_off" else 23
+            events += [(user, host, f"{day} {hour:02}:00:00") for user, hour in hits if hour <= last_hour]
+    result = partner_log_anomalies(spark, partner_logs(tmp_path, [*events, (None, "UP", f"{START} 01:00:00")]))
+    days = rows_of(result.select("host", "event_date", "anomaly"))
+    assert len(days) == 3 * 50
+    assert {(host, (day - START).days): anomaly for host, day, anomaly in days if anomaly} == planted
+    assert partner_log_anomalies(spark, partner_logs(tmp_path, [])).isEmpty()
