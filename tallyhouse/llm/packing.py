@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import math
 import os
+import string
 from collections.abc import Callable, Iterator
 from dataclasses import astuple, dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -23,13 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tallyhouse.llm.arrays import binary_array, bytes_of
 from tallyhouse.llm.tasks import BATCH_BYTES, Columns, key_bounds, map_groups, map_texts, schema_with, whole_text
 from tallyhouse.llm.token_ids import ID_BYTES, WordEncoder, pack_ids
 from tallyhouse.llm.words import split_words
 from tallyhouse.scratch import stage
 
 _PIECE_COLUMNS = ("start", "length", "loss_tokens", "doc_tokens", "ids")
-_SPACING_PROBE = " One two,  3\nfour.\r\n\t'five\x0b6\x0c "
+_FIRST_COMBINING_LEAD_BYTE = 0xCC
+_PROBES = [" ".join(string.ascii_uppercase), *(f" The{sign}same{sign}{sign} 3{sign}" for sign in map(chr, range(128)))]
 
 
 @dataclass(frozen=True)
@@ -45,9 +48,21 @@ class Limits:
             raise ValueError("Every limit must be at least 1.")
 
 
+def _lower_plain_letters(texts: pa.Array) -> pa.Array:
+    """A-Z in lower case, except before a combining mark, with which only one of the two cases may compose."""
+    data, bounds = bytes_of(texts)
+    is_lowered = (data >= ord("A")) & (data <= ord("Z"))
+    is_lowered[:-1] &= data[1:] < _FIRST_COMBINING_LEAD_BYTE
+    return binary_array(data | is_lowered.view(np.uint8) << 5, bounds)
+
+
 @lru_cache(maxsize=1)
 def _worker_encoder(definition: str) -> Callable[[pa.Array], list[bytes]]:
-    """From texts to their packed ids. A tokenizer that drops white space is asked only once for each word."""
+    """From texts to their packed ids.
+
+    A tokenizer that drops white space is asked only once for each word. If it also ignores case and parts
+    words from the marks after them, far fewer words differ. A probe tells which of these hold.
+    """
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
@@ -61,12 +76,14 @@ def _worker_encoder(definition: str) -> Callable[[pa.Array], list[bytes]]:
     def whole(texts: pa.Array) -> list[bytes]:
         return [pack_ids(*encode([text])) for text in texts.to_pylist()]
 
-    def word_by_word(texts: pa.Array) -> list[bytes]:
-        tokens = split_words(texts)
+    def word_by_word(texts: pa.Array, is_bare: bool) -> list[bytes]:
+        tokens = split_words(_lower_plain_letters(texts) if is_bare else texts, before_marks=is_bare)
         return words.encode(tokens.to_arrow(), tokens.bounds).to_pylist()
 
-    words, probe = WordEncoder(encode), pa.array([_SPACING_PROBE])
-    return word_by_word if word_by_word(probe) == whole(probe) else whole
+    words = WordEncoder(encode)
+    probe = pa.array([*_PROBES, *(token.content for token in tokenizer.get_added_tokens_decoder().values())])
+    shortcuts = (partial(word_by_word, is_bare=is_bare) for is_bare in (True, False))
+    return next((shortcut for shortcut in shortcuts if shortcut(probe) == whole(probe)), whole)
 
 
 def cut_into_pieces(

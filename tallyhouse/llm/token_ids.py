@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Callable, Iterable, Sequence
-from itertools import batched, islice
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,30 +35,37 @@ def count_ids(packed: Column | str) -> Column:
 class WordEncoder:
     """Encodes texts word by word and remembers short words, since a corpus repeats few words very often.
 
-    It holds at most ``capacity`` words. When it is full it forgets those that came last, as frequent words
-    tend to come first.
+    It holds at most ``capacity`` words, in Arrow arrays of some 40 bytes a word. When it is full it forgets
+    those that came last, as frequent words tend to come first.
     """
 
     _LONGEST_WORD = 48
-    _WORDS_AT_ONCE = 2048
-
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]], capacity: int = 600_000):
-        self._encode_words, self._capacity, self._known = encode_words, capacity, {}
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        for missing in batched((index for index, ids in enumerate(found) if ids is None), self._WORDS_AT_ONCE):
-            if len(self._known) + len(missing) > self._capacity:
-                self._known = dict(islice(self._known.items(), self._capacity * 3 // 4))
-            for index, ids in zip(missing, self._encode_words([words[index].decode() for index in missing])):
-                found[index] = pack_ids(ids)
-                if len(words[index]) <= self._LONGEST_WORD:
-                    self._known[words[index]] = found[index]
-        return found
+    _WORDS_AT_ONCE = 1024
+
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]], capacity: int = 1_500_000):
+        self._encode_words, self._capacity = encode_words, capacity
+        self._known = self._learn(pa.array([], pa.binary()))
+
+    def _learn(self, words: pa.Array) -> pa.RecordBatch:
+        portions = batched(words.cast(pa.string()).to_numpy(zero_copy_only=False), self._WORDS_AT_ONCE)
+        packed = [pack_ids(ids) for portion in portions for ids in self._encode_words(list(portion))]
+        return pa.record_batch({"word": words, "ids": pa.array(packed, pa.large_binary())})
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of each of the ``distinct`` words."""
+        places = pc.index_in(self._known["word"], distinct)
+        known_ids, known_places = self._known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(distinct)), known_places)
+        new = self._learn(distinct.take(new_places))
+        if short := new.filter(pc.less_equal(pc.binary_length(new["word"]), self._LONGEST_WORD)):
+            is_full = len(self._known) + len(short) > self._capacity
+            kept = self._known[: self._capacity * 3 // 4] if is_full else self._known
+            self._known = pa.concat_batches([kept, short])[: self._capacity]
+        return pa.concat_arrays([known_ids, new["ids"]]).take(np.argsort(np.concatenate((known_places, new_places))))
 
     def encode(self, words: pa.Array, bounds: np.ndarray) -> pa.Array:
         """The packed ids of each text, given as its ``words`` in UTF-8."""
         numbered = words.dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        data, word_bounds = bytes_of(pa.array(self._look_up(distinct), pa.large_binary()).take(numbered.indices))
+        ids = self._look_up(numbered.dictionary).take(numbered.indices) if len(words) else words
+        data, word_bounds = bytes_of(ids)
         return binary_array(data, word_bounds[bounds])

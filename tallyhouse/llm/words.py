@@ -102,20 +102,23 @@ class Tokens:
         return hashes
 
 
-def _split(texts: pa.Array, role_of_byte: bytes) -> Tokens:
+def _split(texts: pa.Array, role_of_byte: bytes, before_marks: bool = False) -> Tokens:
     data, text_bounds = bytes_of(texts)
     roles = _translate(data, role_of_byte)
     joining, solid = roles == _JOINING, roles != _SPACE
     is_cut = np.ones(len(data) + 1, bool)
     is_cut[1:-1] = ~(joining[1:] & joining[:-1])
+    if before_marks:
+        traits = _translate(data, _TRAITS)
+        is_cut[1:-1] |= (traits[:-1] & (LOWER | UPPER) > 0) & (traits[1:] == 0)
     is_cut[text_bounds] = True
     starts, ends = np.flatnonzero(solid & is_cut[:-1]), np.flatnonzero(solid & is_cut[1:]) + 1
     return Tokens(data, text_bounds, starts, ends, np.searchsorted(starts, text_bounds))
 
 
-def split_words(texts: pa.Array) -> Tokens:
-    """Everything between ASCII white space."""
-    return _split(texts, _WORD_ROLES)
+def split_words(texts: pa.Array, before_marks: bool = False) -> Tokens:
+    """Everything between ASCII white space. ``before_marks`` also cuts where a mark follows one of A-Z or a-z."""
+    return _split(texts, _WORD_ROLES, before_marks)
 
 
 def split_tokens(texts: pa.Array) -> Tokens:

@@ -1,12 +1,17 @@
 """Packing keeps every id, holds all three limits, and follows the dot-product rule."""
 
 import zlib
+from functools import cache
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tallyhouse.llm import packing
 from tallyhouse.llm.jobs import PACKING_TOKENIZER, document_packing
 from tallyhouse.llm.packing import Limits, build_sequences, cut_into_pieces, pack_pieces, place_by_dot_product
 from tallyhouse.llm.sources import DOCUMENTS, tokenizer_file
@@ -15,12 +20,21 @@ from tests.llm.support import ODD_ROWS, corpus, prose
 from tests.support import assert_rows, frame
 
 
+@cache
 def encoder(name):
     tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
     tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+@settings(deadline=None, max_examples=150)
+@example(["J\u030c H\u1dc0\u0331 IT'S a<\u0338 B=\u0338"])
+@given(st.lists(st.text("aJTstre'.,!<1 \néÉΣİ\x1c\x85\u0308\u030c\u0338") | st.text(), min_size=1))
+def test_remembered_words_get_the_ids_of_the_whole_text(texts):
+    encode = packing._worker_encoder(tokenizer_file(PACKING_TOKENIZER).read_text(encoding="utf-8"))
+    assert list(map(unpack_ids, encode(pa.array(texts)))) == list(map(encoder(PACKING_TOKENIZER), texts))
+
+
 def test_placement_is_the_dot_product_rule():
     random, limits = np.random.default_rng(0), Limits(tokens=1000, segments=5, loss_tokens=401)
     lengths = random.integers(1, 600, size=120)
