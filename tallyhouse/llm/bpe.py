@@ -25,8 +25,8 @@ from tallyhouse.llm.token_ids import ID_BYTES, WordEncoder
 
 # The usual split of byte-level vocabularies: contractions, then runs of letters, digits, other signs or space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_LATIN_LEAD_BYTE = 0xC3
-_PIECES_REMEMBERED, _SHORT_PIECE = 50_000, 32
+# The characters whose UTF-8 begins with this byte are letters, but for the two signs with these second bytes.
+_LATIN_LEAD_BYTE, _TIMES_SIGN, _DIVISION_SIGN = 0xC3, 0x97, 0xB7
 
 
 def merge_piece(piece: bytes, ranks: Mapping[bytes, int], no_rank: int) -> list[int]:
@@ -73,6 +73,20 @@ def merge_piece(piece: bytes, ranks: Mapping[bytes, int], no_rank: int) -> list[
     return ids
 
 
+def _sure_cuts(data: np.ndarray) -> np.ndarray:
+    """Between which neighbouring bytes ``SPLIT_PATTERN`` is certain to end a piece, whatever surrounds them.
+
+    Most stretches between such cuts are single pieces that have been seen before, and never meet the pattern.
+    """
+    is_letter = (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))
+    is_letter[1:] |= (data[:-1] == _LATIN_LEAD_BYTE) & (data[1:] != _TIMES_SIGN) & (data[1:] != _DIVISION_SIGN)
+    is_visible, is_break = is_letter | (data > ord(" ")) & (data <= ord("~")), data == ord("\n")
+    ends_letters = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    cuts = ends_letters | is_visible[:-1] & (is_break[1:] | (data[1:] == ord(" ")))
+    cuts[1:] |= is_visible[:-2] & is_break[1:-1] & is_visible[2:]
+    return cuts
+
+
 class BytePairCodec:
     """Encodes and decodes by a rank file, whose lines hold a token in Base64 and its rank, which is its id."""
 
@@ -85,27 +99,17 @@ class BytePairCodec:
         self._tokens = pa.array([token_of.get(rank) for rank in range(no_rank + 1)], pa.binary())
         pieces_of = regex.compile(pattern).finditer
 
-        @lru_cache(_PIECES_REMEMBERED)
-        def merge_short(piece: bytes) -> list[int]:
-            return merge_piece(piece, ranks, no_rank)
-
         def encode_word(word: str) -> list[int]:
-            ids = []
-            for piece in (match[0].encode() for match in pieces_of(word)):
-                ids += merge_short(piece) if len(piece) <= _SHORT_PIECE else merge_piece(piece, ranks, no_rank)
-            return ids
+            return [id_ for match in pieces_of(word) for id_ in merge_piece(match[0].encode(), ranks, no_rank)]
 
-        self._words, self._cuts_at_space = WordEncoder(lambda words: map(encode_word, words)), pattern == SPLIT_PATTERN
+        self._words, self._has_sure_cuts = WordEncoder(lambda words: map(encode_word, words)), pattern == SPLIT_PATTERN
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
         data, text_bounds = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_space:
-            # No piece of this pattern runs from a visible ASCII or Latin-1 character on into a space.
-            is_visible = (data > ord(" ")) & (data <= ord("~"))
-            is_visible[1:] |= data[:-1] == _LATIN_LEAD_BYTE
-            is_cut[1:-1] = is_visible[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
+        if self._has_sure_cuts:
+            is_cut[1:-1] = _sure_cuts(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         return self._words.encode(binary_array(data, cuts), np.searchsorted(cuts, text_bounds))
@@ -156,3 +160,17 @@ def decode_ids(
     rank_file = Path(rank_path).read_bytes()
     decode = text_function(rows.sparkSession, lambda ids: _worker_codec(rank_file, SPLIT_PATTERN).decode(ids), "binary")
     return rows.withColumn(bytes_column, decode(F.coalesce(ids_column, F.lit(b""))))
+
+
+def round_trip(docs: DataFrame, rank_path: str | Path, text_column: str = "text") -> DataFrame:
+    """``encode_texts`` and then ``decode_ids``, in one Python worker per task instead of two."""
+    rank_file = Path(rank_path).read_bytes()
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        codec = _worker_codec(rank_file, SPLIT_PATTERN)
+        ids = codec.encode(texts)
+        return pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
+
+    convert = text_function(docs.sparkSession, there_and_back, "struct<ids:binary,decoded:binary>", BATCH_BYTES)
+    both = convert(whole_text(text_column))
+    return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})

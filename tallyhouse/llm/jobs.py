@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import pii, secret_scan
-from tallyhouse.llm.bpe import decode_ids, encode_texts
+from tallyhouse.llm.bpe import round_trip
 from tallyhouse.llm.embedding_dedup import CosineJoin
 from tallyhouse.llm.exact_dedup import exact_duplicates
 from tallyhouse.llm.jaccard_join import JaccardJoin
@@ -63,7 +63,7 @@ def document_packing(spark: SparkSession, source_dir: str, tokenizer_dir: str |
 def byte_pair_round_trip(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document, and report the number of its ids and the SHA-256 of both results."""
     ranks = tokenizer_file(BYTE_PAIR_RANKS, tokenizer_dir)
-    return decode_ids(encode_texts(DOCUMENTS.read(spark, source_dir), ranks), ranks).select(
+    return round_trip(DOCUMENTS.read(spark, source_dir), ranks).select(
         "doc_id",
         count_ids("ids").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

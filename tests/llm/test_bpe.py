@@ -43,8 +43,8 @@ def test_the_leftmost_of_equal_pairs_merges_first():
     assert merge_piece(b"aaaab", ranks, 4) == [3, 0, 2]
 
 
-@settings(deadline=None, max_examples=300)
-@given(st.lists(st.text("aest 'l\n\r\t1.!éÅà中🙂\x00\x1c\x85\xa0　") | st.text(st.characters(max_codepoint=0x52F))))
+@settings(deadline=None, max_examples=600)
+@given(st.lists(st.text("aest 'l\n\r\t1.![@ZéÅà×÷中🙂\x00\x1c\x85\xa0　") | st.text(st.characters(max_codepoint=0x52F))))
 def test_any_text_gets_the_same_ids_and_decodes_to_itself(codec, expected_ids, texts):
     encoded = codec.encode(pa.array(texts, pa.string()))
     assert [unpack_ids(ids) for ids in encoded.to_pylist()] == [expected_ids(text) for text in texts]
