@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.scratch import stage
 
+# Under one hash a star of any size contracts in two passes, where a new hash in each would only halve it.
+_PASSES_PER_HASH = 3
+
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ordered = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
@@ -23,7 +26,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """The ``leader`` into which each ``node`` merges. It depends on the edges alone, so it is safe to recompute."""
     best = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("id")) for end in "ab"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), best.alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
+    return offers.groupBy("node").agg(F.min_by("offer.id", "offer.rank").alias("leader"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -38,7 +41,7 @@ def _label_nodes(edges: DataFrame) -> DataFrame:
     passes = []
     remaining = stage(_distinct_edges(edges))
     while not remaining.isEmpty():
-        leaders = _choose_leaders(remaining, seed=len(passes))
+        leaders = _choose_leaders(remaining, seed=len(passes) // _PASSES_PER_HASH)
         passes.append(leaders)
         remaining = stage(_distinct_edges(_follow(_follow(remaining, "a", leaders), "b", leaders)))
     labels = remaining.toDF("node", "leader")
