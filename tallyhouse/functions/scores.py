@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BAND_DIGITS = 18
@@ -26,32 +26,36 @@ def finite(score: Column) -> Column:
 
 
 def printed_score(score: str) -> Column:
-    """The digits and the exponent of the shortest decimal that reads back as the score; null unless it is finite.
+    """The ``digits`` and ``exponent`` of the shortest decimal that reads back as the score; null unless it is finite.
 
     Java 17 prints needless digits in scientific notation, such as 1.10000005E10, so shorter forms are tried first.
     """
     text = f"cast(`{score}` AS string)"
     forms = (f"format_string('%.{places}E', cast(`{score}` AS double))" for places in (5, 6, 7))
     shorter = " ".join(f"WHEN cast({form} AS float) = `{score}` THEN {form}" for form in forms)
-    parts = f"if(contains({text}, 'E'), split(CASE {shorter} ELSE {text} END, 'E'), array({text}, '0'))"
-    return F.when(finite(F.col(score)).isNotNull(), F.expr(parts))
+    parts = f"split(CASE {shorter} ELSE {text} END, 'E')"
+    return F.expr(
+        f"CASE WHEN contains({text}, 'E') THEN struct({parts}[0] AS digits, cast({parts}[1] AS int) AS exponent) "
+        f"WHEN abs(`{score}`) < double('inf') THEN struct({text} AS digits, 0 AS exponent) END"
+    )
 
 
 def score_totals(printed: str) -> Column:
     """An aggregate of a column of ``printed_score``, for ``with_rounded_mean``."""
-    exponent = f"cast({printed}[1] AS int)"
+    exponent = f"{printed}.exponent"
     own_unit = f"least(greatest(floor(({exponent} - 9) / {_BAND_DIGITS}) * {_BAND_DIGITS}, -54), 18)"
-    units = f"cast(concat({printed}[0], 'E', {exponent} - {own_unit}) AS decimal(28,0))"
+    units = f"cast(concat({printed}.digits, 'E', {exponent} - {own_unit}) AS decimal(28,0))"
     bands = (F.expr(f"sum(if({own_unit} = {unit}, {units}, NULL))").alias(band) for band, unit in _UNITS.items())
     return F.struct(*bands, F.count(printed).alias("scores"))
 
 
 def _floor_of_total(totals: str, factor: int) -> str:
     """The greatest whole number up to ``factor`` times the total; null if that takes more than 38 digits."""
-    step, carry = f"{10**_BAND_DIGITS}BD", "0"
+    step, carry, any_so_far = f"{10**_BAND_DIGITS}BD", "0", "false"
     for band in ("tiny", "small", "usual"):
         units = f"zeroifnull({totals}.{band} * {factor}) + {carry}"
-        carry = f"cast(floor({units}, -{_BAND_DIGITS}) / {step} AS {_WHOLE})"
+        any_so_far = f"{totals}.{band} IS NOT NULL OR {any_so_far}"
+        carry = f"if({any_so_far}, cast(floor({units}, -{_BAND_DIGITS}) / {step} AS {_WHOLE}), 0)"
     whole = f"try_add(try_multiply(zeroifnull({totals}.huge), {step}), zeroifnull({totals}.large))"
     return f"try_add(try_multiply({whole}, {factor}), {carry})"
 

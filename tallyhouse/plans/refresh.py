@@ -110,7 +110,7 @@ def refresh_core_tables(warehouse: Warehouse, rows: Mapping[raw.Source, DataFram
     in_step = (CREDITS, ACTORS, USER_DEVICES, HOSTS, PLAYER_STATES)
     feed_counts = {len(warehouse.table(spec).feeds() - {delivery}) for spec in in_step}
     if len(feed_counts) > 1 or 0 in feed_counts:
-        raise MissingSnapshot("The core tables are not in step; finish the last refresh, or rebuild them.")
+        raise MissingSnapshot("The tables are not in step; finish the last refresh, or rebuild under a new run id.")
     visits, mark = distinct_visits(rows[raw.WEB_EVENTS]), Delivery(delivery)
     run_together(
         warehouse.spark,
