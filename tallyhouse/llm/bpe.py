@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import binary_array, bytes_of
-from tallyhouse.llm.tasks import BATCH_BYTES, text_function, whole_text
-from tallyhouse.llm.token_ids import ID_BYTES, WordEncoder
+from tallyhouse.llm.tasks import text_function, whole_text
+from tallyhouse.llm.token_ids import ID_BYTES, TEXT_PER_CALL, WordEncoder
 
 # The usual split of byte-level vocabularies: contractions, then runs of letters, digits, other signs or space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -143,7 +143,7 @@ def encode_texts(
     """
     rank_file = Path(rank_path).read_bytes()
     encode = text_function(
-        docs.sparkSession, lambda texts: _worker_codec(rank_file, pattern).encode(texts), "binary", BATCH_BYTES
+        docs.sparkSession, lambda texts: _worker_codec(rank_file, pattern).encode(texts), "binary", TEXT_PER_CALL
     )
     # The mark keeps Spark from encoding once more for each Python function that reads the ids.
     return docs.withColumn(ids_column, encode.asNondeterministic()(whole_text(text_column)))
@@ -171,6 +171,6 @@ def round_trip(docs: DataFrame, rank_path: str | Path, text_column: str = "text"
         ids = codec.encode(texts)
         return pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
 
-    convert = text_function(docs.sparkSession, there_and_back, "struct<ids:binary,decoded:binary>", BATCH_BYTES)
+    convert = text_function(docs.sparkSession, there_and_back, "struct<ids:binary,decoded:binary>", TEXT_PER_CALL)
     both = convert(whole_text(text_column))
     return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})

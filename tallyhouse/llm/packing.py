@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import binary_array, bytes_of
-from tallyhouse.llm.tasks import BATCH_BYTES, Columns, key_bounds, map_groups, map_texts, schema_with, whole_text
-from tallyhouse.llm.token_ids import ID_BYTES, WordEncoder, pack_ids
+from tallyhouse.llm.tasks import Columns, key_bounds, map_groups, map_texts, schema_with, whole_text
+from tallyhouse.llm.token_ids import ID_BYTES, TEXT_PER_CALL, WordEncoder, pack_ids
 from tallyhouse.llm.words import split_words
 from tallyhouse.scratch import stage
 
@@ -123,7 +123,7 @@ def cut_into_pieces(
     prompt = whole_text(prompt_column) if prompt_column else F.lit("")
     rows = examples.select(F.col(id_column).alias("id"), prompt.alias("prompt"), whole_text(text_column).alias("text"))
     added = "start bigint, length bigint, loss_tokens bigint, doc_tokens bigint, ids binary"
-    return map_texts(rows, cut, schema_with(rows, ["id"], added), BATCH_BYTES).withColumnRenamed("id", id_column)
+    return map_texts(rows, cut, schema_with(rows, ["id"], added), TEXT_PER_CALL).withColumnRenamed("id", id_column)
 
 
 def place_by_dot_product(lengths: np.ndarray, losses: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarray]:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import binary_array, bytes_of
 
 ID_BYTES = 4
+# Every call of a ``WordEncoder`` passes over all remembered words, so it should get about this much text.
+TEXT_PER_CALL = 2 << 20
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
@@ -46,10 +48,10 @@ class WordEncoder:
         self._encode_words, self._capacity = encode_words, capacity
         self._known = self._learn(pa.array([], pa.binary()))
 
-    def _learn(self, words: pa.Array) -> pa.RecordBatch:
+    def _learn(self, words: pa.Array) -> pa.Table:
         portions = batched(words.cast(pa.string()).to_numpy(zero_copy_only=False), self._WORDS_AT_ONCE)
         packed = [pack_ids(ids) for portion in portions for ids in self._encode_words(list(portion))]
-        return pa.record_batch({"word": words, "ids": pa.array(packed, pa.large_binary())})
+        return pa.table({"word": words, "ids": pa.array(packed, pa.large_binary())})
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         """The packed ids of each of the ``distinct`` words."""
@@ -60,11 +62,15 @@ class WordEncoder:
         if short := new.filter(pc.less_equal(pc.binary_length(new["word"]), self._LONGEST_WORD)):
             is_full = len(self._known) + len(short) > self._capacity
             kept = self._known[: self._capacity * 3 // 4] if is_full else self._known
-            self._known = pa.concat_batches([kept, short])[: self._capacity]
-        return pa.concat_arrays([known_ids, new["ids"]]).take(np.argsort(np.concatenate((known_places, new_places))))
+            self._known = pa.concat_tables([kept, short])[: self._capacity]
+        ids = pa.concat_arrays([*known_ids.chunks, *new["ids"].chunks])
+        return ids.take(np.argsort(np.concatenate((known_places, new_places))))
 
     def encode(self, words: pa.Array, bounds: np.ndarray) -> pa.Array:
         """The packed ids of each text, given as its ``words`` in UTF-8."""
+        # The allocators would otherwise keep what earlier batches needed, beside the remembered words.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         numbered = words.dictionary_encode()
         ids = self._look_up(numbered.dictionary).take(numbered.indices) if len(words) else words
         data, word_bounds = bytes_of(ids)
