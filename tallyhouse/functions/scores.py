@@ -3,8 +3,9 @@
 A mean that falls on half a hundredth decides a tier, and a floating-point sum would land on either
 side of it depending on the order of rows. Scores are therefore added up as the decimals they print as.
 
-No decimal type spans all single-precision numbers, so they are summed in five *bands* of 18 orders of
-magnitude, from 1e-45 to 1e45. A band counts in units that are 1e18 times those of the band below.
+No decimal type spans all single-precision numbers, and wide decimals are slow. So, as on paper, the digits
+are added up by *place*, nine to a place, and carried only at the end. Place 0 counts thousandths, and each
+other place units that are 1e9 times those of the place below. A long holds the sum of billions of scores.
 """
 
 from __future__ import annotations
@@ -14,10 +15,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BAND_DIGITS = 18
-# The exponent of each band's unit. A band takes the scores from 1e9 to 1e27 units, so nine digits stay whole.
-_UNITS = {"tiny": -54, "small": -36, "usual": -18, "large": 0, "huge": 18}
-_WHOLE = "decimal(38,0)"
+_PLACE_DIGITS = 9
+_BASE = 10**_PLACE_DIGITS
+# The units of these places, 1e-57 to 1e33, cover every digit of every single-precision number.
+_PLACES = range(-6, 5)
+# ``div`` rounds towards zero. Adding this many units of the next place beforehand makes it round down.
+_BORROWED = 4 * _BASE
 
 
 def finite(score: Column) -> Column:
@@ -25,55 +28,92 @@ def finite(score: Column) -> Column:
     return F.when(F.abs(score) < float("inf"), score)
 
 
-def printed_score(score: str) -> Column:
-    """The ``digits`` and ``exponent`` of the shortest decimal that reads back as the score; null unless it is finite.
+def _placed(score: str, digits: str, exponent: str) -> str:
+    whole, fraction = (f"substring_index({digits}, '.', {end})" for end in (1, -1))
+    shift = f"pmod({exponent} + 3, {_PLACE_DIGITS})"
+    low = f"bigint(rpad(substr({fraction}, {shift} + 1), {_PLACE_DIGITS}, '0'))"
+    return (
+        f"struct(floor(({exponent} + 3) / {_PLACE_DIGITS}) AS place, "
+        f"bigint(concat({whole}, rpad({fraction}, {shift}, '0'))) AS high, if(`{score}` < 0, -1, 1) * {low} AS low)"
+    )
+
 
-    Java 17 prints needless digits in scientific notation, such as 1.10000005E10, so shorter forms are tried first.
+def with_printed_score(rows: DataFrame, score: str, printed: str) -> DataFrame:
+    """Add, as ``printed``, the shortest decimal that reads back as the score; null unless that is finite.
+
+    It has the ``high`` digits of one ``place`` and the ``low`` ones of the place below. Java 17 prints needless
+    digits in scientific notation, such as 1.10000005E10, so shorter forms are tried first.
     """
-    text = f"cast(`{score}` AS string)"
-    forms = (f"format_string('%.{places}E', cast(`{score}` AS double))" for places in (5, 6, 7))
-    shorter = " ".join(f"WHEN cast({form} AS float) = `{score}` THEN {form}" for form in forms)
-    parts = f"split(CASE {shorter} ELSE {text} END, 'E')"
-    return F.expr(
-        f"CASE WHEN contains({text}, 'E') THEN struct({parts}[0] AS digits, cast({parts}[1] AS int) AS exponent) "
-        f"WHEN abs(`{score}`) < double('inf') THEN struct({text} AS digits, 0 AS exponent) END"
+    text = f"string(`{score}`)"
+    forms = (f"format_string('%.{places}E', double(`{score}`))" for places in (5, 6, 7))
+    shorter = " ".join(f"WHEN float({form}) = `{score}` THEN {form}" for form in forms)
+    shortest = (
+        f"CASE WHEN contains({text}, 'E') THEN CASE {shorter} ELSE {text} END "
+        f"WHEN abs(`{score}`) < double('inf') THEN concat({text}, 'E0') END"
+    )
+    placed = _placed(score, "substring_index(_text, 'E', 1)", "int(substring_index(_text, 'E', -1))")
+    return (
+        rows.withColumn("_text", F.expr(shortest))
+        .withColumn(printed, F.expr(f"if(_text IS NULL, NULL, {placed})"))
+        .drop("_text")
     )
 
 
+def _field(place: int) -> str:
+    return f"sum{_PLACES.index(place)}"
+
+
 def score_totals(printed: str) -> Column:
-    """An aggregate of a column of ``printed_score``, for ``with_rounded_mean``."""
-    exponent = f"{printed}.exponent"
-    own_unit = f"least(greatest(floor(({exponent} - 9) / {_BAND_DIGITS}) * {_BAND_DIGITS}, -54), 18)"
-    units = f"cast(concat({printed}.digits, 'E', {exponent} - {own_unit}) AS decimal(28,0))"
-    bands = (F.expr(f"sum(if({own_unit} = {unit}, {units}, NULL))").alias(band) for band, unit in _UNITS.items())
-    return F.struct(*bands, F.count(printed).alias("scores"))
+    """An aggregate of the column that ``with_printed_score`` adds, for ``with_rounded_mean``."""
+    sums = (
+        f"sum(CASE {printed}.place WHEN {place} THEN {printed}.high WHEN {place + 1} THEN {printed}.low ELSE 0 END)"
+        f" AS {_field(place)}"
+        for place in _PLACES
+    )
+    return F.expr(f"struct({', '.join(sums)}, count({printed}) AS scores)")
+
+
+def _carried(totals: str, sign: str) -> str:
+    """The thousandths, rounded down, that the places below 0 come to when they are taken with this ``sign``."""
+    carry = "0"
+    for place in range(_PLACES.start, 0):
+        carry = f"({carry} {sign} {totals}.{_field(place)} + {_BORROWED * _BASE}) div {_BASE} - {_BORROWED}"
+    return carry
 
 
-def _floor_of_total(totals: str, factor: int) -> str:
-    """The greatest whole number up to ``factor`` times the total; null if that takes more than 38 digits."""
-    step, carry, any_so_far = f"{10**_BAND_DIGITS}BD", "0", "false"
-    for band in ("tiny", "small", "usual"):
-        units = f"zeroifnull({totals}.{band} * {factor}) + {carry}"
-        any_so_far = f"{totals}.{band} IS NOT NULL OR {any_so_far}"
-        carry = f"if({any_so_far}, cast(floor({units}, -{_BAND_DIGITS}) / {step} AS {_WHOLE}), 0)"
-    whole = f"try_add(try_multiply(zeroifnull({totals}.huge), {step}), zeroifnull({totals}.large))"
-    return f"try_add(try_multiply({whole}, {factor}), {carry})"
+def _thousandths(totals: str, kind: str) -> str:
+    """The places from 0 up as one number of the type ``kind``; null if it does not fit."""
+    total = f"cast({totals}.{_field(_PLACES[-1])} AS {kind})"
+    for place in reversed(range(_PLACES[-1])):
+        total = f"try_add(try_multiply({total}, {_BASE}), {totals}.{_field(place)})"
+    return total
 
 
 def with_rounded_mean(rows: DataFrame, totals: str, mean: str) -> DataFrame:
     """Replace the column of ``score_totals`` by their ``mean``, rounded half away from zero to two places.
 
-    It is null if there was no finite score. Beyond 1e30 a double has no such places, and is merely divided.
+    It is null if there was no finite score. A total that overflows a long is rounded alike as a decimal.
+    Beyond 1e30 a double has no such places, and is merely divided.
     """
-    divisor = f"(2 * nullif({totals}.scores, 0))"
-    halves = f"(greatest(_floor, _negated_floor) + {totals}.scores)"
-    size = f"cast(try_divide({halves} - {halves} % {divisor}, {divisor}) / 100 AS double)"
-    vast = f"cast({totals}.huge + zeroifnull({totals}.large) / {10**_BAND_DIGITS}BD AS double) * 2e{_BAND_DIGITS}"
-    floors = {"_floor": F.expr(_floor_of_total(totals, 200)), "_negated_floor": F.expr(_floor_of_total(totals, -200))}
+    divisor = f"(10 * nullif({totals}.scores, 0))"
+
+    def rounded(total: str, divide: str) -> str:
+        size = f"greatest(try_add({total}, _carry), try_subtract(_negated_carry, {total}))"
+        hundredths = divide.format(f"try_add({size}, 5 * {totals}.scores)", divisor)
+        return f"signum({total}) * double({hundredths} * 0.01BD) + 0"
+
+    in_longs = rounded("_thousandths", "({0} div {1})")
+    in_decimals = rounded(_thousandths(totals, "decimal(38,0)"), "try_divide({0} - {0} % {1}, {1})")
+    vast = f"{_thousandths(totals, 'double')} / (100 * {divisor})"
+    steps = {
+        "_carry": _carried(totals, "+"),
+        "_negated_carry": _carried(totals, "-"),
+        "_thousandths": _thousandths(totals, "bigint"),
+    }
     return (
-        rows.withColumns(floors)
-        .withColumn(mean, F.expr(f"coalesce(if(_floor < 0, -1, 1) * {size} + 0, {vast} / {divisor})"))
-        .drop(totals, "_floor", "_negated_floor")
+        rows.withColumns({name: F.expr(step) for name, step in steps.items()})
+        .withColumn(mean, F.expr(f"coalesce({in_longs}, {in_decimals}, {vast})"))
+        .drop(totals, *steps)
     )
 
 

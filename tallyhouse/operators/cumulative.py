@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import any_null
 from tallyhouse.functions.periods import Period, period_range
-from tallyhouse.functions.scores import Tiers, classify_tier, printed_score, score_totals, with_rounded_mean
+from tallyhouse.functions.scores import Tiers, classify_tier, score_totals, with_printed_score, with_rounded_mean
 from tallyhouse.operators.spine import carry_forward, latest_period, with_span_end
 from tallyhouse.operators.tiles import TILE, TILE_FIRST, TILE_LAST, Tiling, tile_columns
 
@@ -72,8 +72,7 @@ def period_rollup(facts: DataFrame, spec: CumulativeSpec) -> DataFrame:
     """
     grain = [*spec.keys, spec.period]
     totals = (
-        facts.where(~any_null(grain))
-        .withColumn("_printed", printed_score(spec.score))
+        with_printed_score(facts.where(~any_null(grain)), spec.score, "_printed")
         .groupBy(*grain)
         .agg(
             *(F.max(name).alias(name) for name in spec.attributes),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import any_null
-from tallyhouse.functions.scores import classify_tier, printed_score, score_totals, with_rounded_mean
+from tallyhouse.functions.scores import classify_tier, score_totals, with_printed_score, with_rounded_mean
 from tallyhouse.plans.films.actors import QUALITY_CLASSES
 from tallyhouse.scratch import release, stage
 from tallyhouse.sources.raw import ACTOR_FILMS
@@ -32,8 +32,7 @@ ACTOR_CLASSES = TableSpec(
 def _running_totals(credits: DataFrame) -> DataFrame:
     """The totals of each actor's years, and under a null ``scope`` those of the whole career."""
     return (
-        credits.where(~any_null(["actorid", "year"]))
-        .withColumn("rating", printed_score("rating"))
+        with_printed_score(credits.where(~any_null(["actorid", "year"])), "rating", "rating")
         .withColumn("scope", F.explode(F.array("year", F.lit(None))))
         .groupBy("actorid", "scope")
         .agg(

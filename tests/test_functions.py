@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.bitmasks import age_mask, bit_string, count_bits, datelist_to_int, day_weight
 from tallyhouse.functions.names import fold_name
-from tallyhouse.functions.scores import classify_tier, printed_score, score_totals, with_rounded_mean
+from tallyhouse.functions.scores import classify_tier, score_totals, with_printed_score, with_rounded_mean
 from tallyhouse.functions.timestamps import floor_to_minutes, time_problem
 from tallyhouse.plans.films.actors import QUALITY_CLASSES
 from tallyhouse.plans.web.events import parse_hits
@@ -19,7 +19,7 @@ from tests.support import frame, rows_in_order, rows_of
 
 
 def means_of(scores):
-    printed = scores.withColumn("score", printed_score("score"))
+    printed = with_printed_score(scores, "score", "score")
     return with_rounded_mean(printed.groupBy("id").agg(score_totals("score").alias("totals")), "totals", "mean")
 
 
@@ -49,6 +49,11 @@ def test_means_are_rounded_as_decimals_before_they_are_classified(spark):
         ([1.1e10, -1.0e10, -1.0e9, 36.0], 9.0, "star"),
         ([3.4e38, 24.015, -3.4e38], 8.01, "star"),
         ([16.01, -1.0e-40], 8.0, "good"),
+        ([-16.01, 1.0e-40], -8.0, "bad"),
+        ([0.0049999994, 6.0e-10, 0.01], 0.01, "bad"),
+        ([-1.0e-40, 0.0], 0.0, "bad"),
+        ([9999999.0, -0.01], 4999999.5, "star"),
+        ([1.2345678e20], 1.2345678e20, "star"),
         ([NAN, None], None, None),
     ]
     scores = frame(spark, "id int, score float", [(id_, score) for id_, case in enumerate(cases) for score in case[0]])
