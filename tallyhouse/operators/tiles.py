@@ -4,6 +4,9 @@ A backfill turns a span of periods into one row per period, and is stored by per
 result would move many times the input. Leaving it grouped by entity would make every task write a
 sliver of every period, and leave all periods of a heavy entity to one task. So the spans are
 shuffled instead, by *tile*: a block of successive periods for one bucket of the entities.
+
+Where a snapshot holds all of an entity's facts, one entity can outweigh its whole bucket. Such a *heavy*
+entity gets narrower tiles of its own.
 """
 
 from __future__ import annotations
@@ -25,46 +28,70 @@ TILE_FIRST, TILE_LAST = "_tile_first", "_tile_last"
 _MAX_BLOCK_PERIODS = 8
 # A bucket becomes one file per period. Buckets shrink towards the lower bound only to occupy idle cores.
 _MIN_BUCKET_ENTITIES, _MAX_BUCKET_ENTITIES = 25_000, 2_000_000
+# A heavy entity has this many rows and one in this many of all, so there are never more than 64 of them.
+_MIN_HEAVY_ROWS, _HEAVY_ONE_IN = 50_000, 64
+_HEAVY_BLOCK_PERIODS = 2
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """``blocks`` of ``width`` periods, counted back from ``last``, by ``buckets`` of the entities in ``keys``."""
+    """``blocks`` of ``width`` periods, counted back from ``last``, by ``buckets`` of the entities in ``keys``.
+
+    ``heavy`` lists the hashes of the entities that are in no bucket, since they have tiles of their own.
+    """
 
     keys: tuple[str, ...]
     last: Column
     width: int
     blocks: int
     buckets: int
+    heavy: tuple[int, ...] = ()
 
     def cut(self, spans: DataFrame, first: Column, last: Column) -> DataFrame:
         """Send each span to the task of every tile that it overlaps. The latest, fullest tiles start first."""
-        newest, oldest = (F.floor(periods_between(end, self.last) / self.width).cast("int") for end in (last, first))
-        block_end = self.last - F.col("_block") * self.width
+        block, shared_tiles = F.col("_block"), self.blocks * self.buckets
+        own_tiles = len(self.heavy) * ceil(self.blocks * self.width / _HEAVY_BLOCK_PERIODS)
+        width, tile = self.width, block * self.buckets + F.pmod(F.hash(*self.keys), F.lit(self.buckets))
+        if self.heavy:
+            rank = F.array_position(F.lit(list(self.heavy)), F.xxhash64(*self.keys)).cast("int")
+            width = F.when(rank > 0, _HEAVY_BLOCK_PERIODS).otherwise(width)
+            tile = F.when(rank > 0, shared_tiles + block * len(self.heavy) + rank - 1).otherwise(tile)
+        newest, oldest = (F.floor(periods_between(end, self.last) / width).cast("int") for end in (last, first))
+        block_end = self.last - block * width
         placement = {
-            TILE: F.col("_block") * self.buckets + F.pmod(F.hash(*self.keys), F.lit(self.buckets)),
-            TILE_FIRST: F.greatest(first, block_end - (self.width - 1)),
+            TILE: tile,
+            TILE_FIRST: F.greatest(first, block_end - (width - 1)),
             TILE_LAST: F.least(last, block_end),
         }
         return (
             spans.withColumn("_block", F.explode(F.when(first <= last, F.sequence(newest, oldest))))
             .withColumns(placement)
             .drop("_block")
-            .repartitionById(self.blocks * self.buckets, TILE)
+            .repartitionById(shared_tiles + own_tiles, TILE)
         )
 
 
-def plan_tiles(rows: DataFrame, keys: Sequence[str], first: Column, last: Column) -> Tiling:
-    """Size the tiles for the entities of ``rows``, from the least ``first`` to the greatest ``last``, in one scan."""
+def plan_tiles(rows: DataFrame, keys: Sequence[str], first: Column, last: Column, cumulative: bool = False) -> Tiling:
+    """Size the tiles for the entities of ``rows``, from the least ``first`` to the greatest ``last``, in one scan.
+
+    For ``cumulative`` snapshots, which hold all of an entity's rows, that scan also finds the heavy entities.
+    """
+    frequent = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(_HEAVY_ONE_IN)) if cumulative else F.array()
     measured = rows.agg(
-        F.approx_count_distinct(F.xxhash64(*keys)), periods_between(F.min(first), F.max(last)) + 1, F.max(last)
+        F.count("*"),
+        frequent,
+        F.approx_count_distinct(F.xxhash64(*keys)),
+        periods_between(F.min(first), F.max(last)) + 1,
+        F.max(last),
     )
-    entities, periods, end = measured.first()
+    size, busiest, entities, periods, end = measured.first()
+    heavy = tuple(entity for entity, count in busiest if count >= max(_MIN_HEAVY_ROWS, size / _HEAVY_ONE_IN))
     periods, cores = max(periods or 0, 1), rows.sparkSession.sparkContext.defaultParallelism
     to_occupy_cores = min(ceil(2 * cores / ceil(periods / _MAX_BLOCK_PERIODS)), entities // _MIN_BUCKET_ENTITIES)
     buckets = max(ceil(entities / _MAX_BUCKET_ENTITIES), to_occupy_cores, 1)
     width = min(ceil(periods * buckets / cores), _MAX_BLOCK_PERIODS)
-    return Tiling(tuple(keys), F.lit(end).cast(measured.schema[-1].dataType), width, ceil(periods / width), buckets)
+    end = F.lit(end).cast(measured.schema[-1].dataType)
+    return Tiling(tuple(keys), end, width, ceil(periods / width), buckets, heavy)
 
 
 def tile_columns(rows: DataFrame) -> list[str]:

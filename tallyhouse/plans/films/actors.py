@@ -68,8 +68,8 @@ def tiled_actor_snapshots(
     credits: DataFrame, through: int | None = None, spec: CumulativeSpec = FILMOGRAPHY
 ) -> DataFrame:
     """``actor_snapshots``, or those up to ``through``, laid out for storing, each row with its tile."""
-    tiling = plan_tiles(credits, spec.keys, F.col("year"), F.col("year") + 1 if through is None else F.lit(through))
-    return tiled_cumulate_backfill(credits, spec, tiling)
+    last = F.col("year") + 1 if through is None else F.lit(through)
+    return tiled_cumulate_backfill(credits, spec, plan_tiles(credits, spec.keys, F.col("year"), last, cumulative=True))
 
 
 def seed_actors(warehouse: Warehouse, credits: DataFrame, year: int) -> None:

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import tiles
 from tallyhouse.operators.spine import carry_forward
 from tallyhouse.operators.tiles import TILE, Tiling, plan_tiles
+from tallyhouse.plans.films.actors import actors_cumulative_backfill
+from tallyhouse.plans.films.sql import ACTORS_CUMULATIVE_BACKFILL
+from tallyhouse.sources.raw import ACTOR_FILMS
 from tallyhouse.sources.specs import ConstraintViolation, TableSpec
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, query
 
 VISITS = [("a", 0), ("a", 1), ("a", 9), ("b", 4), ("b", 15), ("", 11), (None, 3), ("late", 12)]
 LAST = 11
@@ -54,6 +57,23 @@ def test_the_periods_of_one_entity_are_shared_among_tasks(spark):
     assert per_task.agg(F.max("count"), F.sum("count")).first() == (8, 200)
 
 
+def test_a_heavy_entity_has_narrow_tiles_to_itself(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "_MIN_HEAVY_ROWS", 10)
+    facts, first, last = spark.range(900).select(F.least("id", F.lit(600)).alias("id")), F.lit(1), F.lit(21)
+    pieces = plan_tiles(facts, ["id"], first, last, cumulative=True).cut(facts.distinct(), first, last)
+    years = F.sum(F.col(tiles.TILE_LAST) - F.col(tiles.TILE_FIRST) + 1)
+    per_task = pieces.groupBy(F.spark_partition_id()).agg(F.max("id").alias("greatest"), years.alias("years"))
+    assert_rows(per_task.where("greatest = 600").select("years"), [(1,)] + [(2,)] * 10)
+
+
+def test_heavy_actors_get_the_same_snapshots(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(tiles, "_MIN_HEAVY_ROWS", 1)
+    monkeypatch.setattr(tiles, "_HEAVY_ONE_IN", 12)
+    credits = ACTOR_FILMS.read(spark, odd_dir)
+    assert plan_tiles(credits, ["actorid"], F.col("year"), F.col("year"), cumulative=True).heavy
+    assert_rows(actors_cumulative_backfill(spark, odd_dir), query(odd_dir, ACTORS_CUMULATIVE_BACKFILL))
+
+
 def test_a_repeated_key_is_refused_in_tiles_too(spark, warehouse):
     with pytest.raises(ConstraintViolation, match="repeated key"):
         warehouse.table(STAYS).replace(stays(spark, entities=3, years=10, copies=2))
