@@ -66,11 +66,15 @@ def events_within(events: DataFrame, first_day: date | None = None, last_day: da
     return events
 
 
+def accepted_hits(events: DataFrame) -> DataFrame:
+    """The rows for ``page_hits``, brought together by day so that each day gets few files."""
+    return parse_hits(events).hint("rebalance", "event_date")
+
+
 def _sort_out(events: DataFrame) -> list[tuple[TableSpec, DataFrame]]:
     """The rows for ``page_hits``, and those for the quarantine, whose time is unusable."""
-    accepted = parse_hits(events).hint("rebalance", "event_date")
     rejected = events.withColumn("reason", time_problem(F.col("event_time"))).where(F.isnotnull("reason"))
-    return [(PAGE_HITS, accepted), (PAGE_HITS_QUARANTINE, rejected.hint("rebalance"))]
+    return [(PAGE_HITS, accepted_hits(events)), (PAGE_HITS_QUARANTINE, rejected.hint("rebalance"))]
 
 
 def ingest_events(warehouse: Warehouse, events: DataFrame, delivery: Delivery) -> None:

@@ -69,6 +69,19 @@ USER_DAILY_ACTIVITY = f"WITH {HITS} SELECT user_id, browser_type, day AS activit
 
 USER_DEVICES_BACKFILL = _user_snapshots("true")
 
+IDLE_USER_ERASURE = f"""
+WITH {HITS},
+idle AS (SELECT user_id AS idle_id FROM user_days, span GROUP BY user_id, last_day HAVING last_day - max(day) > 32),
+stored_rows AS (
+    SELECT 'accepted_events' AS table_name, day, user_id FROM hits
+    UNION ALL SELECT 'user_devices_cumulated', today_date, user_id FROM ({USER_DEVICES_BACKFILL})
+)
+SELECT table_name, day, count(idle_id) AS rows_erased,
+       count(*) FILTER (idle_id IS NULL OR table_name = 'accepted_events') AS rows_left,
+       count(DISTINCT user_id) FILTER (idle_id IS NULL) AS users_left
+FROM stored_rows LEFT JOIN idle ON user_id = idle_id
+GROUP BY table_name, day"""
+
 USER_DEVICES_DAILY_LOAD = _user_snapshots("today_date = '2023-01-10'")
 
 USER_DEVICES_CATCH_UP = _user_snapshots("today_date BETWEEN last_day - 6 AND last_day")

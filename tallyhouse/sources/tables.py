@@ -6,7 +6,8 @@ that make up the table, so a job that stops half-way leaves the previous version
     <table>/data/load=<version>-<random>/<partition column>=<value>/part-*.parquet
     <table>/versions/<version>.json
 
-Nothing is overwritten or deleted. A table has one writer at a time and any number of readers.
+Nothing is overwritten, and only ``purge_own_loads`` deletes. A table has one writer at a time and any
+number of readers.
 """
 
 from __future__ import annotations
@@ -69,6 +70,7 @@ class Table:
         self.path = path
         self.spec = spec
         self._seen_version = 0
+        self._own_loads: set[str] = set()
 
     def version(self) -> int:
         """The number of writes published so far; 0 if the table does not exist."""
@@ -187,6 +189,26 @@ class Table:
         used = {folder.partition("/")[0] for loads in self._current().loads.values() for folder, _ in loads}
         return [self._data(load) for load in files.list_names(self.spark, self._data()) if load not in used]
 
+    def purge_own_loads(self) -> list[str]:
+        """Remove what this object wrote and the table no longer uses. Readers of older versions lose their files.
+
+        Returns the unused loads, and unused partitions of loads, of other writers, which are left as they are.
+        """
+        used = {folder for loads in self._current().loads.values() for folder, _ in loads}
+        foreign = []
+        for load in files.list_names(self.spark, self._data()):
+            if load in used:
+                continue
+            partitions = {f"{load}/{name}" for name in files.list_names(self.spark, self._data(load))}
+            for folder in map(self._data, sorted(partitions - used) if partitions & used else [load]):
+                if load in self._own_loads:
+                    file_system, path = files.resolve(self.spark, folder)
+                    if not file_system.delete(path, True):
+                        raise OSError(f"{folder} could not be removed.")
+                else:
+                    foreign.append(folder)
+        return foreign
+
     def _data(self, *parts: str) -> str:
         return posixpath.join(self.path, "data", *parts)
 
@@ -233,6 +255,7 @@ class Table:
         writer = self.spec.lay_out(self.spec.enforce(rows)).write.option("maxRecordsPerFile", self.spec.rows_per_file)
         with reporting_violations():
             writer.parquet(self._data(load), partitionBy=self.spec.partition_column)
+        self._own_loads.add(load)
         if self.spec.partition_column is None:
             return {_UNPARTITIONED: [(load, 0)]}
         names = files.list_names(self.spark, self._data(load))

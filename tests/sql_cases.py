@@ -16,7 +16,7 @@ from tallyhouse.plans.league import (
     teams,
 )
 from tallyhouse.plans.league import sql as league_sql
-from tallyhouse.plans.web import engagement, estimates, events, host_months, hosts, user_devices
+from tallyhouse.plans.web import engagement, erasure, estimates, events, host_months, hosts, user_devices
 from tallyhouse.plans.web import sql as web_sql
 from tallyhouse.streaming import actors as streaming_actors
 from tallyhouse.streaming import box_scores as streaming_box_scores
@@ -84,6 +84,7 @@ SQL_CASES = [
     (events.web_events_ingest, web_sql.WEB_EVENTS_INGEST),
     (host_months.host_monthly_activity, web_sql.HOST_MONTHLY_ACTIVITY),
     (host_months.host_monthly_daily_load, web_sql.HOST_MONTHLY_DAILY_LOAD),
+    (erasure.idle_user_erasure, web_sql.IDLE_USER_ERASURE),
     (hosts.host_silent_spells, web_sql.HOST_SILENT_SPELLS),
     (hosts.hosts_backfill, web_sql.HOSTS_BACKFILL),
     (hosts.hosts_daily_load, web_sql.HOSTS_DAILY_LOAD),
