@@ -2,7 +2,7 @@
 
 Every stage takes a session, the documents that the stage before kept, and the source folder. All but the
 last return the columns that they were given. Each result is written as Parquet to the shared folder
-and read again, so a lost executor never costs more than part of one stage.
+and read again, so a lost executor never costs more than part of one stage. It is removed once the next is written.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from tallyhouse.llm.jobs import pack_texts, train_quality_model
 from tallyhouse.llm.quality import keep_quality
 from tallyhouse.llm.secret_scan import redact_secrets, train_secret_tagger
 from tallyhouse.llm.sources import DOCUMENTS
-from tallyhouse.scratch import stage
+from tallyhouse.scratch import release, stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,5 +68,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents of the source folder ``sf_dir``. No documents give no rows."""
     docs = DOCUMENTS.read(spark, sf_dir)
     for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir))
+        previous, docs = docs, stage(apply_stage(spark, docs, sf_dir))
+        release(previous)
     return docs
