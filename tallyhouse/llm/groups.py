@@ -47,6 +47,12 @@ def ordered_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "similarity")
 
 
+def components_of(findings: DataFrame) -> DataFrame:
+    """Each ``id`` that the findings link to another, with the least id of its ``component``."""
+    components = edge_components(findings.select(F.col("id").alias("a"), F.col("root").alias("b")))
+    return components.select(F.col("node").alias("id"), "component")
+
+
 def label_classes(members: DataFrame, findings: DataFrame) -> DataFrame:
     """One row per ``member``, with its ``n_links``, the least id of its ``class`` and whether it is ``kept``.
 
@@ -54,8 +60,7 @@ def label_classes(members: DataFrame, findings: DataFrame) -> DataFrame:
     """
     findings = stage(findings)
     links = findings.groupBy("id", "node").agg(F.sum("linked").alias("linked"))
-    components = edge_components(findings.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    linked = links.join(components.select(F.col("node").alias("id"), "component"), "id", "left")
+    linked = links.join(components_of(findings), "id", "left")
     least = F.coalesce("component", "id", "member")
     return lookup_join(members, linked, ["id", "node"], "left").select(
         "member",

@@ -8,22 +8,34 @@
 4. Only nodes with a surviving pair fetch their text, and those pairs are compared exactly.
 
 Pairs never become rows: a node carries its partners in an array, and a tile reports counts and a forest.
+
+Where only classes are wanted, each bucket first meets its own first chunk alone. Of its other pairs, those
+within its largest class so far are then left out, since they can connect nothing new. A group of near
+copies thus costs in proportion to its size, and not to its square.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import bounds_of, bytes_of, list_array, portions, ranges
-from tallyhouse.llm.groups import Forest, findings_schema, keep_chosen, label_classes, ordered_pairs, pairs_schema
+from tallyhouse.llm.groups import (
+    Forest,
+    components_of,
+    findings_schema,
+    keep_chosen,
+    label_classes,
+    ordered_pairs,
+    pairs_schema,
+)
 from tallyhouse.llm.minhash import SIGNATURE_VALUES, Screen, exact_shingle_sets, signatures
 from tallyhouse.llm.tasks import Columns, key_bounds, map_groups, map_texts, schema_with, whole_text
 from tallyhouse.operators.joins import broadcast_if_few, lookup_join
@@ -47,21 +59,48 @@ def _sketch(batch: pa.RecordBatch, width: int) -> Columns:
     }
 
 
-def _tiles(nodes: DataFrame, screen: Screen, chunk_size: int) -> DataFrame:
-    """Each node once for every tile that it is part of. Nodes that are alone in a bucket are in none for it."""
+def _chunks_for(rows: Column, size: Column, chunk_size: int) -> Column:
+    return F.ceil(F.greatest(rows / chunk_size, size / _CHUNK_BYTES))
+
+
+def _seats(nodes: DataFrame, screen: Screen, chunk_size: int) -> DataFrame:
+    """Each node's ``chunk`` in every bucket that it shares, and how many chunks from the first on that ``meets``."""
     values, bands = screen.banding
     length = 2 * values
     keys = [F.xxhash64(F.lit(band), F.substring("signature", band * length + 1, length)) for band in range(bands)]
     placed = nodes.select("node", "bytes", F.posexplode(F.array(keys)).alias("band", "bucket"))
-    chunks = F.ceil(F.greatest(F.count("*") / chunk_size, F.sum("bytes") / _CHUNK_BYTES))
-    shared = placed.groupBy("bucket").agg(F.when(F.count("*") > 1, chunks).alias("chunks")).dropna()
+    chunks = _chunks_for(F.count("*"), F.sum("bytes"), chunk_size)
+    shared = placed.groupBy("bucket").agg(F.when(F.count("*") > 1, chunks).alias("meets")).dropna()
+    return lookup_join(placed.drop("bytes"), shared, ["bucket"]).withColumn("chunk", F.pmod("node", "meets"))
+
+
+def _reseat(seats: DataFrame, classed: DataFrame, chunk_size: int) -> DataFrame:
+    """New ``seats`` in which the largest class of each bucket has the last chunks, and meets only the others."""
+    members = seats.select("node", "band", "bucket").join(classed.select("node", "bytes", "class"), "node")
+    sizes = members.groupBy("bucket", "class").agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes"))
+    largest = F.max(F.struct("rows", "bytes", "class"))
+    buckets = sizes.groupBy("bucket").agg(
+        largest["class"].alias("largest"),
+        _chunks_for(largest["rows"], largest["bytes"], chunk_size).alias("settled"),
+        _chunks_for(F.sum("rows") - largest["rows"], F.sum("bytes") - largest["bytes"], chunk_size).alias("open"),
+    )
+    is_open, open_chunks = F.col("class") != F.col("largest"), F.col("open")
+    return lookup_join(members, buckets.where(open_chunks > 0), ["bucket"]).select(
+        "node",
+        "band",
+        "bucket",
+        F.when(is_open, F.pmod("node", "open")).otherwise(open_chunks + F.pmod("node", "settled")).alias("chunk"),
+        F.when(is_open, open_chunks + F.col("settled")).otherwise(open_chunks).alias("meets"),
+    )
+
+
+def _tiles(seats: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node once for every tile that it is part of."""
     return (
-        lookup_join(placed.drop("bytes"), shared, ["bucket"])
-        .join(nodes.select(*_NODE, "copies", "signature"), "node")
-        .withColumn("chunk", F.pmod("node", "chunks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        seats.join(nodes.select(*_NODE, "copies", "signature"), "node")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
         .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
-        .drop("chunks", "other")
+        .drop("meets", "other")
     )
 
 
@@ -129,7 +168,7 @@ class JaccardJoin:
     Words are what lies between ASCII white space, in lower case. Every link is verified on the whole texts, so
     none is false. A pair right at the threshold is missed with a chance of a few times ``tolerance``, and a
     more similar one far less often. No bucket or number of partners is capped; ``chunk_size`` only
-    divides the work. Making the join runs the steps up to the pruning, which its two results share.
+    divides the work. Making the join computes the signatures, which all its results share.
 
     A text of fewer words is one shingle. A null or blank text, or a row without an id, links with nothing.
     Texts with the same words, also in repeated rows, link with each other. Other columns are ignored,
@@ -162,29 +201,52 @@ class JaccardJoin:
         )
         members = sketches.select(F.col("id").alias("member"), "digest")
         self._members = lookup_join(members, nodes.select("digest", *_NODE, "copies"), ["digest"], "left")
+        self._texts, self._nodes = texts, nodes
+        self._screen, self._chunk_size = Screen(threshold, tolerance), chunk_size
+        self._seats = _seats(nodes, self._screen, chunk_size)
 
-        screen = Screen(threshold, tolerance)
-        tiles = _tiles(nodes, screen, chunk_size)
+    def _candidates(self, seats: DataFrame) -> DataFrame:
+        """The nodes of each tile that are in a surviving pair, with their partners and their text."""
+        tiles, prune = _tiles(seats, self._nodes), partial(_prune, screen=self._screen)
         schema = schema_with(tiles, [*_TILE, *_NODE, "copies"], "partners array<bigint>")
-        candidates = stage(map_groups(tiles, _TILE, partial(_prune, screen=screen), schema, ["chunk", "node"]))
+        candidates = stage(map_groups(tiles, _TILE, prune, schema, ["chunk", "node"]))
         wanted = broadcast_if_few(candidates.select("node").distinct())
-        self._candidates = candidates.join(texts.join(wanted, "node", "left_semi").distinct(), _NODE)
+        return candidates.join(self._texts.join(wanted, "node", "left_semi").distinct(), _NODE)
+
+    @cached_property
+    def _all_candidates(self) -> DataFrame:
+        return self._candidates(self._seats)
+
+    def _verify(self, candidates: DataFrame) -> DataFrame:
+        return map_groups(candidates, _TILE, partial(_count_links, **self._settings), findings_schema(candidates))
 
     def classes(self) -> DataFrame:
         """One row per document: its id, ``n_links`` to other documents, the least id of its ``class_id``, ``kept``."""
-        count = partial(_count_links, **self._settings)
-        findings = map_groups(self._candidates, _TILE, count, findings_schema(self._candidates))
+        findings = self._verify(self._all_candidates)
         return label_classes(self._members, findings).toDF(self._id_column, "n_links", "class_id", "kept")
 
+    def duplicates(self) -> DataFrame:
+        """The rows of ``classes`` that have a link, without ``n_links``, which spares most pairs of a large group."""
+        seats, is_first = stage(self._seats), F.col("chunk") == 0
+        with_first_chunk = seats.withColumn("meets", F.when(is_first, F.col("meets")).otherwise(1))
+        findings = self._verify(self._candidates(with_first_chunk))
+        if not (others := seats.where(~is_first)).isEmpty():
+            findings = stage(findings)
+            classed = self._nodes.join(components_of(findings), "id", "left")
+            reseated = _reseat(others, classed.withColumn("class", F.coalesce("component", "id")), self._chunk_size)
+            findings = findings.union(self._verify(self._candidates(reseated)))
+        linked = label_classes(self._members, findings).where(F.col("n_links") > 0)
+        return linked.drop("n_links").toDF(self._id_column, "class_id", "kept")
+
     def pairs(self) -> DataFrame:
         """Each link between different wordings, as their least ids ``a`` < ``b`` and the exact ``similarity``."""
         report = partial(_list_pairs, **self._settings)
-        return ordered_pairs(map_groups(self._candidates, _TILE, report, pairs_schema(self._candidates)))
+        return ordered_pairs(map_groups(self._all_candidates, _TILE, report, pairs_schema(self._all_candidates)))
 
 
 def drop_near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **settings
 ) -> DataFrame:
     """``docs`` with only the least id of each class of ``JaccardJoin``, which takes the further ``settings``."""
-    classes = JaccardJoin(docs, id_column, text_column, **settings).classes()
-    return keep_chosen(docs, classes.where(F.col("n_links") > 0), id_column, text_column)
+    duplicates = JaccardJoin(docs, id_column, text_column, **settings).duplicates()
+    return keep_chosen(docs, duplicates, id_column, text_column)

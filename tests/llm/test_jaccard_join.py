@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyhouse.llm import jaccard_join
 from tallyhouse.llm.jaccard_join import JaccardJoin
 from tallyhouse.llm.jobs import near_duplicate_classes
 from tallyhouse.llm.minhash import Screen, chance_of_reaching, signatures
@@ -59,7 +60,34 @@ def test_a_large_group_of_near_copies_matches_brute_force(spark, threshold, chun
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "300"}):
         join = JaccardJoin(corpus(spark, list(enumerate(texts))), threshold=threshold, chunk_size=chunk_size)
         assert_rows(join.pairs(), [pair for pair in pairs if pair[2] >= threshold])
-        assert_rows(join.classes(), classes_by_brute_force(sets, lambda a, b: similarity(a, b) >= threshold))
+        expected = classes_by_brute_force(sets, lambda a, b: similarity(a, b) >= threshold)
+        assert_rows(join.classes(), expected)
+        assert_rows(join.duplicates(), [(key, least, kept) for key, links, least, kept in expected if links])
+
+
+def test_classes_alone_lose_no_link_of_a_chain_in_crowded_buckets(spark):
+    # Each text links to its two neighbours only, and shares buckets with many others through the passage.
+    passage, words = prose(Random(1), 60), [f"w{at}" for at in range(500)]
+    texts = [f"{passage} {' '.join(words[6 * key : 6 * key + 40])}" for key in range(60)]
+    sets = [shingles(text) for text in texts]
+    assert similarity(sets[0], sets[2]) < 0.8 <= similarity(sets[0], sets[1])
+    join = JaccardJoin(corpus(spark, list(enumerate(texts))), chunk_size=2)
+    assert_rows(join.duplicates(), [(key, 0, key == 0) for key in range(60)])
+
+
+def test_classes_alone_spare_most_tiles_of_a_large_group(spark, monkeypatch):
+    all_tiles, dealt = jaccard_join._tiles, []
+
+    def counted_tiles(seats, nodes):
+        dealt.append(all_tiles(seats, nodes).count())
+        return all_tiles(seats, nodes)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted_tiles)
+    text, (_, bands) = prose(Random(2), 80), Screen(0.8, 1e-6).banding
+    join = JaccardJoin(corpus(spark, [(key, f"{text} copy{key}") for key in range(1000)]), chunk_size=20)
+    assert_rows(join.duplicates(), [(key, 0, key == 0) for key in range(1000)])
+    # All pairs of 50 chunks would deal each node 50 times in each band.
+    assert sum(dealt) < 3 * bands * 1000
 
 
 def test_odd_rows(spark):
