@@ -7,9 +7,10 @@ target's size, so that the difference shows what a text resembles and not which
     P(word) = (count(word) + 1) / (tokens + vocabulary)
     P(word | context) = (count(context word) + prior * P(word | shorter context)) / (count(context) + prior)
 
-The n-gram counts are exact and grow with the corpus, so they are never gathered in one place. Each block
-of documents sends its distinct n-grams, with their counts, to shards chosen by hash. A shard adds them
-up and answers each block with the totals. However common an n-gram is, it travels once per block.
+The vocabulary and the n-gram counts are exact and grow with the corpus, so they are never gathered in one
+place. Each block of documents sends its distinct words, with their counts, to shards chosen by hash. A shard
+adds them up and answers each block with the ids of the known ones. The n-grams of these ids then go the same
+way, and are answered with their totals. However common a word or an n-gram is, it travels once per block.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -25,11 +27,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import list_array, mix, owners_of, pack_varints, run_bounds, unpack_varints
+from tallyhouse.llm.arrays import bounds_of, list_array, mix, owners_of, pack_varints, run_bounds, unpack_varints
 from tallyhouse.llm.tasks import (
     BATCH_BYTES,
     Columns,
-    histogram,
     key_bounds,
     map_groups,
     map_partitions,
@@ -38,15 +39,14 @@ from tallyhouse.llm.tasks import (
     text_portions,
     whole_text,
 )
-from tallyhouse.llm.words import split_tokens
-from tallyhouse.scratch import stage
+from tallyhouse.llm.words import extend_hashes, split_tokens
+from tallyhouse.scratch import release, stage
 
-# Token ids. None is 0, so n-grams of different lengths never share a key. The boundary starts and ends each
-# text, and the unknown word comes just before the first known one.
-_BOUNDARY, _FIRST_WORD = 1, 3
+# Token ids. None is 0, so n-grams of different lengths never share a key. The boundary starts and ends each text.
+_BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 _MODELS = ("target", "background")
-_NGRAMS_PER_SHARD = 1 << 20
-_WORDS_COUNTED_AT_ONCE = 4 << 20
+_KEYS_PER_SHARD = 1 << 20
+_KEY_MASK = (1 << 63) - 1
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,56 +56,116 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), lengths
 
 
-def shared_vocabulary(target: DataFrame, min_count: int, max_size: int) -> np.ndarray:
-    """The hashes of the tokens that occur at least ``min_count`` times in ``text``, the commonest first.
+def _shard_count(rows: DataFrame, keys: int) -> int:
+    return max(math.ceil(keys / _KEYS_PER_SHARD), 2 * shuffle_partitions(rows))
 
-    If there are more than ``max_size``, the least count rises until they fit.
-    """
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        waiting = np.empty(0, np.int64)
-        for batch in batches:
-            waiting = np.concatenate((waiting, _word_hashes(batch["text"])[0]))
-            if len(waiting) >= _WORDS_COUNTED_AT_ONCE:
-                yield dict(zip(("word", "uses"), np.unique(waiting, return_counts=True)))
-                waiting = np.empty(0, np.int64)
-        yield dict(zip(("word", "uses"), np.unique(waiting, return_counts=True)))
-
-    partial = map_partitions(target.select("text"), count_words, "word bigint, uses bigint")
-    words = stage(partial.groupBy("word").agg(F.sum("uses").alias("uses")).where(F.col("uses") >= min_count))
-    grades = words.groupBy(F.floor(8 * F.log2("uses"))).agg(F.max("uses").alias("most"), F.count("*").alias("words"))
-    room = max_size
-    for grade in sorted(grades.collect(), reverse=True):
-        room -= grade.words
-        if room < 0:
-            words = words.where(F.col("uses") > grade.most)
-            break
-    return words.toArrow().sort_by([("uses", "descending"), ("word", "ascending")])["word"].to_numpy()
-
-
-def _encode_blocks(rows: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """One row per numbered ``block`` of about 4 MB of text, with arrays of its documents' columns and ``tokens``."""
+def _deal(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order that sorts ``hashes`` by shard, and their shards in that order."""
+    dealt = (mix(hashes.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
+    by_shard = np.argsort(dealt, kind="stable")
+    return by_shard, dealt[by_shard]
+
+
+def _encode_blocks(rows: DataFrame) -> DataFrame:
+    """One row per numbered ``block`` of about 4 MB of text, with arrays of its documents' columns and ``tokens``.
+
+    A token is 0 for the end of a text, or else a place, from 1, among the block's ``words``. These are hashes,
+    the commonest first, with their ``uses`` in the target. Each model's tokens and texts are counted too.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        index = pd.Index(vocabulary)
         for block in (batch[part] for batch in batches for part in text_portions(batch["text"], 2 * BATCH_BYTES)):
             hashes, lengths = _word_hashes(block["text"])
-            tokens = np.insert(index.get_indexer(hashes) + _FIRST_WORD, np.cumsum(lengths), _BOUNDARY)
+            codes, words = pd.factorize(hashes)
+            by_count, places = np.argsort(-np.bincount(codes), kind="stable"), np.empty(len(words), np.int64)
+            places[by_count] = np.arange(1, len(words) + 1)
+            is_counted = {model: block[model].to_numpy(zero_copy_only=False) for model in _MODELS}
+            uses = np.bincount(codes[np.repeat(is_counted["target"], lengths)], None, len(words))
             columns = {name: block[name] for name in ("id", *_MODELS)}
-            columns["tokens"] = pack_varints(tokens, np.concatenate(([0], np.cumsum(lengths + 1))))
-            yield {name: pa.ListArray.from_arrays([0, len(block)], values) for name, values in columns.items()}
+            columns["tokens"] = pack_varints(np.insert(places[codes], np.cumsum(lengths), 0), bounds_of(lengths + 1))
+            columns |= {"words": pa.array(words[by_count]), "uses": pa.array(uses[by_count])}
+            encoded = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in columns.items()}
+            for model, counted in is_counted.items():
+                encoded |= {f"{model}_tokens": [(lengths + 1)[counted].sum()], f"{model}_texts": [counted.sum()]}
+            yield encoded
 
     as_arrays = rows.select(*(F.array(F.when(F.lit(True), F.col(name))).alias(name) for name in ("id", *_MODELS)))
-    blocks = map_partitions(rows, encode, schema_with(as_arrays, as_arrays.columns, "tokens array<binary>"))
+    sizes = ", ".join(f"{model}_tokens bigint, {model}_texts bigint" for model in _MODELS)
+    added = f"tokens array<binary>, words array<bigint>, uses array<bigint>, {sizes}"
+    blocks = map_partitions(rows, encode, schema_with(as_arrays, as_arrays.columns, added))
     # Stored, so that the blocks that get the answers are those that asked, even if an executor is lost.
     return stage(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
+def _look_up_words(blocks: DataFrame, min_count: int, shards: int) -> DataFrame:
+    """Per block and shard, the ``places`` and ``word_ids`` of the words that the target uses ``min_count`` times.
+
+    Each row also names how many words are ``known`` to its shard. The shards take turns at the ids, the
+    commonest words first, so that they need not agree on anything and the ids stay small.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for row, number in enumerate(batch["block"].to_pylist()):
+                words, uses = (batch[name][row].values.to_numpy() for name in ("words", "uses"))
+                if len(words):
+                    by_shard, dealt = _deal(words, shards)
+                    bounds = run_bounds(dealt)
+                    yield {
+                        "block": [number] * (len(bounds) - 1),
+                        "shard": dealt[bounds[:-1]],
+                        "places": pack_varints(by_shard + 1, bounds),
+                        "words": list_array(words[by_shard], bounds),
+                        "uses": pack_varints(uses[by_shard], bounds),
+                    }
+
+    def answer(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for start, stop in pairwise(key_bounds(batch, ["shard"])):
+            messages = batch[start:stop]
+            codes, _ = pd.factorize(messages["words"].flatten().to_numpy())
+            uses, bounds = unpack_varints(messages["uses"])
+            totals = np.bincount(codes, uses)
+            is_known, ranks = totals >= max(min_count, 1), np.empty(len(totals), np.int64)
+            ranks[np.argsort(-totals, kind="stable")] = np.arange(len(totals))
+            found = np.flatnonzero(is_known[codes])
+            ids = _FIRST_WORD + ranks[codes[found]] * shards + messages["shard"][0].as_py()
+            bounds = np.searchsorted(found, bounds)
+            yield {name: messages[name] for name in ("block", "shard")} | {
+                "places": pack_varints(unpack_varints(messages["places"])[0][found], bounds),
+                "word_ids": pack_varints(ids, bounds),
+                "known": np.full(len(messages), is_known.sum()),
+            }
+
+    message = "block bigint, shard bigint, places binary"
+    asked = map_partitions(blocks.select("block", "words", "uses"), ask, f"{message}, words array<bigint>, uses binary")
+    return stage(map_groups(asked, ["shard"], answer, f"{message}, word_ids binary, known bigint"))
+
+
+def _with_word_ids(blocks: DataFrame, found: DataFrame) -> DataFrame:
+    """The blocks' documents and tokens, with the ``word_ids`` of all their places."""
+    kept = ["block", "id", *_MODELS, "tokens"]
+
+    def gather(batch: pa.RecordBatch) -> Iterator[Columns]:
+        # A block's own row has no shard and so comes first.
+        for start, stop in pairwise(key_bounds(batch, ["block"])):
+            places, known = (unpack_varints(batch[name][start + 1 : stop])[0] for name in ("places", "word_ids"))
+            ids = np.full(batch["distinct_words"][start].as_py() + 1, _UNKNOWN)
+            ids[0], ids[places] = _BOUNDARY, known
+            columns = {name: batch[name][start : start + 1] for name in kept}
+            yield columns | {"word_ids": pack_varints(ids, np.array([0, len(ids)]))}
+
+    own = blocks.select(*kept, F.size("words").alias("distinct_words"))
+    together = own.unionByName(found.drop("known"), allowMissingColumns=True)
+    return stage(map_groups(together, ["block"], gather, schema_with(blocks, kept, "word_ids binary"), ["shard"]))
+
+
 class _Block:
     """The token ids of a block's documents, and whether each document is counted in each model."""
 
     def __init__(self, batch: pa.RecordBatch, row: int):
-        self.tokens, self.bounds = unpack_varints(batch["tokens"][row].values)
+        places, self.bounds = unpack_varints(batch["tokens"][row].values)
+        self.tokens = unpack_varints(batch["word_ids"][row : row + 1])[0][places]
         self.owners = owners_of(self.bounds)
         self.is_counted = [batch[model][row].values.to_numpy(zero_copy_only=False) for model in _MODELS]
 
@@ -121,53 +181,75 @@ class _Block:
         return np.bincount(codes)[codes]
 
 
+def _refine(codes: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """Codes from 0, in the order of ``codes``, that also tell apart the values of ``column``."""
+    return np.unique(codes << 32 | pd.factorize(column)[0], return_inverse=True)[1]
+
+
 @dataclass(frozen=True)
 class _Models:
-    """What is small enough for every task to know: each model's count of each token id, and the settings."""
+    """The few numbers that every task knows: each model's tokens and texts, the known words, and the settings.
 
-    unigrams: np.ndarray
+    The key of an n-gram has its token ids, which are all below ``radix``, as digits. Those that do not fit
+    into 63 bits go into further columns, so neither the vocabulary nor the order is bounded.
+    """
+
+    sizes: tuple[int, ...]
+    texts: tuple[int, ...]
+    known_words: int
+    radix: int
     order: int
     prior: float
     shards: int
 
     def _ngrams(self, block: _Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The block's distinct n-gram keys by shard, their shards, and per length from 2 each token's index there."""
-        keys, earlier = [block.tokens], block.tokens
-        for reach in range(1, self.order):
+        """The columns of the block's distinct keys by shard, their shards, and per length each token's index there."""
+        digits = max(count for count in range(1, self.order + 1) if self.radix**count <= 1 << 63)
+        keys = np.zeros((math.ceil(self.order / digits), len(block.tokens)), np.int64)
+        parts, indexes, earlier = [], [], block.tokens
+        for reach in range(self.order):
+            keys[reach // digits] += earlier * self.radix ** (reach % digits)
+            codes = reduce(_refine, keys[1:], pd.factorize(keys[0], sort=True)[0])
+            distinct = np.empty((len(keys), codes.max() + 1), np.int64)
+            distinct[:, codes] = keys
+            indexes.append(codes + sum(part.shape[1] for part in parts))
+            parts.append(distinct)
             earlier = block.previous(earlier, _BOUNDARY)
-            keys.append(keys[-1] + earlier * self.unigrams.shape[1] ** reach)
-        distinct, indexes = np.unique(np.concatenate(keys[1:]), return_inverse=True)
-        shards = (mix(distinct.view(np.uint64)) % self.shards).astype(np.min_scalar_type(self.shards))
-        by_shard, places = np.argsort(shards, kind="stable"), np.empty(len(distinct), np.int64)
-        places[by_shard] = np.arange(len(distinct))
-        return distinct[by_shard], shards[by_shard], places[indexes].reshape(self.order - 1, -1)
+        distinct = np.concatenate(parts, axis=1)
+        by_shard, shards = _deal(reduce(extend_hashes, distinct.view(np.uint64)), self.shards)
+        places = np.empty(len(shards), np.int64)
+        places[by_shard] = np.arange(len(shards))
+        return distinct[:, by_shard], shards, places[np.stack(indexes)]
 
     def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """One row per block and shard: the ``gaps`` between the sorted keys, and the block's counts of them."""
+        """One row per block and shard: the ``gaps`` between the sorted keys, their ``further`` columns and counts."""
         for batch in batches:
             for row, number in enumerate(batch["block"].to_pylist()):
                 block = _Block(batch, row)
-                keys, shards, indexes = self._ngrams(block)
+                columns, shards, indexes = self._ngrams(block)
+                keys, further = columns[0], columns[1:]
                 bounds, gaps = run_bounds(shards), np.diff(keys, prepend=0)
                 gaps[bounds[:-1]] = keys[bounds[:-1]]
                 message = {"block": [number] * (len(bounds) - 1), "shard": shards[bounds[:-1]]}
                 for model, is_counted in zip(_MODELS, block.is_counted):
                     counts = np.bincount(indexes.compress(is_counted[block.owners], axis=1).ravel(), None, len(keys))
                     message[f"{model}_counts"] = pack_varints(counts, bounds)
-                yield message | {"gaps": pack_varints(gaps, bounds)}
+                message["further"] = pack_varints(further.T.ravel(), bounds * len(further))
+                # Once the first column is full it starts again with each length, and that gap wraps around.
+                yield message | {"gaps": pack_varints(gaps & _KEY_MASK, bounds)}
 
     def losses(self, block: _Block, answers: pa.RecordBatch) -> Iterator[np.ndarray]:
         """For each model, the loss of every token in bits, without what the token's own document contributed."""
         _, _, indexes = self._ngrams(block)
-        own_counts = [block.own_counts(numbers) for numbers in (block.tokens, *indexes)]
-        sizes = self.unigrams.sum(axis=1)
-        for model, is_counted, unigrams, size in zip(_MODELS, block.is_counted, self.unigrams, sizes):
-            scale, is_own = sizes[0] / max(size, 1), is_counted[block.owners]
+        own_counts = [block.own_counts(index) for index in indexes]
+        vocabulary = self.known_words + _FIRST_WORD - 1
+        for model, is_counted, size, texts in zip(_MODELS, block.is_counted, self.sizes, self.texts):
+            scale, is_own = self.sizes[0] / max(size, 1), is_counted[block.owners]
             totals, _ = unpack_varints(answers[f"{model}_counts"])
-            other_tokens, other_texts = size - is_counted * np.diff(block.bounds), unigrams[_BOUNDARY] - is_counted
-            counts = scale * (unigrams[block.tokens] - is_own * own_counts[0])
-            probabilities = (counts + 1) / (scale * other_tokens + len(unigrams) - 1)[block.owners]
-            for index, own in zip(indexes, own_counts[1:]):
+            other_tokens, other_texts = size - is_counted * np.diff(block.bounds), texts - is_counted
+            counts = scale * (totals[indexes[0]] - is_own * own_counts[0])
+            probabilities = (counts + 1) / (scale * other_tokens + vocabulary)[block.owners]
+            for index, own in zip(indexes[1:], own_counts[1:]):
                 contexts, counts = block.previous(counts, scale * other_texts), scale * (totals[index] - is_own * own)
                 probabilities = (counts + self.prior * probabilities) / (contexts + self.prior)
             yield -np.log2(probabilities)
@@ -179,7 +261,8 @@ def _answer(batch: pa.RecordBatch) -> Iterator[Columns]:
         messages = batch[start:stop]
         gaps, bounds = unpack_varints(messages["gaps"])
         running = np.cumsum(gaps)
-        codes, _ = pd.factorize(running - np.repeat((running - gaps)[bounds[:-1]], np.diff(bounds)))
+        keys = (running - np.repeat((running - gaps)[bounds[:-1]], np.diff(bounds))) & _KEY_MASK
+        codes = reduce(_refine, unpack_varints(messages["further"])[0].reshape(len(keys), -1).T, pd.factorize(keys)[0])
         answers = {name: messages[name] for name in ("block", "shard")}
         for name in (f"{model}_counts" for model in _MODELS):
             totals = np.bincount(codes, unpack_varints(messages[name])[0]).astype(np.int64)
@@ -187,13 +270,8 @@ def _answer(batch: pa.RecordBatch) -> Iterator[Columns]:
         yield answers
 
 
-def _count_unigrams(blocks: DataFrame, ids: int) -> np.ndarray:
-    def cells_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for block in (_Block(batch, row) for row in range(len(batch))):
-            for number, is_counted in enumerate(block.is_counted):
-                yield number * ids + block.tokens[is_counted[block.owners]]
-
-    return histogram(blocks.select("tokens", *_MODELS), cells_of, len(_MODELS) * ids).reshape(len(_MODELS), ids)
+def _sums(rows: DataFrame, *columns: Column | str) -> tuple[int, ...]:
+    return tuple(rows.agg(*(F.zeroifnull(F.sum(column)) for column in columns)).first())
 
 
 def cross_entropy_difference(
@@ -205,15 +283,15 @@ def cross_entropy_difference(
     order: int = 2,
     prior: float = 1000.0,
     min_word_count: int = 2,
-    max_vocabulary: int = 1_000_000,
     per_token: bool = False,
 ) -> DataFrame:
     """Score every row by how much more it surprises the target model than the background model.
 
     The conditions say which rows each model is counted from; the background is by default all of them. For
     a separate target corpus, add its rows to ``docs``. Tokens are words and single marks, with A-Z in lower
-    case. Those outside ``shared_vocabulary`` are one unknown word to both models. A row is scored without
-    its own counts, so belonging to the target is no advantage.
+    case. The vocabulary is every token that the target uses at least ``min_word_count`` times; the others are
+    one unknown word to both models. A row is scored without its own counts, so belonging to the target is no
+    advantage.
 
     Returns one row per input row: its id, ``n_tokens`` including the end of the text, the mean
     ``target_loss`` and ``background_loss`` in bits, and their ``difference``, which is lower for texts more
@@ -222,18 +300,24 @@ def cross_entropy_difference(
     A null text is empty and is scored on its end alone. A null condition is false. Repeated rows and rows
     without an id are ordinary rows. With an empty target all differences are 0, and no rows give no rows.
     """
-    if order < 2 or (max_vocabulary + _FIRST_WORD) ** order >= 1 << 63:
-        raise ValueError("The order must be at least 2, and an n-gram of the vocabulary must fit into 63 bits.")
+    if order < 2:
+        raise ValueError("The order must be at least 2.")
     conditions = (in_target, F.lit(True) if in_background is None else in_background)
     flags = [F.coalesce(condition, F.lit(False)).alias(model) for model, condition in zip(_MODELS, conditions)]
     rows = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"), *flags)
 
-    vocabulary = shared_vocabulary(rows.where("target"), min_word_count, max_vocabulary)
-    blocks = _encode_blocks(rows, vocabulary)
-    unigrams = _count_unigrams(blocks, len(vocabulary) + _FIRST_WORD)
-    (packed_bytes,) = blocks.select(F.explode("tokens")).agg(F.zeroifnull(F.sum(F.octet_length("col")))).first()
-    shards = max(math.ceil(packed_bytes * (order - 1) / _NGRAMS_PER_SHARD), 2 * shuffle_partitions(docs))
-    models = _Models(unigrams, order, prior, shards)
+    encoded = _encode_blocks(rows)
+    sizes, texts = (_sums(encoded, *(f"{model}_{unit}" for model in _MODELS)) for unit in ("tokens", "texts"))
+    block_bytes = F.aggregate("tokens", F.lit(0).cast("bigint"), lambda total, text: total + F.octet_length(text))
+    block_words, packed_bytes = _sums(encoded, F.size("words"), block_bytes)
+    word_shards = _shard_count(docs, block_words)
+    found = _look_up_words(encoded, min_word_count, word_shards)
+    per_shard = found.select("shard", "known").distinct()
+    known_words, fullest = per_shard.agg(F.zeroifnull(F.sum("known")), F.zeroifnull(F.max("known"))).first()
+    blocks = _with_word_ids(encoded, found)
+    release(encoded, found)
+    shards = _shard_count(docs, block_words + packed_bytes * (order - 1))
+    models = _Models(sizes, texts, known_words, _FIRST_WORD + fullest * word_shards, order, prior, shards)
 
     def score(batch: pa.RecordBatch) -> Iterator[Columns]:
         # A block's own row has no shard and so comes first, followed by its answers in the order of its keys.
@@ -247,7 +331,8 @@ def cross_entropy_difference(
             yield {"id": batch["id"][start].values, "n_tokens": lengths} | scores
 
     message = "block bigint, shard bigint, target_counts binary, background_counts binary"
-    answers = map_groups(map_partitions(blocks, models.ask, f"{message}, gaps binary"), ["shard"], _answer, message)
+    asked = map_partitions(blocks, models.ask, f"{message}, gaps binary, further binary")
+    answers = map_groups(asked, ["shard"], _answer, message)
     added = "n_tokens bigint, target_loss double, background_loss double, difference double"
     schema = schema_with(rows, ["id"], f"{added}, token_differences array<double>" if per_token else added)
     scored = map_groups(blocks.unionByName(answers, allowMissingColumns=True), ["block"], score, schema, ["shard"])

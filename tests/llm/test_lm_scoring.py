@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.jobs import target_likeness
-from tallyhouse.llm.lm_scoring import cross_entropy_difference, shared_vocabulary
+from tallyhouse.llm.lm_scoring import cross_entropy_difference
 from tallyhouse.llm.sources import LABELS
 from tests.llm.support import ODD_ROWS, corpus, prose
 from tests.support import frame, settings
@@ -39,7 +39,8 @@ def brute_force_losses(rows, order, prior):
     return {key: (list(losses(key, 0)), list(losses(key, 1))) for key in words}
 
 
-@pytest.mark.parametrize("order", [2, 3])
+# The n-grams of the highest order do not fit into one 63-bit number.
+@pytest.mark.parametrize("order", [2, 3, 25])
 def test_every_token_matches_brute_force(spark, order):
     random = Random(0)
     texts = [prose(random, key % 30, "ab" if key % 3 else "bÉ").title().replace("a ", "a, ") for key in range(60)]
@@ -56,9 +57,30 @@ def test_every_token_matches_brute_force(spark, order):
         assert row.difference == pytest.approx((sum(target) - sum(background)) / len(target))
 
 
-def test_the_least_count_rises_until_the_vocabulary_fits(spark):
-    target = frame(spark, "text string", [("a a a a b b b c c d d e",)])
-    assert [len(shared_vocabulary(target, 2, size)) for size in (9, 3)] == [4, 2]
+def test_long_ngrams_that_differ_only_in_their_first_word_are_counted_apart(spark):
+    passage = " ".join(f"w{number}" for number in range(30))
+    rows = [(key, f"{'ab'[key % 2]} {passage}", key % 3 > 0, True) for key in range(9)]
+    docs = frame(spark, "doc_id bigint, text string, good boolean, usual boolean", rows).repartition(3)
+    scored = cross_entropy_difference(docs, docs.good, order=25, prior=3.0).collect()
+    expected = {key: sum(target) / len(target) for key, (target, _) in brute_force_losses(rows, 25, 3.0).items()}
+    assert {row.doc_id: row.target_loss for row in scored} == pytest.approx(expected, rel=1e-12)
+
+
+def test_every_repeated_word_of_a_large_target_is_known(spark):
+    words, length = 1_050_000, 50_000
+    target = 2 * [" ".join(f"w{at}" for at in range(start, start + length)) for start in range(0, words, length)]
+    docs = corpus(spark, [(-1, "w7 w8"), (-2, "never seen"), *enumerate(target)])
+    scored = {row.doc_id: row for row in cross_entropy_difference(docs, F.col("doc_id") >= 0).collect()}
+    total = len(target) * (length + 1) + words + 2
+    word, end = 3 / total, (len(target) + 1) / total
+    chances = (1000 * word / (len(target) + 1000), (2 + 1000 * word) / 1002, 1000 * end / 1002)
+    assert scored[-1].target_loss == pytest.approx(-sum(map(math.log2, chances)) / 3, rel=1e-12)
+    assert scored[-1].target_loss < scored[-2].target_loss
+
+
+def test_texts_without_any_word(spark):
+    scored = cross_entropy_difference(corpus(spark, ODD_ROWS[:3]), F.lit(True)).collect()
+    assert [(row.n_tokens, row.difference) for row in scored] == [(1, 0)] * 3
 
 
 def test_odd_rows(spark):
