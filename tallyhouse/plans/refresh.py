@@ -8,6 +8,7 @@ Each table records the delivery as it publishes, so a restart or a replay skips
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 
@@ -16,10 +17,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import Period, period_range
 from tallyhouse.operators.datelists import changed_datelists, collect_datelists, tiled_datelist_backfill
-from tallyhouse.operators.joins import lookup_join, null_safe_join
+from tallyhouse.operators.joins import key_filter, lookup_join, null_safe_join
 from tallyhouse.operators.lifecycle import lifecycle_backfill
 from tallyhouse.operators.spine import closing_period
-from tallyhouse.plans.films.actors import ACTORS, CREDITS, tiled_actor_snapshots
+from tallyhouse.plans.films.actors import ACTORS, CREDITS, FILMOGRAPHY, tiled_actor_snapshots
 from tallyhouse.plans.films.history import ACTORS_HISTORY, actor_history
 from tallyhouse.plans.league.player_states import PLAYER_LIFECYCLE, PLAYER_STATES, SEASON_STATES
 from tallyhouse.plans.league.summary import NAMESAKES
@@ -50,26 +51,28 @@ def _upsert_entities(
 ) -> None:
     """Write what a delivery, given as its key and its period, changes in a table of snapshots.
 
-    ``rebuild`` makes all snapshots of some keys up to a period. The last stored period is idle for everyone,
-    so the other keys carry their rows on from there, with the values of ``idle``.
+    ``rebuild`` makes the snapshots of some keys, each from its ``since`` up to a period. The last stored period
+    is idle for everyone, so the other keys carry their rows on from there, with the values of ``idle``.
     """
     (key, period), snapshot = delivered.columns, F.col(table.spec.period)
     if (through := _new_end(table, delivered.select(period), mark)) is None:
         return
     affected = stage(delivered.dropna().groupBy(key).agg(F.min(period).alias("since")))
-    rebuilt = lookup_join(rebuild(affected, through), affected, [key], "left_semi", snapshot >= F.col("since"))
+    rebuilt = rebuild(affected, through)
     others = table.read(last for last in table.periods()[-1:] if last < through).join(affected, key, "left_anti")
     carried = others.withColumn(table.spec.period, F.explode(period_range(snapshot + 1, F.lit(through))))
     rows = (part.select(table.spec.columns) for part in (rebuilt, carried.withColumns(idle)))
-    table.upsert(DataFrame.union(*rows), mark, [through])
+    table.upsert(DataFrame.union(*rows), mark, [through], laid_out=True)
 
 
 def _refresh_actors(warehouse: Warehouse, delivered: DataFrame, mark: Delivery) -> None:
     credits, actors, history = map(warehouse.table, (CREDITS, ACTORS, ACTORS_HISTORY))
 
     def rebuild(affected: DataFrame, through: int) -> DataFrame:
-        careers = lookup_join(credits.read_for(affected, "actorid"), affected, ["actorid"], "left_semi")
-        return tiled_actor_snapshots(stage(careers), through)
+        careers = lookup_join(credits.read_for(affected, "actorid"), affected, ["actorid"])
+        # As an attribute, ``since`` reaches the snapshots without a join, which would shuffle their film lists.
+        dated = replace(FILMOGRAPHY, attributes=(*FILMOGRAPHY.attributes, "since"))
+        return tiled_actor_snapshots(stage(careers), through, dated).where(F.col("current_year") >= F.col("since"))
 
     credits.append(delivered, mark)
     _upsert_entities(actors, delivered.select("actorid", "year"), mark, rebuild, {"is_active": F.lit(False)})
@@ -83,7 +86,8 @@ def _refresh_player_states(warehouse: Warehouse, delivered: DataFrame, mark: Del
 
     def rebuild(affected: DataFrame, through: int) -> DataFrame:
         played = states.read_for(affected, "player_name").select("player_name", "last_active_season")
-        return lifecycle_backfill(records.union(played), PLAYER_LIFECYCLE, through)
+        rebuilt = lifecycle_backfill(records.union(played), PLAYER_LIFECYCLE, through)
+        return lookup_join(rebuilt, affected, ["player_name"], "left_semi", F.col("current_season") >= F.col("since"))
 
     _upsert_entities(states, records, mark, rebuild, {"season_state": F.lit(SEASON_STATES.dormant)})
 
@@ -122,29 +126,52 @@ def refresh_core_tables(warehouse: Warehouse, rows: Mapping[raw.Source, DataFram
     )
 
 
+def _in_shared_period(period: str | None, before: DataFrame, written: DataFrame) -> Column:
+    """Whether both sides have rows in a row's period. A table without periods counts as a single one."""
+    if period is None:
+        return F.lit(True)
+    earlier, later = ({value for (value,) in rows.select(period).distinct().collect()} for rows in (before, written))
+    return F.col(period).isin(sorted(earlier & later))
+
+
 def describe_delivery(table: Table, by: str | None, delivery: str) -> DataFrame:
-    """For each value of ``by``, the ``row_count``, and the ``rows_added`` and ``rows_removed`` by the delivery.
+    """For each value of ``by``, the ``rows_added`` and ``rows_removed`` by the delivery and the ``row_count`` after.
 
-    A changed row counts as both. Only the rows that the delivery wrote or replaced are compared.
+    A changed row counts as both. Only the rows that the delivery wrote or replaced are compared, and only
+    in periods that have both kinds. Elsewhere no row can have its equal, so they are merely counted.
     """
     spec, (before, written) = table.spec, table.read_delivery(delivery)
     period = (F.col(by) if by else F.lit(None)).cast("string").alias("period")
-    digest = F.sha2(F.to_json(F.struct(*(name for name in spec.columns if name != NAMESAKES))), 256).alias("row")
-    before, written = (rows.select(*spec.key, period, digest) for rows in (before, written))
-    replaced = before if spec is ACTORS_HISTORY else null_safe_join(before, written, spec.key, "left_semi")
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*(name for name in spec.columns if name != NAMESAKES))), 256))
+    is_shared = _in_shared_period(spec.period, before, written)
+
+    def compared(rows: DataFrame, balance: int) -> DataFrame:
+        return rows.where(is_shared).select(*spec.key, period, digest.alias("row"), F.lit(balance).alias("balance"))
+
+    def counted(rows: DataFrame, balance: int) -> DataFrame:
+        return rows.where(~is_shared).select(period, F.lit(balance).alias("balance"))
+
+    if spec is ACTORS_HISTORY:
+        replaced, unmatched = compared(before, -1), counted(written, 1).union(counted(before, -1))
+    else:
+        keys = written.where(is_shared).select(*spec.key)
+        candidates = compared(key_filter(keys, spec.key[0])(before), -1)
+        # The keys are unique. Spark would move a semi join ahead of the digest and shuffle the whole lists.
+        replaced, unmatched = null_safe_join(candidates, keys, spec.key), counted(written, 1)
     balances = (
-        written.withColumn("balance", F.lit(1))
-        .union(replaced.withColumn("balance", F.lit(-1)))
+        compared(written, 1)
+        .unionByName(replaced)
         .groupBy("period", "row")
         .agg(F.sum("balance").alias("balance"))
+        .drop("row")
+        .unionByName(unmatched)
     )
     return (
-        table.read()
-        .select(period, F.lit(1).alias("stored"))
+        before.select(period, F.lit(1).alias("earlier"))
         .unionByName(balances, allowMissingColumns=True)
         .groupBy(F.lit(spec.name).alias("table_name"), "period")
         .agg(
-            F.count("stored").alias("row_count"),
+            F.sum(F.coalesce("earlier", "balance")).alias("row_count"),
             F.sum(F.greatest("balance", F.lit(0))).alias("rows_added"),
             F.sum(F.greatest(-F.col("balance"), F.lit(0))).alias("rows_removed"),
         )

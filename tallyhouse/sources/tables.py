@@ -164,15 +164,18 @@ class Table:
         if not self.has(delivery):
             self._add(rows, delivery)
 
-    def upsert(self, rows: DataFrame, delivery: Delivery | None = None, periods: Iterable[Period] = ()) -> None:
+    def upsert(
+        self, rows: DataFrame, delivery: Delivery | None = None, periods: Iterable[Period] = (), laid_out: bool = False
+    ) -> None:
         """Insert new keys and replace the rows of known ones. A row must stay in its partition.
 
         Only ``rows`` are written; readers let them override the older rows. ``periods`` are published even
-        without rows.
+        without rows. Rows that are already ``laid_out`` for storing are written where they are and checked in
+        the unpublished files, so that the check shuffles only their keys.
         """
         if not self.spec.key:
             raise ValueError(f"{self.spec.name} has no key to upsert on; use append.")
-        self._add(rows, delivery, periods)
+        self._add(rows, delivery, periods, laid_out)
 
     def expire_before(self, period: Period) -> None:
         """Stop listing the periods before ``period``. A cumulative table needs only its latest one to advance."""
@@ -249,22 +252,32 @@ class Table:
         latest = later if depth == 2 else deduplicate(later, self.spec.key, [F.desc("load")])
         return untouched.unionByName(latest).select(self.spec.columns)
 
-    def _write(self, rows: DataFrame, version: _Version, periods: Iterable[Period | str] = ()) -> _Loads:
+    def _write(
+        self, rows: DataFrame, version: _Version, periods: Iterable[Period | str] = (), laid_out: bool = False
+    ) -> _Loads:
         """Write an unpublished load and return its folders by partition, with an entry for each of ``periods``."""
         load = f"load={version.number + 1:010d}-{uuid.uuid4().hex[:8]}"
-        writer = self.spec.lay_out(self.spec.enforce(rows)).write.option("maxRecordsPerFile", self.spec.rows_per_file)
+        rows = self.spec.conform(rows).select(self.spec.columns) if laid_out else self.spec.enforce(rows)
+        writer = self.spec.lay_out(rows).write.option("maxRecordsPerFile", self.spec.rows_per_file)
         with reporting_violations():
             writer.parquet(self._data(load), partitionBy=self.spec.partition_column)
         self._own_loads.add(load)
         if self.spec.partition_column is None:
-            return {_UNPARTITIONED: [(load, 0)]}
-        names = files.list_names(self.spark, self._data(load))
-        written = {name.partition("=")[2]: [(f"{load}/{name}", 0)] for name in names}
-        return {str(period): [] for period in periods} | written
-
-    def _add(self, rows: DataFrame, delivery: Delivery | None, periods: Iterable[Period] = ()) -> None:
+            written = {_UNPARTITIONED: [(load, 0)]}
+        else:
+            names = files.list_names(self.spark, self._data(load))
+            written = {str(period): [] for period in periods}
+            written |= {name.partition("=")[2]: [(f"{load}/{name}", 0)] for name in names}
+        if laid_out:
+            with reporting_violations():
+                self.spec.enforce(self._read(written)).count()
+        return written
+
+    def _add(
+        self, rows: DataFrame, delivery: Delivery | None, periods: Iterable[Period] = (), laid_out: bool = False
+    ) -> None:
         version = self._current()
-        for partition, loads in self._write(rows, version, periods).items():
+        for partition, loads in self._write(rows, version, periods, laid_out).items():
             version.loads.setdefault(partition, []).extend(loads)
         for merges in count():
             newest = {partition: loads[-LOADS_PER_MERGE:] for partition, loads in version.loads.items()}

@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -116,3 +117,32 @@ def settings(spark, values):
     finally:
         for name, value in previous.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def recording_writes():
+    """Collect the DataFrames that the block writes as Parquet."""
+    written, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *args, **kwargs):
+        written.append(writer._df)
+        write(writer, *args, **kwargs)
+
+    with mock.patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield written
+
+
+def shuffles_of(*results):
+    """Run results as if their tables were too large to broadcast; return each shuffle's columns and row count."""
+    as_if_large = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(results[0].sparkSession, as_if_large):
+        nodes = [result.select("*")._jdf.queryExecution().executedPlan() for result in results]
+        for plan in nodes:
+            plan.execute().count()
+    shuffles = []
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(child) for child in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            shuffles.append((set(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value()))
+    return shuffles

@@ -7,12 +7,16 @@ import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.plans.films import sql as films_sql
+from tallyhouse.plans.films.actors import ACTORS
+from tallyhouse.plans.films.history import ACTORS_HISTORY
 from tallyhouse.plans.league import sql as league_sql
 from tallyhouse.plans.rebuild import CORE_TABLES
-from tallyhouse.plans.refresh import warehouse_refresh
+from tallyhouse.plans.refresh import _refresh_actors, describe_delivery, warehouse_refresh
 from tallyhouse.plans.web import sql as web_sql
-from tallyhouse.sources.raw import SOURCES
-from tests.support import assert_rows, query, rows_in_order, stopping_at
+from tallyhouse.sources.raw import ACTOR_FILMS, SOURCES
+from tallyhouse.sources.specs import ConstraintViolation
+from tallyhouse.sources.tables import Delivery
+from tests.support import assert_rows, frame, query, recording_writes, rows_in_order, shuffles_of, stopping_at
 
 REBUILT = (
     films_sql.ACTORS_CUMULATIVE_BACKFILL,
@@ -79,3 +83,50 @@ def test_deliveries_of_any_age_fill_an_empty_warehouse(sample_dir, empty_dir, tm
     refresh(0)
     refresh(1)
     assert_rebuilt(warehouse, sample_dir)
+
+
+def snapshots(spark, rows):
+    records = [{"actorid": actor, "current_year": year, "films": [{"votes": votes}]} for actor, year, votes in rows]
+    return frame(spark, ACTORS.schema, records)
+
+
+def test_the_report_shuffles_no_lists_and_no_rows_of_other_entities_or_new_periods(spark, warehouse):
+    table, everyone = warehouse.table(ACTORS), [str(number) for number in range(100)]
+    table.replace(snapshots(spark, [(actor, year, 1) for actor in everyone for year in (2000, 2001)]))
+    delivered = [("0", 2001, 1), ("1", 2001, 2), ("new", 2001, 1), *((actor, 2002, 1) for actor in everyone)]
+    table.upsert(snapshots(spark, delivered), Delivery("late"))
+    report = describe_delivery(table, "current_year", "late")
+    assert_rows(report.drop("table_name"), [("2000", 100, 0, 0), ("2001", 101, 2, 1), ("2002", 100, 100, 0)])
+    assert all("films" not in columns and rows < 100 for columns, rows in shuffles_of(report))
+
+
+@pytest.mark.parametrize(("year", "added", "removed"), [(2001, 1, 2), (2002, 2, 3)])
+def test_the_report_compares_a_history_that_was_made_anew(spark, warehouse, year, added, removed):
+    def intervals(actors, as_of):
+        rows = [{"actorid": actor, "start_date": 1999, "end_date": 2000, "current_year": as_of} for actor in actors]
+        return frame(spark, ACTORS_HISTORY.schema, rows)
+
+    table = warehouse.table(ACTORS_HISTORY)
+    table.replace(intervals("abc", 2001))
+    table.replace(intervals("ad", year), Delivery("late"))
+    assert_rows(describe_delivery(table, "end_date", "late").drop("table_name"), [("2000", 2, added, removed)])
+
+
+def test_refreshed_snapshots_are_stored_without_shuffling_their_lists(spark, warehouse):
+    credits = frame(spark, ACTOR_FILMS.schema, [{"actorid": "a", "year": year} for year in (2000, 2002)])
+    with recording_writes() as written:
+        _refresh_actors(warehouse, credits, Delivery("first"))
+    assert warehouse.table(ACTORS).read().count() == 4
+    assert not any({"films", "current_year"} <= columns for columns, _ in shuffles_of(*written))
+
+
+@pytest.mark.parametrize(
+    ("row", "problem"),
+    [({"actorid": "a"}, "repeated key"), ({}, "null key"), ({"actorid": "b", "quality_class": "odd"}, "unknown")],
+)
+def test_rows_that_are_laid_out_are_checked_before_they_are_published(spark, warehouse, row, problem):
+    table = warehouse.table(ACTORS)
+    good, bad = (frame(spark, ACTORS.schema, [each | {"current_year": 2000}]) for each in ({"actorid": "a"}, row))
+    with pytest.raises(ConstraintViolation, match=problem):
+        table.upsert(good.union(bad), laid_out=True)
+    assert table.version() == 0
