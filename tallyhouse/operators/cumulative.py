@@ -15,7 +15,7 @@ from tallyhouse.functions.nulls import any_null
 from tallyhouse.functions.periods import Period, period_range
 from tallyhouse.functions.scores import Tiers, classify_tier, score_totals, with_printed_score, with_rounded_mean
 from tallyhouse.operators.spine import carry_forward, latest_period, with_span_end
-from tallyhouse.operators.tiles import TILE, TILE_FIRST, TILE_LAST, Tiling, tile_columns
+from tallyhouse.operators.tiles import TILE, TILE_FIRST, TILE_LAST, Tiling, plan_tiles, tile_columns
 
 
 @dataclass(frozen=True)
@@ -68,12 +68,13 @@ def _ordered_items(spec: CumulativeSpec) -> Column:
 def period_rollup(facts: DataFrame, spec: CumulativeSpec) -> DataFrame:
     """One row per entity and active period, with its attributes, items, ``mean_score`` and tier.
 
-    Facts without a key or period are ignored. Conflicting attributes resolve to the greatest.
+    Facts without a key or period are ignored. Conflicting attributes resolve to the greatest. Facts that
+    were dealt to tiles are rolled up within them.
     """
-    grain = [*spec.keys, spec.period]
+    grain, placement = [*spec.keys, spec.period], [TILE, TILE_FIRST, TILE_LAST] if tile_columns(facts) else []
     totals = (
         with_printed_score(facts.where(~any_null(grain)), spec.score, "_printed")
-        .groupBy(*grain)
+        .groupBy(*grain, *placement)
         .agg(
             *(F.max(name).alias(name) for name in spec.attributes),
             _ordered_items(spec).alias(spec.items),
@@ -123,14 +124,26 @@ def cumulate_backfill(facts: DataFrame, spec: CumulativeSpec, through: Period |
     return _as_snapshots(carry_forward(running, spec.keys, spec.period, through, spec.snapshot_period), spec)
 
 
+def plan_cumulative_tiles(facts: DataFrame, spec: CumulativeSpec, last: Column) -> Tiling:
+    """Tiles up to the greatest ``last``, sized by the items that their snapshots will hold."""
+    # In memory an item takes a word per field, two more for itself, and its texts padded to whole words.
+    texts = [name for name, kind in facts.select(*spec.item_fields).dtypes if kind in ("string", "binary")]
+    item_bytes = sum((F.zeroifnull(F.octet_length(name)) + 4 for name in texts), 8 * (len(spec.item_fields) + 2))
+    return plan_tiles(facts, spec.keys, F.col(spec.period), last, cumulative=True, list_bytes=item_bytes)
+
+
 def tiled_cumulate_backfill(facts: DataFrame, spec: CumulativeSpec, tiling: Tiling) -> DataFrame:
     """``cumulate_backfill`` up to the end of ``tiling``, laid out for storing.
 
     A period's own items travel to every tile from that period on, and are put together only there, so no
     shuffle carries a cumulative array. A tile folds all periods up to its first into one row, and thus
-    builds no array that it does not store.
+    builds no array that it does not store. With a single block no rollup is shared among a bucket's tiles,
+    so the facts themselves travel, and are shuffled only once.
     """
-    dealt = tiling.cut(period_rollup(facts, spec), F.col(spec.period), tiling.last)
+    if tiling.blocks == 1:
+        dealt = period_rollup(tiling.cut(facts, F.col(spec.period), tiling.last), spec)
+    else:
+        dealt = tiling.cut(period_rollup(facts, spec), F.col(spec.period), tiling.last)
     steps = dealt.groupBy(TILE, *spec.keys, TILE_FIRST, TILE_LAST).agg(*_folded(spec))
     spans = with_span_end(_running_state(steps, spec), [TILE, *spec.keys], spec.period, F.col(TILE_LAST))
     periods = F.explode(period_range(F.col(TILE_FIRST), F.col("span_end")))

@@ -5,6 +5,9 @@ result would move many times the input. Leaving it grouped by entity would make
 sliver of every period, and leave all periods of a heavy entity to one task. So the spans are
 shuffled instead, by *tile*: a block of successive periods for one bucket of the entities.
 
+A task sorts its tile to check the key and to write it. Tiles are therefore sized by the bytes of their
+snapshots: more input makes more tiles, not fuller ones that spill.
+
 Where a snapshot holds all of an entity's facts, one entity can outweigh its whole bucket. Such a *heavy*
 entity gets narrower tiles of its own.
 """
@@ -17,6 +20,7 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from tallyhouse.functions.periods import periods_between
 
@@ -26,9 +30,13 @@ TILE = "_tile"
 TILE_FIRST, TILE_LAST = "_tile_first", "_tile_last"
 
 _MAX_BLOCK_PERIODS = 8
+# The facts of cumulative snapshots are shuffled once for every later block, so these blocks are wide.
+_MAX_CUMULATIVE_BLOCK_PERIODS = 64
+# What a tile's rows may take in memory, and what one of them takes without its lists.
+_MAX_TILE_BYTES, _ROW_BYTES = 320 * 2**20, 128
 # A bucket becomes one file per period. Buckets shrink towards the lower bound only to occupy idle cores.
 _MIN_BUCKET_ENTITIES, _MAX_BUCKET_ENTITIES = 25_000, 2_000_000
-# A heavy entity has this many rows and one in this many of all, so there are never more than 64 of them.
+# A heavy entity has this many rows, and a bucket's share or one in this many of all. Only the 64 busiest can be.
 _MIN_HEAVY_ROWS, _HEAVY_ONE_IN = 50_000, 64
 _HEAVY_BLOCK_PERIODS = 2
 
@@ -71,25 +79,40 @@ class Tiling:
         )
 
 
-def plan_tiles(rows: DataFrame, keys: Sequence[str], first: Column, last: Column, cumulative: bool = False) -> Tiling:
+def plan_tiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    first: Column,
+    last: Column,
+    cumulative: bool = False,
+    list_bytes: Column | int = 0,
+) -> Tiling:
     """Size the tiles for the entities of ``rows``, from the least ``first`` to the greatest ``last``, in one scan.
 
-    For ``cumulative`` snapshots, which hold all of an entity's rows, that scan also finds the heavy entities.
+    ``list_bytes`` is what a row adds to each snapshot of its entity from ``first`` on. For ``cumulative``
+    snapshots, which hold all of an entity's rows, that scan also finds the heavy entities.
     """
     frequent = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(_HEAVY_ONE_IN)) if cumulative else F.array()
+    start = F.unix_date(first) if rows.select(first).schema[0].dataType == DateType() else first
+    weight = F.when(first.isNotNull(), list_bytes).cast("double")
     measured = rows.agg(
         F.count("*"),
         frequent,
         F.approx_count_distinct(F.xxhash64(*keys)),
+        F.zeroifnull(F.sum(weight)),
+        F.zeroifnull(F.try_divide(F.sum(weight * start), F.sum(weight)) - F.min(start)),
         periods_between(F.min(first), F.max(last)) + 1,
         F.max(last),
     )
-    size, busiest, entities, periods, end = measured.first()
-    heavy = tuple(entity for entity, count in busiest if count >= max(_MIN_HEAVY_ROWS, size / _HEAVY_ONE_IN))
+    size, busiest, entities, listed, mean_delay, periods, end = measured.first()
     periods, cores = max(periods or 0, 1), rows.sparkSession.sparkContext.defaultParallelism
-    to_occupy_cores = min(ceil(2 * cores / ceil(periods / _MAX_BLOCK_PERIODS)), entities // _MIN_BUCKET_ENTITIES)
-    buckets = max(ceil(entities / _MAX_BUCKET_ENTITIES), to_occupy_cores, 1)
-    width = min(ceil(periods * buckets / cores), _MAX_BLOCK_PERIODS)
+    widest = min(periods, _MAX_CUMULATIVE_BLOCK_PERIODS if cumulative else _MAX_BLOCK_PERIODS)
+    fullest_block = entities * _ROW_BYTES * widest + listed * min(widest, periods - mean_delay)
+    to_occupy_cores = min(ceil(2 * cores / ceil(periods / widest)), entities // _MIN_BUCKET_ENTITIES)
+    buckets = max(ceil(entities / _MAX_BUCKET_ENTITIES), ceil(fullest_block / _MAX_TILE_BYTES), to_occupy_cores, 1)
+    width = min(ceil(periods * buckets / cores), widest)
+    heavy_rows = max(_MIN_HEAVY_ROWS, size / max(_HEAVY_ONE_IN, buckets))
+    heavy = tuple(entity for entity, count in busiest if count >= heavy_rows)
     end = F.lit(end).cast(measured.schema[-1].dataType)
     return Tiling(tuple(keys), end, width, ceil(periods / width), buckets, heavy)
 

@@ -15,10 +15,10 @@ from tallyhouse.operators.cumulative import (
     cumulate_backfill,
     cumulate_step,
     period_rollup,
+    plan_cumulative_tiles,
     tiled_cumulate_backfill,
 )
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.tiles import plan_tiles
 from tallyhouse.scratch import stage
 from tallyhouse.sources.raw import ACTOR_FILMS
 from tallyhouse.sources.specs import TableSpec
@@ -69,7 +69,7 @@ def tiled_actor_snapshots(
 ) -> DataFrame:
     """``actor_snapshots``, or those up to ``through``, laid out for storing, each row with its tile."""
     last = F.col("year") + 1 if through is None else F.lit(through)
-    return tiled_cumulate_backfill(credits, spec, plan_tiles(credits, spec.keys, F.col("year"), last, cumulative=True))
+    return tiled_cumulate_backfill(credits, spec, plan_cumulative_tiles(credits, spec, last))
 
 
 def seed_actors(warehouse: Warehouse, credits: DataFrame, year: int) -> None:

@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import greatest_first
 from tallyhouse.functions.scores import Tiers, finite
-from tallyhouse.operators.cumulative import CumulativeSpec, cumulate_as_of, cumulate_step, tiled_cumulate_backfill
+from tallyhouse.operators.cumulative import (
+    CumulativeSpec,
+    cumulate_as_of,
+    cumulate_step,
+    plan_cumulative_tiles,
+    tiled_cumulate_backfill,
+)
 from tallyhouse.operators.dedup import deduplicate
-from tallyhouse.operators.tiles import plan_tiles
 from tallyhouse.sources.raw import PLAYER_SEASONS
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.tables import Warehouse
@@ -75,7 +80,7 @@ def player_careers_backfill(spark: SparkSession, source_dir: str, warehouse_dir:
     points, and the number of seasons since the player was last active.
     """
     records, careers = PLAYER_SEASONS.read(spark, source_dir), Warehouse(spark, warehouse_dir).table(PLAYER_CAREERS)
-    tiling = plan_tiles(records, CAREER.keys, F.col("season"), F.col("season"))
+    tiling = plan_cumulative_tiles(records, CAREER, F.col("season"))
     careers.replace(_with_idle_seasons(tiled_cumulate_backfill(_fullest_records(records), CAREER, tiling)))
     return careers.read()
 

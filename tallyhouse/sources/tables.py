@@ -36,6 +36,8 @@ from tallyhouse.sources.specs import TableSpec, reporting_violations
 # This many loads of a partition are merged into one, and again this many of those. So the folders of a
 # partition, and the times that a row is rewritten, both grow only with the logarithm of its deliveries.
 LOADS_PER_MERGE = 8
+# Snapshots repeat their lists in every period, so they are by far the most that a load puts on disk.
+_COMPRESSION = "zstd"
 _UNPARTITIONED = ""
 _Loads = dict[str, list[tuple[str, int]]]
 
@@ -260,7 +262,7 @@ class Table:
         rows = self.spec.conform(rows).select(self.spec.columns) if laid_out else self.spec.enforce(rows)
         writer = self.spec.lay_out(rows).write.option("maxRecordsPerFile", self.spec.rows_per_file)
         with reporting_violations():
-            writer.parquet(self._data(load), partitionBy=self.spec.partition_column)
+            writer.parquet(self._data(load), partitionBy=self.spec.partition_column, compression=_COMPRESSION)
         self._own_loads.add(load)
         if self.spec.partition_column is None:
             written = {_UNPARTITIONED: [(load, 0)]}

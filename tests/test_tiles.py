@@ -4,17 +4,19 @@ from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import tiles
+from tallyhouse.operators.cumulative import tiled_cumulate_backfill
 from tallyhouse.operators.spine import carry_forward
 from tallyhouse.operators.tiles import TILE, Tiling, plan_tiles
-from tallyhouse.plans.films.actors import actors_cumulative_backfill
+from tallyhouse.plans.films.actors import ACTORS, FILMOGRAPHY, actors_cumulative_backfill, tiled_actor_snapshots
 from tallyhouse.plans.films.sql import ACTORS_CUMULATIVE_BACKFILL
 from tallyhouse.sources.raw import ACTOR_FILMS
 from tallyhouse.sources.specs import ConstraintViolation, TableSpec
-from tests.support import assert_rows, frame, query
+from tests.support import assert_rows, frame, query, shuffles_of
 
 VISITS = [("a", 0), ("a", 1), ("a", 9), ("b", 4), ("b", 15), ("", 11), (None, 3), ("late", 12)]
 LAST = 11
@@ -77,3 +79,39 @@ def test_heavy_actors_get_the_same_snapshots(spark, odd_dir, monkeypatch):
 def test_a_repeated_key_is_refused_in_tiles_too(spark, warehouse):
     with pytest.raises(ConstraintViolation, match="repeated key"):
         warehouse.table(STAYS).replace(stays(spark, entities=3, years=10, copies=2))
+
+
+@pytest.mark.parametrize("actors", [10_000, 30_000])
+def test_more_credits_make_more_tiles_and_not_fuller_ones(spark, actors):
+    title_bytes = 20_000
+    credits = spark.range(actors).selectExpr(
+        "string(id) AS actorid",
+        "'' AS actor",
+        "int(1970 + id % 50) AS year",
+        "'' AS filmid",
+        f"repeat('x', {title_bytes}) AS film",
+        "1 AS votes",
+        "float(7) AS rating",
+    )
+    (fullest,) = tiled_actor_snapshots(credits).groupBy(TILE).count().agg(F.max("count")).first()
+    assert 200e6 < fullest * title_bytes < 450e6
+
+
+@pytest.mark.parametrize("heavy_actors", [0, 1])
+def test_a_single_block_gives_the_same_snapshots_with_one_shuffle(spark, odd_dir, heavy_actors):
+    credits = ACTOR_FILMS.read(spark, odd_dir)
+    first, last = credits.agg(F.min("year"), F.max("year") + 1).first()
+    busiest = credits.dropna(subset="actorid").groupBy(F.xxhash64("actorid")).count().orderBy(F.desc("count"))
+    heavy = tuple(actor for actor, _ in busiest.take(heavy_actors))
+    tiling = Tiling(("actorid",), F.lit(last), last - first + 1, blocks=1, buckets=3, heavy=heavy)
+    snapshots = ACTORS.enforce(tiled_cumulate_backfill(credits, FILMOGRAPHY, tiling))
+    assert_rows(snapshots, query(odd_dir, ACTORS_CUMULATIVE_BACKFILL))
+    assert len(shuffles_of(snapshots)) == 1
+
+
+def test_film_lists_are_stored_compactly(spark, warehouse):
+    table = warehouse.table(ACTORS)
+    table.replace(frame(spark, ACTORS.schema, [{"actorid": "a", "current_year": 2000, "films": [{"film": "x"}] * 50}]))
+    (file,) = Path(*table.folders(2000)).glob("*.parquet")
+    titles = pq.read_metadata(file).row_group(0).column(2)
+    assert titles.compression == "ZSTD"
