@@ -21,6 +21,7 @@ from tallyhouse.operators.tiles import TILE_FIRST, TILE_LAST, plan_tiles, tile_c
 from tallyhouse.scratch import checkpoint
 
 _DAYS_PER_WORD = 64
+_DATE_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -121,7 +122,8 @@ def _tiled(
     datelists: DataFrame, spec: DateListSpec, through: date | Column | None, since: date | Column | None = None
 ) -> DataFrame:
     first, last = F.greatest(F.element_at(spec.dates, -1), as_date(since)), as_date(through)
-    return plan_tiles(datelists, spec.keys, first, last).cut(datelists, first, last)
+    tiling = plan_tiles(datelists, spec.keys, first, last, list_bytes=F.size(spec.dates) * _DATE_BYTES)
+    return tiling.cut(datelists, first, last)
 
 
 def _spread_days(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import tiles
 from tallyhouse.operators.cumulative import tiled_cumulate_backfill
+from tallyhouse.operators.datelists import DateListSpec, tiled_datelist_backfill
 from tallyhouse.operators.spine import carry_forward
 from tallyhouse.operators.tiles import TILE, Tiling, plan_tiles
 from tallyhouse.plans.films.actors import ACTORS, FILMOGRAPHY, actors_cumulative_backfill, tiled_actor_snapshots
@@ -115,3 +116,12 @@ def test_film_lists_are_stored_compactly(spark, warehouse):
     (file,) = Path(*table.folders(2000)).glob("*.parquet")
     titles = pq.read_metadata(file).row_group(0).column(2)
     assert titles.compression == "ZSTD"
+
+
+def test_tiles_of_date_lists_are_sized_by_the_days_they_hold(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "_MAX_TILE_BYTES", 100_000)
+    lists = spark.range(200).withColumn("dates", F.sequence(F.lit(as_day(63)), F.lit(as_day(0))))
+    snapshots = tiled_datelist_backfill(lists, DateListSpec(keys=("id",)), through=as_day(63))
+    per_task = snapshots.groupBy(F.spark_partition_id()).agg(F.sum(F.size("dates")).alias("days"))
+    fullest, total = per_task.agg(F.max("days"), F.sum("days")).first()
+    assert 4 * fullest < 100_000 and total == 200 * sum(range(1, 65))
