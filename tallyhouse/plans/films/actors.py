@@ -18,7 +18,7 @@ from tallyhouse.operators.cumulative import (
     plan_cumulative_tiles,
     tiled_cumulate_backfill,
 )
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import key_filter, lookup_join
 from tallyhouse.scratch import stage
 from tallyhouse.sources.raw import ACTOR_FILMS
 from tallyhouse.sources.specs import TableSpec
@@ -92,7 +92,8 @@ def repair_actors(warehouse: Warehouse, credits: DataFrame, loaded_since: date)
     actors, year, is_late = warehouse.table(ACTORS), F.col("year"), is_loaded_since(loaded_since)
     last_year, first_year = actors.last_period(), actors.periods()[0]
     credits = credits.where(F.isnotnull("actorid") & (year <= last_year))
-    careers = stage(lookup_join(credits, credits.where(is_late).select("actorid").distinct(), ["actorid"], "left_semi"))
+    affected = stage(credits.where(is_late).select("actorid").distinct())
+    careers = stage(lookup_join(key_filter(affected, "actorid")(credits), affected, ["actorid"], "left_semi"))
     # As attributes, these marks are carried forward from the first year with such a credit.
     marks = {"has_late": F.when(is_late, True), "has_earlier": F.when(~is_late, True)}
     marked = replace(FILMOGRAPHY, attributes=(*FILMOGRAPHY.attributes, *marks))

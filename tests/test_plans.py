@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.datelists import collect_datelists, extend_datelists
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.plans.films.actors import ACTORS, tiled_actor_snapshots
+from tallyhouse.plans.films.actors import ACTORS, repair_actors, tiled_actor_snapshots
 from tallyhouse.plans.films.history import ACTORS_HISTORY, actor_history, credits_point_in_time
 from tallyhouse.plans.league import sql as league_sql
 from tallyhouse.plans.league.box_scores import BOX_SCORES, game_details_dedup, upsert_box_scores
@@ -25,7 +25,7 @@ from tallyhouse.plans.web.user_devices import (
     user_devices_loader,
 )
 from tallyhouse.sources.raw import ACTOR_FILMS, DEVICES, PLAYER_SEASONS, WEB_EVENTS
-from tests.support import assert_rows, frame, plan_of, query, settings
+from tests.support import assert_rows, frame, plan_of, query, recording_writes, settings, shuffles_of
 
 
 @pytest.fixture(autouse=True)
@@ -162,3 +162,14 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark):
     with settings(spark, small_limits):
         joined = lookup_join(facts, lookup, ["key"], "left").groupBy("key").agg(F.max("value"), F.max("label"))
         assert "skew=true" in final_plan(joined)
+
+
+def test_a_repair_shuffles_only_the_credits_of_actors_with_late_ones(spark, warehouse):
+    since = date(2022, 1, 1)
+    known = frame(spark, ACTOR_FILMS.schema, [{"actorid": str(number), "year": 2000} for number in range(100)])
+    late = frame(spark, ACTOR_FILMS.schema, [{"actorid": actor, "year": 2001, "loaded_on": since} for actor in "0z"])
+    warehouse.table(ACTORS).replace(tiled_actor_snapshots(known))
+    with recording_writes() as written:
+        changed = repair_actors(warehouse, known.union(late), since)
+    assert_rows(changed.select("actorid", F.size("films"), "change"), [("0", 2, "update"), ("z", 1, "insert")])
+    assert max(rows for _, rows in shuffles_of(changed, *written)) < 10
