@@ -12,12 +12,12 @@ from dataclasses import replace
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import Period, period_range
 from tallyhouse.operators.datelists import changed_datelists, collect_datelists, tiled_datelist_backfill
-from tallyhouse.operators.joins import key_filter, lookup_join, null_safe_join
+from tallyhouse.operators.joins import key_filter, lookup_join
 from tallyhouse.operators.lifecycle import lifecycle_backfill
 from tallyhouse.operators.spine import closing_period
 from tallyhouse.plans.films.actors import ACTORS, CREDITS, FILMOGRAPHY, tiled_actor_snapshots
@@ -126,12 +126,11 @@ def refresh_core_tables(warehouse: Warehouse, rows: Mapping[raw.Source, DataFram
     )
 
 
-def _in_shared_period(period: str | None, before: DataFrame, written: DataFrame) -> Column:
-    """Whether both sides have rows in a row's period. A table without periods counts as a single one."""
-    if period is None:
+def _in_shared_period(table: Table, delivery: str) -> Column:
+    """Whether a row's period has earlier rows as well as delivered ones. A table without periods counts as one."""
+    if table.spec.period is None:
         return F.lit(True)
-    earlier, later = ({value for (value,) in rows.select(period).distinct().collect()} for rows in (before, written))
-    return F.col(period).isin(sorted(earlier & later))
+    return F.col(table.spec.period).cast("string").isin(table.revised_partitions(delivery))
 
 
 def describe_delivery(table: Table, by: str | None, delivery: str) -> DataFrame:
@@ -143,7 +142,7 @@ def describe_delivery(table: Table, by: str | None, delivery: str) -> DataFrame:
     spec, (before, written) = table.spec, table.read_delivery(delivery)
     period = (F.col(by) if by else F.lit(None)).cast("string").alias("period")
     digest = F.unhex(F.sha2(F.to_json(F.struct(*(name for name in spec.columns if name != NAMESAKES))), 256))
-    is_shared = _in_shared_period(spec.period, before, written)
+    is_shared = _in_shared_period(table, delivery)
 
     def compared(rows: DataFrame, balance: int) -> DataFrame:
         return rows.where(is_shared).select(*spec.key, period, digest.alias("row"), F.lit(balance).alias("balance"))
@@ -152,26 +151,28 @@ def describe_delivery(table: Table, by: str | None, delivery: str) -> DataFrame:
         return rows.where(~is_shared).select(period, F.lit(balance).alias("balance"))
 
     if spec is ACTORS_HISTORY:
-        replaced, unmatched = compared(before, -1), counted(written, 1).union(counted(before, -1))
+        # The table is made anew, so an earlier row that is not compared is gone.
+        earlier = before.select(period, F.lit(1).alias("earlier"), F.when(~is_shared, -1).alias("balance"))
+        equal_rows = compared(written, 1).union(compared(before, -1)).groupBy("period", "row")
     else:
-        keys = written.where(is_shared).select(*spec.key)
-        candidates = compared(key_filter(keys, spec.key[0])(before), -1)
-        # The keys are unique. Spark would move a semi join ahead of the digest and shuffle the whole lists.
-        replaced, unmatched = null_safe_join(candidates, keys, spec.key), counted(written, 1)
-    balances = (
-        compared(written, 1)
-        .unionByName(replaced)
-        .groupBy("period", "row")
-        .agg(F.sum("balance").alias("balance"))
-        .drop("row")
-        .unionByName(unmatched)
-    )
+        earlier = before.select(period, F.lit(1).alias("earlier"))
+        candidates = key_filter(written.where(is_shared), spec.key[0])(before)
+        # Equal keys and equal rows both agree in these columns, so one shuffle serves to match either.
+        shown_key = [name for name in spec.key if name != NAMESAKES]
+        equal_rows = (
+            compared(written, 1)
+            .union(compared(candidates, -1))
+            .repartition(*shown_key)
+            .withColumn("is_written", F.max("balance").over(Window.partitionBy(*spec.key)) > 0)
+            .where("is_written")
+            .groupBy("period", "row", *shown_key)
+        )
+    balances = equal_rows.agg(F.sum("balance").alias("balance")).select("period", "balance")
     return (
-        before.select(period, F.lit(1).alias("earlier"))
-        .unionByName(balances, allowMissingColumns=True)
+        earlier.unionByName(balances.union(counted(written, 1)), allowMissingColumns=True)
         .groupBy(F.lit(spec.name).alias("table_name"), "period")
         .agg(
-            F.sum(F.coalesce("earlier", "balance")).alias("row_count"),
+            F.sum(F.zeroifnull("earlier") + F.zeroifnull("balance")).alias("row_count"),
             F.sum(F.greatest("balance", F.lit(0))).alias("rows_added"),
             F.sum(F.greatest(-F.col("balance"), F.lit(0))).alias("rows_removed"),
         )

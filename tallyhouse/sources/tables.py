@@ -123,14 +123,13 @@ class Table:
 
     def read_delivery(self, feed: str) -> tuple[DataFrame, DataFrame]:
         """The table just before it took the first delivery of ``feed``, and the rows that this delivery wrote."""
-        before = after = self._current()
-        while feed in before.feeds:
-            after, before = before, self._version(before.number - 1)
-        written = {
-            partition: [load for load in loads if load not in before.loads.get(partition, [])]
-            for partition, loads in after.loads.items()
-        }
-        return self._read(before.loads), self._read(written)
+        before, written = self._loads_around(feed)
+        return self._read(before), self._read(written)
+
+    def revised_partitions(self, feed: str) -> list[str]:
+        """The names of the partitions in which both results of ``read_delivery`` have rows. No row is read."""
+        before, written = self._loads_around(feed)
+        return sorted(partition for partition, loads in written.items() if loads and before.get(partition))
 
     def read_snapshot(self, period: Period) -> DataFrame:
         """The rows of a period that must have been published."""
@@ -238,6 +237,17 @@ class Table:
         loads = self._current().loads
         return loads if partitions is None else {name: loads.get(name, []) for name in map(str, partitions)}
 
+    def _loads_around(self, feed: str) -> tuple[_Loads, _Loads]:
+        """The table's loads just before the first delivery of ``feed``, and those that this delivery added."""
+        before = after = self._current()
+        while feed in before.feeds:
+            after, before = before, self._version(before.number - 1)
+        written = {
+            partition: [load for load in loads if load not in before.loads.get(partition, [])]
+            for partition, loads in after.loads.items()
+        }
+        return before.loads, written
+
     def _read(self, partitions: _Loads, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         def scan(which: slice) -> DataFrame:
             reader = self.spark.read.schema(f"{self.spec.schema}, load string").option("basePath", self._data())

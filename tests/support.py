@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -132,6 +133,19 @@ def recording_writes():
         yield written
 
 
+@contextmanager
+def recording_jobs(spark):
+    """Collect the ids of the Spark jobs that the block starts."""
+    context, tag, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield jobs
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context._jsc.sc().statusTracker().getJobIdsForTag(tag)
+
+
 def shuffles_of(*results):
     """Run results as if their tables were too large to broadcast; return each shuffle's columns and row count."""
     as_if_large = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}

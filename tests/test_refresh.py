@@ -6,17 +6,28 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.cli import main
+from tallyhouse.operators.rollup import LEVEL, OVERALL
 from tallyhouse.plans.films import sql as films_sql
 from tallyhouse.plans.films.actors import ACTORS
 from tallyhouse.plans.films.history import ACTORS_HISTORY
 from tallyhouse.plans.league import sql as league_sql
+from tallyhouse.plans.league.summary import NAMESAKES, POINTS, POINTS_WINS
 from tallyhouse.plans.rebuild import CORE_TABLES
 from tallyhouse.plans.refresh import _refresh_actors, describe_delivery, warehouse_refresh
 from tallyhouse.plans.web import sql as web_sql
 from tallyhouse.sources.raw import ACTOR_FILMS, SOURCES
 from tallyhouse.sources.specs import ConstraintViolation
 from tallyhouse.sources.tables import Delivery
-from tests.support import assert_rows, frame, query, recording_writes, rows_in_order, shuffles_of, stopping_at
+from tests.support import (
+    assert_rows,
+    frame,
+    query,
+    recording_jobs,
+    recording_writes,
+    rows_in_order,
+    shuffles_of,
+    stopping_at,
+)
 
 REBUILT = (
     films_sql.ACTORS_CUMULATIVE_BACKFILL,
@@ -112,6 +123,35 @@ def test_the_report_compares_a_history_that_was_made_anew(spark, warehouse, year
     assert_rows(describe_delivery(table, "end_date", "late").drop("table_name"), [("2000", 2, added, removed)])
 
 
+def test_the_report_finds_the_revised_periods_without_a_scan(spark, warehouse):
+    def intervals(*years):
+        rows = [{"actorid": "a", "start_date": 1999, "current_year": year} for year in years]
+        return frame(spark, ACTORS_HISTORY.schema, rows)
+
+    table = warehouse.table(ACTORS_HISTORY)
+    table.replace(intervals(2000, 2001), periods=[2002])
+    table.replace(intervals(2001, 2002), Delivery("late"), periods=[2000])
+    with recording_jobs(spark) as jobs:
+        report = describe_delivery(table, "end_date", "late")
+    assert not jobs and table.revised_partitions("late") == ["2001"]
+    assert_rows(report.drop("table_name"), [(None, 2, 1, 1)])
+
+
+def test_the_report_matches_keys_and_rows_in_one_shuffle(spark, warehouse):
+    def teams(*points):
+        team = dict.fromkeys(POINTS_WINS.key, OVERALL) | {LEVEL: "team"}
+        rows = [team | {NAMESAKES: namesake, POINTS: total} for namesake, total in enumerate(points)]
+        return frame(spark, POINTS_WINS.schema, rows)
+
+    table = warehouse.table(POINTS_WINS)
+    table.replace(teams(None, 2, 2))
+    table.upsert(teams(2, 3), Delivery("late"))
+    report = describe_delivery(table, None, "late")
+    # The first namesake now reads as the second did, so only one row counts as changed.
+    assert_rows(report.drop("table_name"), [(None, 3, 1, 1)])
+    assert sum("row" in columns for columns, _ in shuffles_of(report)) == 1
+
+
 def test_refreshed_snapshots_are_stored_without_shuffling_their_lists(spark, warehouse):
     credits = frame(spark, ACTOR_FILMS.schema, [{"actorid": "a", "year": year} for year in (2000, 2002)])
     with recording_writes() as written:
