@@ -56,10 +56,13 @@ def rebuild_core_tables(
 
     def build(spec: TableSpec, content: Callable[[], DataFrame], *sources: raw.Source) -> None:
         table, mark = warehouse.table(spec), inputs(*sources)
-        if not table.has(mark):
+        if table.has(mark):
+            return
+        if spec.period in spec.key:
             # The closing period is published even without rows, since a refresh must know how far the source went.
-            is_snapshot = spec.period in spec.key
-            table.replace(content(), mark, closing_period(periods[sources[0]]()) if is_snapshot else [])
+            table.replace_snapshots(content(), mark, lambda: closing_period(periods[sources[0]]()))
+        else:
+            table.replace(content(), mark)
 
     @cache
     def visits() -> DataFrame:

@@ -36,11 +36,11 @@ from tallyhouse.sources import raw
 from tallyhouse.sources.tables import Delivery, MissingSnapshot, Table, Warehouse
 
 
-def _new_end(table: Table, periods: DataFrame, mark: Delivery) -> Period | None:
-    """With which period the table must end after a delivery of these periods; None if it now has the delivery."""
+def _new_end(table: Table, closing: list[Period], mark: Delivery) -> Period | None:
+    """Where the table must end after a delivery with this ``closing_period``; None if it now has the delivery."""
     if table.has(mark):
         return None
-    end = max([*table.periods(), *closing_period(periods)], default=None)
+    end = max([*table.periods(), *closing], default=None)
     if end is None:
         table.upsert(table.spec.empty(table.spark), mark)
     return end
@@ -54,10 +54,14 @@ def _upsert_entities(
     ``rebuild`` makes the snapshots of some keys, each from its ``since`` up to a period. The last stored period
     is idle for everyone, so the other keys carry their rows on from there, with the values of ``idle``.
     """
+    if table.has(mark):
+        return
     (key, period), snapshot = delivered.columns, F.col(table.spec.period)
-    if (through := _new_end(table, delivered.select(period), mark)) is None:
+    # Rows without a key affect nobody, but they still tell how far the table must reach.
+    spans = stage(delivered.groupBy(key).agg(F.min(period).alias("since"), F.max(period).alias("latest")))
+    if (through := _new_end(table, closing_period(spans.select("latest")), mark)) is None:
         return
-    affected = stage(delivered.dropna().groupBy(key).agg(F.min(period).alias("since")))
+    affected = spans.drop("latest").dropna()
     rebuilt = rebuild(affected, through)
     others = table.read(last for last in table.periods()[-1:] if last < through).join(affected, key, "left_anti")
     carried = others.withColumn(table.spec.period, F.explode(period_range(snapshot + 1, F.lit(through))))
@@ -92,9 +96,9 @@ def _refresh_player_states(warehouse: Warehouse, delivered: DataFrame, mark: Del
     _upsert_entities(states, records, mark, rebuild, {"season_state": F.lit(SEASON_STATES.dormant)})
 
 
-def _refresh_datelists(loader: DateListLoader, visits: DataFrame, mark: Delivery) -> None:
+def _refresh_datelists(loader: DateListLoader, visits: DataFrame, closing: list[Period], mark: Delivery) -> None:
     table, spec = loader.table, loader.spec
-    if (through := _new_end(table, visits.select("event_date"), mark)) is None:
+    if (through := _new_end(table, closing, mark)) is None:
         return
     stored = table.read(table.periods()[-1:])
     changed = stage(changed_datelists(stored, collect_datelists(loader.activity(visits), spec), spec))
@@ -116,11 +120,12 @@ def refresh_core_tables(warehouse: Warehouse, rows: Mapping[raw.Source, DataFram
     if len(feed_counts) > 1 or 0 in feed_counts:
         raise MissingSnapshot("The tables are not in step; finish the last refresh, or rebuild under a new run id.")
     visits, mark = distinct_visits(rows[raw.WEB_EVENTS]), Delivery(delivery)
+    closing_day = closing_period(visits.select("event_date"))
     run_together(
         warehouse.spark,
         lambda: _refresh_actors(warehouse, rows[raw.ACTOR_FILMS], mark),
-        lambda: _refresh_datelists(user_devices_loader(warehouse, rows[raw.DEVICES]), visits, mark),
-        lambda: _refresh_datelists(hosts_loader(warehouse), visits, mark),
+        lambda: _refresh_datelists(user_devices_loader(warehouse, rows[raw.DEVICES]), visits, closing_day, mark),
+        lambda: _refresh_datelists(hosts_loader(warehouse), visits, closing_day, mark),
         lambda: _refresh_player_states(warehouse, rows[raw.PLAYER_SEASONS], mark),
         lambda: merge_points_wins(warehouse, rows[raw.GAME_DETAILS], rows[raw.GAMES], delivery),
     )

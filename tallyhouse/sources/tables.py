@@ -149,6 +149,15 @@ class Table:
         version.loads = self._write(rows, version, periods)
         self._publish(version, delivery)
 
+    def replace_snapshots(self, rows: DataFrame, delivery: Delivery, closing: Callable[[], Iterable[Period]]) -> None:
+        """``replace`` for snapshots that carry every entity through the period that ``closing`` finds.
+
+        That period is published even without rows. Any rows reach it, so it is looked up only if there are none.
+        """
+        version = _Version(self.version())
+        version.loads = self._write(rows, version) or {str(period): [] for period in closing()}
+        self._publish(version, delivery)
+
     def replace_periods(self, rows: DataFrame, periods: Iterable[Period], delivery: Delivery | None = None) -> None:
         """Make ``rows`` the content of ``periods`` and leave all other periods untouched."""
         version, replaced = self._current(), [str(period) for period in periods]

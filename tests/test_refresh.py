@@ -1,18 +1,22 @@
 """A refresh leaves all six tables as a rebuild would, and reports exactly what differs."""
 
 from collections import Counter
+from datetime import date
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.cli import main
 from tallyhouse.operators.rollup import LEVEL, OVERALL
+from tallyhouse.operators.spine import closing_period
 from tallyhouse.plans.films import sql as films_sql
 from tallyhouse.plans.films.actors import ACTORS
 from tallyhouse.plans.films.history import ACTORS_HISTORY
 from tallyhouse.plans.league import sql as league_sql
 from tallyhouse.plans.league.summary import NAMESAKES, POINTS, POINTS_WINS
-from tallyhouse.plans.rebuild import CORE_TABLES
+from tallyhouse.plans.rebuild import CORE_TABLES, warehouse_rebuild
 from tallyhouse.plans.refresh import _refresh_actors, describe_delivery, warehouse_refresh
 from tallyhouse.plans.web import sql as web_sql
 from tallyhouse.sources.raw import ACTOR_FILMS, SOURCES
@@ -27,6 +31,7 @@ from tests.support import (
     rows_in_order,
     shuffles_of,
     stopping_at,
+    write_sources,
 )
 
 REBUILT = (
@@ -96,6 +101,29 @@ def test_deliveries_of_any_age_fill_an_empty_warehouse(sample_dir, empty_dir, tm
     assert_rebuilt(warehouse, sample_dir)
 
 
+def test_a_rebuild_looks_up_the_closing_period_only_for_tables_without_rows(spark, tmp_path, warehouse):
+    # Made up for the test: an anonymous hit, which gives a row to the hosts but none to the users.
+    source_dir = write_sources(
+        tmp_path / "sources",
+        actor_films=[{"actorid": "a", "year": 2000}, {"year": 2003}],
+        web_events=[{"host": "h", "event_time": "2023-01-05 00:00:00"}],
+        player_seasons=[{"season": 2010}],
+    )
+    with mock.patch("tallyhouse.plans.rebuild.closing_period", wraps=closing_period) as looked_up:
+        warehouse_rebuild(spark, source_dir, warehouse.path)
+    ends = [warehouse.table(spec).last_period() for spec, _ in CORE_TABLES if spec.period in spec.key]
+    assert ends == [2004, date(2023, 1, 6), date(2023, 1, 6), 2011]
+    assert looked_up.call_count == 2
+
+
+def test_a_credit_without_an_actor_still_extends_the_table(spark, warehouse):
+    deliveries = [[], [{"actorid": "a", "year": 2000}] * 2, [{"year": 2002}, {"actorid": "undated"}]]
+    for number, rows in enumerate(deliveries):
+        _refresh_actors(warehouse, frame(spark, ACTOR_FILMS.schema, rows), Delivery(str(number)))
+    stored = warehouse.table(ACTORS).read().select("actorid", "current_year", F.size("films"))
+    assert_rows(stored, [("a", year, 2) for year in range(2000, 2004)])
+
+
 def snapshots(spark, rows):
     records = [{"actorid": actor, "current_year": year, "films": [{"votes": votes}]} for actor, year, votes in rows]
     return frame(spark, ACTORS.schema, records)
