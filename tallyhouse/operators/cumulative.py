actors_scd_increment: shuffle film credits once to seed the snapshot

Symptom: Every film crossed two shuffles on its way into the actors snapshot, first by actor and year and then by actor.
Evidence: the profiler on the large input: 167 MB of shuffle written and read, 111 MB of it in these two; 3,489,487 rows read; 3,169 CPU seconds a GB.
Fix: Send credits straight to their actor's task, with more tasks as they grow. A scan of the actor ids finds heavy actors, whose years are still rolled up by many tasks.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 639 -> 614 s, shuffle 1.75 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.28 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 2235 -> 2159 s, shuffle 10.60 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 2.26 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 638 -> 633 s, shuffle 1.60 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.38 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -15,7 +15,7 @@ from tallyhouse.functions.nulls import any_null
 from tallyhouse.functions.periods import Period, period_range
 from tallyhouse.functions.scores import Tiers, classify_tier, score_totals, with_printed_score, with_rounded_mean
 from tallyhouse.operators.spine import carry_forward, latest_period, with_span_end
-from tallyhouse.operators.tiles import TILE, TILE_FIRST, TILE_LAST, Tiling, plan_tiles, tile_columns
+from tallyhouse.operators.tiles import TILE, TILE_FIRST, TILE_LAST, Shares, Tiling, plan_tiles, tile_columns
 
 
 @dataclass(frozen=True)
@@ -171,13 +171,23 @@ def cumulate_spans(facts: DataFrame, spec: CumulativeSpec, through: Period | Col
 
 def _fold_periods(rollups: DataFrame, spec: CumulativeSpec, period: Period) -> DataFrame:
     """Combine an entity's rows, at most one for each period up to ``period``, into that period's snapshot."""
-    folded = rollups.repartition(*spec.keys).groupBy(*spec.keys).agg(*_folded(spec))
+    folded = rollups.groupBy(*spec.keys).agg(*_folded(spec))
     return _as_snapshots(folded.withColumn(spec.snapshot_period, F.lit(period)), spec)
 
 
-def cumulate_as_of(facts: DataFrame, spec: CumulativeSpec, period: Period) -> DataFrame:
-    """The snapshot of one period straight from the facts, without building the earlier ones."""
-    return _fold_periods(period_rollup(facts.where(F.col(spec.period) <= period), spec), spec, period)
+def cumulate_as_of(facts: DataFrame, spec: CumulativeSpec, period: Period, shares: Shares | None = None) -> DataFrame:
+    """The snapshot of one period straight from the facts, without building the earlier ones.
+
+    Items are shuffled to their period's rollup and again to their entity. With ``shares`` they go straight to
+    their entity, except those of heavy entities, whose periods are still rolled up by many tasks.
+    """
+    facts = facts.where((F.col(spec.period) <= period) & ~any_null(spec.keys))
+    if shares is None:
+        return _fold_periods(period_rollup(facts, spec).repartition(*spec.keys), spec, period)
+    ordinary = period_rollup(facts.where(~shares.is_heavy).repartition(shares.tasks, *spec.keys), spec)
+    heavy = period_rollup(facts.where(shares.is_heavy), spec).repartition(shares.tasks, *spec.keys)
+    # Both sides are partitioned alike, so their union is folded without another shuffle.
+    return _fold_periods(ordinary.union(heavy), spec, period)
 
 
 def cumulate_step(previous: DataFrame, facts: DataFrame, spec: CumulativeSpec, period: Period) -> DataFrame:
@@ -185,4 +195,4 @@ def cumulate_step(previous: DataFrame, facts: DataFrame, spec: CumulativeSpec, p
     shared = [*spec.keys, spec.items, *spec.carried]
     earlier = previous.select(*shared, F.col(spec.snapshot_period).alias(spec.period))
     current = period_rollup(facts.where(F.col(spec.period) == period), spec).select(*shared, spec.period)
-    return _fold_periods(earlier.unionByName(current), spec, period)
+    return _fold_periods(earlier.unionByName(current).repartition(*spec.keys), spec, period)

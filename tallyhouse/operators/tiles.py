@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from tallyhouse.functions.nulls import any_null
 from tallyhouse.functions.periods import periods_between
 
 # A row's tile follows from its entity and period, so rows with the same key always share one.
@@ -39,6 +40,8 @@ _MIN_BUCKET_ENTITIES, _MAX_BUCKET_ENTITIES = 25_000, 2_000_000
 # A heavy entity has this many rows, and a bucket's share or one in this many of all. Only the 64 busiest can be.
 _MIN_HEAVY_ROWS, _HEAVY_ONE_IN = 50_000, 64
 _HEAVY_BLOCK_PERIODS = 2
+# The rows that one task turns into a single snapshot. Shares shrink towards the lower bound only to occupy idle cores.
+_MIN_SHARE_ROWS, _MAX_SHARE_ROWS = 10_000, 250_000
 
 
 @dataclass(frozen=True)
@@ -117,6 +120,23 @@ def plan_tiles(
     return Tiling(tuple(keys), end, width, ceil(periods / width), buckets, heavy)
 
 
+@dataclass(frozen=True)
+class Shares:
+    """Among how many ``tasks`` rows are shared by entity, and whether a row's entity ``is_heavy``."""
+
+    tasks: int
+    is_heavy: Column
+
+
+def plan_shares(rows: DataFrame, keys: Sequence[str]) -> Shares:
+    """Share out ``rows`` for a single snapshot, which has no periods to tile. Only the keys are scanned."""
+    entity, cores = F.xxhash64(*keys), rows.sparkSession.sparkContext.defaultParallelism
+    frequent = F.call_function("approx_top_k", entity, F.lit(_HEAVY_ONE_IN))
+    size, busiest = rows.where(~any_null(keys)).agg(F.count("*"), frequent).first()
+    tasks = max(ceil(size / _MAX_SHARE_ROWS), min(2 * cores, size // _MIN_SHARE_ROWS), 1)
+    return Shares(tasks, entity.isin([busy for busy, count in busiest if count >= _MIN_HEAVY_ROWS]))
+
+
 def tile_columns(rows: DataFrame) -> list[str]:
     """``TILE`` if the rows have one. A table that is given this column checks its key without a shuffle."""
     return [TILE] if TILE in rows.columns else []

@@ -19,6 +19,7 @@ from tallyhouse.operators.cumulative import (
     tiled_cumulate_backfill,
 )
 from tallyhouse.operators.joins import key_filter, lookup_join
+from tallyhouse.operators.tiles import plan_shares
 from tallyhouse.scratch import stage
 from tallyhouse.sources.raw import ACTOR_FILMS
 from tallyhouse.sources.specs import TableSpec
@@ -74,7 +75,8 @@ def tiled_actor_snapshots(
 
 def seed_actors(warehouse: Warehouse, credits: DataFrame, year: int) -> None:
     """Store the snapshot of ``year`` from all credits up to it, as a start for yearly loads."""
-    warehouse.table(ACTORS).replace_periods(cumulate_as_of(credits, FILMOGRAPHY, year), [year], _YEARLY_LOADS)
+    snapshot = cumulate_as_of(credits, FILMOGRAPHY, year, plan_shares(credits, FILMOGRAPHY.keys))
+    warehouse.table(ACTORS).replace_periods(snapshot, [year], _YEARLY_LOADS)
 
 
 def load_actors(warehouse: Warehouse, credits: DataFrame, year: int) -> None:

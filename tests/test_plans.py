@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.datelists import collect_datelists, extend_datelists
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.plans.films.actors import ACTORS, repair_actors, tiled_actor_snapshots
+from tallyhouse.plans.films import sql as films_sql
+from tallyhouse.plans.films.actors import ACTORS, repair_actors, seed_actors, tiled_actor_snapshots
 from tallyhouse.plans.films.history import ACTORS_HISTORY, actor_history, credits_point_in_time
 from tallyhouse.plans.league import sql as league_sql
 from tallyhouse.plans.league.box_scores import BOX_SCORES, game_details_dedup, upsert_box_scores
@@ -66,6 +67,36 @@ def test_no_shuffle_carries_a_cumulative_array(spark, sample_dir):
     assert "flatten(" in last_stage and not re.search(r"flatten\(|Window", earlier)
 
 
+def test_a_seed_shuffles_credits_once_and_rolls_up_a_heavy_actor_first(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.tiles._MIN_HEAVY_ROWS", 50)
+    monkeypatch.setattr("tallyhouse.operators.tiles._MAX_SHARE_ROWS", 100)
+    actors = [*map(str, range(50)), *["busy"] * 100, None]
+    rows = [{"actorid": actor, "year": year} for actor in actors for year in (2000, 2001)]
+    with recording_writes() as written:
+        seed_actors(warehouse, frame(spark, ACTOR_FILMS.schema, rows).coalesce(2), 2001)
+    *heavy_years, ordinary_credits = sorted(rows for _, rows in shuffles_of(*written))
+    assert ordinary_credits == 100 and max(heavy_years) <= 4
+    assert final_plan(*written).count("Exchange ") == 3
+    assert len(warehouse.table(ACTORS).read().inputFiles()) == 3
+
+
+@pytest.mark.parametrize("heavy_rows", [5, 10**9])
+def test_a_seed_is_the_same_whichever_actors_are_heavy(spark, source_dir, warehouse, monkeypatch, heavy_rows):
+    monkeypatch.setattr("tallyhouse.operators.tiles._MIN_HEAVY_ROWS", heavy_rows)
+    monkeypatch.setattr("tallyhouse.operators.tiles._MAX_SHARE_ROWS", 100)
+    seed_actors(warehouse, ACTOR_FILMS.read(spark, source_dir), 2022)
+    assert_rows(warehouse.table(ACTORS).read(), query(source_dir, films_sql.ACTORS_YEARLY_LOAD))
+
+
+@pytest.mark.parametrize(("busy_year", "other_year", "expected"), [(2000, 2001, ("busy", 9)), (2001, 2000, ("a", 1))])
+def test_a_seed_may_hold_only_heavy_actors_or_none(spark, warehouse, monkeypatch, busy_year, other_year, expected):
+    monkeypatch.setattr("tallyhouse.operators.tiles._MIN_HEAVY_ROWS", 5)
+    monkeypatch.setattr("tallyhouse.operators.tiles._MAX_SHARE_ROWS", 3)
+    rows = [{"actorid": "busy", "year": busy_year}] * 9 + [{"actorid": "a", "year": other_year}]
+    seed_actors(warehouse, frame(spark, ACTOR_FILMS.schema, rows).localCheckpoint(), 2000)
+    assert_rows(warehouse.table(ACTORS).read().select("actorid", F.size("films")), [expected])
+
+
 def test_a_user_with_countless_devices_is_reduced_before_the_shuffle(spark, sample_dir):
     activity = browser_activity(WEB_EVENTS.read(spark, sample_dir), DEVICES.read(spark, sample_dir))
     lists = collect_datelists(activity, USER_BROWSER_DAYS)
