actors_scd_increment: keep an actor's intervals together when storing

Symptom: The key check scattered each actor's intervals, so ids and names compressed badly in its shuffle, in the files and in the final sort.
Evidence: the profiler on the large input: 101 MB of shuffle written and read, 14.1 MB for the key check and 14.7 MB for the sort; the new history took 4.7 MB.
Fix: Partition the merged history by actor, which the key check reuses. An actor has at most one interval a year, so no key can be hot.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 639 -> 614 s, shuffle 1.75 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.28 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 2235 -> 2159 s, shuffle 10.60 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 2.26 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 638 -> 633 s, shuffle 1.60 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.38 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -50,7 +50,9 @@ def actor_history(credits: DataFrame, year: int | None = None) -> DataFrame:
 def advance_actor_history(warehouse: Warehouse, year: int) -> None:
     """Store the history as of ``year`` from the stored one before it and the stored ``actors`` snapshot."""
     history, snapshot = warehouse.table(ACTORS_HISTORY), warehouse.table(ACTORS).read_snapshot(year)
-    history.replace_periods(scd2_step(history.read_previous(year), snapshot, ACTOR_STATES, year), [year])
+    advanced = scd2_step(history.read_previous(year), snapshot, ACTOR_STATES, year)
+    # The key check would scatter an actor's intervals. Together they compress well, and the calendar bounds them.
+    history.replace_periods(advanced.repartition(*ACTOR_STATES.keys), [year])
 
 
 def restate_actor_history(warehouse: Warehouse, credits: DataFrame, year: int, loaded_since: date) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyhouse.operators.datelists import collect_datelists, extend_datelists
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.films import sql as films_sql
 from tallyhouse.plans.films.actors import ACTORS, repair_actors, seed_actors, tiled_actor_snapshots
-from tallyhouse.plans.films.history import ACTORS_HISTORY, actor_history, credits_point_in_time
+from tallyhouse.plans.films.history import ACTORS_HISTORY, actor_history, actors_scd_increment, credits_point_in_time
 from tallyhouse.plans.league import sql as league_sql
 from tallyhouse.plans.league.box_scores import BOX_SCORES, game_details_dedup, upsert_box_scores
 from tallyhouse.plans.league.player_states import PLAYER_STATES, tiled_player_states
@@ -97,6 +97,13 @@ def test_a_seed_may_hold_only_heavy_actors_or_none(spark, warehouse, monkeypatch
     assert_rows(warehouse.table(ACTORS).read().select("actorid", F.size("films")), [expected])
 
 
+def test_a_yearly_merge_keeps_the_intervals_of_an_actor_together(spark, odd_dir):
+    with recording_writes() as written:
+        history = actors_scd_increment(spark, odd_dir)
+    assert shuffle_keys(written[-1]) == ["actorid"] * 3
+    assert_rows(history, query(odd_dir, films_sql.ACTORS_SCD_INCREMENT))
+
+
 def test_a_user_with_countless_devices_is_reduced_before_the_shuffle(spark, sample_dir):
     activity = browser_activity(WEB_EVENTS.read(spark, sample_dir), DEVICES.read(spark, sample_dir))
     lists = collect_datelists(activity, USER_BROWSER_DAYS)
