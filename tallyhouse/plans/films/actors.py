@@ -48,6 +48,8 @@ ACTORS = TableSpec(
     key=("actorid", "current_year"),
     period="current_year",
     domains={"quality_class": QUALITY_CLASSES.labels},
+    # Films repeat from year to year, but a file holds a single year and would build their dictionary anew.
+    plain_columns=("actorid", "actor", *(f"films.list.element.{name}" for name in ("film", "votes", "filmid"))),
 )
 # The snapshots do not tell in which year each film was made, so a refresh needs the credits behind them.
 CREDITS = TableSpec(name="film_credits", schema=ACTOR_FILMS.schema)

@@ -40,6 +40,7 @@ class TableSpec:
         domains: The labels that a column may hold besides null.
         nullable_key: Whether null is an ordinary key value instead of a violation.
         rows_per_file: After how many rows a writer starts a new file; 0 for never.
+        plain_columns: The Parquet paths of values that seldom repeat within a file, and so get no dictionary.
     """
 
     name: str
@@ -50,6 +51,7 @@ class TableSpec:
     domains: Mapping[str, Sequence[str]] = field(default_factory=dict)
     nullable_key: bool = False
     rows_per_file: int = 0
+    plain_columns: tuple[str, ...] = ()
 
     @cached_property
     def struct(self) -> StructType:

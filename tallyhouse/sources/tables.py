@@ -280,6 +280,8 @@ class Table:
         load = f"load={version.number + 1:010d}-{uuid.uuid4().hex[:8]}"
         rows = self.spec.conform(rows).select(self.spec.columns) if laid_out else self.spec.enforce(rows)
         writer = self.spec.lay_out(rows).write.option("maxRecordsPerFile", self.spec.rows_per_file)
+        for column in self.spec.plain_columns:
+            writer = writer.option(f"parquet.enable.dictionary#{column}", False)
         with reporting_violations():
             writer.parquet(self._data(load), partitionBy=self.spec.partition_column, compression=_COMPRESSION)
         self._own_loads.add(load)

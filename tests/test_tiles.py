@@ -118,6 +118,17 @@ def test_film_lists_are_stored_compactly(spark, warehouse):
     assert titles.compression == "ZSTD"
 
 
+def test_only_columns_with_few_values_get_a_dictionary(spark, warehouse):
+    films = [{"film": "x", "votes": 1, "rating": 7.5, "filmid": "f"}, {"film": ""}, {}] * 2
+    rows = [{"actorid": str(number), "actor": "a", "current_year": 2000, "films": films} for number in range(50)]
+    table, snapshots = warehouse.table(ACTORS), frame(spark, ACTORS.schema, rows)
+    table.replace(snapshots)
+    assert_rows(table.read(), snapshots)
+    (file,) = Path(*table.folders(2000)).glob("*.parquet")
+    columns = pq.read_metadata(file).row_group(0).to_dict()["columns"]
+    assert [each["path_in_schema"] for each in columns if each["has_dictionary_page"]] == ["films.list.element.rating"]
+
+
 def test_tiles_of_date_lists_are_sized_by_the_days_they_hold(spark, monkeypatch):
     monkeypatch.setattr(tiles, "_MAX_TILE_BYTES", 100_000)
     lists = spark.range(200).withColumn("dates", F.sequence(F.lit(as_day(63)), F.lit(as_day(0))))
