@@ -182,24 +182,23 @@ def datelist_step(previous: DataFrame, activity: DataFrame, spec: DateListSpec,
     return extended.withColumn(spec.snapshot_day, F.lit(day))
 
 
-def changed_datelists(datelists: DataFrame, incoming: DataFrame, spec: DateListSpec) -> DataFrame:
-    """Only the lists to which the ``incoming`` lists add a day, as they then are.
+def changed_datelists(
+    datelists: DataFrame, incoming: DataFrame, spec: DateListSpec, keep_others: bool = False
+) -> DataFrame:
+    """The lists to which the ``incoming`` lists add a day, as they then are; with ``keep_others`` the rest too.
 
-    ``first_added`` is the earliest added day. ``first_known`` is the earliest day of the old list,
-    or null for a new entity.
+    ``first_added`` is the earliest added day, or null for an unchanged list. ``first_known`` is the earliest
+    day of the old list, or null for a new entity.
     """
     stored = datelists.select(*spec.keys, F.col(spec.dates).alias("_known"))
-    known = F.coalesce("_known", F.array().cast("array<date>"))
-    return (
-        incoming.join(stored, list(spec.keys), "left")
-        .select(
-            *spec.keys,
-            F.sort_array(F.array_union(spec.dates, known), asc=False).alias(spec.dates),
-            F.array_min(F.array_except(spec.dates, known)).alias("first_added"),
-            F.array_min(known).alias("first_known"),
-        )
-        .where(F.isnotnull("first_added"))
+    known, arrived = (F.coalesce(name, F.array().cast("array<date>")) for name in ("_known", spec.dates))
+    merged = incoming.join(stored, list(spec.keys), "full" if keep_others else "left").select(
+        *spec.keys,
+        F.sort_array(F.array_union(arrived, known), asc=False).alias(spec.dates),
+        F.array_min(F.array_except(arrived, known)).alias("first_added"),
+        F.array_min(known).alias("first_known"),
     )
+    return merged if keep_others else merged.where(F.isnotnull("first_added"))
 
 
 def activity_matrix(log: ActivityLog, as_of: date, top_bit: int) -> DataFrame:

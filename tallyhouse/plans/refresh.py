@@ -30,7 +30,7 @@ from tallyhouse.plans.web.datelist_tables import DateListLoader
 from tallyhouse.plans.web.events import distinct_visits
 from tallyhouse.plans.web.hosts import HOSTS, hosts_loader
 from tallyhouse.plans.web.user_devices import USER_DEVICES, user_devices_loader
-from tallyhouse.scratch import stage
+from tallyhouse.scratch import release, stage
 from tallyhouse.session import run_together
 from tallyhouse.sources import raw
 from tallyhouse.sources.tables import Delivery, MissingSnapshot, Table, Warehouse
@@ -100,12 +100,13 @@ def _refresh_datelists(loader: DateListLoader, visits: DataFrame, closing: list[
     table, spec = loader.table, loader.spec
     if (through := _new_end(table, closing, mark)) is None:
         return
-    stored = table.read(table.periods()[-1:])
-    changed = stage(changed_datelists(stored, collect_datelists(loader.activity(visits), spec), spec))
-    others = stored.where(F.col(spec.snapshot_day) < through).join(changed, list(spec.keys), "left_anti")
-    everyone = changed.unionByName(others.drop(spec.snapshot_day), allowMissingColumns=True)
-    since = F.least("first_added", F.lit(max(table.periods(), default=through)) + 1)
-    table.upsert(tiled_datelist_backfill(everyone, spec, through, since), mark, [through])
+    last_stored = max(table.periods(), default=through)
+    stored, incoming = table.read([last_stored]), collect_datelists(loader.activity(visits), spec)
+    # Unchanged lists are needed only for the days by which the table grows.
+    datelists = stage(changed_datelists(stored, incoming, spec, keep_others=last_stored < through))
+    since = F.least("first_added", F.lit(last_stored) + 1)
+    table.upsert(tiled_datelist_backfill(datelists, spec, through, since), mark, [through])
+    release(datelists)
 
 
 def refresh_core_tables(warehouse: Warehouse, rows: Mapping[raw.Source, DataFrame], delivery: str) -> None:

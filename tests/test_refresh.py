@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from functools import partial
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -17,8 +18,9 @@ from tallyhouse.plans.films.history import ACTORS_HISTORY
 from tallyhouse.plans.league import sql as league_sql
 from tallyhouse.plans.league.summary import NAMESAKES, POINTS, POINTS_WINS
 from tallyhouse.plans.rebuild import CORE_TABLES, warehouse_rebuild
-from tallyhouse.plans.refresh import _refresh_actors, describe_delivery, warehouse_refresh
+from tallyhouse.plans.refresh import _refresh_actors, _refresh_datelists, describe_delivery, warehouse_refresh
 from tallyhouse.plans.web import sql as web_sql
+from tallyhouse.plans.web.hosts import hosts_loader
 from tallyhouse.sources.raw import ACTOR_FILMS, SOURCES
 from tallyhouse.sources.specs import ConstraintViolation
 from tallyhouse.sources.tables import Delivery
@@ -124,6 +126,28 @@ def test_a_credit_without_an_actor_still_extends_the_table(spark, warehouse):
     assert_rows(stored, [("a", year, 2) for year in range(2000, 2004)])
 
 
+@pytest.mark.parametrize(("last_day", "new_days"), [(2, []), (4, [4, 5])])
+def test_stored_date_lists_are_read_once_per_delivery(spark, warehouse, last_day, new_days):
+    loader, day = hosts_loader(warehouse), partial(date, 2023, 1)
+
+    def deliver(name, *hits):
+        visits = frame(spark, "host string, event_date date", [(host, day(number)) for host, number in hits])
+        _refresh_datelists(loader, visits, closing_period(visits.select("event_date")), Delivery(name))
+
+    deliver("empty")
+    deliver("first", ("idle", 2), ("repeated", 2), ("late", 2))
+    with recording_writes() as written:
+        deliver("second", ("repeated", 2), ("late", 1), ("late", 1), ("", 2), (None, last_day))
+    assert sum(any(loader.table.path in file for file in rows.inputFiles()) for rows in written) == 1
+    assert_rows(
+        loader.table.read_delivery("second")[1],
+        [("late", [day(1)], day(1))]
+        + [("late", [day(2), day(1)], day(number)) for number in (2, 3, *new_days)]
+        + [("", [day(2)], day(number)) for number in (2, 3, *new_days)]
+        + [(host, [day(2)], day(number)) for host in ("idle", "repeated") for number in new_days],
+    )
+
+
 def snapshots(spark, rows):
     records = [{"actorid": actor, "current_year": year, "films": [{"votes": votes}]} for actor, year, votes in rows]
     return frame(spark, ACTORS.schema, records)
