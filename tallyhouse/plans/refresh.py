@@ -160,20 +160,23 @@ def describe_delivery(table: Table, by: str | None, delivery: str) -> DataFrame:
         # The table is made anew, so an earlier row that is not compared is gone.
         earlier = before.select(period, F.lit(1).alias("earlier"), F.when(~is_shared, -1).alias("balance"))
         equal_rows = compared(written, 1).union(compared(before, -1)).groupBy("period", "row")
+        balances = equal_rows.agg(F.sum("balance").alias("balance")).drop("row")
     else:
         earlier = before.select(period, F.lit(1).alias("earlier"))
         candidates = key_filter(written.where(is_shared), spec.key[0])(before)
         # Equal keys and equal rows both agree in these columns, so one shuffle serves to match either.
         shown_key = [name for name in spec.key if name != NAMESAKES]
-        equal_rows = (
+        same_row = Window.partitionBy(*shown_key, "row").orderBy("row")
+        balances = (
             compared(written, 1)
             .union(compared(candidates, -1))
             .repartition(*shown_key)
             .withColumn("is_written", F.max("balance").over(Window.partitionBy(*spec.key)) > 0)
             .where("is_written")
-            .groupBy("period", "row", *shown_key)
+            .withColumns({"balance": F.sum("balance").over(same_row), "copy": F.row_number().over(same_row)})
+            .where(F.col("copy") == 1)
+            .select("period", "balance")
         )
-    balances = equal_rows.agg(F.sum("balance").alias("balance")).select("period", "balance")
     return (
         earlier.unionByName(balances.union(counted(written, 1)), allowMissingColumns=True)
         .groupBy(F.lit(spec.name).alias("table_name"), "period")

@@ -1,5 +1,6 @@
 """A refresh leaves all six tables as a rebuild would, and reports exactly what differs."""
 
+import re
 from collections import Counter
 from datetime import date
 from functools import partial
@@ -27,6 +28,7 @@ from tallyhouse.sources.tables import Delivery
 from tests.support import (
     assert_rows,
     frame,
+    plan_of,
     query,
     recording_jobs,
     recording_writes,
@@ -202,6 +204,7 @@ def test_the_report_matches_keys_and_rows_in_one_shuffle(spark, warehouse):
     # The first namesake now reads as the second did, so only one row counts as changed.
     assert_rows(report.drop("table_name"), [(None, 3, 1, 1)])
     assert sum("row" in columns for columns, _ in shuffles_of(report)) == 1
+    assert not re.search(r"HashAggregate\(keys=[^]]*row#", plan_of(report))
 
 
 def test_refreshed_snapshots_are_stored_without_shuffling_their_lists(spark, warehouse):
